@@ -1,4 +1,4 @@
-"""Name an intermediate value inside one column expression."""
+"""Keep Spark from evaluating an expensive expression more than once per row."""
 
 from collections.abc import Callable
 
@@ -9,3 +9,12 @@ from pyspark.sql import functions as F
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once per row however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a column that the optimizer leaves in place, for ``withColumn`` or ``select``.
+
+    A filter on an ordinary computed column is pushed below it, taking a copy of the expression
+    along. Nothing is pushed below a generator, here one that yields exactly one row.
+    """
+    return F.inline(F.array(F.struct(value)))

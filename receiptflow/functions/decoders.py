@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from receiptflow.functions import json_values as json
 from receiptflow.functions.binding import bind
-from receiptflow.functions.numbers import is_finite
 from receiptflow.functions.receipts import is_fully_priced
 from receiptflow.schemas import RECEIPT
 
@@ -29,8 +28,8 @@ _QUOTED_PRICE = r"-?[0-9]+(?:\.[0-9]+)?"
 def strict_json(value: Column) -> Column:
     """The default decoder: standard JSON in UTF-8, with nothing coerced.
 
-    Nearly all messages fit the declared schema and are parsed once. Only the others are taken
-    apart value by value.
+    A message that fits the declared schema is parsed once. Only the others are taken apart value
+    by value.
     """
     text = _utf8(value)
     return F.coalesce(_by_declared_schema(text), _by_inspection(value, text, repair=False))
@@ -107,18 +106,16 @@ def _by_inspection(value: Column, text: Column, repair: bool) -> Column:
     def unquoted(field: Column, number: str) -> Column:
         return F.regexp_replace(field, rf"\A{json.MARK}(?={number}\z)", "") if repair else field
 
-    def price(line: Column) -> Column:
-        return json.as_number(unquoted(line["total_price_paid"], _QUOTED_PRICE))
-
     def typed_item(line: Column) -> Column:
+        price = json.as_number(unquoted(line["total_price_paid"], _QUOTED_PRICE))
         item = F.struct(
             json.as_integer(line["item_id"]).alias("item_id"),
             json.as_integer(line["quantity"], "int").alias("quantity"),
-            price(line).alias("total_price_paid"),
+            price.alias("total_price_paid"),
         )
         return F.when(line.isNotNull(), item)
 
-    def judge(marked: Column, receipt: Column, lines: Column) -> Column:
+    def judge(marked: Column, receipt: Column, lines: Column, items: Column) -> Column:
         store_id = unquoted(receipt["store_id"], _QUOTED_STORE_ID)
         prices = lines["total_price_paid"]
         non_finite_prices = F.array_size(F.filter(prices, json.is_bare_non_finite))
@@ -134,8 +131,8 @@ def _by_inspection(value: Column, text: Column, repair: bool) -> Column:
             .when(receipt["items"].isNull(), "missing_items")
             .when(lines.isNull() | F.exists(lines, F.isnull), "bad_items")
             .when(F.exists(prices, F.isnull), "missing_total_price_paid")
-            .when(F.exists(lines, lambda line: price(line).isNull()), "bad_price")
-            .when(F.exists(lines, lambda line: ~is_finite(price(line))), "non_finite_price")
+            .when(F.exists(items["total_price_paid"], F.isnull), "bad_price")
+            .when(~is_fully_priced(items), "non_finite_price")
         )
         return _decoded(
             reason,
@@ -143,16 +140,18 @@ def _by_inspection(value: Column, text: Column, repair: bool) -> Column:
             json.as_integer(store_id),
             json.as_integer(receipt["customer_id"]),
             json.as_integer(receipt["receipt_id"]),
-            F.transform(lines, typed_item),
+            items,
         )
 
-    def take_apart(marked: Column) -> Column:
-        def with_lines(receipt: Column) -> Column:
-            lines = F.transform(
-                json.elements(receipt["items"]), lambda item: json.fields(item, *ITEM_FIELDS)
-            )
-            return bind(lines, lambda bound: judge(marked, receipt, bound))
+    def with_marked(marked: Column) -> Column:
+        def with_receipt(receipt: Column) -> Column:
+            def with_lines(lines: Column) -> Column:
+                typed = F.transform(lines, typed_item)
+                return bind(typed, lambda items: judge(marked, receipt, lines, items))
+
+            listed = json.elements(receipt["items"])
+            return bind(F.transform(listed, lambda one: json.fields(one, *ITEM_FIELDS)), with_lines)
 
-        return bind(json.fields(json.sole_value(marked), *RECEIPT_FIELDS), with_lines)
+        return bind(json.fields(json.sole_value(marked), *RECEIPT_FIELDS), with_receipt)
 
-    return bind(json.mark_strings(text), take_apart)
+    return bind(json.mark_strings(text), with_marked)

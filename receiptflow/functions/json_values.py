@@ -23,7 +23,7 @@ STRICT_SYNTAX = {
 
 _STRING_OR_NON_FINITE = r'(?s)"((?:[^"\\]++|\\.)*+)"?|(NaN|-?Infinity)'
 _MARKED_NON_FINITE = rf"(?:NaN|-?Infinity){MARK}"
-_UNESCAPED_QUOTE = r'(?<!\\)"'
+_UNESCAPED_QUOTE = r'"(?<!\\")'
 
 
 def mark_strings(text: Column) -> Column:
@@ -63,6 +63,22 @@ def to_text(value: Column) -> Column:
     return F.regexp_replace(text, _UNESCAPED_QUOTE + MARK, '"')
 
 
+def split_array(text: Column) -> Column:
+    """The ordinary JSON text of each element, if all of ``text`` is a standard array; else null."""
+    # Unmarked, a string that starts with a brace would pass for an object. Where the text has no
+    # such string, elements that start with a brace are objects and one parse is enough.
+    plain = F.when(~text.rlike(r'"(?:\{|\\u007[bB])'), F.concat(F.lit("["), text, F.lit(',["{"]]')))
+
+    def if_all_objects(arrays: Column) -> Column:
+        found, reached_end = F.get(arrays, 0), F.get(arrays, 1) == F.array(F.lit("{"))
+        return F.when(reached_end & F.forall(found, lambda one: one.startswith("{")), found)
+
+    return F.coalesce(
+        bind(F.from_json(plain, "array<array<string>>", STRICT_SYNTAX), if_all_objects),
+        F.transform(elements(parse_standard(text)), to_text),
+    )
+
+
 def json_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")

@@ -1,20 +1,23 @@
 """Expressions over typed receipts."""
 
+from functools import reduce
+from math import inf, nan
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from receiptflow.functions.numbers import is_finite
-
 
 def is_fully_priced(items: Column) -> Column:
     """Whether the list exists and each of its items has a finite price. Never null."""
-    priced = F.forall(items["total_price_paid"], is_finite)
-    return F.coalesce(priced, F.lit(False))
+    # Unlike a lambda this is compiled. A search that finds nothing is null if a price is missing.
+    found = [F.array_contains(items["total_price_paid"], bad) for bad in (nan, inf, -inf)]
+    return F.coalesce(~reduce(or_, found), F.lit(False))
 
 
-def sum_of_prices(items: Column) -> Column:
+def sum_of_prices(prices: Column | str) -> Column:
     """A receipt's value: 0 for no items. Prices are line totals, so quantity plays no part."""
-    return F.aggregate(items["total_price_paid"], F.lit(0.0), lambda total, price: total + price)
+    return F.aggregate(prices, F.lit(0.0), lambda total, price: total + price)
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

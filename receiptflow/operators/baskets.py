@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from receiptflow.functions.binding import evaluated_once
 from receiptflow.functions.numbers import sum_or_zero
 from receiptflow.operators.components import smallest_reachable
 from receiptflow.operators.cooccurrence import pair_counts
@@ -135,7 +136,7 @@ def _keep_frequent_extensions(open_sets: DataFrame, next_larger: DataFrame) -> D
     extensions = next_larger.groupBy(all_but_last).agg(
         F.sort_array(F.collect_list(F.element_at("members", -1))).alias("extensions")
     )
-    narrowed = F.explode(F.array(F.array_intersect("extensions", "items")))
+    narrowed = evaluated_once(F.array_intersect("extensions", "items"))
     return (
         join_lookup(open_sets, extensions, ["members"], lookup_size=next_larger.count())
         .select("members", narrowed.alias("items"), "weight")

@@ -6,7 +6,9 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from receiptflow.functions.decoders import Decoder, strict_json
+from receiptflow.functions import standard_layout
+from receiptflow.functions.binding import evaluated_once
+from receiptflow.functions.decoders import Decoder, lenient_json, strict_json
 from receiptflow.functions.receipts import sum_of_prices
 from receiptflow.schemas import POSITION
 
@@ -35,7 +37,8 @@ def decode_messages(
 
     A store id must fit ``store_id_type``; the daily totals take ``"int"``.
     """
-    decoded = log.select("*", _decoded_fields(decoder))
+    verdict, fields = _decoding(decoder)
+    decoded = log.withColumn("_verdict", verdict).withColumns(fields).drop("_verdict")
     if store_id_type != "bigint":
         reason, store_id = F.col("reason"), F.col("store_id")
         too_wide = store_id.isNotNull() & store_id.try_cast(store_id_type).isNull()
@@ -43,10 +46,7 @@ def decode_messages(
         narrowed = F.when(too_wide & readable, "store_id_out_of_range").otherwise(reason)
         decoded = decoded.withColumn("reason", narrowed)
     return decoded.withColumns(
-        {
-            "item_count": F.when(is_valid(), F.array_size("items")),
-            "amount": F.when(is_valid(), sum_of_prices(F.col("items"))),
-        }
+        {name: F.when(is_valid(), F.col(name)) for name in ("item_count", "amount")}
     )
 
 
@@ -55,8 +55,7 @@ def fail_on_invalid(decoded: DataFrame) -> DataFrame:
     complaint = F.format_string(
         "invalid message at topic %s, partition %d, offset %d: %s", *POSITION, "reason"
     )
-    # As a generator the check is neither pruned as unused nor overtaken by a later filter.
-    check = F.explode(F.array(F.when(~is_valid(), F.raise_error(complaint)).cast("boolean")))
+    check = evaluated_once(F.when(~is_valid(), F.raise_error(complaint)).cast("boolean"))
     return decoded.withColumn("_checked", check).drop("_checked")
 
 
@@ -79,6 +78,24 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=16)
-def _decoded_fields(decoder: Decoder) -> Column:
-    # Filters cannot move below a generator. Below a projection each would parse the message anew.
-    return F.inline(F.array(decoder(F.col("msg_value"))))
+def _decoding(decoder: Decoder) -> tuple[Column, dict[str, Column]]:
+    """The decoder's verdict, null where the standard layout spares it, and the fields from it."""
+    value, verdict = F.col("msg_value"), F.col("_verdict")
+    text = value.cast("string")
+    spared = standard_layout.matches(text) if decoder in (strict_json, lenient_json) else F.lit(False)
+
+    def either(shortcut: Column, decoded: Column) -> Column:
+        return F.when(verdict.isNull(), shortcut).otherwise(decoded)
+
+    prices = verdict["items"]["total_price_paid"]
+    fields = {
+        "reason": verdict["reason"],
+        "repaired": either(F.lit(False), verdict["repaired"]),
+        "store_id": either(standard_layout.header_id(text, 1), verdict["store_id"]),
+        "customer_id": either(standard_layout.header_id(text, 2), verdict["customer_id"]),
+        "receipt_id": either(standard_layout.header_id(text, 3), verdict["receipt_id"]),
+        "items": either(standard_layout.items(text), verdict["items"]),
+        "item_count": either(standard_layout.item_count(text), F.array_size(prices)),
+        "amount": sum_of_prices(either(standard_layout.prices(text), prices)),
+    }
+    return evaluated_once(F.when(~spared, decoder(value))), fields

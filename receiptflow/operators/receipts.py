@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from receiptflow.functions.numbers import is_finite
 from receiptflow.functions.receipts import is_fully_priced, names_where, sum_of_prices, to_message
 
+# Counting prices rather than whole items lets Parquet skip the items' other fields.
+_PRICES = "items.total_price_paid"
+
 
 def is_countable() -> Column:
     """Whether a receipt can be totalled: it has a store, and a finite price on every item."""
@@ -14,16 +17,14 @@ def is_countable() -> Column:
 
 def with_amounts(receipts: DataFrame) -> DataFrame:
     """Add ``item_count`` and ``amount``. The amount is null rather than a partial sum."""
-    items = F.col("items")
-    return receipts.withColumns(
-        {"item_count": _item_count(), "amount": F.when(is_fully_priced(items), sum_of_prices(items))}
-    )
+    amount = F.when(is_fully_priced(F.col("items")), sum_of_prices(_PRICES))
+    return receipts.withColumns({"item_count": F.array_size(_PRICES), "amount": amount})
 
 
 def countable_receipts(receipts: DataFrame) -> DataFrame:
     """The receipts that can be totalled, with their ``item_count`` and ``amount``."""
     return receipts.where(is_countable()).withColumns(
-        {"item_count": _item_count(), "amount": sum_of_prices(F.col("items"))}
+        {"item_count": F.array_size(_PRICES), "amount": sum_of_prices(_PRICES)}
     )
 
 
@@ -53,7 +54,7 @@ def with_verdict(receipts: DataFrame) -> DataFrame:
             "missing_item_id": some_item_lacks("item_id"),
             "missing_quantity": some_item_lacks("quantity"),
             "missing_total_price_paid": some_item_lacks("total_price_paid"),
-            "non_finite_price": F.exists("items.total_price_paid", lambda paid: ~is_finite(paid)),
+            "non_finite_price": F.exists(_PRICES, lambda paid: ~is_finite(paid)),
         }
     )
     return receipts.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
@@ -63,8 +64,3 @@ def with_messages(receipts: DataFrame) -> DataFrame:
     """Add ``message``, the receipt in the topic's JSON format."""
     fields = map(F.col, ("store_id", "customer_id", "receipt_id", "items"))
     return receipts.withColumn("message", to_message(*fields))
-
-
-def _item_count() -> Column:
-    # Counting prices, not whole items, lets Parquet skip the items' other fields.
-    return F.array_size("items.total_price_paid")

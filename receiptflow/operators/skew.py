@@ -28,7 +28,8 @@ def join_lookup(
     """
     if (lookup.count() if lookup_size is None else lookup_size) <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
+    # Salting by task also spreads identical rows, and a retried task salts the same way again.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

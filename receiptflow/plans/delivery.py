@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receiptflow.functions.dates import shifted
 from receiptflow.operators.calendar import time_span
 from receiptflow.operators.offsets import below
 from receiptflow.operators.totals import total
@@ -21,7 +22,7 @@ from receiptflow.streaming.delivery import (
 )
 from receiptflow.workspace import new_folder
 
-LAST_WEEK = timedelta(hours=168)
+WEEK = timedelta(hours=168)
 
 
 class PlannedCrash(RuntimeError):
@@ -31,13 +32,13 @@ class PlannedCrash(RuntimeError):
 def delivery_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     """Each partition's offset, count and sum after a crash, a replay and a lost checkpoint.
 
-    Until the log's last week the job crashes once, between writing a batch and Spark's recording
-    of it, and is restarted, which replays that batch. Then it loses its checkpoint and is offered
-    the whole log again.
+    In the log's first week the job crashes once, between writing a batch and Spark's recording of
+    it, and is restarted, which replays that batch. Then it loses its checkpoint and is offered the
+    whole log, that week included.
     """
     source, target = receipt_topics(folder), empty_target(spark)
     log, checkpoint = source.stream(spark), new_folder(spark, "progress")
-    so_far = log.where(F.col("received_at") < time_span(source.read(spark)).before_end(LAST_WEEK))
+    so_far = log.where(F.col("received_at") < shifted(time_span(source.read(spark)).first, WEEK))
 
     def run(records: DataFrame, **options) -> None:
         start_exactly_once(records, target, drain=True, **options).await_termination()
@@ -89,7 +90,7 @@ def delivery_at_most_once(spark: SparkSession, folder: str) -> DataFrame:
     It comes back a week before the log's end. No sale counts twice, but those in between are lost.
     """
     source = receipt_topics(folder)
-    log, restart = source.stream(spark), time_span(source.read(spark)).before_end(LAST_WEEK)
+    log, restart = source.stream(spark), time_span(source.read(spark)).before_end(WEEK)
     progress = ConsumerTarget(spark, new_folder(spark, "claims"))
     output = DeliveredSales(spark, new_folder(spark, "delivered"))
     until_failure = below(log, read_table(spark, folder, "stored_offsets"))

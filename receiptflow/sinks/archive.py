@@ -41,7 +41,7 @@ class ReceiptArchive(ConsumerTarget):
             .agg(
                 F.count_if(F.col("reason").isNull()).alias("receipt_count"),
                 sum_or_zero(F.array_size("items.total_price_paid")).alias("item_count"),
-                sum_or_zero(sum_of_prices(F.col("items"))).alias("total_sales_price"),
+                sum_or_zero(sum_of_prices("items.total_price_paid")).alias("total_sales_price"),
                 F.count("reason").alias("quarantined_count"),
             )
         )

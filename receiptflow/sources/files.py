@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptflow.functions import json_values as json
+from receiptflow.functions.binding import evaluated_once
 from receiptflow.operators.messages import decode_messages
 
 
@@ -30,10 +31,10 @@ def split_files(files: DataFrame) -> DataFrame:
     A file that is not an array in standard JSON and UTF-8 gives one row instead, which is not
     ``readable`` and keeps the ``file_text``.
     """
-    elements = json.elements(json.parse_standard(F.try_validate_utf8("file_text")))
+    elements = evaluated_once(json.split_array(F.try_validate_utf8("file_text")))
     readable = F.col("elements").isNotNull()
     return (
-        files.select("file_id", "file_text", F.explode(F.array(elements)).alias("elements"))
+        files.select("file_id", "file_text", elements.alias("elements"))
         .withColumns({"readable": readable, "file_text": F.when(~readable, F.col("file_text"))})
         .select("file_id", "file_text", "readable", F.posexplode_outer("elements"))
         .where(F.col("pos").isNotNull() | ~F.col("readable"))
@@ -42,7 +43,7 @@ def split_files(files: DataFrame) -> DataFrame:
             "file_text",
             "readable",
             (F.col("pos") + 1).alias("element_no"),
-            F.when(F.col("readable"), json.to_text(F.col("col"))).alias("message"),
+            F.col("col").alias("message"),
         )
     )
 
