@@ -1 +1 @@
-"""Column expressions: pure, row-wise and evaluated inside the JVM."""
+"""Column expressions: pure and row-wise, so they serve tables and streams alike."""

@@ -1,157 +1,126 @@
-"""Value decoders: from the bytes of a message to a typed receipt and a verdict.
+"""Value decoders: from the bytes of a message to a verdict and typed fields.
 
-A decoder maps a binary column to a struct of ``reason`` (why the message is unusable, null if it
-is usable), ``repaired``, ``store_id``, ``customer_id``, ``receipt_id`` and ``items``. A usable
-message needs a store and a finite price on every item. Any other field may be missing or
-mistyped, and is then null.
+``from_json`` cannot give that verdict. It overlooks whatever follows the first value, reads the
+string ``"NaN"`` as a number, and shows a mistyped field like a missing one. So the JSON decoders
+work on Arrow batches: messages in the regular layout, over nine in ten, are parsed in one call
+against the declared schema, and only the others are judged one by one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import json as arrow_json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from receiptflow.functions import json_values as json
-from receiptflow.functions.binding import bind
-from receiptflow.functions.receipts import is_fully_priced
-from receiptflow.schemas import RECEIPT
+from receiptflow.functions.message_rules import Reader, are_regular, judge, read_leniently
+from receiptflow.functions.receipts import is_fully_priced, sum_of_prices
+from receiptflow.schemas import DECODED, RECEIPT
 
-Decoder = Callable[[Column], Column]
+# From a binary column to a struct with at least the named fields of ``schemas.DECODED``.
+Decoder = Callable[[Column, Sequence[str]], Column]
 
+SALE_FIELDS = ("store_id", "item_count", "amount")
 RECEIPT_FIELDS = ("store_id", "customer_id", "receipt_id", "items")
-ITEM_FIELDS = ("item_id", "quantity", "total_price_paid")
 
-_QUOTED_STORE_ID = r"[0-9]+"
-_QUOTED_PRICE = r"-?[0-9]+(?:\.[0-9]+)?"
+_PRICES_ONLY = "store_id bigint, items array<struct<total_price_paid: double>>"
+_VERDICT = pa.schema({"reason": pa.string(), "repaired": pa.bool_()})
 
 
-def strict_json(value: Column) -> Column:
-    """The default decoder: standard JSON in UTF-8, with nothing coerced.
+def json_decoder(second_try: Reader | None = None) -> Decoder:
+    """Make a decoder of standard JSON in UTF-8 that hands unusable values to ``second_try``."""
 
-    A message that fits the declared schema is parsed once. Only the others are taken apart value
-    by value.
-    """
-    text = _utf8(value)
-    return F.coalesce(_by_declared_schema(text), _by_inspection(value, text, repair=False))
-
-
-def lenient_json(value: Column) -> Column:
-    """Like ``strict_json``, but recovers Latin-1 bytes and store ids or prices sent as text."""
-    text = F.coalesce(_utf8(value), F.decode(value, "ISO-8859-1"))
-    second_try = _by_inspection(value, text, repair=True)
-    return bind(
-        strict_json(value),
-        lambda first: F.when(first["reason"].isNull(), first).otherwise(second_try),
-    )
+    def judge_one(value: bytes | None) -> dict:
+        verdict = judge(value)
+        if verdict["reason"] and second_try:
+            return {**judge(value, second_try), "repaired": True}
+        return verdict
 
+    def decode(value: Column, fields: Sequence[str]) -> Column:
+        declared = StructType.fromDDL(DECODED)
+        wanted = set(fields) - set(_VERDICT.names)
+        parsed = RECEIPT if wanted - set(SALE_FIELDS) else _PRICES_ONLY
+        schema = to_arrow_schema(StructType.fromDDL(parsed)) if wanted else pa.schema([])
 
-def decoder_from(parse: Callable[[Column], Column]) -> Decoder:
-    """Make a decoder for another wire format from a function that parses it.
-
-    ``parse`` returns a struct shaped like ``schemas.RECEIPT``, or null for unreadable bytes.
-    """
+        @F.arrow_udf(StructType([declared[name] for name in fields]))
+        def decode_json(values: pa.Array) -> pa.Array:
+            messages = _decode_batch(values, schema, judge_one)
+            return messages.select(fields).to_struct_array().combine_chunks()
 
-    def decode(value: Column) -> Column:
-        def judge(receipt: Column) -> Column:
-            reason = (
-                F.when(value.isNull(), "null_value")
-                .when(receipt.isNull(), "malformed_value")
-                .when(receipt["store_id"].isNull(), "missing_store_id")
-                .when(receipt["items"].isNull(), "missing_items")
-                .when(~is_fully_priced(receipt["items"]), "bad_price")
-            )
-            return _decoded(reason, False, *(receipt[name] for name in RECEIPT_FIELDS))
-
-        return bind(parse(value).cast(RECEIPT), judge)
+        # Spark would otherwise copy the call into every filter on its result, and decode twice.
+        return decode_json.asNondeterministic()(value)
 
     return decode
 
 
-def _utf8(value: Column) -> Column:
-    return F.try_validate_utf8(value.cast("string"))
-
-
-def _decoded(reason: Column, repaired: bool, *values: Column) -> Column:
-    return F.struct(
-        reason.cast("string").alias("reason"),
-        F.lit(repaired).alias("repaired"),
-        *(value.alias(name) for name, value in zip(RECEIPT_FIELDS, values, strict=True)),
-    )
+strict_json = json_decoder()
+lenient_json = json_decoder(second_try=read_leniently)
 
 
-def _by_declared_schema(text: Column) -> Column:
-    """The decoded message if it is usable and every field has its declared type, else null."""
-    # The parser stops after one value, so a second one is added to show that it reached the end.
-    envelope = F.from_json(
-        F.concat(F.lit('{"_enclosed":['), text, F.lit(",null]}")),
-        f"_enclosed array<{RECEIPT}>, _fault string",
-        {**json.STRICT_SYNTAX, "columnNameOfCorruptRecord": "_fault"},
-    )
-
-    def if_usable(parsed: Column) -> Column:
-        values = parsed["_enclosed"]
-        receipt = F.get(values, 0)
-        whole = parsed["_fault"].isNull() & (F.array_size(values) == 2) & F.get(values, 1).isNull()
-        return F.when(
-            whole & receipt["store_id"].isNotNull() & is_fully_priced(receipt["items"]),
-            _decoded(F.lit(None), False, *(receipt[name] for name in RECEIPT_FIELDS)),
-        )
+def column_decoder(parse: Callable[[Column], Column]) -> Decoder:
+    """Make a decoder for another wire format from an expression that parses it.
 
-    return bind(envelope, if_usable)
-
-
-def _by_inspection(value: Column, text: Column, repair: bool) -> Column:
-    """Decode any message, keeping each sound field and naming the first fault."""
-
-    def unquoted(field: Column, number: str) -> Column:
-        return F.regexp_replace(field, rf"\A{json.MARK}(?={number}\z)", "") if repair else field
+    ``parse`` returns a struct shaped like ``schemas.RECEIPT``, or null for unreadable bytes.
+    """
 
-    def typed_item(line: Column) -> Column:
-        price = json.as_number(unquoted(line["total_price_paid"], _QUOTED_PRICE))
-        item = F.struct(
-            json.as_integer(line["item_id"]).alias("item_id"),
-            json.as_integer(line["quantity"], "int").alias("quantity"),
-            price.alias("total_price_paid"),
-        )
-        return F.when(line.isNotNull(), item)
-
-    def judge(marked: Column, receipt: Column, lines: Column, items: Column) -> Column:
-        store_id = unquoted(receipt["store_id"], _QUOTED_STORE_ID)
-        prices = lines["total_price_paid"]
-        non_finite_prices = F.array_size(F.filter(prices, json.is_bare_non_finite))
-        non_finite_elsewhere = json.count_bare_non_finite(marked) > F.coalesce(
-            non_finite_prices, F.lit(0)
-        )
+    def decode(value: Column, _: Sequence[str]) -> Column:
+        receipt = parse(value).cast(RECEIPT)
+        prices = receipt["items"]["total_price_paid"]
         reason = (
             F.when(value.isNull(), "null_value")
-            .when(receipt.isNull() | non_finite_elsewhere, "malformed_json")
-            .when(store_id.isNull(), "missing_store_id")
-            .when(~json.is_integer_literal(store_id), "bad_store_id")
-            .when(json.as_integer(store_id).isNull(), "store_id_out_of_range")
+            .when(receipt.isNull(), "malformed_value")
+            .when(receipt["store_id"].isNull(), "missing_store_id")
             .when(receipt["items"].isNull(), "missing_items")
-            .when(lines.isNull() | F.exists(lines, F.isnull), "bad_items")
-            .when(F.exists(prices, F.isnull), "missing_total_price_paid")
-            .when(F.exists(items["total_price_paid"], F.isnull), "bad_price")
-            .when(~is_fully_priced(items), "non_finite_price")
+            .when(~is_fully_priced(receipt["items"]), "bad_price")
         )
-        return _decoded(
-            reason,
-            repair,
-            json.as_integer(store_id),
-            json.as_integer(receipt["customer_id"]),
-            json.as_integer(receipt["receipt_id"]),
-            items,
+        return F.struct(
+            reason.alias("reason"),
+            F.lit(False).alias("repaired"),
+            *(receipt[name].alias(name) for name in RECEIPT_FIELDS),
+            F.array_size(prices).alias("item_count"),
+            sum_of_prices(prices).alias("amount"),
         )
 
-    def with_marked(marked: Column) -> Column:
-        def with_receipt(receipt: Column) -> Column:
-            def with_lines(lines: Column) -> Column:
-                typed = F.transform(lines, typed_item)
-                return bind(typed, lambda items: judge(marked, receipt, lines, items))
+    return decode
 
-            listed = json.elements(receipt["items"])
-            return bind(F.transform(listed, lambda one: json.fields(one, *ITEM_FIELDS)), with_lines)
 
-        return bind(json.fields(json.sole_value(marked), *RECEIPT_FIELDS), with_receipt)
+def _decode_batch(
+    values: pa.Array, schema: pa.Schema, judge_one: Callable[[bytes | None], dict]
+) -> pa.Table:
+    """Each value's verdict and the fields of ``schema``, with the count and sum of its prices."""
+    regular = are_regular(values)
+    others = [judge_one(value) for value in values.filter(pc.invert(regular)).to_pylist()]
+    parts = [
+        pa.Table.from_pylist(others, pa.unify_schemas([_VERDICT, schema])),
+        _parse_regular(values.filter(regular), schema),
+    ]
+    messages = pa.concat_tables(parts, promote_options="default")
+    if "items" in schema.names:
+        messages = _with_amounts(messages)
+    return messages.take(pc.sort_indices(pc.sort_indices(regular)))
+
+
+def _parse_regular(values: pa.Array, schema: pa.Schema) -> pa.Table:
+    columns = {"repaired": pa.repeat(False, len(values))}
+    if len(values) and len(schema):
+        as_one_list = pa.ListArray.from_arrays([0, len(values)], values)
+        text = pc.binary_join(as_one_list, pa.scalar(b"\n", values.type))[0].as_buffer()
+        parsed = arrow_json.read_json(
+            pa.BufferReader(text),
+            arrow_json.ReadOptions(use_threads=False, block_size=text.size),
+            arrow_json.ParseOptions(explicit_schema=schema, unexpected_field_behavior="ignore"),
+        )
+        columns.update(zip(parsed.column_names, parsed.columns, strict=True))
+    return pa.table(columns)
+
 
-    return bind(json.mark_strings(text), with_marked)
+def _with_amounts(messages: pa.Table) -> pa.Table:
+    items = messages["items"].combine_chunks()
+    prices = items.flatten().field("total_price_paid").to_numpy(zero_copy_only=False)
+    sums = np.bincount(items.value_parent_indices().to_numpy(), prices, minlength=len(items))
+    counted = messages.append_column("item_count", items.value_lengths())
+    return counted.append_column("amount", pa.array(sums, pa.float64()))

@@ -1,0 +1,66 @@
+"""The fields and JSON types that a message uses, whether or not it is a usable receipt."""
+
+import json
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from receiptflow.functions import json_text
+from receiptflow.functions.message_rules import are_regular
+
+_JSON_TYPES = {
+    type(None): "null",
+    bool: "boolean",
+    int: "number",
+    float: "number",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
+
+
+def outline_of(value: Column) -> Column:
+    """A short text that is equal for messages with the same fields; null for all but objects."""
+    return F.arrow_udf(_outline_batch, "string").asNondeterministic()(value)
+
+
+def fields_in(outline: Column) -> Column:
+    """An outline's ``scope``, ``field_name``, ``json_type`` and number of ``objects`` with them."""
+    return F.transform(
+        F.from_json(outline, "array<array<string>>"),
+        lambda entry: F.struct(
+            entry[0].alias("scope"),
+            entry[1].alias("field_name"),
+            entry[2].alias("json_type"),
+            entry[3].cast("bigint").alias("objects"),
+        ),
+    )
+
+
+def _outline_batch(values: pa.Array) -> pa.Array:
+    """Regular messages without nulls differ only in their number of objects; parse one of each."""
+    alike = pc.and_not_kleene(are_regular(values), pc.match_substring_regex(values, "null"))
+    kinds = pc.if_else(alike, pc.count_substring(values, "{"), -np.arange(len(values)))
+    _, examples, kind_of_value = np.unique(kinds.to_numpy(), return_index=True, return_inverse=True)
+    outlines = [_outline(value) for value in values.take(examples).to_pylist()]
+    return pa.array(outlines, pa.string()).take(kind_of_value)
+
+
+def _outline(value: bytes | None) -> str | None:
+    try:
+        message = json_text.parse((value or b"").decode("utf-8"))
+    except ValueError:
+        return None
+    if not isinstance(message, dict):
+        return None
+    objects = [("receipt", message), *(("item", item) for item in json_text.item_objects(message))]
+    found = Counter(
+        (scope, name, _JSON_TYPES[type(field)])
+        for scope, fields in objects
+        for name, field in fields.items()
+    )
+    return json.dumps([[*field, count] for field, count in found.items()], separators=",:")

@@ -1,0 +1,70 @@
+"""Standard JSON, one text at a time. Tasks use this for what cannot be parsed in bulk."""
+
+import json
+import re
+from collections.abc import Callable
+
+_BETWEEN_ELEMENTS = re.compile(r"[\s,]*")
+# Python refuses to convert very long integers. This many digits already exceed every column type.
+_MAX_DIGITS = 400
+
+
+class _BareWord(float):
+    """``NaN``, ``Infinity`` or ``-Infinity``, which some senders write and JSON does not allow."""
+
+
+def parse(text: str) -> object:
+    """The value of a text that is standard JSON as a whole; otherwise raise ``ValueError``."""
+
+    def refuse(word: str) -> None:
+        raise ValueError(f"{word} is not JSON")
+
+    return _parse(text, refuse)
+
+
+def parse_message(text: str) -> dict:
+    """Like ``parse``, but the value must be an object, and a price may be a bare word."""
+    words = []
+
+    def note(word: str) -> float:
+        words.append(word)
+        return _BareWord(word)
+
+    message = _parse(text, note)
+    if not isinstance(message, dict):
+        raise ValueError("a message is a JSON object")
+    prices = (item.get("total_price_paid") for item in item_objects(message))
+    if words and len(words) > sum(isinstance(price, _BareWord) for price in prices):
+        raise ValueError("only a price may be NaN or infinite")
+    return message
+
+
+def item_objects(message: dict) -> list[dict]:
+    """The objects directly in a message's ``items`` array, if it has one."""
+    items = message.get("items")
+    return [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []
+
+
+def array_elements(text: str) -> list[str]:
+    """Each element of a standard JSON array, as it is spelled in ``text``."""
+    elements = parse(text)
+    if not isinstance(elements, list):
+        raise ValueError("not a JSON array")
+    skip_value = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
+    spellings, end = [], text.index("[") + 1
+    for _ in elements:
+        start = _BETWEEN_ELEMENTS.match(text, end).end()
+        _, end = skip_value(text, start)
+        spellings.append(text[start:end])
+    return spellings
+
+
+def _parse(text: str, on_bare_word: Callable[[str], object]) -> object:
+    try:
+        return json.loads(text, parse_constant=on_bare_word, parse_int=_integer)
+    except RecursionError as too_deep:
+        raise ValueError("nested too deeply") from too_deep
+
+
+def _integer(literal: str) -> int:
+    return int(literal) if len(literal) < _MAX_DIGITS else 10**_MAX_DIGITS

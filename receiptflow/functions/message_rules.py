@@ -1,0 +1,118 @@
+"""What makes a message usable: a store, and a finite price on every item.
+
+Any other field may be missing or mistyped, and is then null.
+"""
+
+import re
+import sys
+from collections.abc import Callable
+
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from receiptflow.functions import json_text
+
+# From a message's bytes to its object. A reader raises ``ValueError`` for bytes it cannot read.
+Reader = Callable[[bytes], dict]
+
+# A message as the senders' encoder writes it: the schema's fields in order, with numbers short
+# enough to fit their columns. Each blank stands for any amount of white space.
+_LONG = r"-?(?:0|[1-9][0-9]{0,17})"
+_INT = r"-?(?:0|[1-9][0-9]{0,8})"
+_ITEM = (
+    rf'\{{ "item_id" : (?:{_LONG}|null) , "quantity" : (?:{_INT}|null) , '
+    rf'"total_price_paid" : {_LONG}(?:\.[0-9]+)? \}}'
+)
+_REGULAR = (
+    rf'\A \{{ "store_id" : {_LONG} , "customer_id" : (?:{_LONG}|null) , '
+    rf'"receipt_id" : (?:{_LONG}|null) , "items" : \[ (?:{_ITEM} (?:, {_ITEM} )*)?\] \}} \z'
+).replace(" ", r"[ \t\r\n]*")
+
+_QUOTED_STORE_ID = re.compile(r"0*([0-9]{1,19})")
+_QUOTED_PRICE = re.compile(r"-?[0-9]+(?:\.[0-9]+)?")
+
+
+def are_regular(values: pa.Array) -> pa.BooleanArray:
+    """Which messages have the encoder's own layout. Each of those is usable."""
+    return pc.match_substring_regex(values, _REGULAR).fill_null(False)
+
+
+def read_strictly(value: bytes) -> dict:
+    return json_text.parse_message(value.decode("utf-8"))
+
+
+def read_leniently(value: bytes) -> dict:
+    """Also accept Latin-1 bytes, and store ids or prices that were sent as text."""
+    try:
+        message = read_strictly(value)
+    except UnicodeDecodeError:
+        message = json_text.parse_message(value.decode("latin-1"))
+    store_id = message.get("store_id")
+    if isinstance(store_id, str) and (digits := _QUOTED_STORE_ID.fullmatch(store_id)):
+        message["store_id"] = int(digits[1])
+    for item in json_text.item_objects(message):
+        price = item.get("total_price_paid")
+        if isinstance(price, str) and _QUOTED_PRICE.fullmatch(price):
+            item["total_price_paid"] = float(price)
+    return message
+
+
+def judge(value: bytes | None, read: Reader = read_strictly) -> dict:
+    """A message's sound fields, and in ``reason`` its first fault, if it has one."""
+    if value is None:
+        return {"reason": "null_value"}
+    try:
+        message = read(value)
+    except ValueError:
+        return {"reason": "malformed_json"}
+    items = message.get("items")
+    return {
+        "reason": _first_fault(message.get("store_id"), items),
+        "store_id": _integer(message.get("store_id"), bits=64),
+        "customer_id": _integer(message.get("customer_id"), bits=64),
+        "receipt_id": _integer(message.get("receipt_id"), bits=64),
+        "items": [_typed_item(item) for item in items] if isinstance(items, list) else None,
+    }
+
+
+def _first_fault(store_id: object, items: object) -> str | None:
+    if store_id is None:
+        return "missing_store_id"
+    if type(store_id) is not int:
+        return "bad_store_id"
+    if _integer(store_id, bits=64) is None:
+        return "store_id_out_of_range"
+    if items is None:
+        return "missing_items"
+    if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+        return "bad_items"
+    prices = [item.get("total_price_paid") for item in items]
+    if None in prices:
+        return "missing_total_price_paid"
+    if not all(map(_is_number, prices)):
+        return "bad_price"
+    return None if all(map(_is_finite, prices)) else "non_finite_price"
+
+
+def _typed_item(item: object) -> dict | None:
+    if not isinstance(item, dict):
+        return None
+    price = item.get("total_price_paid")
+    return {
+        "item_id": _integer(item.get("item_id"), bits=64),
+        "quantity": _integer(item.get("quantity"), bits=32),
+        "total_price_paid": float(price) if _is_number(price) and _is_finite(price) else None,
+    }
+
+
+def _integer(value: object, bits: int) -> int | None:
+    limit = 1 << (bits - 1)
+    return value if type(value) is int and -limit <= value < limit else None
+
+
+def _is_number(value: object) -> bool:
+    return isinstance(value, float) or type(value) is int
+
+
+def _is_finite(number: float) -> bool:
+    return abs(number) <= sys.float_info.max

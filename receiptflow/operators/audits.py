@@ -1,11 +1,10 @@
 """What senders put on the topics: stoppers, repeats and the fields they really use."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receiptflow.functions import json_values as json
-from receiptflow.functions.binding import bind
 from receiptflow.functions.decoders import Decoder, strict_json
+from receiptflow.functions.field_types import fields_in, outline_of
 from receiptflow.functions.numbers import sum_or_zero
 from receiptflow.operators.messages import decode_messages, distinct_messages, distinct_sales
 from receiptflow.operators.offsets import present_blocks
@@ -43,8 +42,9 @@ def strict_stops(log: DataFrame, decoder: Decoder = strict_json) -> DataFrame:
 
 def totals_with_decoder(log: DataFrame, decoder: Decoder = strict_json) -> DataFrame:
     """Each store's messages and total under ``decoder``, and how many it had to repair."""
+    messages = decode_messages(log, decoder, fields=("store_id", "amount", "repaired"))
     return (
-        distinct_sales(decode_messages(log, decoder), "repaired")
+        distinct_sales(messages, "repaired")
         .groupBy("store_id")
         .agg(
             F.count("*").alias("message_count"),
@@ -77,45 +77,16 @@ def resent_messages(log: DataFrame) -> DataFrame:
 def field_profile(log: DataFrame) -> DataFrame:
     """How often each field occurs with each JSON type, in receipts and in their items.
 
-    Messages that differ only in their numbers have the same fields. So plain numbers are set to
-    0, and each distinct outline is parsed once and weighted by its number of messages.
+    Messages are counted by outline first, so a row per field is made per outline, not per message.
     """
-    # A quote after a letter closes a field name, so what follows the colon is outside any string.
-    number_after_name = r'([a-z]": ?)-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?=[,}])'
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    outlines = (
-        distinct_messages(log, F.regexp_replace(text, number_after_name, r"$1\0").alias("outline"))
+    return (
+        distinct_messages(log, outline_of(F.col("msg_value")).alias("outline"))
         .groupBy("topic", "outline")
         .agg(F.count("*").alias("messages"))
-    )
-    return (
-        outlines.select("topic", "messages", F.inline(_fields_of(F.col("outline"))))
+        .select("topic", "messages", F.inline(fields_in(F.col("outline"))))
         .groupBy("topic", "scope", "field_name", "json_type")
         .agg(
-            sum_or_zero(F.when(~F.col("once"), F.col("messages"))).alias("occurrence_count"),
-            sum_or_zero(F.when(F.col("once"), F.col("messages"))).alias("message_count"),
+            F.sum(F.col("messages") * F.col("objects")).alias("occurrence_count"),
+            F.sum("messages").alias("message_count"),
         )
     )
-
-
-def _fields_of(text: Column) -> Column:
-    """Every field of a message and its items; then each distinct one again, flagged ``once``."""
-
-    def labelled(found: Column, scope: str) -> Column:
-        return F.transform(found, lambda field: field.withField("scope", F.lit(scope)))
-
-    def occurrences(message: Column) -> Column:
-        items = json.elements(json.fields(message, "items")["items"])
-        in_items = F.flatten(F.array_compact(F.transform(items, json.field_types)))
-        return F.concat(
-            labelled(json.field_types(message), "receipt"),
-            F.coalesce(labelled(in_items, "item"), F.array()),
-        )
-
-    def flagged(found: Column) -> Column:
-        return F.concat(
-            F.transform(found, lambda field: field.withField("once", F.lit(False))),
-            F.transform(F.array_distinct(found), lambda field: field.withField("once", F.lit(True))),
-        )
-
-    return bind(bind(json.parse_standard(text), occurrences), flagged)

@@ -1,17 +1,15 @@
 """From raw topic records to decoded messages. Everything here works on streams too."""
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from receiptflow.functions import standard_layout
-from receiptflow.functions.binding import evaluated_once
-from receiptflow.functions.decoders import Decoder, lenient_json, strict_json
-from receiptflow.functions.receipts import sum_of_prices
+from receiptflow.functions.decoders import SALE_FIELDS, Decoder, strict_json
 from receiptflow.schemas import POSITION
 
+_ONLY_IF_VALID = ("item_count", "amount")
+
 
 def subscribe(log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     """The records of the named topics, matched whole and with case; ``None`` means all."""
@@ -31,32 +29,43 @@ def has_sales() -> Column:
 
 
 def decode_messages(
-    log: DataFrame, decoder: Decoder = strict_json, *, store_id_type: str = "bigint"
+    log: DataFrame,
+    decoder: Decoder = strict_json,
+    *,
+    fields: Sequence[str] = SALE_FIELDS,
+    store_id_type: str = "bigint",
 ) -> DataFrame:
-    """Add the decoder's fields to every record, and ``item_count`` and ``amount`` to valid ones.
+    """Add ``reason``, null for a usable message, and the named ``fields`` of ``schemas.DECODED``.
 
-    A store id must fit ``store_id_type``; the daily totals take ``"int"``.
+    Filter ``log`` first and name only the fields needed: both save parsing. A store id must fit
+    ``store_id_type``; the daily totals take ``"int"``.
     """
-    verdict, fields = _decoding(decoder)
-    decoded = log.withColumn("_verdict", verdict).withColumns(fields).drop("_verdict")
-    if store_id_type != "bigint":
-        reason, store_id = F.col("reason"), F.col("store_id")
+    narrow = store_id_type != "bigint"
+    names = list(dict.fromkeys(["reason", *(["store_id"] if narrow else []), *fields]))
+    decoded = F.col("_decoded")
+    columns = {name: decoded[name] for name in names}
+    if narrow:
+        store_id = decoded["store_id"]
         too_wide = store_id.isNotNull() & store_id.try_cast(store_id_type).isNull()
-        readable = ~reason.eqNullSafe("malformed_json")
-        narrowed = F.when(too_wide & readable, "store_id_out_of_range").otherwise(reason)
-        decoded = decoded.withColumn("reason", narrowed)
-    return decoded.withColumns(
-        {name: F.when(is_valid(), F.col(name)) for name in ("item_count", "amount")}
-    )
+        columns["reason"] = F.when(too_wide, "store_id_out_of_range").otherwise(decoded["reason"])
+    for name in columns.keys() & _ONLY_IF_VALID:
+        columns[name] = F.when(columns["reason"].isNull(), decoded[name])
+    with_struct = log.withColumn("_decoded", decoder(F.col("msg_value"), names))
+    return with_struct.withColumns(columns).drop("_decoded")
 
 
 def fail_on_invalid(decoded: DataFrame) -> DataFrame:
-    """Strict mode: an invalid message fails the job with an error that names its position."""
+    """Strict mode: using an invalid message fails the job with an error that names its position."""
     complaint = F.format_string(
         "invalid message at topic %s, partition %d, offset %d: %s", *POSITION, "reason"
     )
-    check = evaluated_once(F.when(~is_valid(), F.raise_error(complaint)).cast("boolean"))
-    return decoded.withColumn("_checked", check).drop("_checked")
+    return decoded.withColumns(
+        {
+            name: F.when(is_valid(), F.col(name)).otherwise(F.raise_error(complaint))
+            for name in ("reason", *_ONLY_IF_VALID)
+            if name in decoded.columns
+        }
+    )
 
 
 def distinct_messages(decoded: DataFrame, *columns: Column | str) -> DataFrame:
@@ -75,27 +84,3 @@ def distinct_sales(decoded: DataFrame, *columns: Column | str) -> DataFrame:
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """The invalid messages as quarantine rows, with their reasons and original bytes."""
     return decoded.where(~is_valid()).select(*POSITION, "received_at", "reason", "msg_value")
-
-
-@lru_cache(maxsize=16)
-def _decoding(decoder: Decoder) -> tuple[Column, dict[str, Column]]:
-    """The decoder's verdict, null where the standard layout spares it, and the fields from it."""
-    value, verdict = F.col("msg_value"), F.col("_verdict")
-    text = value.cast("string")
-    spared = standard_layout.matches(text) if decoder in (strict_json, lenient_json) else F.lit(False)
-
-    def either(shortcut: Column, decoded: Column) -> Column:
-        return F.when(verdict.isNull(), shortcut).otherwise(decoded)
-
-    prices = verdict["items"]["total_price_paid"]
-    fields = {
-        "reason": verdict["reason"],
-        "repaired": either(F.lit(False), verdict["repaired"]),
-        "store_id": either(standard_layout.header_id(text, 1), verdict["store_id"]),
-        "customer_id": either(standard_layout.header_id(text, 2), verdict["customer_id"]),
-        "receipt_id": either(standard_layout.header_id(text, 3), verdict["receipt_id"]),
-        "items": either(standard_layout.items(text), verdict["items"]),
-        "item_count": either(standard_layout.item_count(text), F.array_size(prices)),
-        "amount": sum_of_prices(either(standard_layout.prices(text), prices)),
-    }
-    return evaluated_once(F.when(~spared, decoder(value))), fields

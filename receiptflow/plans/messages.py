@@ -23,7 +23,8 @@ from receiptflow.workspace import new_folder
 def decode_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """The valid messages as typed, nested receipts with their positions."""
     messages = distinct_messages(read_table(spark, folder, "receipt_log"), "msg_value")
-    return decode_messages(messages).where(is_valid()).select(*POSITION, *RECEIPT_FIELDS)
+    decoded = decode_messages(messages, fields=RECEIPT_FIELDS)
+    return decoded.where(is_valid()).select(*POSITION, *RECEIPT_FIELDS)
 
 
 DECODE_RECEIPTS_SQL = f"""{WITH_MESSAGES}

@@ -2,6 +2,9 @@
 
 ITEM = "struct<item_id: bigint, quantity: int, total_price_paid: double>"
 RECEIPT = f"struct<store_id: bigint, customer_id: bigint, receipt_id: bigint, items: array<{ITEM}>>"
+# What a decoder can tell about a message. ``reason`` is why it is unusable, or null.
+DECODED = f"""reason string, repaired boolean, store_id bigint, customer_id bigint,
+    receipt_id bigint, items array<{ITEM}>, item_count int, amount double"""
 
 RECEIPT_LOG = """topic string, partition_id bigint, msg_offset bigint, msg_key binary,
     msg_value binary, created_at timestamp, received_at timestamp"""

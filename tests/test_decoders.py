@@ -10,7 +10,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from receiptflow.functions.decoders import decoder_from, lenient_json, strict_json
+from receiptflow.functions.decoders import (
+    RECEIPT_FIELDS,
+    SALE_FIELDS,
+    column_decoder,
+    lenient_json,
+    strict_json,
+)
 from receiptflow.operators.messages import decode_messages, fail_on_invalid
 from receiptflow.schemas import RECEIPT
 
@@ -109,6 +115,7 @@ def decode(spark, values, decoder=strict_json, strict=False, **options):
     log = spark.createDataFrame(
         rows, "topic string, partition_id bigint, msg_offset bigint, msg_value binary"
     )
+    options.setdefault("fields", ("repaired", *RECEIPT_FIELDS, *SALE_FIELDS))
     decoded = decode_messages(log, decoder, **options)
     rows = (fail_on_invalid(decoded) if strict else decoded).collect()
     return sorted(rows, key=lambda row: row.msg_offset)
@@ -177,7 +184,7 @@ def test_lenient_decoder_makes_three_repairs_and_no_others(spark):
 
 
 def test_decoder_for_another_wire_format(spark):
-    hex_json = decoder_from(lambda value: F.from_json(F.unhex(value).cast("string"), RECEIPT))
+    hex_json = column_decoder(lambda value: F.from_json(F.unhex(value).cast("string"), RECEIPT))
     values = [with_store(4).encode().hex(), with_price("null").encode().hex(), "zz", None]
     assert [(row.reason, row.amount) for row in decode(spark, values, hex_json)] == [
         (None, 3.5),
