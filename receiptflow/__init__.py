@@ -1,10 +1,3 @@
 """Sales-receipt analytics on Spark: from till messages to store totals, in batch and streams."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Tasks receive the package's few Python functions with their code, so executors need not have it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

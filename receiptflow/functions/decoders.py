@@ -1,64 +1,41 @@
-"""Value decoders: from the bytes of a message to a verdict and typed fields.
+"""Value decoders: from the bytes of a message to a typed receipt and a verdict.
 
-``from_json`` cannot give that verdict. It overlooks whatever follows the first value, reads the
-string ``"NaN"`` as a number, and shows a mistyped field like a missing one. So the JSON decoders
-work on Arrow batches: messages in the regular layout, over nine in ten, are parsed in one call
-against the declared schema, and only the others are judged one by one.
+A usable message needs a store and a finite price on every item. Any other field may be missing
+or mistyped, and is then null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import json as arrow_json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from receiptflow.functions.message_rules import Reader, are_regular, judge, read_leniently
-from receiptflow.functions.receipts import is_fully_priced, sum_of_prices
-from receiptflow.schemas import DECODED, RECEIPT
+from receiptflow.functions import json_values as json
+from receiptflow.functions.binding import bind
+from receiptflow.functions.receipts import is_fully_priced
+from receiptflow.schemas import RECEIPT
 
-# From a binary column to a struct with at least the named fields of ``schemas.DECODED``.
-Decoder = Callable[[Column, Sequence[str]], Column]
+# The receipt schema with the type of each value left open.
+_OPEN_RECEIPT = "struct<store_id variant, customer_id variant, receipt_id variant, items variant>"
+_OPEN_ITEMS = "array<struct<item_id variant, quantity variant, total_price_paid variant>>"
 
-SALE_FIELDS = ("store_id", "item_count", "amount")
-RECEIPT_FIELDS = ("store_id", "customer_id", "receipt_id", "items")
+_BARE_PRICE = r'"total_price_paid"[ \t\r\n]*:[ \t\r\n]*(?:NaN|-?Infinity)\b'
+_INFINITE_PRICE = '"total_price_paid": 1e999'
+_DIGITS_BEYOND_ANY_DOUBLE = r"([0-9]{320})[0-9]++"
+_QUOTED_STORE_ID = r"\A[0-9]+\z"
+_QUOTED_PRICE = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
-_PRICES_ONLY = "store_id bigint, items array<struct<total_price_paid: double>>"
-_VERDICT = pa.schema({"reason": pa.string(), "repaired": pa.bool_()})
 
+class Decoder(NamedTuple):
+    """``judge`` maps bytes to a struct of ``reason``, ``repaired`` and ``receipt``.
 
-def json_decoder(second_try: Reader | None = None) -> Decoder:
-    """Make a decoder of standard JSON in UTF-8 that hands unusable values to ``second_try``."""
-
-    def judge_one(value: bytes | None) -> dict:
-        verdict = judge(value)
-        if verdict["reason"] and second_try:
-            return {**judge(value, second_try), "repaired": True}
-        return verdict
-
-    def decode(value: Column, fields: Sequence[str]) -> Column:
-        declared = StructType.fromDDL(DECODED)
-        wanted = set(fields) - set(_VERDICT.names)
-        parsed = RECEIPT if wanted - set(SALE_FIELDS) else _PRICES_ONLY
-        schema = to_arrow_schema(StructType.fromDDL(parsed)) if wanted else pa.schema([])
-
-        @F.arrow_udf(StructType([declared[name] for name in fields]))
-        def decode_json(values: pa.Array) -> pa.Array:
-            messages = _decode_batch(values, schema, judge_one)
-            return messages.select(fields).to_struct_array().combine_chunks()
-
-        # Spark would otherwise copy the call into every filter on its result, and decode twice.
-        return decode_json.asNondeterministic()(value)
-
-    return decode
-
+    ``reason`` is null for a usable message. A decoder that ``reads_json`` is spared the messages
+    in the standard layout, which are valid as they stand.
+    """
 
-strict_json = json_decoder()
-lenient_json = json_decoder(second_try=read_leniently)
+    judge: Callable[[Column], Column]
+    reads_json: bool = False
 
 
 def column_decoder(parse: Callable[[Column], Column]) -> Decoder:
@@ -67,9 +44,7 @@ def column_decoder(parse: Callable[[Column], Column]) -> Decoder:
     ``parse`` returns a struct shaped like ``schemas.RECEIPT``, or null for unreadable bytes.
     """
 
-    def decode(value: Column, _: Sequence[str]) -> Column:
-        receipt = parse(value).cast(RECEIPT)
-        prices = receipt["items"]["total_price_paid"]
+    def check(value: Column, receipt: Column) -> Column:
         reason = (
             F.when(value.isNull(), "null_value")
             .when(receipt.isNull(), "malformed_value")
@@ -77,50 +52,100 @@ def column_decoder(parse: Callable[[Column], Column]) -> Decoder:
             .when(receipt["items"].isNull(), "missing_items")
             .when(~is_fully_priced(receipt["items"]), "bad_price")
         )
-        return F.struct(
-            reason.alias("reason"),
-            F.lit(False).alias("repaired"),
-            *(receipt[name].alias(name) for name in RECEIPT_FIELDS),
-            F.array_size(prices).alias("item_count"),
-            sum_of_prices(prices).alias("amount"),
+        return _verdict(reason, F.lit(False), receipt)
+
+    return Decoder(lambda value: bind(parse(value).cast(RECEIPT), lambda found: check(value, found)))
+
+
+def _judge_json(value: Column, repair: bool) -> Column:
+    as_utf8 = json.utf8(value)
+    sent = F.coalesce(as_utf8, F.decode(value, "ISO-8859-1")) if repair else as_utf8
+    # Bare words as prices and endless numbers would stop the parser and hide the real fault.
+    respelled = F.regexp_replace(
+        F.regexp_replace(sent, _BARE_PRICE, _INFINITE_PRICE), _DIGITS_BEYOND_ANY_DOUBLE, "$1"
+    )
+
+    def verdict(text: Column, fields: Column, receipt: Column) -> Column:
+        reason = F.coalesce(
+            F.when(value.isNull(), "null_value").when(fields.isNull(), "malformed_json"),
+            F.when(receipt["store_id"].isNull(), _store_fault(fields["store_id"], text)),
+            F.when(~is_fully_priced(receipt["items"]), _item_fault(fields["items"], receipt["items"])),
+            F.when(sent.rlike(_BARE_PRICE), "malformed_json"),
         )
+        repaired = as_utf8.isNull() | _has_quoted_numbers(fields) if repair else F.lit(False)
+        return _verdict(reason, repaired, receipt)
+
+    def read(text: Column) -> Column:
+        return bind(
+            json.parse(text).try_cast(_OPEN_RECEIPT),
+            lambda fields: bind(_typed_receipt(fields, repair), partial(verdict, text, fields)),
+        )
+
+    return bind(respelled, read)
 
-    return decode
-
-
-def _decode_batch(
-    values: pa.Array, schema: pa.Schema, judge_one: Callable[[bytes | None], dict]
-) -> pa.Table:
-    """Each value's verdict and the fields of ``schema``, with the count and sum of its prices."""
-    regular = are_regular(values)
-    others = [judge_one(value) for value in values.filter(pc.invert(regular)).to_pylist()]
-    parts = [
-        pa.Table.from_pylist(others, pa.unify_schemas([_VERDICT, schema])),
-        _parse_regular(values.filter(regular), schema),
-    ]
-    messages = pa.concat_tables(parts, promote_options="default")
-    if "items" in schema.names:
-        messages = _with_amounts(messages)
-    return messages.take(pc.sort_indices(pc.sort_indices(regular)))
-
-
-def _parse_regular(values: pa.Array, schema: pa.Schema) -> pa.Table:
-    columns = {"repaired": pa.repeat(False, len(values))}
-    if len(values) and len(schema):
-        as_one_list = pa.ListArray.from_arrays([0, len(values)], values)
-        text = pc.binary_join(as_one_list, pa.scalar(b"\n", values.type))[0].as_buffer()
-        parsed = arrow_json.read_json(
-            pa.BufferReader(text),
-            arrow_json.ReadOptions(use_threads=False, block_size=text.size),
-            arrow_json.ParseOptions(explicit_schema=schema, unexpected_field_behavior="ignore"),
+
+# Standard JSON in UTF-8, with nothing coerced. The default of every job.
+strict_json = Decoder(partial(_judge_json, repair=False), reads_json=True)
+# Also recovers Latin-1 bytes, and store ids or prices that were sent as text.
+lenient_json = Decoder(partial(_judge_json, repair=True), reads_json=True)
+
+
+def _verdict(reason: Column, repaired: Column, receipt: Column) -> Column:
+    return F.struct(reason.alias("reason"), repaired.alias("repaired"), receipt.alias("receipt"))
+
+
+def _typed_receipt(fields: Column, repair: bool) -> Column:
+    """The receipt with each field that has its declared type, and null for any other."""
+
+    def or_quoted(number: Column, value: Column, spelling: str, number_type: str) -> Column:
+        if not repair:
+            return number
+        quoted = F.regexp_extract(json.as_string(value), spelling, 0)
+        return F.coalesce(number, quoted.try_cast(number_type))
+
+    def typed_item(item: Column) -> Column:
+        price = item["total_price_paid"]
+        typed = F.struct(
+            json.as_integer(item["item_id"]),
+            json.as_integer(item["quantity"], "int"),
+            or_quoted(json.as_number(price), price, _QUOTED_PRICE, "double"),
         )
-        columns.update(zip(parsed.column_names, parsed.columns, strict=True))
-    return pa.table(columns)
+        return F.when(item.isNotNull(), typed)
+
+    store_id = fields["store_id"]
+    return F.struct(
+        or_quoted(json.as_integer(store_id), store_id, _QUOTED_STORE_ID, "bigint"),
+        json.as_integer(fields["customer_id"]),
+        json.as_integer(fields["receipt_id"]),
+        F.transform(fields["items"].try_cast(_OPEN_ITEMS), typed_item),
+    ).cast(RECEIPT)
+
+
+def _store_fault(sent: Column, text: Column) -> Column:
+    # Beyond 64 bits only its spelling tells an integer literal from any other number.
+    spelling = F.from_json(text, "store_id string")["store_id"]
+    is_integer = json.as_number(sent).isNotNull() & spelling.rlike(r"\A-?[0-9]+\z")
+    return (
+        F.when(json.is_missing(sent), "missing_store_id")
+        .when(is_integer, "store_id_out_of_range")
+        .otherwise("bad_store_id")
+    )
+
+
+def _item_fault(sent: Column, typed: Column) -> Column:
+    return (
+        F.when(json.is_missing(sent), "missing_items")
+        .when(typed.isNull() | F.exists(typed, F.isnull), "bad_items")
+        .when(F.exists(_prices_in(sent), json.is_missing), "missing_total_price_paid")
+        .when(F.exists(typed["total_price_paid"], F.isnull), "bad_price")
+        .otherwise("non_finite_price")
+    )
+
+
+def _has_quoted_numbers(fields: Column) -> Column:
+    numbers = F.concat(F.array(fields["store_id"]), _prices_in(fields["items"]))
+    return F.exists(numbers, lambda number: json.as_string(number).isNotNull())
 
 
-def _with_amounts(messages: pa.Table) -> pa.Table:
-    items = messages["items"].combine_chunks()
-    prices = items.flatten().field("total_price_paid").to_numpy(zero_copy_only=False)
-    sums = np.bincount(items.value_parent_indices().to_numpy(), prices, minlength=len(items))
-    counted = messages.append_column("item_count", items.value_lengths())
-    return counted.append_column("amount", pa.array(sums, pa.float64()))
+def _prices_in(items: Column) -> Column:
+    return items.try_cast(_OPEN_ITEMS)["total_price_paid"]

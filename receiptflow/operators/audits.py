@@ -1,16 +1,18 @@
 """What senders put on the topics: stoppers, repeats and the fields they really use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from receiptflow.functions import json_values as json
+from receiptflow.functions import standard_layout
+from receiptflow.functions.binding import bind, evaluated_once
 from receiptflow.functions.decoders import Decoder, strict_json
-from receiptflow.functions.field_types import fields_in, outline_of
-from receiptflow.functions.numbers import sum_or_zero
+from receiptflow.functions.receipts import to_message
 from receiptflow.operators.messages import decode_messages, distinct_messages, distinct_sales
 from receiptflow.operators.offsets import present_blocks
 from receiptflow.operators.skew import join_lookup
 from receiptflow.operators.totals import total
-from receiptflow.schemas import PARTITION, POSITION
+from receiptflow.schemas import ITEM, PARTITION, POSITION
 from receiptflow.workspace import materialize
 
 
@@ -42,9 +44,8 @@ def strict_stops(log: DataFrame, decoder: Decoder = strict_json) -> DataFrame:
 
 def totals_with_decoder(log: DataFrame, decoder: Decoder = strict_json) -> DataFrame:
     """Each store's messages and total under ``decoder``, and how many it had to repair."""
-    messages = decode_messages(log, decoder, fields=("store_id", "amount", "repaired"))
     return (
-        distinct_sales(messages, "repaired")
+        distinct_sales(decode_messages(log, decoder), "repaired")
         .groupBy("store_id")
         .agg(
             F.count("*").alias("message_count"),
@@ -77,16 +78,49 @@ def resent_messages(log: DataFrame) -> DataFrame:
 def field_profile(log: DataFrame) -> DataFrame:
     """How often each field occurs with each JSON type, in receipts and in their items.
 
-    Messages are counted by outline first, so a row per field is made per outline, not per message.
+    Messages in the standard layout and without nulls differ only in their number of items. They
+    are counted by that number, and one model message of each length is examined in their place.
     """
-    return (
-        distinct_messages(log, outline_of(F.col("msg_value")).alias("outline"))
-        .groupBy("topic", "outline")
+    json.allow_repeated_names(log.sparkSession)
+    value, length, zero = F.col("msg_value"), F.col("length"), F.lit(0)
+    text = value.cast("string")
+    is_plain = standard_layout.matches(text) & ~text.contains("null")
+    measured = log.withColumn("length", F.when(is_plain, standard_layout.item_count(text)))
+    kinds = (
+        distinct_messages(measured, length, F.when(length.isNull(), value).alias("msg_value"))
+        .groupBy("topic", length, value)
         .agg(F.count("*").alias("messages"))
-        .select("topic", "messages", F.inline(fields_in(F.col("outline"))))
+    )
+    model_items = F.array_repeat(F.struct(zero, zero, zero).cast(ITEM), length)
+    example = F.nvl2(length, to_message(zero, zero, zero, model_items), json.utf8(value))
+    # Each distinct field of a message comes first and once, then every single occurrence.
+    listed = F.array(F.array_distinct("fields"), "fields")
+    return (
+        kinds.withColumn("fields", evaluated_once(bind(json.parse(example), _fields_in)))
+        .select("topic", "messages", F.posexplode(listed).alias("list_no", "fields"))
+        .select("topic", "messages", "list_no", F.inline("fields"))
         .groupBy("topic", "scope", "field_name", "json_type")
         .agg(
-            F.sum(F.col("messages") * F.col("objects")).alias("occurrence_count"),
-            F.sum("messages").alias("message_count"),
+            F.sum(F.when(F.col("list_no") == 1, F.col("messages"))).alias("occurrence_count"),
+            F.sum(F.when(F.col("list_no") == 0, F.col("messages"))).alias("message_count"),
         )
     )
+
+
+def _fields_in(message: Column) -> Column:
+    """The scope, name and type of every field of a message and of the objects in its items."""
+
+    def fields_of(objects: Column, scope: str) -> Column:
+        maps = F.array_compact(objects.try_cast("array<map<string, variant>>"))
+        fields = F.transform(
+            F.flatten(F.transform(maps, F.map_entries)),
+            lambda field: F.struct(
+                F.lit(scope).alias("scope"),
+                field["key"].alias("field_name"),
+                json.json_type(field["value"]).alias("json_type"),
+            ),
+        )
+        return F.coalesce(fields, F.array())
+
+    items = F.try_variant_get(message, "$.items", "variant")
+    return F.concat(fields_of(F.array(message), "receipt"), fields_of(items, "item"))

@@ -1,14 +1,17 @@
 """From raw topic records to decoded messages. Everything here works on streams too."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from receiptflow.functions.decoders import SALE_FIELDS, Decoder, strict_json
-from receiptflow.schemas import POSITION
-
-_ONLY_IF_VALID = ("item_count", "amount")
+from receiptflow.functions import standard_layout
+from receiptflow.functions.binding import evaluated_once
+from receiptflow.functions.decoders import Decoder, strict_json
+from receiptflow.functions.json_values import allow_repeated_names
+from receiptflow.functions.receipts import sum_of_prices
+from receiptflow.schemas import POSITION, RECEIPT
 
 
 def subscribe(log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -23,49 +26,27 @@ def is_valid() -> Column:
     return F.col("reason").isNull()
 
 
-def has_sales() -> Column:
-    """Whether a decoded message is usable and has at least one item."""
-    return F.col("item_count") > 0
-
-
 def decode_messages(
-    log: DataFrame,
-    decoder: Decoder = strict_json,
-    *,
-    fields: Sequence[str] = SALE_FIELDS,
-    store_id_type: str = "bigint",
+    log: DataFrame, decoder: Decoder = strict_json, *, store_id_type: str = "bigint"
 ) -> DataFrame:
-    """Add ``reason``, null for a usable message, and the named ``fields`` of ``schemas.DECODED``.
+    """Add to every record its ``reason``, null if it is usable, and the receipt's fields.
 
-    Filter ``log`` first and name only the fields needed: both save parsing. A store id must fit
-    ``store_id_type``; the daily totals take ``"int"``.
+    Only usable messages get ``has_items``, ``item_count`` and ``amount``. Their store id fits
+    ``store_id_type``; the daily totals take ``"int"``. Spark computes only the columns in use.
     """
-    narrow = store_id_type != "bigint"
-    names = list(dict.fromkeys(["reason", *(["store_id"] if narrow else []), *fields]))
-    decoded = F.col("_decoded")
-    columns = {name: decoded[name] for name in names}
-    if narrow:
-        store_id = decoded["store_id"]
-        too_wide = store_id.isNotNull() & store_id.try_cast(store_id_type).isNull()
-        columns["reason"] = F.when(too_wide, "store_id_out_of_range").otherwise(decoded["reason"])
-    for name in columns.keys() & _ONLY_IF_VALID:
-        columns[name] = F.when(columns["reason"].isNull(), decoded[name])
-    with_struct = log.withColumn("_decoded", decoder(F.col("msg_value"), names))
-    return with_struct.withColumns(columns).drop("_decoded")
+    allow_repeated_names(log.sparkSession)
+    for columns in _decoding_steps(decoder, store_id_type):
+        log = log.withColumns(columns)
+    return log.drop("_verdict", "_receipt")
 
 
 def fail_on_invalid(decoded: DataFrame) -> DataFrame:
-    """Strict mode: using an invalid message fails the job with an error that names its position."""
+    """Strict mode: an invalid message fails the job with an error that names its position."""
     complaint = F.format_string(
         "invalid message at topic %s, partition %d, offset %d: %s", *POSITION, "reason"
     )
-    return decoded.withColumns(
-        {
-            name: F.when(is_valid(), F.col(name)).otherwise(F.raise_error(complaint))
-            for name in ("reason", *_ONLY_IF_VALID)
-            if name in decoded.columns
-        }
-    )
+    check = evaluated_once(F.when(~is_valid(), F.raise_error(complaint)).cast("boolean"))
+    return decoded.withColumn("_checked", check).drop("_checked")
 
 
 def distinct_messages(decoded: DataFrame, *columns: Column | str) -> DataFrame:
@@ -84,3 +65,37 @@ def distinct_sales(decoded: DataFrame, *columns: Column | str) -> DataFrame:
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """The invalid messages as quarantine rows, with their reasons and original bytes."""
     return decoded.where(~is_valid()).select(*POSITION, "received_at", "reason", "msg_value")
+
+
+@lru_cache(maxsize=16)
+def _decoding_steps(decoder: Decoder, store_id_type: str) -> tuple[dict[str, Column], ...]:
+    """The columns to add, in order. They are built once, as a stream needs them every batch."""
+    value, verdict, receipt = map(F.col, ("msg_value", "_verdict", "_receipt"))
+    text, judged = value.cast("string"), verdict["receipt"]
+    spared = standard_layout.matches(text) if decoder.reads_json else F.lit(False)
+
+    def either(if_spared: Column, if_judged: Column) -> Column:
+        return F.when(verdict.isNull(), if_spared).otherwise(if_judged)
+
+    store_id = either(standard_layout.store_id(text), judged["store_id"])
+    has_items = either(standard_layout.has_items(text), F.array_size(judged["items"]) > 0)
+    item_count = either(standard_layout.item_count(text), F.array_size(judged["items"]))
+    prices = either(standard_layout.prices(text), judged["items"]["total_price_paid"])
+    reason = verdict["reason"]
+    if store_id_type != "bigint":
+        too_wide = store_id.try_cast(store_id_type).isNull() & store_id.isNotNull()
+        reason = F.when(too_wide, "store_id_out_of_range").otherwise(reason)
+    return (
+        {"_verdict": evaluated_once(F.when(~spared, decoder.judge(value)))},
+        {"_receipt": either(F.from_json(text, RECEIPT), judged), "reason": reason},
+        {
+            "repaired": either(F.lit(False), verdict["repaired"]),
+            "store_id": store_id,
+            "customer_id": receipt["customer_id"],
+            "receipt_id": receipt["receipt_id"],
+            "items": receipt["items"],
+            "has_items": F.when(is_valid(), has_items),
+            "item_count": F.when(is_valid(), item_count),
+            "amount": F.when(is_valid(), sum_of_prices(prices)),
+        },
+    )

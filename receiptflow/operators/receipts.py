@@ -22,9 +22,10 @@ def with_amounts(receipts: DataFrame) -> DataFrame:
 
 
 def countable_receipts(receipts: DataFrame) -> DataFrame:
-    """The receipts that can be totalled, with their ``item_count`` and ``amount``."""
+    """The receipts that can be totalled, with ``has_items``, ``item_count`` and ``amount``."""
+    item_count = F.array_size(_PRICES)
     return receipts.where(is_countable()).withColumns(
-        {"item_count": F.array_size(_PRICES), "amount": sum_of_prices(_PRICES)}
+        {"has_items": item_count > 0, "item_count": item_count, "amount": sum_of_prices(_PRICES)}
     )
 
 

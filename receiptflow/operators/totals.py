@@ -1,6 +1,6 @@
 """Store totals: all-time, per batch and per date.
 
-``sales`` is any DataFrame with one row per receipt and its ``store_id``, ``item_count`` and
+``sales`` is any DataFrame with one row per receipt and its ``store_id``, ``has_items`` and
 ``amount``: decoded messages or countable receipts. Running totals know a store from its first
 item on, whereas a receipt without items does open a daily total, at 0.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from receiptflow.functions.dates import interval_start, utc_date
 from receiptflow.functions.numbers import is_finite
 from receiptflow.operators.calendar import dates_of
-from receiptflow.operators.messages import has_sales
 from receiptflow.schemas import STORE_DAY
 
 BATCH_INTERVAL = timedelta(seconds=30)
@@ -25,7 +24,7 @@ def total() -> Column:
 
 def store_totals(sales: DataFrame, *group_by: str) -> DataFrame:
     """Each store's total, optionally within further groups. On a stream this is running state."""
-    return sales.where(has_sales()).groupBy(*group_by, "store_id").agg(total())
+    return sales.where("has_items").groupBy(*group_by, "store_id").agg(total())
 
 
 def counted_totals(sales: DataFrame, *group_by: Column | str) -> DataFrame:
@@ -42,7 +41,7 @@ def daily_totals(sales: DataFrame, sale_date: Column | None = None) -> DataFrame
 def batch_totals(sales: DataFrame, interval: timedelta = BATCH_INTERVAL) -> DataFrame:
     """Each store's items and sales within every batch interval."""
     return (
-        sales.where(has_sales())
+        sales.where("has_items")
         .groupBy(interval_start("received_at", interval).alias("batch_start"), "store_id")
         .agg(F.sum("item_count").alias("item_count"), F.sum("amount").alias("batch_sales"))
     )
@@ -72,7 +71,7 @@ def daily_snapshots(sales: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     by_store = Window.partitionBy("store_id").orderBy("sale_date")
     sold_on, next_sale = F.col("sale_date"), F.col("next_sale")
-    steps = daily_totals(sales.where(has_sales())).withColumns(
+    steps = daily_totals(sales.where("has_items")).withColumns(
         {
             "total_sales_price": F.sum("total_sales_price").over(by_store),
             "next_sale": F.lead("sale_date").over(by_store),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from receiptflow.functions.decoders import RECEIPT_FIELDS, lenient_json
+from receiptflow.functions.decoders import lenient_json
 from receiptflow.operators import audits
 from receiptflow.operators.messages import (
     decode_messages,
@@ -12,7 +12,7 @@ from receiptflow.operators.messages import (
 )
 from receiptflow.plans.common_sql import WITH_MESSAGES, json_integer_sql
 from receiptflow.plans.inputs import receipt_topics
-from receiptflow.schemas import POSITION
+from receiptflow.schemas import POSITION, RECEIPT_FIELDS
 from receiptflow.sinks.archive import ReceiptArchive
 from receiptflow.sinks.quarantine import MessageQuarantine
 from receiptflow.sources.tables import read_table
@@ -23,8 +23,7 @@ from receiptflow.workspace import new_folder
 def decode_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """The valid messages as typed, nested receipts with their positions."""
     messages = distinct_messages(read_table(spark, folder, "receipt_log"), "msg_value")
-    decoded = decode_messages(messages, fields=RECEIPT_FIELDS)
-    return decoded.where(is_valid()).select(*POSITION, *RECEIPT_FIELDS)
+    return decode_messages(messages).where(is_valid()).select(*POSITION, *RECEIPT_FIELDS)
 
 
 DECODE_RECEIPTS_SQL = f"""{WITH_MESSAGES}

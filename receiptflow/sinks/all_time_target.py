@@ -20,7 +20,7 @@ class AllTimeTarget(ConsumerTarget):
         ),
         **ConsumerTarget.tables,
     }
-    needed_columns = ("item_count",)
+    needed_columns = ("has_items",)
 
     def open_with(self, daily_totals: DataFrame, stored_offsets: DataFrame) -> None:
         """Carry over daily totals and the offsets they cover. On a restart this does nothing."""

@@ -2,13 +2,13 @@
 
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptflow.functions import json_text
-from receiptflow.functions.decoders import RECEIPT_FIELDS
+from receiptflow.functions import json_values as json
+from receiptflow.functions.binding import evaluated_once
 from receiptflow.operators.messages import decode_messages
+from receiptflow.schemas import RECEIPT_FIELDS
 
 
 class UnpackedFiles(NamedTuple):
@@ -32,7 +32,8 @@ def split_files(files: DataFrame) -> DataFrame:
     A file that is not an array in standard JSON and UTF-8 gives one row instead, which is not
     ``readable`` and keeps the ``file_text``.
     """
-    elements = F.arrow_udf(_split_arrays, "array<string>")(F.col("file_text").cast("binary"))
+    json.allow_repeated_names(files.sparkSession)
+    elements = evaluated_once(json.split_array(json.utf8(F.col("file_text"))))
     readable = F.col("elements").isNotNull()
     return (
         files.select("file_id", "file_text", elements.alias("elements"))
@@ -60,22 +61,12 @@ def load_receipts(files: DataFrame, destination: str) -> UnpackedFiles:
     A faulty field is null and affects no other. ``reason`` says why a receipt cannot be totalled.
     """
     parts = split_files(files).withColumn("msg_value", F.col("message").cast("binary"))
-    receipts = decode_messages(parts, fields=RECEIPT_FIELDS).select(
+    receipts = decode_messages(parts).select(
         "file_id", "file_text", "readable", "element_no", *RECEIPT_FIELDS, "reason"
     )
     return _write_by_readability(receipts, destination)
 
 
-def _split_arrays(contents: pa.Array) -> pa.Array:
-    def elements_or_none(content: bytes | None) -> list[str] | None:
-        try:
-            return json_text.array_elements((content or b"").decode("utf-8"))
-        except ValueError:
-            return None
-
-    return pa.array(map(elements_or_none, contents.to_pylist()), pa.list_(pa.string()))
-
-
 def _write_by_readability(parts: DataFrame, destination: str) -> UnpackedFiles:
     parts.write.partitionBy("readable").parquet(destination)
     written = parts.sparkSession.read.schema(parts.schema).parquet(destination)

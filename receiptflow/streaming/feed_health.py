@@ -26,13 +26,13 @@ class FeedHealth(IncrementalJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         size = F.octet_length("msg_value").alias("size")
-        return decode_messages(rows).select(*POSITION, "received_at", "item_count", size)
+        return decode_messages(rows).select(*POSITION, "received_at", "has_items", size)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries"))
 
     def changes(self, batch: DataFrame) -> Changes:
-        new, item_count = F.col("is_new"), F.col("item_count")
+        new, has_items = F.col("is_new"), F.col("has_items")
         seen = seen_positions.on_dates_of(self.read("seen"), batch)
         health = (
             seen_positions.flag_new(batch, seen)
@@ -40,8 +40,8 @@ class FeedHealth(IncrementalJob):
             .agg(
                 F.sum("deliveries").alias("row_count"),
                 F.count_if(new).alias("message_count"),
-                F.count_if(new & item_count.isNull()).alias("invalid_count"),
-                F.count_if(new & (item_count == 0)).alias("empty_count"),
+                F.count_if(new & has_items.isNull()).alias("invalid_count"),
+                F.count_if(new & ~has_items).alias("empty_count"),
                 sum_or_zero(F.when(new, F.col("size"))).alias("value_bytes"),
             )
         )

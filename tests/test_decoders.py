@@ -10,13 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from receiptflow.functions.decoders import (
-    RECEIPT_FIELDS,
-    SALE_FIELDS,
-    column_decoder,
-    lenient_json,
-    strict_json,
-)
+from receiptflow.functions.decoders import column_decoder, lenient_json, strict_json
 from receiptflow.operators.messages import decode_messages, fail_on_invalid
 from receiptflow.schemas import RECEIPT
 
@@ -35,7 +29,12 @@ def with_field(field):
     return f'{{"store_id": 1, "items": [{ITEM}], {field}}}'
 
 
+STANDARD = f'{{"store_id": 7, "customer_id": 12, "receipt_id": 9, "items": [{ITEM}, {ITEM}]}}'
+
 REASONS = [
+    (STANDARD, None),
+    (STANDARD.replace(" ", ""), None),
+    (STANDARD.replace("12", "null"), None),
     (with_store(7), None),
     (with_store(-(2**63)), None),
     (f" \r\n\t{with_store(7)}\n", None),
@@ -115,7 +114,6 @@ def decode(spark, values, decoder=strict_json, strict=False, **options):
     log = spark.createDataFrame(
         rows, "topic string, partition_id bigint, msg_offset bigint, msg_value binary"
     )
-    options.setdefault("fields", ("repaired", *RECEIPT_FIELDS, *SALE_FIELDS))
     decoded = decode_messages(log, decoder, **options)
     rows = (fail_on_invalid(decoded) if strict else decoded).collect()
     return sorted(rows, key=lambda row: row.msg_offset)
