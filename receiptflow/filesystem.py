@@ -9,8 +9,7 @@ class FileSystem:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,9 +21,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._files.globStatus(self._path(pattern)) or ())
+    def last_match(self, pattern: str) -> str | None:
+        """The alphabetically last path that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
@@ -33,16 +33,15 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Make a file appear whole or not at all; raise ``FileExistsError`` if it is taken."""
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a file appear whole or not at all. False if the name is taken."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._files.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        return not self.exists(path) and self._files.rename(draft, self._path(path))
 
-    def remove_folder(self, path: str) -> None:
+    def remove(self, path: str) -> None:
         self._files.delete(self._path(path), True)

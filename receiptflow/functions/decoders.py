@@ -54,7 +54,7 @@ def column_decoder(parse: Callable[[Column], Column]) -> Decoder:
         )
         return _verdict(reason, F.lit(False), receipt)
 
-    return Decoder(lambda value: bind(parse(value).cast(RECEIPT), lambda found: check(value, found)))
+    return Decoder(lambda value: bind(parse(value).cast(RECEIPT), partial(check, value)))
 
 
 def _judge_json(value: Column, repair: bool) -> Column:
@@ -66,10 +66,11 @@ def _judge_json(value: Column, repair: bool) -> Column:
     )
 
     def verdict(text: Column, fields: Column, receipt: Column) -> Column:
+        items = receipt["items"]
         reason = F.coalesce(
             F.when(value.isNull(), "null_value").when(fields.isNull(), "malformed_json"),
             F.when(receipt["store_id"].isNull(), _store_fault(fields["store_id"], text)),
-            F.when(~is_fully_priced(receipt["items"]), _item_fault(fields["items"], receipt["items"])),
+            F.when(~is_fully_priced(items), _item_fault(fields["items"], items)),
             F.when(sent.rlike(_BARE_PRICE), "malformed_json"),
         )
         repaired = as_utf8.isNull() | _has_quoted_numbers(fields) if repair else F.lit(False)

@@ -7,6 +7,7 @@ from receiptflow.functions import json_values as json
 from receiptflow.functions import standard_layout
 from receiptflow.functions.binding import bind, evaluated_once
 from receiptflow.functions.decoders import Decoder, strict_json
+from receiptflow.functions.numbers import sum_or_zero
 from receiptflow.functions.receipts import to_message
 from receiptflow.operators.messages import decode_messages, distinct_messages, distinct_sales
 from receiptflow.operators.offsets import present_blocks
@@ -18,26 +19,20 @@ from receiptflow.workspace import materialize
 
 def strict_stops(log: DataFrame, decoder: Decoder = strict_json) -> DataFrame:
     """Where each partition halts in strict mode, what passes before and how much is held up."""
-    amounts = materialize(decode_messages(log, decoder).select(*POSITION, "amount"), "amounts")
-    offset, stop = F.col("msg_offset"), F.col("stop_offset")
-    stops = amounts.where(F.isnull("amount")).groupBy(*PARTITION).agg(F.min(offset).alias("stop_offset"))
-    before_stop = join_lookup(amounts, stops, PARTITION, "left").where(stop.isNull() | (offset < stop))
-    passed = (
-        distinct_messages(before_stop, "amount")
+    amounts = materialize(distinct_messages(decode_messages(log, decoder), "amount"), "amounts")
+    stops = (
+        amounts.where(F.isnull("amount"))
         .groupBy(*PARTITION)
-        .agg(F.count("*").alias("passed_count"), F.sum("amount").alias("passed_sales"))
+        .agg(F.min("msg_offset").alias("stop_offset"))
     )
-    sizes = present_blocks(amounts).groupBy(*PARTITION).agg(F.sum(F.bit_count("bits")).alias("size"))
-    passed_count = F.coalesce("passed_count", F.lit(0))
+    passes = F.isnull("stop_offset") | (F.col("msg_offset") < F.col("stop_offset"))
     return (
-        sizes.join(stops, PARTITION, "left")
-        .join(passed, PARTITION, "left")
-        .select(
-            *PARTITION,
-            stop,
-            passed_count.alias("passed_count"),
-            F.coalesce("passed_sales", F.lit(0)).alias("passed_sales"),
-            (F.col("size") - passed_count).alias("blocked_count"),
+        join_lookup(amounts, stops, PARTITION, "left")
+        .groupBy(*PARTITION, "stop_offset")
+        .agg(
+            F.count_if(passes).alias("passed_count"),
+            sum_or_zero(F.when(passes, F.col("amount"))).alias("passed_sales"),
+            F.count_if(~passes).alias("blocked_count"),
         )
     )
 
@@ -61,10 +56,11 @@ def resent_messages(log: DataFrame) -> DataFrame:
     Values are compared by their SHA-256 digests, so the bytes themselves are never shuffled.
     """
     digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    earliest = F.min(F.struct("received_at", *POSITION))
     return (
         distinct_sales(decode_messages(log), "received_at", digest)
         .groupBy("digest", "store_id", "amount")
-        .agg(F.count("*").alias("copy_count"), F.min(F.struct("received_at", *POSITION)).alias("first"))
+        .agg(F.count("*").alias("copy_count"), earliest.alias("first"))
         .where(F.col("copy_count") > 1)
         .select(
             *(f"first.{name}" for name in POSITION),

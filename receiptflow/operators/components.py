@@ -42,5 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a lower one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("points_down").alias("leaf"))
+    nodes = ends.groupBy("node").agg(
+        F.count("*").alias("edges"), F.max("points_down").alias("leaf")
+    )
     return nodes.where((F.col("leaf") == 1) & (F.col("edges") > 1)).isEmpty()

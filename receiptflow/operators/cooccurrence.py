@@ -63,9 +63,8 @@ def _upper_triangle(baskets: pa.RecordBatch, block_size: int) -> Iterator[pa.Rec
         partners = np.repeat(lines + 1 + later - np.cumsum(later), later) + np.arange(later.sum())
         cells = np.repeat(codes[lines] * len(ids), later) + codes[partners]
         cells, counts = _sum_by_cell(cells, np.repeat(weights[lines], later), block_size)
-        yield pa.record_batch(
-            {"item_a": ids[cells // len(ids)], "item_b": ids[cells % len(ids)], "pair_count": counts}
-        )
+        rows, columns = np.divmod(cells, len(ids))
+        yield pa.record_batch({"item_a": ids[rows], "item_b": ids[columns], "pair_count": counts})
 
 
 def _sum_by_cell(cells: np.ndarray, weights: np.ndarray, block_size: int) -> tuple[np.ndarray, ...]:

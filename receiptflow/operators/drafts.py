@@ -67,9 +67,8 @@ def assemble_receipts(
     sound = F.isnotnull("item_id") & F.coalesce(is_finite(F.col("total_price_paid")), F.lit(False))
     faults = lines.where(~sound).groupBy("draft_id").agg(F.count("*").alias("bad_lines"))
     numbered = number_drafts(drafts, first_id).withColumn("entered", F.struct(*HEADER_IDS))
-    headers = materialize(
-        coerce_headers(numbered).join(faults, "draft_id", "left").fillna({"bad_lines": 0}), "headers"
-    )
+    checked = coerce_headers(numbered).join(faults, "draft_id", "left").fillna({"bad_lines": 0})
+    headers = materialize(checked, "headers")
     is_accepted = (F.col("bad_fields") == "") & (F.col("bad_lines") == 0)
     item = F.struct("item_id", "quantity", "total_price_paid").alias("item")
     line = F.when(F.isnotnull("line_id"), F.struct("line_id", item))

@@ -7,7 +7,7 @@ of the log, so no operator here groups or sorts a whole partition's records in o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptflow.functions.dates import utc_date
@@ -46,12 +46,12 @@ def end_offsets(log: DataFrame) -> DataFrame:
 
 def resume_positions(offsets: DataFrame, log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     """Where each subscribed partition resumes, and whether the log still holds that position."""
+    offset, stored = F.col("msg_offset"), F.col("next_offset")
     extents = (
         subscribe(log, topics)
         .groupBy(*PARTITION)
-        .agg(F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset"))
+        .agg(F.min(offset).alias("first_offset"), (F.max(offset) + 1).alias("end_offset"))
     )
-    stored = F.col("next_offset")
     status = (
         F.when(stored.isNull(), "new")
         .when(F.isnull("first_offset"), "no_messages")
@@ -70,7 +70,7 @@ def resume_positions(offsets: DataFrame, log: DataFrame, topics: Sequence[str] |
 def offsets_document(positions: DataFrame) -> DataFrame:
     """One row with ``{"topic": {"partition": start_offset}}``, as Kafka sources take it."""
 
-    def as_map(key: str, value: str):
+    def as_map(key: str, value: str) -> Column:
         return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
     topics = positions.groupBy("topic").agg(as_map("partition_id", "start_offset").alias("starts"))
@@ -130,16 +130,15 @@ def gaps(log: DataFrame) -> DataFrame:
         with_preceding(sliced, "previous", F.max, offset, keys=PARTITION, order=["until_offset"])
         .withColumn("from_offset", F.col("previous") + 1)
         .where(F.col("starts_run") & (F.col("from_offset") < offset))
-        .select(*PARTITION, "from_offset", offset, (offset - F.col("from_offset")).alias("missing_count"))
+        .select(*PARTITION, "from_offset", offset)
+        .withColumn("missing_count", offset - F.col("from_offset"))
     )
 
 
 def rewind_points(log: DataFrame) -> DataFrame:
     """For each date and partition, the offset to go back to and how many messages that replays."""
     starts = materialize(_first_offsets_from_each_date(log), "rewind-points")
-    return starts.join(
-        _count_from(log, starts.select(*PARTITION, "start_offset")), [*PARTITION, "start_offset"], "left"
-    ).select(
+    return starts.join(_count_from(log, starts), [*PARTITION, "start_offset"], "left").select(
         "from_date",
         *PARTITION,
         "start_offset",
@@ -172,10 +171,10 @@ def _count_from(log: DataFrame, starts: DataFrame) -> DataFrame:
     block, bits = F.col("block"), F.col("bits")
     # A block counts as a whole unless a start offset falls into it.
     divided = F.exists("marks", lambda mark: block_of(mark) == block)
-    pieces = F.when(
-        divided,
-        F.transform(offsets_in(block, bits), lambda at: F.struct(at.alias("at"), F.lit(1).alias("n"))),
-    ).otherwise(F.array(F.struct(block_start(block).alias("at"), F.bit_count(bits).alias("n"))))
+    singly = F.transform(offsets_in(block, bits), lambda offset: F.struct(offset, F.lit(1)))
+    whole = F.array(F.struct(block_start(block), F.bit_count(bits)))
+    counts_at = "array<struct<at: bigint, n: int>>"
+    pieces = F.when(divided, singly.cast(counts_at)).otherwise(whole.cast(counts_at))
     nearest_mark = F.array_max(F.filter("marks", lambda mark: mark <= F.col("at")))
     from_there_on = Window.partitionBy(*PARTITION).orderBy(F.desc("start_offset"))
     return (

@@ -115,7 +115,8 @@ def discontinuities(ranges: DataFrame) -> DataFrame:
 
 def last_written_offsets(ranges: DataFrame) -> DataFrame:
     """The end of each partition's latest range, even if an earlier range went further."""
-    return ranges.groupBy(*PARTITION).agg(F.max_by("until_offset", "batch_time").alias("next_offset"))
+    latest_end = F.max_by("until_offset", "batch_time")
+    return ranges.groupBy(*PARTITION).agg(latest_end.alias("next_offset"))
 
 
 def _pieces(ranges: DataFrame, log: DataFrame) -> DataFrame:
@@ -159,7 +160,8 @@ def _covers() -> Column:
 
 
 def _in_ranges(messages: DataFrame, pieces: DataFrame) -> DataFrame:
-    return messages.withColumn("block", block_of("msg_offset")).join(pieces, _BLOCK).where(_covers())
+    in_blocks = messages.withColumn("block", block_of("msg_offset"))
+    return in_blocks.join(pieces, _BLOCK).where(_covers())
 
 
 def _with_reads(messages: DataFrame, pieces: DataFrame) -> DataFrame:

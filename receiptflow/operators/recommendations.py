@@ -4,6 +4,8 @@ An item's score is its general popularity plus the pull of the customer's own pu
 them pulls towards the items that share baskets with it clearly more often than chance explains.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def associations(baskets: Baskets) -> DataFrame:
     """
     partners = (F.size("items") - 1) * F.col("weight").cast("double")
     exposure = materialize(
-        baskets.rows.select("weight", partners.alias("partners"), F.explode("items").alias("item_id"))
+        baskets.rows.withColumn("partners", partners)
+        .withColumn("item_id", F.explode("items"))
         .groupBy("item_id")
         .agg(F.sum("weight").alias("baskets"), F.sum("partners").alias("partners")),
         "exposure",
@@ -78,54 +81,67 @@ def recommend(receipts: DataFrame, count: int = 10) -> DataFrame:
         (F.count("*") / max(bought.count(), 1)).alias("popularity")
     )
     popularity = materialize(shares, "popularity")
-    score = F.col("pull") + F.col("popularity")
-    best_first = Window.partitionBy("customer_id").orderBy(score.desc(), "candidate")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "candidate")
     return (
-        join_lookup(_candidates(bought, pulls, popularity, count), popularity, ["candidate"])
+        _contenders(bought, pulls, popularity, count)
         .withColumn("rec_rank", F.row_number().over(best_first))
         .where(F.col("rec_rank") <= count)
         .select("customer_id", "rec_rank", F.col("candidate").alias("item_id"))
     )
 
 
-def _candidates(bought: DataFrame, pulls: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Each customer's new items that are pulled or popular enough to matter, with the summed pull.
+def _contenders(
+    bought: DataFrame, pulls: DataFrame, popularity: DataFrame, count: int
+) -> DataFrame:
+    """The ``score`` of each new item that could be among a customer's best ``count``.
 
     A customer has one row per item bought, so even the busiest account is a small group, and all
     steps here share one shuffle by customer.
     """
     most_bought = bought.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    by_popularity = F.struct((-F.col("popularity")).alias("order"), "candidate")
-    charts = (
-        popularity.orderBy(by_popularity)
-        .limit(most_bought + count)
-        .agg(F.sort_array(F.collect_list(by_popularity))["candidate"])
-        .scalar()
-    )
-    customer = Window.partitionBy("customer_id")
+    charts = _charts(popularity, most_bought + count)
+    customer, nth = Window.partitionBy("customer_id"), F.col("nth")
     weighted = bought.select(
         "customer_id",
         "item_id",
         (F.col("times") / F.sum("times").over(customer)).alias("weight"),
+        F.count("*").over(customer).cast("int").alias("owned"),
         F.row_number().over(customer.orderBy("item_id")).alias("nth"),
     )
-    targets = pulls.groupBy("item_id").agg(F.collect_list(F.struct("candidate", "pull")).alias("to"))
-    pulled = join_lookup(weighted, targets, ["item_id"], "left", lookup_size=pulls.count())
-    # Pulled items come first, so that a place in this list is also a place in the list of pulls.
-    listed = F.concat(
-        F.coalesce("to.candidate", F.array()), F.array("item_id"), _share_of(charts, count)
+    pulled = (
+        join_lookup(pulls, popularity, ["candidate"])
+        .groupBy("item_id")
+        .agg(F.collect_list(F.struct("popularity", "candidate", "pull")).alias("pulled"))
+    )
+    # The charts are spread over a customer's rows: the top ``count``, and one more per item owned.
+    # That leaves ``count`` new items, so nothing that scores below the last of them can make it.
+    charted = F.when(nth == 1, F.slice(charts, 1, count + 1)).otherwise(
+        F.slice(charts, nth + count, 1)
     )
-    pull = F.coalesce(F.get("to", F.col("place"))["pull"], F.lit(0.0)) * F.col("weight")
+    to_beat = F.coalesce(F.try_element_at(charts, F.col("owned") + count)["popularity"], F.lit(0))
+    ruled_out = F.array(_offer(F.lit(0.0), F.col("item_id"), pull=-math.inf))
+    offers = F.concat(F.coalesce("pulled", F.array()), charted, ruled_out)
     return (
-        pulled.withColumn("listed", listed)
-        .select("*", F.posexplode("listed").alias("place", "candidate"))
+        join_lookup(weighted, pulled, ["item_id"], "left", lookup_size=pulls.count())
+        .select("customer_id", "owned", "weight", F.inline(offers))
         .groupBy("customer_id", "candidate")
-        .agg(F.sum(pull).alias("pull"), F.max(F.col("candidate") == F.col("item_id")).alias("owned"))
-        .where("NOT owned")
+        .agg(
+            (F.max("popularity") + F.sum(F.col("pull") * F.col("weight"))).alias("score"),
+            F.max("owned").alias("owned"),
+        )
+        .where(F.col("score") >= to_beat)
     )
 
 
-def _share_of(charts: Column, count: int) -> Column:
-    """Spread the charts over a customer's rows: the top ``count``, and one more per item owned."""
-    nth = F.col("nth")
-    return F.when(nth == 1, F.slice(charts, 1, count + 1)).otherwise(F.slice(charts, nth + count, 1))
+def _charts(popularity: DataFrame, length: int) -> Column:
+    """The most popular items as one array of offers without pull; ties go to the smaller id."""
+    offer = _offer(F.col("popularity"), F.col("candidate"), pull=0.0).alias("offer")
+    ranked = F.struct(-F.col("popularity"), offer)
+    best = popularity.orderBy(ranked).limit(length)
+    return best.agg(F.sort_array(F.collect_list(ranked))["offer"]).scalar()
+
+
+def _offer(popularity: Column, item_id: Column, pull: float) -> Column:
+    return F.struct(
+        popularity.alias("popularity"), item_id.alias("candidate"), F.lit(pull).alias("pull")
+    )

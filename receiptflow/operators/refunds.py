@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptflow.functions.dates import interval_number, shifted
-from receiptflow.operators.skew import SLICE, with_preceding
+from receiptflow.operators.skew import SLICE, narrow_to, with_preceding
 
 PURCHASE_KEY = ["store_id", "customer_id", "item_id"]
 
-_SLICE_LENGTH = timedelta(minutes=10)
+_SLICE_LENGTH = timedelta(hours=1)
 
 
 def match_refunds(refunds: DataFrame, purchases: DataFrame, max_age: timedelta) -> DataFrame:
@@ -22,14 +22,20 @@ def match_refunds(refunds: DataFrame, purchases: DataFrame, max_age: timedelta)
 
     def events(rows: DataFrame, time: str, is_purchase: bool) -> DataFrame:
         at = F.col(time).alias("at")
-        return rows.select(*PURCHASE_KEY, at, F.lit(is_purchase).alias("is_purchase")).distinct()
+        return rows.select(*PURCHASE_KEY, at, F.lit(is_purchase).alias("is_purchase"))
 
     refunds = refunds.dropna(subset=PURCHASE_KEY)
-    refunded = purchases.join(refunds.select(PURCHASE_KEY).distinct(), PURCHASE_KEY, "left_semi")
-    timeline = events(refunds, "refunded_at", False).union(events(refunded, "purchased_at", True))
+    refunded = narrow_to(purchases, refunds, PURCHASE_KEY)
+    timeline = (
+        events(refunds, "refunded_at", False)
+        .union(events(refunded, "purchased_at", True))
+        .distinct()
+        .withColumn(SLICE, interval_number("at", _SLICE_LENGTH))
+        .repartition(*PURCHASE_KEY, SLICE)
+    )
     # At equal times the refund sorts first, and so sees strictly earlier purchases only.
     carried = with_preceding(
-        timeline.withColumn(SLICE, interval_number("at", _SLICE_LENGTH)),
+        timeline,
         "purchased_at",
         F.max,
         F.when(F.col("is_purchase"), F.col("at")),

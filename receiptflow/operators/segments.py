@@ -5,6 +5,7 @@ a grouping worse. So the result is at least as tight as any such simple rule, an
 on every run. A random start, as in MLlib's ``KMeans``, promises neither.
 """
 
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +40,7 @@ def buying_habits(receipts: DataFrame) -> DataFrame:
 
 
 def segment_customers(habits: DataFrame, segments: int = 4, tolerance: float = 0.002) -> DataFrame:
-    """Add ``segment``. The search ends when a step lowers the scatter by less than ``tolerance``."""
+    """Add ``segment``. The search ends when a step gains less than the share ``tolerance``."""
     points = _standardized(materialize(habits, "habits"))
     shares = [part / segments for part in range(1, segments)]
     cuts = points.agg(*(F.percentile_approx(name, shares) for name in _FEATURES)).first()
@@ -93,7 +94,7 @@ def _measure(points: DataFrame, assignments: list[Column]) -> list[_Grouping]:
         )
         .collect()
     )
-    ways = [sorted(group for group in groups if group.way == way) for way in range(len(assignments))]
+    ways = [list(way) for _, way in groupby(sorted(groups), lambda group: group.way)]
     return [
         _Grouping(
             np.array([group.centre for group in way]),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from receiptflow.workspace import materialize
 
 BROADCAST_ROWS = 500_000
+BROADCAST_HASHES = 4_000_000
 SALTS = 32
 SLICE = "slice"
 
@@ -34,6 +35,18 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shed most facts whose keys do not occur in ``wanted``, to spare a later step the work.
+
+    Keys are compared by hash, so a few others may remain. Where ``wanted`` is too large to be
+    broadcast all facts remain, as shedding them would take a shuffle of its own.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_hash"))
+    if hashes.count() > BROADCAST_HASHES:
+        return facts
+    return facts.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def balanced_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a ``slice`` number that rises with ``order`` and cuts the rows into even parts.
 

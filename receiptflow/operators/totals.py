@@ -115,7 +115,8 @@ def disagreements(stored: DataFrame, recount: DataFrame, tolerance: float = 0.00
         amount = F.col("total_sales_price").alias(f"{name}_total")
         return totals.select(*STORE_DAY, amount, F.lit(True).alias(name))
 
-    covered = stored.where(F.array_contains(dates_of(recount, F.col("sale_date")), F.col("sale_date")))
+    day = F.col("sale_date")
+    covered = stored.where(F.array_contains(dates_of(recount, day), day))
     difference = F.abs(F.col("stored_total") - F.col("recounted_total"))
     status = (
         F.when(F.isnull("stored"), "missing")

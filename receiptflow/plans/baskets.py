@@ -14,7 +14,8 @@ def item_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
 
 ITEM_PAIR_AFFINITY_SQL = f"""{WITH_BASKETS}
     SELECT item_a, item_b, pair_count, pair_count / baskets_a AS confidence_a,
-        pair_count / baskets_b AS confidence_b, confidence_a * (FROM all_baskets) / baskets_b AS lift
+        pair_count / baskets_b AS confidence_b,
+        confidence_a * (FROM all_baskets) / baskets_b AS lift
     FROM counted_pairs WHERE pair_count >= 5"""
 
 

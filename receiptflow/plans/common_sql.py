@@ -11,7 +11,7 @@ def interval_start_sql(instant: str, seconds: int) -> str:
 
 def json_integer_sql(value: str, integer_type: str = "BIGINT") -> str:
     text = f"CAST({value} AS VARCHAR)"
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {integer_type}) END"
+    return f"TRY_CAST(regexp_extract({text}, '^-?[0-9]+$') AS {integer_type})"
 
 
 def decoded_sql(source: str) -> str:
@@ -69,6 +69,34 @@ WITH_MESSAGES = f"""
     valid AS (FROM messages WHERE reason IS NULL),
     daily AS (FROM valid WHERE store_id BETWEEN -2147483648 AND 2147483647)"""
 
+# ``lenient`` has the valid messages and, marked ``recovered``, those that are valid after repair.
+WITH_REPAIRS = rf"""{WITH_MESSAGES},
+    readable AS (
+        SELECT sale_date, coalesce(text, array_to_string(
+            [chr(CAST('0x' || byte AS INT)) FOR byte IN regexp_extract_all(hex(msg_value), '..')],
+            ''
+        )) AS body
+        FROM messages WHERE reason IS NOT NULL
+    ),
+    repaired AS (
+        SELECT sale_date,
+            TRY_CAST(trim(regexp_extract(
+                CAST(doc -> '$.store_id' AS VARCHAR), '^(-?[0-9]+|"[0-9]+")$'
+            ), '"') AS BIGINT) AS store_id,
+            [TRY_CAST(trim(regexp_extract(
+                CAST(json_extract(line, '$.total_price_paid') AS VARCHAR),
+                '^(-?[0-9].*|"-?[0-9]+(\.[0-9]+)?")$'
+            ), '"') AS DOUBLE) FOR line IN json_extract(doc, '$.items[*]')] AS paid
+        FROM (SELECT sale_date, CASE WHEN json_valid(body) THEN body END AS doc FROM readable)
+        WHERE json_type(doc, '$.items') = 'ARRAY'
+    ),
+    lenient AS (
+        SELECT store_id, sale_date, amount, false AS recovered FROM valid
+        UNION ALL
+        SELECT store_id, sale_date, coalesce(list_sum(paid), 0), true FROM repaired
+        WHERE store_id IS NOT NULL AND len([p FOR p IN paid IF isfinite(p)]) = len(paid)
+    )"""
+
 # ``countable`` has the receipts that can be totalled, and ``lines`` their items.
 WITH_RECEIPTS = f"""
     WITH RECURSIVE priced AS (
@@ -87,7 +115,8 @@ WITH_RECEIPTS = f"""
 
 WITH_BASKETS = f"""{WITH_RECEIPTS},
     bought AS MATERIALIZED (
-        SELECT DISTINCT row_no, item_id FROM lines WHERE item_id IS NOT NULL AND total_price_paid > 0
+        SELECT DISTINCT row_no, item_id FROM lines
+        WHERE item_id IS NOT NULL AND total_price_paid > 0
     ),
     all_baskets AS (SELECT count(DISTINCT row_no) FROM bought),
     item_baskets AS (SELECT item_id, count(*) AS n FROM bought GROUP BY ALL),

@@ -44,4 +44,5 @@ def item_recommendations(
 ) -> DataFrame:
     """Ten new items for each customer. The archive's last ``held_out`` is kept for evaluation."""
     receipts = read_table(spark, folder, "receipts")
-    return recommend(receipts.where(F.col("received_at") < time_span(receipts).before_end(held_out)))
+    cut = time_span(receipts).before_end(held_out)
+    return recommend(receipts.where(F.col("received_at") < cut))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receiptflow.functions.decoders import lenient_json
 from receiptflow.operators import totals
 from receiptflow.operators.messages import decode_messages, distinct_sales
 from receiptflow.operators.offsets import below
 from receiptflow.operators.ranges import last_written_offsets
 from receiptflow.operators.receipts import is_countable, with_verdict
-from receiptflow.plans.common_sql import WITH_MESSAGES, WITH_RECEIPTS
+from receiptflow.plans.common_sql import WITH_MESSAGES, WITH_RECEIPTS, WITH_REPAIRS
 from receiptflow.plans.inputs import copied_target, empty_target, receipt_topics
 from receiptflow.schemas import PARTITION, SALES_TOPIC
 from receiptflow.sinks.snapshots import SnapshotRecorder
@@ -51,8 +52,8 @@ DAILY_TOTALS_RESUME_SQL = f"""{WITH_MESSAGES}
 
 def today_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job with its periodic report of today's totals; return the last report."""
-    recorder = SnapshotRecorder()
-    job = start_daily_totals(receipt_topics(folder), empty_target(spark), handler=recorder, drain=True)
+    target, recorder = empty_target(spark), SnapshotRecorder()
+    job = start_daily_totals(receipt_topics(folder), target, handler=recorder, drain=True)
     job.await_termination()
     return recorder.totals
 
@@ -65,6 +66,22 @@ TODAY_SALES_REPORT_SQL = f"""{WITH_MESSAGES}
     GROUP BY ALL"""
 
 
+def recover_quarantined_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals of all topics, after the lenient decoder has gone through the quarantine.
+
+    Sales that a sender's small fault kept out of the totals are added once, on their own dates.
+    """
+    target = empty_target(spark)
+    target.consume(receipt_topics(folder).read(spark))
+    target.recover(lenient_json)
+    return target.totals()
+
+
+RECOVER_QUARANTINED_SALES_SQL = f"""{WITH_REPAIRS}
+    SELECT store_id, sale_date, sum(amount) AS total_sales_price
+    FROM lenient WHERE store_id BETWEEN -2147483648 AND 2147483647 GROUP BY ALL"""
+
+
 def partition_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """What each topic partition contributes to each store's daily totals."""
     messages = decode_messages(read_table(spark, folder, "receipt_log"), store_id_type="int")
@@ -72,7 +89,8 @@ def partition_store_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PARTITION_STORE_SALES_SQL = f"""{WITH_MESSAGES}
-    SELECT topic, partition_id, store_id, count(*) AS receipt_count, sum(amount) AS total_sales_price
+    SELECT topic, partition_id, store_id, count(*) AS receipt_count,
+        sum(amount) AS total_sales_price
     FROM daily GROUP BY ALL"""
 
 
@@ -132,7 +150,9 @@ def clean_rebuild_target(spark: SparkSession, folder: str) -> DataFrame:
     target = copied_target(spark, folder)
     target.rebuild(receipt_topics(folder).read(spark, [SALES_TOPIC]))
     rebuilt_totals = target.totals().select(F.lit("totals").alias("table_name"), "*")
-    offsets = target.offsets().select(F.lit("offsets").alias("table_name"), *PARTITION, "next_offset")
+    offsets = target.offsets().select(
+        F.lit("offsets").alias("table_name"), *PARTITION, "next_offset"
+    )
     return rebuilt_totals.unionByName(offsets, allowMissingColumns=True)
 
 

@@ -79,7 +79,8 @@ def store_activity_state_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 STORE_ACTIVITY_SQL = f"""{WITH_MESSAGES}
     SELECT store_id, count(*) AS receipt_count, sum(amount) AS total_sales_price,
-        max(amount) AS largest_receipt, min(received_at) AS first_seen, max(received_at) AS last_seen,
+        max(amount) AS largest_receipt, min(received_at) AS first_seen,
+        max(received_at) AS last_seen,
         first(amount ORDER BY received_at DESC, amount DESC) AS last_receipt
     FROM decoded WHERE reason IS NULL GROUP BY ALL"""
 
@@ -108,13 +109,13 @@ def customer_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 CUSTOMER_VISITS_SQL = f"""{WITH_RECEIPTS},
     arrivals AS (
-        SELECT *, received_at > INTERVAL 30 MINUTE
-            + lag(received_at) OVER (PARTITION BY store_id, customer_id ORDER BY received_at) AS anew
+        SELECT *, received_at > INTERVAL 30 MINUTE + lag(received_at)
+            OVER (PARTITION BY store_id, customer_id ORDER BY received_at) AS anew
         FROM countable WHERE customer_id IS NOT NULL
     ),
     numbered AS (
-        SELECT *,
-            count(*) FILTER (anew) OVER (PARTITION BY store_id, customer_id ORDER BY received_at) AS visit
+        SELECT *, count(*) FILTER (anew)
+            OVER (PARTITION BY store_id, customer_id ORDER BY received_at) AS visit
         FROM arrivals
     )
     SELECT store_id, customer_id, min(received_at) AS visit_start, max(received_at) AS visit_end,
@@ -133,8 +134,9 @@ REFUND_MATCH_SQL = f"""{WITH_RECEIPTS}
     SELECT store_id, customer_id, item_id, received_at AS refunded_at,
         -total_price_paid AS refund_amount, (
             SELECT max(p.received_at) FROM lines p
-            WHERE p.store_id = r.store_id AND p.customer_id = r.customer_id AND p.item_id = r.item_id
-                AND p.total_price_paid > 0 AND p.received_at < r.received_at
+            WHERE p.store_id = r.store_id AND p.customer_id = r.customer_id
+                AND p.item_id = r.item_id AND p.total_price_paid > 0
+                AND p.received_at < r.received_at
                 AND p.received_at >= r.received_at - INTERVAL 720 HOUR
         ) AS purchased_at
     FROM lines r WHERE total_price_paid < 0"""

@@ -10,7 +10,7 @@ from receiptflow.operators.messages import (
     is_valid,
     rejected_messages,
 )
-from receiptflow.plans.common_sql import WITH_MESSAGES, json_integer_sql
+from receiptflow.plans.common_sql import WITH_MESSAGES, WITH_REPAIRS, json_integer_sql
 from receiptflow.plans.inputs import receipt_topics
 from receiptflow.schemas import POSITION, RECEIPT_FIELDS
 from receiptflow.sinks.archive import ReceiptArchive
@@ -84,38 +84,17 @@ def custom_decoder_totals(spark: SparkSession, folder: str) -> DataFrame:
     return audits.totals_with_decoder(read_table(spark, folder, "receipt_log"), lenient_json)
 
 
-CUSTOM_DECODER_TOTALS_SQL = rf"""{WITH_MESSAGES},
-    readable AS (
-        SELECT reason, coalesce(text, array_to_string(
-            [chr(CAST('0x' || byte AS INT)) FOR byte IN regexp_extract_all(hex(msg_value), '..')], ''
-        )) AS body
-        FROM messages WHERE reason IS NOT NULL
-    ),
-    repaired AS (
-        SELECT TRY_CAST(trim(regexp_extract(
-                CAST(doc -> '$.store_id' AS VARCHAR), '^(-?[0-9]+|"[0-9]+")$'
-            ), '"') AS BIGINT) AS store_id,
-            [TRY_CAST(trim(regexp_extract(
-                CAST(json_extract(line, '$.total_price_paid') AS VARCHAR),
-                '^(-?[0-9].*|"-?[0-9]+(\.[0-9]+)?")$'
-            ), '"') AS DOUBLE) FOR line IN json_extract(doc, '$.items[*]')] AS paid
-        FROM (SELECT CASE WHEN json_valid(body) THEN body END AS doc FROM readable)
-        WHERE json_type(doc, '$.items') = 'ARRAY'
-    )
+CUSTOM_DECODER_TOTALS_SQL = f"""{WITH_REPAIRS}
     SELECT store_id, count(*) AS message_count, count(*) FILTER (recovered) AS recovered_count,
         sum(amount) AS total_sales_price
-    FROM (
-        SELECT store_id, amount, false AS recovered FROM valid
-        UNION ALL
-        SELECT store_id, coalesce(list_sum(paid), 0), true FROM repaired
-        WHERE store_id IS NOT NULL AND len([p FOR p IN paid IF isfinite(p)]) = len(paid)
-    ) GROUP BY ALL"""
+    FROM lenient GROUP BY ALL"""
 
 
 def archive_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topics into a typed archive and a quarantine, and sum up both by date."""
     archive = ReceiptArchive(spark, new_folder(spark, "archive"))
-    start_exactly_once(receipt_topics(folder).stream(spark), archive, drain=True).await_termination()
+    log = receipt_topics(folder).stream(spark)
+    start_exactly_once(log, archive, drain=True).await_termination()
     return archive.daily_summary()
 
 
@@ -133,7 +112,8 @@ def resent_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 RESENT_RECEIPTS_SQL = f"""{WITH_MESSAGES}
     SELECT topic, partition_id, msg_offset, store_id,
-        count(*) OVER (PARTITION BY msg_value) AS copy_count, (copy_count - 1) * amount AS extra_sales
+        count(*) OVER (PARTITION BY msg_value) AS copy_count,
+        (copy_count - 1) * amount AS extra_sales
     FROM valid
     QUALIFY copy_count > 1 AND row_number() OVER (
         PARTITION BY msg_value ORDER BY received_at, topic, partition_id, msg_offset

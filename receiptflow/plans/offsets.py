@@ -21,7 +21,8 @@ def starting_offsets(spark: SparkSession, folder: str, destination: str | None =
         [SALES_TOPIC, WEB_TOPIC],
     )
     positions = materialize(positions, "resume-positions")
-    offsets.offsets_document(positions).write.text(destination or new_folder(spark, "start-offsets"))
+    document = offsets.offsets_document(positions)
+    document.write.text(destination or new_folder(spark, "start-offsets"))
     return positions
 
 
@@ -35,7 +36,8 @@ STARTING_OFFSETS_SQL = """
             ELSE 'ok'
         END AS status
     FROM stored_offsets FULL JOIN (
-        SELECT topic, partition_id, min(msg_offset) AS first_offset, max(msg_offset) + 1 AS end_offset
+        SELECT topic, partition_id, min(msg_offset) AS first_offset,
+            max(msg_offset) + 1 AS end_offset
         FROM receipt_log GROUP BY ALL
     ) USING (topic, partition_id)
     WHERE topic IN ('sales_receipts', 'sales_receipts_web')"""
@@ -78,7 +80,8 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 OFFSET_GAPS_SQL = """
     SELECT topic, partition_id,
-        lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) + 1 AS from_offset,
+        lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) + 1
+            AS from_offset,
         msg_offset AS until_offset, until_offset - from_offset AS missing_count
     FROM receipt_log QUALIFY missing_count > 0"""
 
@@ -96,7 +99,9 @@ REWIND_OFFSETS_BY_DATE_SQL = f"""
     starts AS (
         SELECT from_date, topic, partition_id,
             coalesce(min(msg_offset) FILTER (day >= from_date), max(msg_offset) + 1) AS start_offset
-        FROM (SELECT *, unnest((SELECT list(DISTINCT day) FROM positions)) AS from_date FROM positions)
+        FROM (
+            SELECT *, unnest((SELECT list(DISTINCT day) FROM positions)) AS from_date FROM positions
+        )
         GROUP BY ALL
     )
     SELECT starts.*, count(*) FILTER (msg_offset >= start_offset) AS replay_count

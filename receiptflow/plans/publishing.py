@@ -110,11 +110,13 @@ def load_receipt_files(spark: SparkSession, folder: str) -> DataFrame:
 
 _FILE_ELEMENTS_SQL = """
     arrays AS (
-        SELECT file_id, json_extract(CASE WHEN json_valid(file_text) THEN file_text END, '$[*]') AS list
+        SELECT file_id,
+            json_extract(CASE WHEN json_valid(file_text) THEN file_text END, '$[*]') AS list
         FROM receipt_files
     ),
     elements AS (
-        SELECT file_id, CAST(generate_subscripts(list, 1) AS INT) AS element_no, unnest(list) AS element
+        SELECT file_id, CAST(generate_subscripts(list, 1) AS INT) AS element_no,
+            unnest(list) AS element
         FROM arrays
     )"""
 
@@ -130,7 +132,7 @@ LOAD_RECEIPT_FILES_SQL = f"""
 
 
 def receipt_files_to_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Send JSON array files through a topic into the running-totals job; return its last snapshot."""
+    """Send JSON array files through a topic into the running totals; return the last snapshot."""
     files = unpack_messages(read_table(spark, folder, "receipt_files"), new_folder(spark, "files"))
     topic = TopicFolder(new_folder(spark, "topic"))
     topic.publish(files.elements)
@@ -143,4 +145,5 @@ RECEIPT_FILES_TO_TOTALS_SQL = f"""
     WITH {_FILE_ELEMENTS_SQL},
     sent AS (SELECT encode(CAST(element AS VARCHAR)) AS msg_value FROM elements),
     {decoded_sql("sent")}
-    SELECT store_id, sum(amount) AS total_sales_price FROM decoded WHERE item_count > 0 GROUP BY ALL"""
+    SELECT store_id, sum(amount) AS total_sales_price
+    FROM decoded WHERE item_count > 0 GROUP BY ALL"""

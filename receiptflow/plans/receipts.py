@@ -10,7 +10,9 @@ from receiptflow.sources.tables import read_table
 from receiptflow.workspace import new_folder
 
 
-def validate_receipts(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def validate_receipts(
+    spark: SparkSession, folder: str, destination: str | None = None
+) -> DataFrame:
     """Check every receipt against the full model, and return each one's verdict.
 
     A single pass writes two tables under ``destination``: ``accepted=true``, and the quarantine
@@ -20,7 +22,9 @@ def validate_receipts(spark: SparkSession, folder: str, destination: str | None
     checked = with_verdict(read_table(spark, folder, "receipts"))
     checked.write.partitionBy("accepted").parquet(destination)
     written = spark.read.schema(checked.schema).parquet(destination)
-    return written.select("receipt_id", "store_id", "customer_id", "received_at", "accepted", "reasons")
+    return written.select(
+        "receipt_id", "store_id", "customer_id", "received_at", "accepted", "reasons"
+    )
 
 
 VALIDATE_RECEIPTS_SQL = """
@@ -33,7 +37,8 @@ VALIDATE_RECEIPTS_SQL = """
             CASE WHEN items IS NULL THEN 'missing_items' END,
             CASE WHEN len(present) < len(items) THEN 'bad_items' END,
             CASE WHEN list_bool_or([i.item_id IS NULL FOR i IN present]) THEN 'missing_item_id' END,
-            CASE WHEN list_bool_or([i.quantity IS NULL FOR i IN present]) THEN 'missing_quantity' END,
+            CASE WHEN list_bool_or([i.quantity IS NULL FOR i IN present])
+                THEN 'missing_quantity' END,
             CASE WHEN list_bool_or([i.total_price_paid IS NULL FOR i IN present])
                 THEN 'missing_total_price_paid' END,
             CASE WHEN list_bool_or([NOT isfinite(i.total_price_paid) FOR i IN present])
@@ -45,20 +50,20 @@ VALIDATE_RECEIPTS_SQL = """
 
 def explode_receipt_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per item of each countable receipt, with the store and the price paid."""
-    return item_lines(read_table(spark, folder, "receipts")).select(
-        "store_id", "receipt_id", "received_at", "item_no", "item_id", "quantity", "total_price_paid"
-    )
+    receipts = read_table(spark, folder, "receipts")
+    return item_lines(receipts.select("store_id", "receipt_id", "received_at", "items"))
 
 
 EXPLODE_RECEIPT_ITEMS_SQL = f"""{WITH_RECEIPTS}
-    SELECT store_id, receipt_id, received_at, item_no, item_id, quantity, total_price_paid FROM lines"""
+    SELECT store_id, receipt_id, received_at, item_no, item_id, quantity, total_price_paid
+    FROM lines"""
 
 
 def receipt_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every receipt's number of items and their sum, which is null rather than partial."""
-    return with_amounts(read_table(spark, folder, "receipts")).select(
-        "receipt_id", "store_id", "received_at", "item_count", F.col("amount").alias("receipt_total")
-    )
+    receipts = with_amounts(read_table(spark, folder, "receipts"))
+    receipt_total = F.col("amount").alias("receipt_total")
+    return receipts.select("receipt_id", "store_id", "received_at", "item_count", receipt_total)
 
 
 RECEIPT_TOTALS_SQL = f"""{WITH_RECEIPTS}
@@ -125,7 +130,8 @@ UNIT_PRICE_OUTLIERS_SQL = f"""{WITH_RECEIPTS},
         FROM lines WHERE quantity > 0 AND total_price_paid > 0
     ),
     usual AS (
-        SELECT item_id, median(unit_price) AS usual_price FROM sold GROUP BY ALL HAVING count(*) >= 5
+        SELECT item_id, median(unit_price) AS usual_price
+        FROM sold GROUP BY ALL HAVING count(*) >= 5
     )
     FROM sold JOIN usual USING (item_id)
     WHERE unit_price > 3 * usual_price OR unit_price < usual_price / 3"""

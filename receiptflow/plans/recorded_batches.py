@@ -94,7 +94,8 @@ def range_continuity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 RANGE_CONTINUITY_AUDIT_SQL = """
     SELECT topic, partition_id, batch_time,
-        lag(until_offset) OVER (PARTITION BY topic, partition_id ORDER BY batch_time) AS previous_until,
+        lag(until_offset) OVER (PARTITION BY topic, partition_id ORDER BY batch_time)
+            AS previous_until,
         from_offset, CASE WHEN from_offset > previous_until THEN 'skip' ELSE 'replay' END AS kind,
         abs(from_offset - previous_until) AS offset_count
     FROM batch_ranges QUALIFY offset_count > 0"""

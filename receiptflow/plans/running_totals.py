@@ -1,4 +1,4 @@
-"""All-time store totals. Every delivered record counts, and a store is known from its first item."""
+"""All-time store totals. Every delivered record counts; a store is known from its first item."""
 
 from datetime import timedelta
 
@@ -98,7 +98,9 @@ def running_totals_from_stored_state(spark: SparkSession, folder: str) -> DataFr
 
 
 RUNNING_TOTALS_FROM_STORED_STATE_SQL = f"""{WITH_MESSAGES},
-    opening AS (SELECT store_id, sum(total_sales_price) AS carried FROM store_day_totals GROUP BY ALL),
+    opening AS (
+        SELECT store_id, sum(total_sales_price) AS carried FROM store_day_totals GROUP BY ALL
+    ),
     since AS (
         SELECT store_id, sum(amount) AS added
         FROM valid LEFT JOIN stored_offsets USING (topic, partition_id)
@@ -127,12 +129,14 @@ RUNNING_TOTALS_HISTORY_SQL = f"""{WITH_MESSAGES},
 
 def running_totals_updates(spark: SparkSession, folder: str) -> DataFrame:
     """A change feed of the running totals: per 30-second batch, only the stores that sold."""
-    return totals.running_updates(decode_messages(receipt_topics(folder).read(spark, [SALES_TOPIC])))
+    log = receipt_topics(folder).read(spark, [SALES_TOPIC])
+    return totals.running_updates(decode_messages(log))
 
 
 RUNNING_TOTALS_UPDATES_SQL = f"""{WITH_MESSAGES},
     batches AS (
-        SELECT {interval_start_sql("received_at", 30)} AS batch_start, store_id, sum(amount) AS sales
+        SELECT {interval_start_sql("received_at", 30)} AS batch_start, store_id,
+            sum(amount) AS sales
         FROM decoded WHERE topic = 'sales_receipts' AND item_count > 0 GROUP BY ALL
     ),
     running AS (

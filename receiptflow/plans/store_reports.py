@@ -39,7 +39,9 @@ def store_totals_rollup(spark: SparkSession, folder: str) -> DataFrame:
 STORE_TOTALS_ROLLUP_SQL = """
     SELECT ['store_month', 'store', 'month', 'all'][grouping(store_id, month_start) + 1] AS grain,
         store_id, month_start, count(*) AS row_count, sum(total_sales_price) AS total_sales_price
-    FROM (SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS month_start FROM store_day_totals)
+    FROM (
+        SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS month_start FROM store_day_totals
+    )
     WHERE total_sales_price IS NOT NULL
     GROUP BY CUBE (store_id, month_start) HAVING count(*) > 0"""
 
@@ -67,17 +69,17 @@ STORE_SALES_TREND_SQL = """
     SELECT day.store_id, day.sale_date, day.total_sales_price,
         coalesce(sum(past.total_sales_price) FILTER (past.sale_date > day.sale_date - 7), 0)
             AS sales_7_days,
-        coalesce(
-            sum(past.total_sales_price) FILTER (past.sale_date >= date_trunc('month', day.sale_date)), 0
-        ) AS month_to_date,
+        coalesce(sum(past.total_sales_price)
+            FILTER (past.sale_date >= date_trunc('month', day.sale_date)), 0) AS month_to_date,
         max(past.total_sales_price) FILTER (past.sale_date = day.sale_date - 7) AS week_ago_total
     FROM store_day_totals day JOIN store_day_totals past
-        ON past.store_id = day.store_id AND past.sale_date BETWEEN day.sale_date - 31 AND day.sale_date
+        ON past.store_id = day.store_id
+        AND past.sale_date BETWEEN day.sale_date - 31 AND day.sale_date
     GROUP BY ALL"""
 
 
 def store_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals far from the store's level for that weekday, as double counts or lost batches leave."""
+    """Totals far from the store's weekday level, as left by double counts or lost batches."""
     return store_reports.anomalies(_stored(spark, folder))
 
 
@@ -91,7 +93,8 @@ STORE_DAY_ANOMALIES_SQL = """
         FROM days GROUP BY ALL HAVING count(*) >= 8
     ),
     spreads AS (
-        SELECT store_id, weekday, usual_total, median(abs(total_sales_price - usual_total)) AS spread
+        SELECT store_id, weekday, usual_total,
+            median(abs(total_sales_price - usual_total)) AS spread
         FROM days JOIN levels USING (store_id, weekday) GROUP BY ALL
     )
     SELECT store_id, sale_date, total_sales_price, usual_total, spread,
@@ -101,6 +104,6 @@ STORE_DAY_ANOMALIES_SQL = """
 
 
 def store_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's coming week, from its trend and weekday pattern. The latest date is unfinished."""
+    """Each store's coming week, from its trend and weekday pattern on all finished dates."""
     stored = _stored(spark, folder)
     return store_reports.forecast(stored, today=totals.latest_date(stored))

@@ -11,20 +11,20 @@ from receiptflow.functions.numbers import sum_or_zero
 from receiptflow.operators import seen_positions
 from receiptflow.operators.messages import (
     decode_messages,
-    distinct_messages,
     fail_on_invalid,
     is_valid,
     rejected_messages,
 )
 from receiptflow.operators.offsets import at_or_above
-from receiptflow.schemas import PARTITION, QUARANTINE
+from receiptflow.schemas import PARTITION, POSITION, QUARANTINE
 from receiptflow.sinks.ledger import Changes, Ledger, Table
 from receiptflow.workspace import cached
 
 
 def _merge_progress(rows: DataFrame) -> DataFrame:
+    furthest = ("next_offset", "resume_offset", "latest_received_at")
     return rows.groupBy(*PARTITION).agg(
-        *(F.max(name).alias(name) for name in ("next_offset", "resume_offset", "latest_received_at")),
+        *(F.max(name).alias(name) for name in furthest),
         *(F.sum(name).alias(name) for name in ("valid_count", "total_sales_price")),
     )
 
@@ -88,12 +88,13 @@ class ConsumerTarget(Ledger):
     ) -> None:
         """Commit the results, rejects and positions of all records not consumed before.
 
-        ``in_order`` promises that no later call brings a new record with a lower offset.
-        ``after_commit`` is then given the new, valid messages.
+        ``in_order`` promises what a broker does: no position comes twice in one call, and no later
+        call brings a new record with a lower offset. Then only sums are shuffled, not messages.
+        ``after_commit`` is given the new, valid messages once they are committed.
         """
         self.create()
         base = self.manifest()
-        with self._new_messages(log, decoder) as messages:
+        with self._new_messages(log, decoder, in_order) as messages:
             checked = fail_on_invalid(messages) if strict else messages
             count, rejected = checked.agg(F.count("*"), F.count("reason")).first()
             if not count:
@@ -109,13 +110,16 @@ class ConsumerTarget(Ledger):
                 after_commit(valid)
 
     @contextmanager
-    def _new_messages(self, log: DataFrame, decoder: Decoder) -> Iterator[DataFrame]:
+    def _new_messages(
+        self, log: DataFrame, decoder: Decoder, in_order: bool
+    ) -> Iterator[DataFrame]:
         due = at_or_above(log, self.resume_offsets()) if self.has_data("offsets") else log
-        messages = distinct_messages(
-            decode_messages(due, decoder, store_id_type=self.store_id_type),
+        records = decode_messages(due, decoder, store_id_type=self.store_id_type).select(
+            *POSITION,
             *("received_at", "reason", "store_id", "amount", *self.needed_columns),
             F.when(~is_valid(), F.col("msg_value")).alias("msg_value"),
         )
+        messages = records if in_order else records.distinct()
         with cached(messages):
             if not self.has_data("seen"):
                 yield messages

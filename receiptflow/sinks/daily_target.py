@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptflow.functions.dates import local_date
+from receiptflow.functions.decoders import Decoder
 from receiptflow.operators import totals
+from receiptflow.operators.messages import decode_messages, is_valid, rejected_messages
 from receiptflow.operators.receipts import countable_receipts
 from receiptflow.schemas import PARTITION, STORE_DAY, STORE_DAY_TOTALS
 from receiptflow.sinks.consumer_target import ConsumerTarget, imported_offsets
@@ -83,7 +85,7 @@ class DailyTarget(ConsumerTarget):
         self.commit(Changes(replace={**others, "offsets": offsets}), based_on=base)
 
     def backfill(self, receipts: DataFrame) -> None:
-        """Replace each date that has a countable receipt by its recount; others are not rewritten."""
+        """Replace each date that has a countable receipt by its recount, rewriting no other."""
         sale_date = local_date("received_at", self.zone)
         with cached(totals.daily_totals(countable_receipts(receipts), sale_date)) as recount:
             days = recount.agg(F.collect_set(F.unix_date("sale_date"))).first()[0]
@@ -91,6 +93,19 @@ class DailyTarget(ConsumerTarget):
                 on_those_days = f"unix_date(sale_date) IN ({', '.join(map(str, sorted(days)))})"
                 self.commit(Changes(append={"totals": recount}, delete={"totals": on_those_days}))
 
+    def recover(self, decoder: Decoder) -> None:
+        """Give the quarantined messages a second chance with a more forgiving ``decoder``.
+
+        Those that it accepts leave the quarantine in the commit that adds their sales.
+        """
+        base = self.manifest()
+        retried = decode_messages(self.quarantine(), decoder, store_id_type=self.store_id_type)
+        with cached(retried.drop("customer_id", "receipt_id", "items")) as messages:
+            recovered = messages.where(is_valid())
+            added = {**self.results(recovered), "offsets": self._progress(recovered, False)}
+            remaining = {"quarantine": rejected_messages(messages)}
+            self.commit(Changes(append=added, replace=remaining), based_on=base)
+
     def rebuild(self, log: DataFrame) -> None:
         """Empty totals and offsets, then load the retained log in one batch run."""
         self.truncate()

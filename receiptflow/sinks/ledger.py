@@ -1,9 +1,9 @@
 """Parquet tables that change together or not at all.
 
 Exactly-once totals need sums and offsets to become visible in the same instant, and plain
-Parquet has no transactions. So every commit writes new folders and then publishes one small
-manifest that lists the folders of each table. Nothing is overwritten: a failed commit leaves the
-tables as they were, and of two writers that build on the same version only one succeeds.
+Parquet has no transactions. So every commit has Spark write new folders, and then publishes one
+small manifest that lists the folders of each table. Nothing is overwritten: a failed commit
+leaves the tables as they were, and a writer that built on an outdated version is turned away.
 """
 
 import json
@@ -54,10 +54,10 @@ class Changes:
 
 
 class Part(NamedTuple):
-    """One folder of a table, how often its rows were compacted, and which were deleted since."""
+    """One folder of a table, how many commits it holds, and which rows were deleted since."""
 
     folder: str
-    level: int = 0
+    commits: int = 1
     deleted: Sequence[str] = ()
 
 
@@ -77,9 +77,11 @@ class Ledger:
     """The ``tables`` of one job under ``path``."""
 
     tables: Mapping[str, Table] = {}
-    # So many folders of one level are compacted into one of the next. A table then has few
-    # folders, and the work per commit follows the size of the batch, not that of the table.
+    # So many folders of equal size are compacted into one. A table then has few folders, and the
+    # work per commit follows the size of the batch, not that of the table.
     compact_after = 16
+    # Rows that never merge gain nothing from being copied again once a folder has so many commits.
+    full_folder = 4096
     # A superseded folder is kept for so many commits, for the sake of readers still using it.
     retained_versions = 100
 
@@ -87,22 +89,19 @@ class Ledger:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._files = FileSystem(spark, self.path)
-        self._known = Manifest()
-        self._own_folders: dict[str, int] = {}
+        # What this object wrote, with the last version that needs it. Nothing else is ever removed.
+        self._own_paths: dict[str, int] = {}
 
     def manifest(self) -> Manifest:
         """The newest committed version."""
-        known = self._known
-        version = known.version or self._files.count(f"{self.path}/_manifests/*.json")
-        while self._files.exists(self._manifest_path(version + 1)):
-            version += 1
-        if version > known.version:
-            stored = json.loads(self._files.read_text(self._manifest_path(version)))
-            parts = stored["parts"] and {
-                name: [Part(*part) for part in listed] for name, listed in stored["parts"].items()
-            }
-            known = self._known = Manifest(version, parts, stored["batch"])
-        return known
+        newest = self._files.last_match(f"{self.path}/_manifests/*.json")
+        if newest is None:
+            return Manifest()
+        stored = json.loads(self._files.read_text(newest))
+        parts = stored["parts"] and {
+            name: [Part(*part) for part in listed] for name, listed in stored["parts"].items()
+        }
+        return Manifest(stored["version"], parts, stored["batch"])
 
     def exists(self) -> bool:
         return self.manifest().parts is not None
@@ -119,11 +118,11 @@ class Ledger:
     def drop(self) -> None:
         """Drop the tables and remove the data that this object wrote.
 
-        Data from earlier runs is unlisted but left in place: the library never removes files
-        that it did not write itself.
+        Data from earlier runs is unlisted but left in place, for the owner of ``path`` to remove.
         """
-        self._publish(Manifest(self.manifest().version + 1))
-        self._remove_own_folders(unused_for=0)
+        dropped = Manifest(self.manifest().version + 1)
+        self._publish(dropped)
+        self._remove_own_paths(unused_since=dropped.version)
 
     def read(self, name: str) -> DataFrame:
         """A table as committed now. Later commits do not change the returned DataFrame."""
@@ -140,10 +139,10 @@ class Ledger:
         base = based_on or self._existing()
         parts = {**base.parts, **{name: [] for name in changes.replace}}
         for name, condition in changes.delete.items():
-            parts[name] = [part._replace(deleted=[*part.deleted, condition]) for part in parts[name]]
+            parts[name] = [old._replace(deleted=[*old.deleted, condition]) for old in parts[name]]
         for name, folder in self._write({**changes.append, **changes.replace}, base).items():
             parts[name] = [*parts[name], Part(folder)]
-        self._compact(self._publish(Manifest(base.version + 1, parts, batch or base.batch)))
+        self._publish(Manifest(base.version + 1, self._compact(parts, base), batch or base.batch))
 
     def _existing(self) -> Manifest:
         manifest = self.manifest()
@@ -151,9 +150,6 @@ class Ledger:
             raise FileNotFoundError(f"no tables at {self.path}")
         return manifest
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/_manifests/{version:012d}.json"
-
     def _read_parts(self, name: str, parts: Sequence[Part]) -> DataFrame:
         table, root = self.tables[name], f"{self.path}/{name}"
         if not parts:
@@ -180,42 +176,40 @@ class Ledger:
             if table.partition_by:
                 rows = rows.hint("rebalance", *table.partition_by)
             rows.write.partitionBy(*table.partition_by).parquet(path)
-            self._own_folders[path] = base.version
+            self._own_paths[path] = base.version
 
         run_together(self.spark, *(partial(write, name) for name in frames))
         return dict.fromkeys(frames, folder)
 
-    def _publish(self, manifest: Manifest) -> Manifest:
+    def _compact(self, parts: dict[str, list[Part]], base: Manifest) -> dict[str, list[Part]]:
+        count = self.compact_after
+
+        def is_due(name: str, listed: list[Part]) -> bool:
+            if len(listed) < count or listed[-count].commits != listed[-1].commits:
+                return False
+            return bool(self.tables[name].merge) or listed[-1].commits < self.full_folder
+
+        while due := [name for name, listed in parts.items() if is_due(name, listed)]:
+            joined = {name: self._read_parts(name, parts[name][-count:]) for name in due}
+            for name, folder in self._write(joined, base).items():
+                larger = Part(folder, parts[name][-1].commits * count)
+                parts = {**parts, name: [*parts[name][:-count], larger]}
+        return parts
+
+    def _publish(self, manifest: Manifest) -> None:
+        path = f"{self.path}/_manifests/{manifest.version:012d}.json"
         schemas = {name: " ".join(table.schema.split()) for name, table in self.tables.items()}
         text = json.dumps({**manifest._asdict(), "schemas": schemas})
-        try:
-            self._files.publish_text(self._manifest_path(manifest.version), text)
-        except FileExistsError as taken:
-            raise ConcurrentCommitError(f"another writer is using {self.path}") from taken
-        self._known = manifest
+        if self.manifest().version >= manifest.version or not self._files.publish_text(path, text):
+            raise ConcurrentCommitError(f"another writer is using {self.path}")
+        self._own_paths[path] = manifest.version
         for name, parts in (manifest.parts or {}).items():
-            in_use = {f"{self.path}/{name}/{part.folder}" for part in parts}
-            self._own_folders.update(
-                dict.fromkeys(in_use & self._own_folders.keys(), manifest.version)
-            )
-        self._remove_own_folders(unused_for=self.retained_versions)
-        return manifest
-
-    def _compact(self, manifest: Manifest) -> None:
-        size = self.compact_after
-        while due := {
-            name: parts[-size:]
-            for name, parts in manifest.parts.items()
-            if len(parts) >= size and parts[-size].level == parts[-1].level
-        }:
-            folders = self._write({name: self._read_parts(name, due[name]) for name in due}, manifest)
-            parts = dict(manifest.parts)
-            for name, folder in folders.items():
-                parts[name] = [*parts[name][:-size], Part(folder, due[name][0].level + 1)]
-            manifest = self._publish(Manifest(manifest.version + 1, parts, manifest.batch))
-
-    def _remove_own_folders(self, unused_for: int) -> None:
-        for path, last_used in list(self._own_folders.items()):
-            if self._known.version - last_used > unused_for:
-                self._files.remove_folder(path)
-                del self._own_folders[path]
+            listed = {f"{self.path}/{name}/{part.folder}" for part in parts}
+            self._own_paths.update(dict.fromkeys(listed & self._own_paths.keys(), manifest.version))
+        self._remove_own_paths(unused_since=manifest.version - self.retained_versions)
+
+    def _remove_own_paths(self, unused_since: int) -> None:
+        for path, last_needed in list(self._own_paths.items()):
+            if last_needed < unused_since:
+                self._files.remove(path)
+                del self._own_paths[path]

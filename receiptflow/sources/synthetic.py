@@ -36,7 +36,8 @@ class DemoChain:
         """One receipt for each row, identified by its ``number``, counted from 0."""
 
         def draw(what: str, low: int, high: int, *line: Column) -> Column:
-            return F.pmod(F.xxhash64(F.lit(self.seed), F.lit(what), number, *line), high - low + 1) + low
+            chance = F.xxhash64(F.lit(self.seed), F.lit(what), number, *line)
+            return low + F.pmod(chance, high - low + 1)
 
         def item(_: Column, line: Column) -> Column:
             cheapest, dearest = self.unit_price

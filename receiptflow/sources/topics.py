@@ -79,7 +79,7 @@ class TopicFolder:
                 (row_in_task + first_free).alias("msg_offset"),
                 F.lit(None).cast("binary").alias("msg_key"),
                 F.col("message").cast("binary").alias("msg_value"),
-                F.col("created_at") if "created_at" in messages.columns else now.alias("created_at"),
+                "created_at" if "created_at" in messages.columns else now.alias("created_at"),
                 now.alias("received_at"),
             )
         )
@@ -111,9 +111,9 @@ class KafkaTopics:
         return self._load(spark, topics, "latest")
 
     def publish(self, messages: DataFrame, topic: str = SALES_TOPIC) -> None:
-        options = {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options, "topic": topic}
+        options = {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
         values = messages.select(F.col("message").cast("binary").alias("value"))
-        values.write.format("kafka").options(**options).save()
+        values.write.format("kafka").options(**options).save(topic=topic)
 
     def starting_offsets(self, topics: Topics, offsets: DataFrame) -> str:
         """The ``startingOffsets`` option; partitions without an offset start at their beginning."""
@@ -141,13 +141,17 @@ class KafkaTopics:
 
     def _load(self, spark: SparkSession, topics: Topics, starting_offsets: str) -> DataFrame:
         options = self.reader_options(topics, starting_offsets)
-        records = spark.readStream.format("kafka").options(**options).load()
-        return records.select(
-            "topic",
-            F.col("partition").cast("bigint").alias("partition_id"),
-            F.col("offset").alias("msg_offset"),
-            F.col("key").alias("msg_key"),
-            F.col("value").alias("msg_value"),
-            F.col("timestamp").alias("created_at"),
-            F.col("timestamp").alias("received_at"),
-        )
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as ``RECEIPT_LOG`` rows."""
+    return records.select(
+        "topic",
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("msg_offset"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("timestamp").alias("created_at"),
+        F.col("timestamp").alias("received_at"),
+    )

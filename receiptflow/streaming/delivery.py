@@ -24,6 +24,8 @@ from receiptflow.workspace import new_folder
 class DeliveredSales:
     """An append-only table with one row for each delivery of a valid message."""
 
+    schema = "topic string, partition_id bigint, msg_offset bigint, store_id bigint, amount double"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
@@ -33,8 +35,7 @@ class DeliveredSales:
         sales.select(*POSITION, "store_id", "amount").write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        schema = "topic string, partition_id bigint, msg_offset bigint, store_id bigint, amount double"
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
 
 def start_at_least_once(

@@ -28,7 +28,8 @@ class HeavyItems(IncrementalJob):
         self.counters = counters
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.where(is_countable()).select(F.explode("items.item_id").alias("item_id")).dropna()
+        item_ids = F.explode("items.item_id").alias("item_id")
+        return rows.where(is_countable()).select(item_ids).dropna()
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy("item_id").agg(F.count("*").alias("approx_lines"))
@@ -43,7 +44,9 @@ class HeavyItems(IncrementalJob):
         first_without_room = merged.orderBy(lines.desc()).offset(self.counters).first()
         cut = first_without_room.approx_lines if first_without_room else 0
         counters = merged.where(lines > cut).withColumn("approx_lines", lines - cut)
-        tally = batch.agg(sum_or_zero(lines).alias("total_lines"), F.lit(cut).alias("max_undercount"))
+        tally = batch.agg(
+            sum_or_zero(lines).alias("total_lines"), F.lit(cut).alias("max_undercount")
+        )
         return Changes(replace={"counters": counters}, append={"tally": tally})
 
     def items(self, min_share: Fraction = Fraction(1, 200)) -> DataFrame:

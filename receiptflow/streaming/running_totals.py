@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from receiptflow.functions.decoders import Decoder, strict_json
 from receiptflow.operators.messages import decode_messages, fail_on_invalid, rejected_messages
@@ -64,13 +65,13 @@ class RunningTotals(Ledger):
             if not emit_when_idle:
                 emit()
 
+        def batches_of(stream: DataFrame, name: str) -> DataStreamWriter:
+            return writer(stream, f"{self.path}/_progress/{name}", interval_seconds, drain)
+
         with state_on_disk(self.spark):
-            totals = writer(sums, f"{self.path}/_progress/totals", interval_seconds, drain)
-            queries = [totals.outputMode("complete").foreachBatch(save).start()]
+            queries = [batches_of(sums, "totals").outputMode("complete").foreachBatch(save).start()]
         if not strict:
-            rejects = writer(
-                rejected_messages(messages), f"{self.path}/_progress/rejects", interval_seconds, drain
-            )
+            rejects = batches_of(rejected_messages(messages), "rejects")
             queries.append(rejects.start(f"{self.path}/quarantine", format="parquet"))
         job = RunningJob(*queries)
         if emit_when_idle:

@@ -36,7 +36,8 @@ class StoreActivity(Ledger):
     tables = {
         "profiles": Table(
             """store_id bigint, receipt_count bigint, total_sales_price double,
-            largest_receipt double, first_seen timestamp, last_seen timestamp, last_receipt double""",
+            largest_receipt double, first_seen timestamp, last_seen timestamp,
+            last_receipt double""",
             _newest_profiles,
         )
     }

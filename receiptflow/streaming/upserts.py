@@ -40,7 +40,7 @@ class OnceOnlyUpserts(IncrementalJob):
         return self.read("totals")
 
     def changed_rows(self, opening_totals: DataFrame) -> DataFrame:
-        """Each row that a delta was applied to, as it was in ``opening_totals`` and as it is now."""
+        """Each row that took a delta, as it was in ``opening_totals`` and as it is now."""
         counts = self.read("applied").groupBy(*STORE_DAY).agg(F.count("*").alias("delta_count"))
         before = opening_totals.select(
             *STORE_DAY, F.col("total_sales_price").alias("old_total"), F.lit(True).alias("stored")

@@ -26,7 +26,9 @@ class CustomerVisits(IncrementalJob):
     """
 
     tables = {
-        "visits": Table(f"store_id bigint, customer_id bigint, {spells.COLUMNS}", _net_of_withdrawals)
+        "visits": Table(
+            f"store_id bigint, customer_id bigint, {spells.COLUMNS}", _net_of_withdrawals
+        )
     }
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):

@@ -23,13 +23,16 @@ STATED_IN_SQL = {
     running_totals.running_store_totals_stream: running_totals.RUNNING_STORE_TOTALS_SQL,
     running_totals.multi_topic_totals_stream: running_totals.MULTI_TOPIC_TOTALS_SQL,
     running_totals.running_totals_restart: running_totals.RUNNING_TOTALS_RESTART_SQL,
-    running_totals.running_totals_from_stored_state: running_totals.RUNNING_TOTALS_FROM_STORED_STATE_SQL,
+    running_totals.running_totals_from_stored_state: (
+        running_totals.RUNNING_TOTALS_FROM_STORED_STATE_SQL
+    ),
     running_totals.running_totals_history: running_totals.RUNNING_TOTALS_HISTORY_SQL,
     running_totals.running_totals_updates: running_totals.RUNNING_TOTALS_UPDATES_SQL,
     running_totals.batch_sales_by_store: running_totals.BATCH_SALES_BY_STORE_SQL,
     daily_totals.daily_store_totals_stream: daily_totals.DAILY_STORE_TOTALS_SQL,
     daily_totals.daily_totals_resume: daily_totals.DAILY_TOTALS_RESUME_SQL,
     daily_totals.today_sales_report: daily_totals.TODAY_SALES_REPORT_SQL,
+    daily_totals.recover_quarantined_sales: daily_totals.RECOVER_QUARANTINED_SALES_SQL,
     daily_totals.partition_store_sales: daily_totals.PARTITION_STORE_SALES_SQL,
     daily_totals.upsert_add_totals: daily_totals.UPSERT_ADD_TOTALS_SQL,
     daily_totals.upsert_totals_once_stream: daily_totals.UPSERT_TOTALS_ONCE_SQL,
