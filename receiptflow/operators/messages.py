@@ -45,8 +45,13 @@ def fail_on_invalid(decoded: DataFrame) -> DataFrame:
     complaint = F.format_string(
         "invalid message at topic %s, partition %d, offset %d: %s", *POSITION, "reason"
     )
-    check = evaluated_once(F.when(~is_valid(), F.raise_error(complaint)).cast("boolean"))
-    return decoded.withColumn("_checked", check).drop("_checked")
+    # The check is part of every column that shows validity, so no filter can slip beneath it.
+    return decoded.withColumns(
+        {
+            name: F.when(is_valid(), F.col(name)).otherwise(F.raise_error(complaint))
+            for name in ("reason", "has_items", "item_count", "amount")
+        }
+    )
 
 
 def distinct_messages(decoded: DataFrame, *columns: Column | str) -> DataFrame:

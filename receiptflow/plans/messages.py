@@ -16,7 +16,7 @@ from receiptflow.schemas import POSITION, RECEIPT_FIELDS
 from receiptflow.sinks.archive import ReceiptArchive
 from receiptflow.sinks.quarantine import MessageQuarantine
 from receiptflow.sources.tables import read_table
-from receiptflow.streaming.delivery import start_exactly_once
+from receiptflow.streaming.delivery import start_consumer
 from receiptflow.workspace import new_folder
 
 
@@ -93,8 +93,7 @@ CUSTOM_DECODER_TOTALS_SQL = f"""{WITH_REPAIRS}
 def archive_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topics into a typed archive and a quarantine, and sum up both by date."""
     archive = ReceiptArchive(spark, new_folder(spark, "archive"))
-    log = receipt_topics(folder).stream(spark)
-    start_exactly_once(log, archive, drain=True).await_termination()
+    start_consumer(receipt_topics(folder), archive, topics=None, drain=True).await_termination()
     return archive.daily_summary()
 
 

@@ -21,7 +21,7 @@ from receiptflow.sinks.all_time_target import AllTimeTarget
 from receiptflow.sinks.snapshots import SnapshotRecorder
 from receiptflow.sources.tables import read_table
 from receiptflow.sources.topics import TopicFolder
-from receiptflow.streaming.delivery import start_exactly_once
+from receiptflow.streaming.delivery import start_consumer
 from receiptflow.streaming.running_totals import RunningTotals
 from receiptflow.workspace import new_folder
 
@@ -93,7 +93,7 @@ def running_totals_from_stored_state(spark: SparkSession, folder: str) -> DataFr
     target.open_with(
         read_table(spark, folder, "store_day_totals"), read_table(spark, folder, "stored_offsets")
     )
-    start_exactly_once(receipt_topics(folder).stream(spark), target, drain=True).await_termination()
+    start_consumer(receipt_topics(folder), target, topics=None, drain=True).await_termination()
     return target.totals()
 
 

@@ -23,7 +23,9 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create the session; without ``master`` the one from spark-submit applies."""
+    """The running session or else a new one; without ``master`` spark-submit's applies."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("receiptflow")
     builder = builder.config(map={**SETTINGS, **(settings or {})})
     if master:

@@ -7,7 +7,7 @@ from receiptflow.schemas import SALES_TOPIC
 from receiptflow.sinks.daily_target import DailyTarget
 from receiptflow.sinks.snapshots import Handler, Snapshot, print_snapshot
 from receiptflow.sources.topics import TopicSource
-from receiptflow.streaming.delivery import start_exactly_once
+from receiptflow.streaming.delivery import start_consumer
 from receiptflow.streaming.job import RunningJob
 
 
@@ -36,10 +36,10 @@ def start_daily_totals(
     target.create()
     if handler:
         report()
-    job = start_exactly_once(
-        source.resume(target.spark, topics, target.resume_offsets()),
+    job = start_consumer(
+        source,
         target,
-        in_order=source.in_order,
+        topics,
         decoder=decoder,
         strict=strict,
         checkpoint=checkpoint,

@@ -4,19 +4,21 @@
 * At most once: before the output. A failure in between loses the batch.
 * Exactly once: in the same commit as the output.
 
-Each function takes a stream of topic records. Without a ``checkpoint`` the stream is read from
-its own start position; Spark's bookkeeping then goes to a fresh place in the shared folder.
+``log`` is a stream of topic records. Without a ``checkpoint`` a stream is read from its own start
+position; Spark's bookkeeping then goes to a fresh place in the shared folder.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptflow.filesystem import FileSystem
 from receiptflow.functions.decoders import Decoder, strict_json
 from receiptflow.operators.messages import decode_messages, is_valid
-from receiptflow.schemas import POSITION
+from receiptflow.schemas import POSITION, SALES_TOPIC
 from receiptflow.sinks.consumer_target import ConsumerTarget
+from receiptflow.sources.topics import Topics, TopicSource
 from receiptflow.streaming.job import RunningJob, writer
 from receiptflow.workspace import new_folder
 
@@ -100,6 +102,31 @@ def start_exactly_once(
     return _start(log, consume, checkpoint, interval_seconds, drain)
 
 
+def start_consumer(
+    source: TopicSource, target: ConsumerTarget, topics: Topics, **options
+) -> RunningJob:
+    """Create ``target`` if it is missing, and consume exactly once from the offsets stored in it.
+
+    ``options`` are those of ``start_exactly_once``.
+    """
+    target.create()
+    log = source.resume(target.spark, topics, target.resume_offsets())
+    return start_exactly_once(log, target, in_order=source.in_order, **options)
+
+
+def start_publisher(
+    messages: DataFrame,
+    destination: TopicSource,
+    topic: str = SALES_TOPIC,
+    *,
+    checkpoint: str | None = None,
+    interval_seconds: float = 1,
+) -> RunningJob:
+    """Publish a stream's text column ``message``. A replayed batch is sent again."""
+    send = partial(destination.publish, topic=topic)
+    return _start(messages, send, checkpoint, interval_seconds, drain=False)
+
+
 def _start(
     stream: DataFrame,
     process: Callable[[DataFrame], None],

@@ -1,6 +1,8 @@
 """Compare result tables regardless of row order, with a tolerance for sums of doubles."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,12 @@ def run_sql(folder, sql):
         return database.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(table):
     """A DataFrame's or Arrow table's rows as tuples, with instants in UTC."""
     table = table if isinstance(table, pa.Table) else table.toArrow()

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from receiptflow.session import build_session
+from tests.awkward_tables import write_awkward_tables
+from tests.made_up import Arrivals
 
 
 @pytest.fixture(scope="session")
@@ -24,10 +26,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_tables():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture(scope="session", params=["sf0.01"])
-def folder(request, data_root):
-    return str(data_root / request.param)
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def arrivals(spark, tmp_path):
+    return Arrivals(tmp_path / "arrivals")

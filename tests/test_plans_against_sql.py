@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state, against that SQL run by DuckDB."""
 
+import re
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,7 +19,7 @@ from receiptflow.plans import (
     running_totals,
     store_reports,
 )
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 
 STATED_IN_SQL = {
     running_totals.running_store_totals_stream: running_totals.RUNNING_STORE_TOTALS_SQL,
@@ -95,4 +97,5 @@ STATED_IN_SQL = {
 def test_plan_agrees_with_its_sql(spark, folder, plan):
     result, expected = plan(spark, folder), run_sql(folder, STATED_IN_SQL[plan])
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", physical_plan(result))
     assert_same_rows(result, expected)
