@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from receiptflow.functions.decoders import lenient_json, strict_json
 from receiptflow.operators.receipts import with_messages
@@ -144,8 +145,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _topics(options: Namespace) -> TopicSource:
     if options.topic_folder:
-        return TopicFolder(options.topic_folder)
-    return KafkaTopics(options.bootstrap_servers)
+        return TopicFolder(options.topic_folder, dict(options.option))
+    partition_counts = {topic: int(count) for topic, count in options.partitions}
+    return KafkaTopics(options.bootstrap_servers, partition_counts, dict(options.option))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _pace(options: Namespace) -> dict:
@@ -209,6 +216,9 @@ def _with_location(parser: ArgumentParser) -> ArgumentParser:
     place.add_argument(
         "--bootstrap-servers", default=KafkaTopics.bootstrap_servers, help="default: %(default)s"
     )
+    add_pairs = partial(parser.add_argument, type=_assignment, action="append", default=[])
+    add_pairs("--option", metavar="KEY=VALUE", help="passed on to Spark's connector; repeatable")
+    add_pairs("--partitions", metavar="TOPIC=COUNT", help="lets Kafka seek to the stored offsets")
     return parser
 
 

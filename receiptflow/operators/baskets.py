@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptflow.functions.binding import evaluated_once
-from receiptflow.functions.numbers import sum_or_zero
 from receiptflow.operators.components import smallest_reachable
 from receiptflow.operators.cooccurrence import pair_counts
 from receiptflow.operators.receipts import is_countable
 from receiptflow.operators.skew import join_lookup
 from receiptflow.workspace import materialize, run_together
 
+# In baskets of more items than this, those too rare to be in a frequent pair are never paired.
+LONG_BASKET = 500
+
 
 class Baskets(NamedTuple):
-    """Distinct baskets (``items``, ``weight``), each item's ``basket_count``, and their number."""
+    """Distinct baskets (``items``, ``weight``), each item's ``basket_count``, and two figures."""
 
     rows: DataFrame
     items: DataFrame
     total: int
+    longest: int
 
 
 def baskets_of(receipts: DataFrame) -> Baskets:
@@ -41,12 +44,22 @@ def baskets_of(receipts: DataFrame) -> Baskets:
     rows = materialize(merged, "baskets").where(F.size("items") > 0)
     lines = rows.select(F.explode("items").alias("item_id"), "weight")
     counts = lines.groupBy("item_id").agg(F.sum("weight").alias("basket_count"))
-    items, total = run_together(
+    items, (total, longest) = run_together(
         receipts.sparkSession,
         lambda: materialize(counts, "items"),
-        lambda: rows.agg(sum_or_zero("weight")).first()[0],
+        lambda: rows.agg(F.sum("weight"), F.max(F.size("items"))).first(),
     )
-    return Baskets(rows, items, total)
+    return Baskets(rows, items, total or 0, longest or 0)
+
+
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Each ``item_a`` and higher ``item_b`` whose ``pair_count`` of shared baskets is enough."""
+    rows = baskets.rows
+    if baskets.longest > LONG_BASKET:
+        is_long = F.size("items") > LONG_BASKET
+        common = baskets.items.where(F.col("basket_count") >= min_baskets)
+        rows = rows.where(~is_long).unionByName(_reduced_to(common, rows.where(is_long)))
+    return pair_counts(rows).where(F.col("pair_count") >= min_baskets)
 
 
 def pair_affinity(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
@@ -106,13 +119,11 @@ def frequent_sets(
     levels = [frequent(baskets.items.select(F.array("item_id"), "basket_count"))]
     # Each row is a set found in a basket, with the basket's later items that could extend it.
     open_sets = baskets.rows.withColumn("members", F.array().cast("array<bigint>"))
+    counted = frequent_pairs(baskets, needed).select(F.array("item_a", "item_b"), "pair_count")
     for size in range(2, max_size + 1):
-        extensible = _keep_frequent_extensions(open_sets, levels[-1])
-        open_sets = _extend(extensible)
-        if size == 2:
-            counted = pair_counts(extensible).select(F.array("item_a", "item_b"), "pair_count")
-        else:
-            counted = _extend(open_sets).groupBy("members").agg(F.sum("weight"))
+        if size > 2:
+            open_sets = _keep_frequent_extensions(_extend(open_sets), levels[-1])
+            counted = _extend(_extend(open_sets)).groupBy("members").agg(F.sum("weight"))
         levels.append(materialize(frequent(counted), "frequent-sets"))
     return reduce(DataFrame.union, levels).select(
         F.array_join(F.col("members").cast("array<string>"), ",").alias("item_set"),
@@ -122,8 +133,20 @@ def frequent_sets(
     )
 
 
+def _reduced_to(items: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct baskets in ``rows`` without whatever is not among ``items``."""
+    named = rows.withColumn("basket", F.sha2(F.to_json("items"), 256))
+    lines = named.select("basket", "weight", F.explode("items").alias("item_id"))
+    return (
+        join_lookup(lines, items, ["item_id"], "left_semi")
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+        .drop("basket")
+    )
+
+
 def _counted_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    pairs = pair_counts(baskets.rows).where(F.col("pair_count") >= min_baskets)
+    pairs = frequent_pairs(baskets, min_baskets)
     for end in "ab":
         counts = baskets.items.toDF(f"item_{end}", f"baskets_{end}")
         pairs = join_lookup(pairs, counts, [f"item_{end}"])

@@ -9,8 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from receiptflow.operators.baskets import Baskets, baskets_of
-from receiptflow.operators.cooccurrence import pair_counts
+from receiptflow.operators.baskets import Baskets, baskets_of, frequent_pairs
 from receiptflow.operators.receipts import item_lines
 from receiptflow.operators.skew import join_lookup
 from receiptflow.workspace import materialize, run_together
@@ -42,7 +41,7 @@ def associations(baskets: Baskets) -> DataFrame:
         F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("candidate")),
     )
     shared = F.col("pair_count")
-    pairs = pair_counts(baskets.rows).where(shared >= MIN_SHARED_BASKETS)
+    pairs = frequent_pairs(baskets, MIN_SHARED_BASKETS)
     pairs = join_lookup(pairs.select(F.inline(both_ways), shared), exposure, ["item_id"])
     all_partners = exposure.agg(F.sum("partners")).first()[0] or 1.0
     chances = exposure.select(

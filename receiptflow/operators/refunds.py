@@ -31,7 +31,6 @@ def match_refunds(refunds: DataFrame, purchases: DataFrame, max_age: timedelta)
         .union(events(refunded, "purchased_at", True))
         .distinct()
         .withColumn(SLICE, interval_number("at", _SLICE_LENGTH))
-        .repartition(*PURCHASE_KEY, SLICE)
     )
     # At equal times the refund sorts first, and so sees strictly earlier purchases only.
     carried = with_preceding(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from receiptflow.functions.dates import utc_date
 from receiptflow.functions.offset_bits import bit_of, block_of, holds
+from receiptflow.operators.skew import narrow_to
 from receiptflow.schemas import PARTITION
 
 SCHEMA = "topic string, partition_id bigint, seen_date date, block bigint, bits bigint"
@@ -24,15 +25,15 @@ def merge(seen: DataFrame) -> DataFrame:
     return seen.groupBy(*_KEYS).agg(F.bit_or("bits").alias("bits"))
 
 
-def on_dates_of(seen: DataFrame, log: DataFrame) -> DataFrame:
-    """The bitmaps that can concern ``log``, selected by a filter that reaches the file scan."""
-    first, last = log.agg(utc_date(F.min("received_at")), utc_date(F.max("received_at"))).first()
-    return seen.where(F.col("seen_date").between(F.lit(first), F.lit(last)))
-
-
 def flag_new(log: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add ``is_new``: whether a record's position is absent from ``seen``."""
-    joined = _keyed(log).join(seen, _KEYS, "left")
+    """Add ``is_new``: whether a record's position is absent from ``seen``.
+
+    Only the dates of ``log`` are scanned and only its blocks shuffled. It is read several times.
+    """
+    keyed = _keyed(log)
+    first, last = keyed.agg(F.min("seen_date"), F.max("seen_date")).first()
+    on_its_dates = seen.where(F.col("seen_date").between(F.lit(first), F.lit(last)))
+    joined = keyed.join(narrow_to(on_its_dates, keyed, _KEYS), _KEYS, "left")
     return joined.select(*log.columns, (~holds(F.col("bits"), F.col("msg_offset"))).alias("is_new"))
 
 

@@ -5,10 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from receiptflow.functions.offset_bits import BLOCK_SIZE, bit_of, block_of, holds
 from receiptflow.workspace import materialize
 
 BROADCAST_ROWS = 500_000
-BROADCAST_HASHES = 4_000_000
 SALTS = 32
 SLICE = "slice"
 
@@ -36,15 +36,15 @@ def join_lookup(
 
 
 def narrow_to(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shed most facts whose keys do not occur in ``wanted``, to spare a later step the work.
+    """Shed most facts whose keys do not occur in ``wanted``, before an exact step shuffles them.
 
-    Keys are compared by hash, so a few others may remain. Where ``wanted`` is too large to be
-    broadcast all facts remain, as shedding them would take a shuffle of its own.
+    This is a Bloom filter with one hash. It has at most ``BROADCAST_ROWS`` words however large
+    ``wanted`` is; more keys only let more of the other facts through.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_hash"))
-    if hashes.count() > BROADCAST_HASHES:
-        return facts
-    return facts.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    slot = F.pmod(F.xxhash64(*keys), BROADCAST_ROWS * BLOCK_SIZE)
+    words = wanted.groupBy(block_of(slot).alias("_word")).agg(F.bit_or(bit_of(slot)).alias("_bits"))
+    is_set = (block_of(slot) == F.col("_word")) & holds(F.col("_bits"), slot)
+    return facts.join(F.broadcast(words), is_set, "left_semi")
 
 
 def balanced_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from receiptflow.operators.receipts import is_countable, with_amounts, with_mess
 from receiptflow.plans.common_sql import decoded_sql, json_integer_sql
 from receiptflow.schemas import SALES_TOPIC
 from receiptflow.sinks.snapshots import SnapshotRecorder
-from receiptflow.sources.files import load_receipts, unpack_messages
+from receiptflow.sources.files import load_receipts, read_file_folder, unpack_messages
 from receiptflow.sources.tables import read_table
 from receiptflow.sources.topics import TopicFolder, TopicSource
 from receiptflow.streaming.running_totals import RunningTotals
@@ -100,10 +100,22 @@ def encode_receipts(
     return messages.select("receipt_id", "store_id", "customer_id", "received_at", "message")
 
 
-def load_receipt_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load JSON array files into a typed receipt table, and list each element with its file."""
-    files = read_table(spark, folder, "receipt_files")
-    receipts = load_receipts(files, new_folder(spark, "file-receipts")).elements
+def load_receipt_files(
+    spark: SparkSession,
+    folder: str,
+    destination: str | None = None,
+    file_folder: str | None = None,
+) -> DataFrame:
+    """Load JSON array files into a typed receipt table, and list each element with its file.
+
+    The files are the rows of ``receipt_files`` or, if given, those in ``file_folder``. Unreadable
+    ones are quarantined beside the receipts under ``destination``.
+    """
+    if file_folder:
+        files = read_file_folder(spark, file_folder)
+    else:
+        files = read_table(spark, folder, "receipt_files")
+    receipts = load_receipts(files, destination or new_folder(spark, "file-receipts")).elements
     item_count = F.array_size("items").alias("item_count")
     return receipts.select("file_id", "element_no", *HEADER_IDS, item_count)
 

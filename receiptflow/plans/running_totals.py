@@ -20,7 +20,7 @@ from receiptflow.schemas import SALES_TOPIC, WEB_TOPIC
 from receiptflow.sinks.all_time_target import AllTimeTarget
 from receiptflow.sinks.snapshots import SnapshotRecorder
 from receiptflow.sources.tables import read_table
-from receiptflow.sources.topics import TopicFolder
+from receiptflow.sources.topics import TopicFolder, Topics
 from receiptflow.streaming.delivery import start_consumer
 from receiptflow.streaming.running_totals import RunningTotals
 from receiptflow.workspace import new_folder
@@ -38,10 +38,11 @@ RUNNING_STORE_TOTALS_SQL = f"""{WITH_MESSAGES}
     FROM decoded WHERE topic = 'sales_receipts' AND item_count > 0 GROUP BY ALL"""
 
 
-def multi_topic_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running totals per topic and store, from one subscription to the till and web topics."""
+def multi_topic_totals_stream(
+    spark: SparkSession, folder: str, topics: Topics = (SALES_TOPIC, WEB_TOPIC)
+) -> DataFrame:
+    """Running totals per topic and store, from one subscription to several topics."""
     job = RunningTotals(spark, new_folder(spark, "running-totals"), by_topic=True)
-    topics = [SALES_TOPIC, WEB_TOPIC]
     job.start(receipt_topics(folder), topics, handler=None, drain=True).await_termination()
     return job.totals()
 

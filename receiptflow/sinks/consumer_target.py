@@ -124,9 +124,9 @@ class ConsumerTarget(Ledger):
             if not self.has_data("seen"):
                 yield messages
                 return
-            seen = seen_positions.on_dates_of(self.read("seen"), messages)
-            with cached(seen_positions.flag_new(messages, seen).where("is_new")) as new:
-                yield new.drop("is_new")
+            flagged = seen_positions.flag_new(messages, self.read("seen"))
+            with cached(flagged.where("is_new").drop("is_new")) as new:
+                yield new
 
     @staticmethod
     def _progress(messages: DataFrame, in_order: bool) -> DataFrame:

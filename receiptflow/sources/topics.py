@@ -100,6 +100,7 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict)
     in_order: ClassVar[bool] = True
     _EARLIEST: ClassVar[int] = -2
+    _BATCH_RECORDS_PER_CORE: ClassVar[int] = 1_000_000
 
     def stream(self, spark: SparkSession, topics: Topics) -> DataFrame:
         return self._load(spark, topics, "earliest")
@@ -128,19 +129,23 @@ class KafkaTopics:
                 starts[stored.topic][stored.partition_id] = stored.next_offset
         return json.dumps(starts)
 
-    def reader_options(self, topics: Topics, starting_offsets: str) -> dict[str, str]:
+    def reader_options(self, topics: Topics, starting_offsets: str, cores: int) -> dict[str, str]:
+        """By default a busy partition is read by many tasks, and a backlog in bounded batches."""
         subscription = (
             {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
         )
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * self._BATCH_RECORDS_PER_CORE),
             **self.options,
             **subscription,
             "startingOffsets": starting_offsets,
         }
 
     def _load(self, spark: SparkSession, topics: Topics, starting_offsets: str) -> DataFrame:
-        options = self.reader_options(topics, starting_offsets)
+        cores = spark.sparkContext.defaultParallelism
+        options = self.reader_options(topics, starting_offsets, cores)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

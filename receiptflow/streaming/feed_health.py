@@ -33,9 +33,8 @@ class FeedHealth(IncrementalJob):
 
     def changes(self, batch: DataFrame) -> Changes:
         new, has_items = F.col("is_new"), F.col("has_items")
-        seen = seen_positions.on_dates_of(self.read("seen"), batch)
         health = (
-            seen_positions.flag_new(batch, seen)
+            seen_positions.flag_new(batch, self.read("seen"))
             .groupBy(*PARTITION, utc_date("received_at").alias("received_date"))
             .agg(
                 F.sum("deliveries").alias("row_count"),

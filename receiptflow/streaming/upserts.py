@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from receiptflow.operators.skew import narrow_to
 from receiptflow.operators.totals import finite_amounts, total
 from receiptflow.schemas import STORE_DAY, STORE_DAY_TOTALS, TOTAL_DELTAS
 from receiptflow.sinks.ledger import Changes, Table, additive
 from receiptflow.streaming.incremental import IncrementalJob
 
+_DELTA_KEY = ["txn_id", "store_id"]
+
 
 class OnceOnlyUpserts(IncrementalJob):
     """Daily totals to which each transaction adds once per store, however late its retry comes.
@@ -33,7 +36,7 @@ class OnceOnlyUpserts(IncrementalJob):
     def changes(self, batch: DataFrame) -> Changes:
         first, last = batch.agg(F.min("sale_date"), F.max("sale_date")).first()
         applied = self.read("applied").where(F.col("sale_date").between(F.lit(first), F.lit(last)))
-        new = batch.join(applied, ["txn_id", "store_id"], "left_anti")
+        new = batch.join(narrow_to(applied, batch, _DELTA_KEY), _DELTA_KEY, "left_anti")
         return Changes(append={"totals": new.groupBy(*STORE_DAY).agg(total()), "applied": new})
 
     def totals(self) -> DataFrame:

@@ -20,13 +20,14 @@ def test_kafka_resumes_subscribed_partitions_and_reads_new_ones_from_their_start
     kafka = KafkaTopics("broker.invalid:9092", {"a": 3, "b": 1}, {"maxOffsetsPerTrigger": "9"})
     stored = frame(spark, "stored_offsets", [("a", 0, 2**40), ("a", 1, None), ("c", 0, 4)])
 
-    options = kafka.reader_options(["a", "b"], kafka.starting_offsets(["a", "b"], stored))
+    options = kafka.reader_options(["a", "b"], kafka.starting_offsets(["a", "b"], stored), cores=64)
 
     starts = json.loads(options.pop("startingOffsets"))
     assert starts == {"a": {"0": 2**40, "1": -2, "2": -2}, "b": {"0": -2}}
     assert options["subscribe"] == "a,b"
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
     assert options["maxOffsetsPerTrigger"] == "9"
+    assert options["minPartitions"] == "64"
     assert kafka.starting_offsets(["a", "c"], stored) == "earliest"
 
 
