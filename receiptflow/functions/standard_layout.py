@@ -9,11 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Numbers short enough to fit their columns: 18 digits for a bigint and 9 for an int.
-_LONG = r"-?+(?:[1-9][0-9]{0,17}+|0)"
-_INT = r"-?+(?:[1-9][0-9]{0,8}+|0)"
-_ITEM = rf'\{{"item_id": {_LONG}, "quantity": {_INT}, "total_price_paid": {_LONG}\.[0-9]++\}}'
+_ID = r"[1-9]\d{0,17}+"
+_QUANTITY = r"-?+[1-9]\d{0,8}+"
+_PRICE = rf"-?+(?:{_ID}|0)\.\d++"
+_ITEM = rf'\{{"item_id": {_ID}, "quantity": {_QUANTITY}, "total_price_paid": {_PRICE}\}}'
 _SPACED = (
-    rf'\{{"store_id": {_LONG}, "customer_id": (?:{_LONG}|null), "receipt_id": {_LONG}, '
+    rf'\{{"store_id": {_ID}, "customer_id": (?:{_ID}|null), "receipt_id": {_ID}, '
     rf'"items": \[(?:{_ITEM}(?:, {_ITEM})*+)?\]\}}'
 )
 _SPACED_OR_COMPACT = rf"\A(?:{_SPACED}|{_SPACED.replace(' ', '')})\z"

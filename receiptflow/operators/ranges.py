@@ -155,13 +155,16 @@ def _pieces(ranges: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def _covers() -> Column:
-    return F.col("msg_offset").between(F.col("first"), F.col("last"))
-
-
-def _in_ranges(messages: DataFrame, pieces: DataFrame) -> DataFrame:
-    in_blocks = messages.withColumn("block", block_of("msg_offset"))
-    return in_blocks.join(pieces, _BLOCK).where(_covers())
+def _in_ranges(messages: DataFrame, pieces: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each message to the pieces that cover it."""
+    offset = F.col("msg_offset")
+    covers = [
+        *(F.col(name) == F.col(f"range_{name}") for name in PARTITION),
+        block_of(offset) == F.col("block"),
+        offset.between(F.col("first"), F.col("last")),
+    ]
+    renamed = pieces.withColumnsRenamed({name: f"range_{name}" for name in PARTITION})
+    return messages.join(renamed, covers, how)
 
 
 def _with_reads(messages: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -172,12 +175,9 @@ def _with_reads(messages: DataFrame, pieces: DataFrame) -> DataFrame:
     counted = pieces.groupBy(*_BLOCK, "first", "last").agg(
         F.count("*").alias("reads"), F.min("batch_time").alias("read_at")
     )
+    # Grouping by the block too keeps the join's partitioning, which saves a shuffle.
     return (
-        messages.withColumn("block", block_of("msg_offset"))
-        .join(counted, _BLOCK, "left")
-        .groupBy("block", *messages.columns)
-        .agg(
-            sum_or_zero(F.when(_covers(), F.col("reads"))).alias("reads"),
-            F.min(F.when(_covers(), F.col("read_at"))).alias("first_read_at"),
-        )
+        _in_ranges(messages, counted, "left")
+        .groupBy(block_of("msg_offset"), *messages.columns)
+        .agg(sum_or_zero("reads").alias("reads"), F.min("read_at").alias("first_read_at"))
     )

@@ -64,10 +64,10 @@ def recommend(receipts: DataFrame, count: int = 10) -> DataFrame:
     An item without pull scores its popularity alone. So scoring the pulled items and the most
     popular ones gives the same ranking as scoring the whole catalogue for every customer.
     """
+    receipts = receipts.where(F.isnotnull("customer_id"))
     purchases = (
         item_lines(receipts)
-        .where(F.col("total_price_paid") > 0)
-        .dropna(subset=["customer_id", "item_id"])
+        .where(F.isnotnull("item_id") & (F.col("total_price_paid") > 0))
         .groupBy("customer_id", "item_id")
         .agg(F.count("*").alias("times"))
     )

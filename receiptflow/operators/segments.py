@@ -1,8 +1,8 @@
 """Customer segments by k-means over purchase frequency, basket length and basket value.
 
-The search starts from equal-sized groups cut along each single feature, and no step of it makes
-a grouping worse. So the result is at least as tight as any such simple rule, and it is the same
-on every run. A random start, as in MLlib's ``KMeans``, promises neither.
+The search starts from the best way of cutting a single feature at its quantiles, and no step of
+it makes a grouping worse. So the result is at least as tight as any such simple rule. MLlib's
+``KMeans`` takes no starting point and cannot promise that.
 """
 
 from itertools import groupby

@@ -45,6 +45,13 @@ def test_batches_add_up_and_offsets_cover_invalid_messages(arrivals, target):
     assert_same_rows(target.quarantine().select("reason"), [("store_id_out_of_range",)])
 
 
+def test_the_last_of_a_repeated_field_counts_in_a_fresh_session(spark, arrivals, tmp_path):
+    target = DailyTarget(spark.newSession(), tmp_path / "target")
+    arrivals.send(record(0, message(1, 2.0).replace('"receipt_id": 1', '"store_id": 5')))
+    drain(arrivals, target, handler=None)
+    assert_same_rows(target.totals(), [(5, TODAY, 2.0)])
+
+
 def test_files_may_bring_lower_offsets_and_redeliveries_later(arrivals, target):
     first, late = record(70, message(1, 1.0)), record(5, message(1, 2.0))
     arrivals.send(first, first, record(71, None))

@@ -138,6 +138,13 @@ def test_mistyped_optional_fields_are_null_and_spoil_nothing_else(spark):
     assert (row.item_count, row.amount) == (2, 2.1)
 
 
+def test_a_very_long_receipt_is_decoded_whole_in_any_layout(spark):
+    long = STANDARD.replace(ITEM, ", ".join([ITEM] * 20_000))
+    rows = decode(spark, [long, json.dumps(json.loads(long), indent=1)])
+    assert [(row.item_count, row.amount) for row in rows] == [(40_000, 140_000.0)] * 2
+    assert rows[0]["items"] == rows[1]["items"]
+
+
 def test_narrow_store_ids_are_checked_before_items(spark):
     values = [
         with_store(2**31 - 1),
