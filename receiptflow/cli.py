@@ -52,7 +52,7 @@ def running_totals(options: Namespace) -> None:
         emit_when_idle=options.emit_when_idle,
         **_pace(options),
         **_decoding(options),
-    ).await_termination()
+    ).run_until_signalled()
 
 
 def daily_totals(options: Namespace) -> None:
@@ -67,7 +67,7 @@ def daily_totals(options: Namespace) -> None:
         checkpoint=options.checkpoint,
         **_pace(options),
         **_decoding(options),
-    ).await_termination()
+    ).run_until_signalled()
 
 
 def archive(options: Namespace) -> None:
@@ -79,14 +79,14 @@ def archive(options: Namespace) -> None:
         checkpoint=options.checkpoint,
         **_pace(options),
         **_decoding(options),
-    ).await_termination()
+    ).run_until_signalled()
 
 
 def watch(options: Namespace) -> None:
     """Keep one live view of the topics up to date in its own tables."""
     spark = build_session()
     log = _topics(options).stream(spark, options.topics)
-    VIEWS[options.view](spark, options.target).start(log, **_pace(options)).await_termination()
+    VIEWS[options.view](spark, options.target).start(log, **_pace(options)).run_until_signalled()
 
 
 def report(options: Namespace) -> None:
@@ -118,7 +118,7 @@ def publish_demo(options: Namespace) -> None:
     spark, chain = build_session(), DemoChain(seed=options.seed)
     if options.count is None:
         messages = with_messages(chain.stream(spark, options.per_second))
-        start_publisher(messages, _topics(options), options.topic).await_termination()
+        start_publisher(messages, _topics(options), options.topic).run_until_signalled()
     else:
         _topics(options).publish(with_messages(chain.receipts(spark, options.count)), options.topic)
 

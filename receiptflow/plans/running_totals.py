@@ -58,23 +58,24 @@ def running_totals_restart(
 ) -> DataFrame:
     """Rehearse a restart: each store's total when the job stopped, and after it caught up.
 
-    The log is replayed through a topic folder, where its last ``downtime`` arrives while the job
-    is down. A further restart with nothing new must leave the totals alone.
+    The log's last ``downtime`` is held back until the job has stopped. A further restart with
+    nothing new must leave the totals alone.
     """
-    log = receipt_topics(folder).read(spark, [SALES_TOPIC])
-    before_stop = F.col("received_at") < time_span(log).before_end(downtime)
-    topic, checkpoint = TopicFolder(new_folder(spark, "topic")), new_folder(spark, "running-totals")
+    source, checkpoint = receipt_topics(folder), new_folder(spark, "running-totals")
+    stopped_at = time_span(source.read(spark, [SALES_TOPIC])).before_end(downtime)
+    in_time = F.col("received_at") < stopped_at
 
-    def run() -> DataFrame:
+    def run(rest: TopicFolder) -> DataFrame:
+        early, late = (part.stream(spark, [SALES_TOPIC]) for part in (source, rest))
         job = RunningTotals(spark, checkpoint)
-        job.start(topic, handler=None, drain=True).await_termination()
+        log = early.where(in_time).union(late.where(~in_time))
+        job.start_on(log, handler=None, drain=True).await_termination()
         return job.totals()
 
-    topic.append(log.where(before_stop))
-    at_stop = run().withColumnRenamed("total_sales_price", "total_at_stop")
-    topic.append(log.where(~before_stop))
-    run()
-    return at_stop.join(run(), "store_id", "right")
+    held_back = TopicFolder(source.path, {"pathGlobFilter": "no file has this name"})
+    at_stop = run(held_back).withColumnRenamed("total_sales_price", "total_at_stop")
+    run(source)
+    return at_stop.join(run(source), "store_id", "right")
 
 
 RUNNING_TOTALS_RESTART_SQL = f"""{WITH_MESSAGES},

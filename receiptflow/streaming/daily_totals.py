@@ -1,12 +1,10 @@
 """The daily job: exactly-once totals per store and date, with a periodic report of today."""
 
-from collections.abc import Sequence
-
 from receiptflow.functions.decoders import Decoder, strict_json
 from receiptflow.schemas import SALES_TOPIC
 from receiptflow.sinks.daily_target import DailyTarget
 from receiptflow.sinks.snapshots import Handler, Snapshot, print_snapshot
-from receiptflow.sources.topics import TopicSource
+from receiptflow.sources.topics import Topics, TopicSource
 from receiptflow.streaming.delivery import start_consumer
 from receiptflow.streaming.job import RunningJob
 
@@ -14,7 +12,7 @@ from receiptflow.streaming.job import RunningJob
 def start_daily_totals(
     source: TopicSource,
     target: DailyTarget,
-    topics: Sequence[str] | None = (SALES_TOPIC,),
+    topics: Topics = (SALES_TOPIC,),
     *,
     interval_seconds: float = 5,
     handler: Handler | None = print_snapshot,

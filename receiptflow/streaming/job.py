@@ -1,9 +1,11 @@
 """Starting, awaiting and stopping the streaming queries of one job."""
 
 import math
+import signal
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Event
 from typing import Self
 
 from pyspark import InheritableThread
@@ -99,6 +101,24 @@ class RunningJob:
         self.stop()
         return True
 
+    def run_until_signalled(self) -> None:
+        """Wait for the end of the job, stopping it cleanly on SIGINT or SIGTERM.
+
+        Python allows this in the main thread only.
+        """
+        signalled = Event()
+        handlers = {
+            number: signal.signal(number, lambda *_: signalled.set())
+            for number in (signal.SIGINT, signal.SIGTERM)
+        }
+        try:
+            while not self.await_termination(timeout_seconds=0):
+                if signalled.is_set():
+                    self.stop()
+        finally:
+            for number, handler in handlers.items():
+                signal.signal(number, handler)
+
     def stop(self) -> None:
         """Stop the queries. No handler is called after this returns."""
         self._stop_queries()

@@ -1,7 +1,5 @@
 """The running-totals job: each store's all-time sales, kept in Spark's state store."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +9,7 @@ from receiptflow.operators.totals import store_totals
 from receiptflow.schemas import QUARANTINE, SALES_TOPIC
 from receiptflow.sinks.ledger import Changes, Ledger, Table
 from receiptflow.sinks.snapshots import Handler, Snapshot, print_snapshot
-from receiptflow.sources.topics import TopicSource
+from receiptflow.sources.topics import Topics, TopicSource
 from receiptflow.streaming.job import RunningJob, state_on_disk, writer
 
 
@@ -31,28 +29,40 @@ class RunningTotals(Ledger):
     def start(
         self,
         source: TopicSource,
-        topics: Sequence[str] | None = (SALES_TOPIC,),
+        topics: Topics = (SALES_TOPIC,),
+        *,
+        from_latest: bool = False,
+        **options,
+    ) -> RunningJob:
+        """Start the job on some topics, or continue it from its checkpoint.
+
+        ``from_latest`` makes a first start skip the backlog. ``options`` are those of ``start_on``.
+        """
+        if from_latest:
+            log = source.stream_from_latest(self.spark, topics, self.path)
+        else:
+            log = source.stream(self.spark, topics)
+        return self.start_on(log, **options)
+
+    def start_on(
+        self,
+        log: DataFrame,
         *,
         interval_seconds: float = 30,
         handler: Handler | None = print_snapshot,
         decoder: Decoder = strict_json,
         strict: bool = False,
-        from_latest: bool = False,
         emit_when_idle: bool = False,
         drain: bool = False,
     ) -> RunningJob:
-        """Start the job, or continue it from its checkpoint.
+        """Start or continue the job on any stream of topic records.
 
         ``handler`` gets a snapshot of all known stores after every batch or, with
-        ``emit_when_idle``, at every interval even if nothing arrived. ``from_latest`` makes a
-        first start skip the backlog. Invalid messages are quarantined; with ``strict`` they fail
-        the job instead. With ``drain`` the job ends once it has caught up.
+        ``emit_when_idle``, at every interval even if nothing arrived. Invalid messages are
+        quarantined; with ``strict`` they fail the job instead. With ``drain`` the job ends once it
+        has caught up.
         """
         self.create()
-        if from_latest:
-            log = source.stream_from_latest(self.spark, topics, self.path)
-        else:
-            log = source.stream(self.spark, topics)
         messages = decode_messages(log, decoder)
         sums = store_totals(fail_on_invalid(messages) if strict else messages, *self._group_by)
 

@@ -1,6 +1,10 @@
 """The command line, from publishing to reports. File contents are made up."""
 
 import json
+import os
+import signal
+import time
+from threading import Thread
 
 import pytest
 
@@ -53,6 +57,22 @@ def test_demo_receipts_and_drafts_are_all_usable(spark, command, awkward_tables,
     assert sum(row.message_count for row in health) == published
 
 
+def test_a_steady_demo_stream_ends_cleanly_on_a_signal(spark, command, tmp_path):
+    def terminate_after_two_batches():
+        deadline = time.monotonic() + 60
+        while len(list(tmp_path.glob("part-00000-*"))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        os.kill(os.getpid(), signal.SIGTERM)
+
+    usual_handler = signal.getsignal(signal.SIGTERM)
+    Thread(target=terminate_after_two_batches, daemon=True).start()
+    command("publish-demo", "--per-second", 100, "--topic-folder", tmp_path)
+
+    assert not spark.streams.active
+    assert not TopicFolder(str(tmp_path)).read(spark).isEmpty()
+    assert signal.getsignal(signal.SIGTERM) == usual_handler
+
+
 def test_a_target_is_created_and_dropped(spark, command, tmp_path):
     for action, exists in [("create", True), ("drop", False)]:
         command("upkeep", action, "--target", tmp_path)
