@@ -1,6 +1,7 @@
 """Run the receipt jobs from a shell or with spark-submit."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -140,6 +141,8 @@ def plans(_: Namespace) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("receiptflow").setLevel(logging.INFO)
     options.command(options)
 
 

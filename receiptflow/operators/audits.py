@@ -10,7 +10,6 @@ from receiptflow.functions.decoders import Decoder, strict_json
 from receiptflow.functions.numbers import sum_or_zero
 from receiptflow.functions.receipts import to_message
 from receiptflow.operators.messages import decode_messages, distinct_messages, distinct_sales
-from receiptflow.operators.offsets import present_blocks
 from receiptflow.operators.skew import join_lookup
 from receiptflow.operators.totals import total
 from receiptflow.schemas import ITEM, PARTITION, POSITION

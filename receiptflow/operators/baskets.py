@@ -20,7 +20,10 @@ LONG_BASKET = 500
 
 
 class Baskets(NamedTuple):
-    """Distinct baskets (``items``, ``weight``), each item's ``basket_count``, and two figures."""
+    """``rows`` has the distinct baskets' ``items`` and ``weight``, ``items`` each ``basket_count``.
+
+    ``total`` is the number of all baskets and ``longest`` the most items in any.
+    """
 
     rows: DataFrame
     items: DataFrame

@@ -10,9 +10,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from receiptflow.functions.dates import interval_start, utc_date
+from receiptflow.functions.dates import DAY, interval_number, interval_start, utc_date
 from receiptflow.functions.numbers import is_finite
 from receiptflow.operators.calendar import dates_of
+from receiptflow.operators.skew import SLICE, with_preceding
 from receiptflow.schemas import STORE_DAY
 
 BATCH_INTERVAL = timedelta(seconds=30)
@@ -50,17 +51,19 @@ def batch_totals(sales: DataFrame, interval: timedelta = BATCH_INTERVAL) -> Data
 def running_updates(sales: DataFrame, interval: timedelta = BATCH_INTERVAL) -> DataFrame:
     """A change feed: a store's running total before and after each batch in which it sold.
 
-    The window sees at most one row per interval, however many receipts the store has.
+    A busy store's batches are added up day by day, in separate tasks.
     """
-    by_store = Window.partitionBy("store_id").orderBy("batch_start")
-    so_far = by_store.rowsBetween(Window.unboundedPreceding, 0)
-    before = by_store.rowsBetween(Window.unboundedPreceding, -1)
-    return batch_totals(sales, interval).select(
-        "batch_start",
-        "store_id",
-        F.sum("batch_sales").over(before).alias("previous_total"),
-        F.sum("batch_sales").over(so_far).alias("total_sales_price"),
+    sold, previous = F.col("batch_sales"), F.col("previous_total")
+    batches = with_preceding(
+        batch_totals(sales, interval).withColumn(SLICE, interval_number("batch_start", DAY)),
+        "previous_total",
+        F.sum,
+        sold,
+        keys=["store_id"],
+        order=["batch_start"],
     )
+    running = F.coalesce(previous + sold, sold).alias("total_sales_price")
+    return batches.select("batch_start", "store_id", previous, running)
 
 
 def daily_snapshots(sales: DataFrame, arrivals: DataFrame) -> DataFrame:

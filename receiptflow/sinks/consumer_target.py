@@ -1,5 +1,6 @@
 """Results stored together with the positions they came from, so no message counts twice."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ from receiptflow.schemas import PARTITION, POSITION, QUARANTINE
 from receiptflow.sinks.ledger import Changes, Ledger, Table
 from receiptflow.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 
 def _merge_progress(rows: DataFrame) -> DataFrame:
     furthest = ("next_offset", "resume_offset", "latest_received_at")
@@ -106,6 +109,7 @@ class ConsumerTarget(Ledger):
             if not in_order:
                 rows["seen"] = seen_positions.record(messages)
             self.commit(Changes(append=rows), based_on=base)
+            logger.info("%s: committed %d messages, %d rejected", self.path, count, rejected)
             if after_commit:
                 after_commit(valid)
 

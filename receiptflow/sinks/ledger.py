@@ -98,6 +98,8 @@ class Ledger:
         if newest is None:
             return Manifest()
         stored = json.loads(self._files.read_text(newest))
+        if stored["parts"] and stored["schemas"] != self._schemas():
+            raise ValueError(f"{self.path} holds the tables of another kind of job")
         parts = stored["parts"] and {
             name: [Part(*part) for part in listed] for name, listed in stored["parts"].items()
         }
@@ -144,6 +146,9 @@ class Ledger:
             parts[name] = [*parts[name], Part(folder)]
         self._publish(Manifest(base.version + 1, self._compact(parts, base), batch or base.batch))
 
+    def _schemas(self) -> dict[str, str]:
+        return {name: " ".join(table.schema.split()) for name, table in self.tables.items()}
+
     def _existing(self) -> Manifest:
         manifest = self.manifest()
         if manifest.parts is None:
@@ -198,8 +203,7 @@ class Ledger:
 
     def _publish(self, manifest: Manifest) -> None:
         path = f"{self.path}/_manifests/{manifest.version:012d}.json"
-        schemas = {name: " ".join(table.schema.split()) for name, table in self.tables.items()}
-        text = json.dumps({**manifest._asdict(), "schemas": schemas})
+        text = json.dumps({**manifest._asdict(), "schemas": self._schemas()})
         if self.manifest().version >= manifest.version or not self._files.publish_text(path, text):
             raise ConcurrentCommitError(f"another writer is using {self.path}")
         self._own_paths[path] = manifest.version

@@ -19,12 +19,18 @@ def run_sql(folder, sql):
         return database.sql(sql).to_arrow_table()
 
 
-def physical_plan(rows):
+def physical_plan(rows, mode="formatted"):
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
+def executed_plan(rows):
+    """The plan as it really ran, in which a reused shuffle appears only once."""
+    rows.collect()
+    return physical_plan(rows, "simple").partition("== Initial Plan ==")[0]
+
+
 def rows_of(table):
     """A DataFrame's or Arrow table's rows as tuples, with instants in UTC."""
     table = table if isinstance(table, pa.Table) else table.toArrow()

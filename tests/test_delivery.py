@@ -82,6 +82,13 @@ def test_archive_is_laid_out_by_date_and_holds_each_message_once(spark, log, tmp
     assert folders == {"sale_date=2024-10-01", "sale_date=2024-10-02"}
 
 
+def test_archive_takes_a_batch_without_any_valid_message(spark, tmp_path):
+    archive = ReceiptArchive(spark, tmp_path)
+    for offset, value in enumerate([None, THREE_SALES[0]]):
+        archive.consume(frame(spark, "receipt_log", [record(offset, value)]))
+        assert archive.receipts().count() == offset
+
+
 def test_a_restart_does_not_add_opening_totals_again(spark, log, tmp_path):
     stored = frame(spark, "store_day_totals", [(1, NOON.date(), 5.0), (3, NOON.date(), None)])
     for _ in range(2):

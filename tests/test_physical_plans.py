@@ -5,7 +5,7 @@ import re
 import pytest
 
 from receiptflow.plans import daily_totals, offsets, receipts, running_totals, store_reports
-from tests.compare import physical_plan
+from tests.compare import executed_plan, physical_plan
 
 
 @pytest.fixture
@@ -13,12 +13,13 @@ def plan_of(spark, sample_tables):
     return lambda plan: physical_plan(plan(spark, sample_tables))
 
 
-def test_totals_check_each_message_once_and_skip_the_full_parse(plan_of):
-    plan = plan_of(running_totals.running_totals_updates)
+def test_totals_check_each_message_once_and_skip_the_full_parse(spark, sample_tables):
+    updates = running_totals.running_totals_updates(spark, sample_tables)
+    plan = executed_plan(updates)
     assert plan.count("parseJson") == 1
     assert plan.count("regexp_extract_all") == 1
     assert "StructField(customer_id" not in plan
-    assert "EqualTo(topic,sales_receipts)" in plan
+    assert "EqualTo(topic,sales_receipts)" in physical_plan(updates)
     assert "partial_sum" in plan
 
 
