@@ -133,8 +133,11 @@ def run(options: Namespace) -> None:
         result.show(truncate=False)
 
 
-def plans(_: Namespace) -> None:
-    """List the ready-made plans."""
+def plans(options: Namespace) -> None:
+    """List the ready-made plans, or describe one."""
+    if options.plan:
+        print(inspect.getdoc(all_plans()[options.plan]))
+        return
     for name, plan in all_plans().items():
         print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
 
@@ -209,7 +212,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("tables", help="folder of Parquet tables")
     job.add_argument("--output", help="new folder for the whole result, as Parquet")
 
-    add(plans)
+    add(plans).add_argument("plan", nargs="?", choices=all_plans(), metavar="plan")
     return parser
 
 

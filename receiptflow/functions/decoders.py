@@ -22,7 +22,6 @@ _OPEN_ITEMS = "array<struct<item_id variant, quantity variant, total_price_paid
 
 _BARE_PRICE = r'"total_price_paid"[ \t\r\n]*:[ \t\r\n]*(?:NaN|-?Infinity)\b'
 _INFINITE_PRICE = '"total_price_paid": 1e999'
-_DIGITS_BEYOND_ANY_DOUBLE = r"([0-9]{320})[0-9]++"
 _QUOTED_STORE_ID = r"\A[0-9]+\z"
 _QUOTED_PRICE = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
@@ -41,7 +40,8 @@ class Decoder(NamedTuple):
 def column_decoder(parse: Callable[[Column], Column]) -> Decoder:
     """Make a decoder for another wire format from an expression that parses it.
 
-    ``parse`` returns a struct shaped like ``schemas.RECEIPT``, or null for unreadable bytes.
+    ``parse`` returns a struct shaped like ``schemas.RECEIPT``, or null for unreadable bytes. It
+    may be built-in, like ``from_avro``, or a Python UDF.
     """
 
     def check(value: Column, receipt: Column) -> Column:
@@ -60,10 +60,8 @@ def column_decoder(parse: Callable[[Column], Column]) -> Decoder:
 def _judge_json(value: Column, repair: bool) -> Column:
     as_utf8 = json.utf8(value)
     sent = F.coalesce(as_utf8, F.decode(value, "ISO-8859-1")) if repair else as_utf8
-    # Bare words as prices and endless numbers would stop the parser and hide the real fault.
-    respelled = F.regexp_replace(
-        F.regexp_replace(sent, _BARE_PRICE, _INFINITE_PRICE), _DIGITS_BEYOND_ANY_DOUBLE, "$1"
-    )
+    # A bare NaN or Infinity as a price would stop the parser and hide the more telling fault.
+    respelled = F.regexp_replace(sent, _BARE_PRICE, _INFINITE_PRICE)
 
     def verdict(text: Column, fields: Column, receipt: Column) -> Column:
         items = receipt["items"]
@@ -71,7 +69,8 @@ def _judge_json(value: Column, repair: bool) -> Column:
             F.when(value.isNull(), "null_value").when(fields.isNull(), "malformed_json"),
             F.when(receipt["store_id"].isNull(), _store_fault(fields["store_id"], text)),
             F.when(~is_fully_priced(items), _item_fault(fields["items"], items)),
-            F.when(sent.rlike(_BARE_PRICE), "malformed_json"),
+            # Respelled and yet faultless: the bare word stood somewhere else than in an item.
+            F.when(text != sent, "malformed_json"),
         )
         repaired = as_utf8.isNull() | _has_quoted_numbers(fields) if repair else F.lit(False)
         return _verdict(reason, repaired, receipt)
@@ -124,7 +123,7 @@ def _typed_receipt(fields: Column, repair: bool) -> Column:
 
 def _store_fault(sent: Column, text: Column) -> Column:
     # Beyond 64 bits only its spelling tells an integer literal from any other number.
-    spelling = F.from_json(text, "store_id string")["store_id"]
+    spelling = json.spelling_of("store_id", text)
     is_integer = json.as_number(sent).isNotNull() & spelling.rlike(r"\A-?[0-9]+\z")
     return (
         F.when(json.is_missing(sent), "missing_store_id")

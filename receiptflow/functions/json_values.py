@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from receiptflow.functions.binding import bind
 
 _REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+# By default Spark refuses numbers of over a thousand digits, though they are standard JSON.
+_ANY_NUMBER = {"maxNumLen": str(2**31 - 1)}
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_ENDLESS_NUMBER = rf"(?<=[\s:,\[])(?=[-+.\deE]{{1000}}){_NUMBER}(?=[\s,\]}}])"
 
 
 def allow_repeated_names(spark: SparkSession) -> None:
@@ -34,7 +38,8 @@ def parse(text: Column) -> Column:
         return F.when(is_sealed, F.try_variant_get(values, "$[0]", "variant"))
 
     enclosed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return bind(F.try_parse_json(enclosed), first_if_sealed)
+    second_try = F.try_parse_json(bind(enclosed, _with_endless_numbers_as_doubles))
+    return bind(F.coalesce(F.try_parse_json(enclosed), second_try), first_if_sealed)
 
 
 def json_type(value: Column) -> Column:
@@ -70,13 +75,26 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def spelling_of(name: str, text: Column) -> Column:
+    """A number in an object's text, with a point or exponent exactly if it was sent with one."""
+    return F.from_json(text, f"{name} string", _ANY_NUMBER)[name]
+
+
 def split_array(text: Column) -> Column:
     """The JSON text of each element if all of ``text`` is a standard array, otherwise null."""
     # A variant writes 7.0 as 7, so objects are copied from the text, which keeps them apart.
     return F.zip_with(
         parse(text).try_cast("array<variant>"),
-        F.from_json(text, "array<string>"),
+        F.from_json(text, "array<string>", _ANY_NUMBER),
         lambda value, copy: F.when(value.try_cast("struct<>").isNotNull(), copy).otherwise(
             F.to_json(value)
         ),
     )
+
+
+def _with_endless_numbers_as_doubles(text: Column) -> Column:
+    def respell(so_far: Column, number: Column) -> Column:
+        nearest = F.replace(number.cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+        return F.replace(so_far, number, nearest)
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_ENDLESS_NUMBER), 0), text, respell)

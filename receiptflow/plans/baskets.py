@@ -1,4 +1,4 @@
-"""Market-basket analysis of the receipt archive."""
+"""Market-basket analysis. A basket is the set of items with a positive price in one receipt."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,11 @@ from receiptflow.sources.tables import read_table
 
 
 def item_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    """Confidence and lift of the pairs of items that share at least five baskets."""
+    """Confidence and lift of the pairs of items that share at least five baskets.
+
+    A lift above 1 marks items that sell together more often than chance explains, which makes them
+    candidates for shared shelves and offers.
+    """
     return pair_affinity(baskets_of(read_table(spark, folder, "receipts")))
 
 
@@ -20,7 +24,10 @@ ITEM_PAIR_AFFINITY_SQL = f"""{WITH_BASKETS}
 
 
 def frequent_item_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """The sets of up to four items that are in at least 0.1% of the baskets, and in five."""
+    """The sets of up to four items that are in at least 0.1% of the baskets, and in five.
+
+    These are the bundles that customers already make for themselves. Counts are exact.
+    """
     return frequent_sets(baskets_of(read_table(spark, folder, "receipts")))
 
 
@@ -41,7 +48,11 @@ FREQUENT_ITEM_SETS_SQL = f"""{WITH_BASKETS},
 
 
 def item_affinity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of items that are linked, directly or through others, by being bought together."""
+    """Groups of items that are linked, directly or through others, by being bought together.
+
+    This sorts the catalogue into families by how people shop. A group is named after its smallest
+    item, and an item without links is a group of its own.
+    """
     return affinity_groups(baskets_of(read_table(spark, folder, "receipts")))
 
 

@@ -16,7 +16,10 @@ from receiptflow.workspace import materialize
 
 
 def customer_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's spend, frequency, recency and home store."""
+    """Each customer's spend, frequency, recency and home store.
+
+    The home store is the one with most of the customer's receipts. Anonymous receipts are left out.
+    """
     return customer_spend(read_table(spark, folder, "receipts"))
 
 
@@ -29,13 +32,21 @@ CUSTOMER_SPEND_SUMMARY_SQL = f"""{WITH_RECEIPTS}
 
 
 def approx_store_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a customer sketch per store and date, and estimate monthly head counts from them."""
+    """Write a customer sketch per store and date, and estimate monthly head counts from them.
+
+    Daily counts of distinct customers cannot be added up, but sketches can, so a longer period
+    needs no second pass over the receipts.
+    """
     daily = sketches.daily_customer_sketches(read_table(spark, folder, "receipts"))
     return sketches.monthly_customers(materialize(daily, "customer-sketches"))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Four segments by how often customers buy, how many lines they take and what they spend."""
+    """Four segments by how often customers buy, how many lines they take and what they spend.
+
+    The segments are learned from the data, for campaigns aimed at one kind of customer. Their
+    numbers carry no order.
+    """
     return segment_customers(buying_habits(read_table(spark, folder, "receipts")))
 
 

@@ -20,7 +20,11 @@ from receiptflow.workspace import materialize, new_folder, run_together
 
 
 def daily_store_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the daily job over the sales topic into an empty target, and read the totals back."""
+    """Run the daily job over the sales topic into an empty target, and read the totals back.
+
+    Every batch commits its sums, its rejected messages and its offsets together. A sale belongs to
+    the UTC date on which its message arrived.
+    """
     target = empty_target(spark)
     start_daily_totals(receipt_topics(folder), target, handler=None, drain=True).await_termination()
     return target.totals()
@@ -32,7 +36,11 @@ DAILY_STORE_TOTALS_SQL = f"""{WITH_MESSAGES}
 
 
 def daily_totals_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Restart the daily job on all topics from its stored tables alone, and let it catch up."""
+    """Restart the daily job on all topics from its stored tables alone, and let it catch up.
+
+    No checkpoint is involved. A partition without a stored offset is read from its beginning, and
+    rows that get no new sale stay as they are.
+    """
     target = copied_target(spark, folder)
     job = start_daily_totals(receipt_topics(folder), target, topics=None, handler=None, drain=True)
     job.await_termination()
@@ -51,7 +59,11 @@ DAILY_TOTALS_RESUME_SQL = f"""{WITH_MESSAGES}
 
 
 def today_sales_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the daily job with its periodic report of today's totals; return the last report."""
+    """Run the daily job with its periodic report of today's totals; return the last report.
+
+    Reports show only what is committed. Today is the date of the newest message read, so a job that
+    is catching up reports the day that it has reached.
+    """
     target, recorder = empty_target(spark), SnapshotRecorder()
     job = start_daily_totals(receipt_topics(folder), target, handler=recorder, drain=True)
     job.await_termination()
@@ -83,7 +95,10 @@ RECOVER_QUARANTINED_SALES_SQL = f"""{WITH_REPAIRS}
 
 
 def partition_store_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """What each topic partition contributes to each store's daily totals."""
+    """What each topic partition contributes to each store's sales.
+
+    When a total looks wrong, these sums over all dates show which partition to look at.
+    """
     messages = decode_messages(read_table(spark, folder, "receipt_log"), store_id_type="int")
     return totals.counted_totals(distinct_sales(messages), *PARTITION, "store_id")
 
@@ -95,7 +110,10 @@ PARTITION_STORE_SALES_SQL = f"""{WITH_MESSAGES}
 
 
 def upsert_add_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all pending amounts, retries included, into the stored totals and read them back."""
+    """Merge all pending amounts, retries included, into the stored totals and read them back.
+
+    An amount is added to its row or opens a new one. If the merge fails, the earlier table stays.
+    """
     target = copied_target(spark, folder, offsets=False)
     target.add_amounts(read_table(spark, folder, "total_deltas"))
     return target.totals()
@@ -111,7 +129,11 @@ UPSERT_ADD_TOTALS_SQL = """
 
 
 def upsert_totals_once_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the pending amounts into the stored totals, retries once; show the changed rows."""
+    """Stream the pending amounts into the stored totals, retries once; show the changed rows.
+
+    A plain additive upsert counts a retried transaction twice. Here the applied ones are remembered
+    in the same commit as the totals.
+    """
     stored = read_table(spark, folder, "store_day_totals")
     job = OnceOnlyUpserts(spark, new_folder(spark, "upserts"))
     job.open_with(stored)
@@ -130,7 +152,10 @@ UPSERT_TOTALS_ONCE_SQL = """
 
 
 def upsert_replace_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the recorded batches' end offsets into the stored offsets; the last write wins."""
+    """Write the recorded batches' end offsets into the stored offsets; the last write wins.
+
+    A later batch wins even with a lower offset, as that is how a consumer is set back.
+    """
     target = copied_target(spark, folder, totals=False)
     before = target.offsets().select(*PARTITION, F.col("next_offset").alias("previous_offset"))
     target.replace_offsets(last_written_offsets(read_table(spark, folder, "batch_ranges")))
@@ -146,7 +171,11 @@ UPSERT_REPLACE_OFFSETS_SQL = """
 
 
 def clean_rebuild_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Empty the daily target, rebuild it from the sales topic in one run, and list both tables."""
+    """Empty the daily target, rebuild it from the sales topic in one run, and list both tables.
+
+    This is the way out when the stored tables cannot be trusted. Dates that the log no longer holds
+    are lost.
+    """
     target = copied_target(spark, folder)
     target.rebuild(receipt_topics(folder).read(spark, [SALES_TOPIC]))
     rebuilt_totals = target.totals().select(F.lit("totals").alias("table_name"), "*")
@@ -187,7 +216,11 @@ BACKFILL_DAILY_TOTALS_SQL = f"""{WITH_RECEIPTS}
 
 
 def reconcile_stored_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Recount the committed part of the log, and list the stored totals that disagree with it."""
+    """Recount the committed part of the log, and list the stored totals that disagree with it.
+
+    A row is missing, extra, or differs by more than half a cent. Only the dates that the recount
+    covers are compared.
+    """
     committed = below(
         read_table(spark, folder, "receipt_log"), read_table(spark, folder, "stored_offsets")
     )

@@ -22,7 +22,10 @@ from receiptflow.workspace import new_folder
 
 
 def feed_health_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Load, redeliveries and unusable messages per partition and day."""
+    """Load, redeliveries and unusable messages per partition and day.
+
+    A broken sender or an uneven spread over partitions shows here before it shows in the totals.
+    """
     job = FeedHealth(spark, new_folder(spark, "feed-health"))
     job.catch_up(receipt_topics(folder).stream(spark))
     return job.health()
@@ -42,7 +45,10 @@ FEED_HEALTH_SQL = f"""{WITH_MESSAGES}
 
 
 def hourly_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly store totals by the till's clock; records over six hours late are set aside."""
+    """Hourly store totals by the till's clock; records over six hours late are set aside.
+
+    Unlike the daily totals, these show when customers bought and not when the messages came in.
+    """
     job = HourlySales(spark, new_folder(spark, "hourly-sales"))
     job.catch_up(receipt_topics(folder).stream(spark))
     return job.totals()
@@ -57,7 +63,10 @@ HOURLY_SALES_SQL = f"""{WITH_MESSAGES}
 
 
 def sliding_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's sales on the sales topic over the last hour, at every quarter hour."""
+    """Each store's sales on the sales topic over the last hour, at every quarter hour.
+
+    The overlap gives a smoother curve than clock hours do. A receipt counts in four windows.
+    """
     job = SlidingSales(spark, new_folder(spark, "sliding-sales"))
     job.catch_up(receipt_topics(folder).stream(spark, [SALES_TOPIC]))
     return job.totals()
@@ -71,7 +80,10 @@ SLIDING_SALES_SQL = f"""{WITH_MESSAGES}
 
 
 def store_activity_state_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """A running profile of each store: counts, its largest receipt and its latest."""
+    """A running profile of each store: counts, its largest receipt and its latest.
+
+    The profiles live in Spark's state store and survive a restart.
+    """
     job = StoreActivity(spark, new_folder(spark, "store-activity"))
     job.start(receipt_topics(folder).stream(spark), drain=True).await_termination()
     return job.profiles()
@@ -86,7 +98,10 @@ STORE_ACTIVITY_SQL = f"""{WITH_MESSAGES}
 
 
 def store_silence_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """An alert for each time that a known store sent nothing valid for more than a day."""
+    """An alert for each time that a known store sent nothing valid for more than a day.
+
+    Such a store's totals may be stale. An alert without ``resumed_at`` is still open.
+    """
     job = StoreSilences(spark, new_folder(spark, "store-silences"))
     job.catch_up(receipt_topics(folder).stream(spark))
     return job.alerts()
@@ -101,7 +116,11 @@ STORE_SILENCE_SQL = f"""{WITH_MESSAGES}
 
 
 def customer_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits: a customer's receipts at one store with at most 30 minutes between them."""
+    """Visits: a customer's receipts at one store with at most 30 minutes between them.
+
+    Customers who pay twice on one trip would otherwise count as two visits. Anonymous receipts are
+    left out.
+    """
     job = CustomerVisits(spark, new_folder(spark, "visits"))
     job.catch_up(stream_table(spark, folder, "receipts"))
     return job.visits()
@@ -124,7 +143,10 @@ CUSTOMER_VISITS_SQL = f"""{WITH_RECEIPTS},
 
 
 def refund_match_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Every refund line with the latest matching purchase of the 30 days before, if any."""
+    """Every refund line with the latest matching purchase of the 30 days before, if any.
+
+    Store, customer and item must agree. Refunds without such a purchase are worth a closer look.
+    """
     job = RefundMatches(spark, new_folder(spark, "refunds"))
     job.catch_up(stream_table(spark, folder, "receipts"))
     return job.refunds()
@@ -143,7 +165,10 @@ REFUND_MATCH_SQL = f"""{WITH_RECEIPTS}
 
 
 def approx_heavy_items_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The items with at least 0.5% of all lines, counted to within 0.1% from bounded state."""
+    """The items with at least 0.5% of all lines, counted to within 0.1% from bounded state.
+
+    The job keeps about a thousand counters, however large the catalogue grows.
+    """
     job = HeavyItems(spark, new_folder(spark, "heavy-items"))
     job.catch_up(stream_table(spark, folder, "receipts"))
     return job.items()

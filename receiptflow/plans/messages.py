@@ -21,7 +21,10 @@ from receiptflow.workspace import new_folder
 
 
 def decode_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid messages as typed, nested receipts with their positions."""
+    """The valid messages as typed, nested receipts with their positions.
+
+    An id or quantity that is absent or mistyped becomes null and does not cost the sale.
+    """
     messages = distinct_messages(read_table(spark, folder, "receipt_log"), "msg_value")
     return decode_messages(messages).where(is_valid()).select(*POSITION, *RECEIPT_FIELDS)
 
@@ -62,7 +65,10 @@ QUARANTINE_MESSAGES_SQL = f"""{WITH_MESSAGES}
 
 
 def strict_stop_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the jobs' ``strict`` option would halt each partition, and how much that holds up."""
+    """Where the jobs' ``strict`` option would halt each partition, and how much that holds up.
+
+    A partition stops at its first invalid message. Run this before turning the option on.
+    """
     return audits.strict_stops(read_table(spark, folder, "receipt_log"))
 
 
@@ -80,7 +86,10 @@ STRICT_STOP_POSITIONS_SQL = f"""{WITH_MESSAGES}
 
 
 def custom_decoder_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Store totals under the lenient decoder, with the number of messages that it recovered."""
+    """Store totals under the lenient decoder, with the number of messages that it recovered.
+
+    This shows what switching the jobs to that decoder would gain.
+    """
     return audits.totals_with_decoder(read_table(spark, folder, "receipt_log"), lenient_json)
 
 
@@ -91,7 +100,10 @@ CUSTOM_DECODER_TOTALS_SQL = f"""{WITH_REPAIRS}
 
 
 def archive_log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topics into a typed archive and a quarantine, and sum up both by date."""
+    """Stream the topics into a typed archive and a quarantine, and sum up both by date.
+
+    Topics forget old records; the archive keeps each message exactly once, laid out by date.
+    """
     archive = ReceiptArchive(spark, new_folder(spark, "archive"))
     start_consumer(receipt_topics(folder), archive, topics=None, drain=True).await_termination()
     return archive.daily_summary()
@@ -105,7 +117,10 @@ ARCHIVE_SUMMARY_SQL = f"""{WITH_MESSAGES}
 
 
 def resent_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    """Receipts published more than once, which offsets cannot catch, and what they add too much."""
+    """Receipts published more than once, which offsets cannot catch, and what they add too much.
+
+    Copies are values that are equal byte for byte. Receipt ids repeat too often to tell.
+    """
     return audits.resent_messages(read_table(spark, folder, "receipt_log"))
 
 
@@ -120,7 +135,10 @@ RESENT_RECEIPTS_SQL = f"""{WITH_MESSAGES}
 
 
 def message_field_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and JSON types that senders really use, to catch drift from the schema."""
+    """The fields and JSON types that senders really use, to catch drift from the schema.
+
+    Every message that is a standard JSON object takes part, whether or not it is a usable receipt.
+    """
     return audits.field_profile(read_table(spark, folder, "receipt_log"))
 
 

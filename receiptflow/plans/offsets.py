@@ -44,7 +44,10 @@ STARTING_OFFSETS_SQL = """
 
 
 def uncommitted_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages that a consumer restarted at the stored offsets still has to read."""
+    """The messages that a consumer restarted at the stored offsets still has to read.
+
+    This is its backlog, each position once and with the bytes as they were sent.
+    """
     pending = offsets.at_or_above(
         read_table(spark, folder, "receipt_log"), read_table(spark, folder, "stored_offsets")
     )
@@ -58,7 +61,11 @@ UNCOMMITTED_MESSAGES_SQL = """
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How far the stored offsets are behind the end of each partition."""
+    """How far the stored offsets are behind the end of each partition.
+
+    Offsets have gaps, so the number of waiting messages is given beside the distance in offsets,
+    and so is the arrival of the oldest.
+    """
     return offsets.lag(
         read_table(spark, folder, "receipt_log"), read_table(spark, folder, "stored_offsets")
     )
@@ -74,7 +81,10 @@ CONSUMER_LAG_SQL = """
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs of offsets that are missing inside each partition."""
+    """The runs of offsets that are missing inside each partition.
+
+    Compaction and transaction markers leave gaps, but so do lost records.
+    """
     return offsets.gaps(read_table(spark, folder, "receipt_log"))
 
 
@@ -87,7 +97,10 @@ OFFSET_GAPS_SQL = """
 
 
 def rewind_offsets_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The offsets to set a consumer back to, in order to reprocess everything from a date on."""
+    """The offsets to set a consumer back to, in order to reprocess everything from a date on.
+
+    Arrival times need not rise with offsets, so ``replay_count`` can include older messages.
+    """
     return offsets.rewind_points(read_table(spark, folder, "receipt_log"))
 
 

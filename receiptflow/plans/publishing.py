@@ -20,7 +20,11 @@ def _integer_sql(text: str) -> str:
 
 
 def coerce_receipt_drafts(spark: SparkSession, folder: str) -> DataFrame:
-    """Entered receipt headers as integers, with the names of the fields that do not convert."""
+    """Entered receipt headers as integers, with the names of the fields that do not convert.
+
+    Surrounding white space, a sign and leading zeros are fine. No value makes the job fail, so all
+    faults can be fixed in one go.
+    """
     return coerce_headers(read_table(spark, folder, "receipt_drafts"))
 
 
@@ -38,7 +42,10 @@ COERCE_RECEIPT_DRAFTS_SQL = f"""
 
 
 def item_line_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Entered lines as numbers, each priced as unit price times quantity."""
+    """Entered lines as numbers, each priced as unit price times quantity.
+
+    A value that does not convert is null in its own column. Nothing is rounded.
+    """
     return price_lines(read_table(spark, folder, "item_orders"))
 
 
@@ -94,7 +101,10 @@ def encode_receipts(
     destination: TopicSource | None = None,
     topic: str = SALES_TOPIC,
 ) -> DataFrame:
-    """Publish the archive's countable receipts again, and return the messages."""
+    """Publish the archive's countable receipts again, and return the messages.
+
+    Use this to refill a topic or to feed a new consumer. Decoding a message gives its receipt back.
+    """
     messages = with_messages(read_table(spark, folder, "receipts").where(is_countable()))
     (destination or TopicFolder(new_folder(spark, "topic"))).publish(messages, topic)
     return messages.select("receipt_id", "store_id", "customer_id", "received_at", "message")
@@ -144,7 +154,11 @@ LOAD_RECEIPT_FILES_SQL = f"""
 
 
 def receipt_files_to_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Send JSON array files through a topic into the running totals; return the last snapshot."""
+    """Send JSON array files through a topic into the running totals; return the last snapshot.
+
+    This is the whole path for tills that upload files. Unreadable files and invalid elements are
+    quarantined on the way.
+    """
     files = unpack_messages(read_table(spark, folder, "receipt_files"), new_folder(spark, "files"))
     topic = TopicFolder(new_folder(spark, "topic"))
     topic.publish(files.elements)

@@ -1,4 +1,7 @@
-"""Checks and reports over the receipt archive. Repeated rows and ids all count."""
+"""Checks and reports over the receipt archive. Repeated rows and ids all count.
+
+A receipt is countable if it has a store and a finite price on every item. Reports use only those.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +52,10 @@ VALIDATE_RECEIPTS_SQL = """
 
 
 def explode_receipt_items(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per item of each countable receipt, with the store and the price paid."""
+    """One row per item of each countable receipt, with the store and the price paid.
+
+    This is the flat form for item reports. The price is the line total as it was sent.
+    """
     receipts = read_table(spark, folder, "receipts")
     return item_lines(receipts.select("store_id", "receipt_id", "received_at", "items"))
 
@@ -60,7 +66,10 @@ EXPLODE_RECEIPT_ITEMS_SQL = f"""{WITH_RECEIPTS}
 
 
 def receipt_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Every receipt's number of items and their sum, which is null rather than partial."""
+    """Every receipt's number of items and their sum, which is null rather than partial.
+
+    No receipt is left out, so a null total points at one whose prices need attention.
+    """
     receipts = with_amounts(read_table(spark, folder, "receipts"))
     receipt_total = F.col("amount").alias("receipt_total")
     return receipts.select("receipt_id", "store_id", "received_at", "item_count", receipt_total)
@@ -73,7 +82,10 @@ RECEIPT_TOTALS_SQL = f"""{WITH_RECEIPTS}
 
 
 def processing_date_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's sales that are booked on another date than the till recorded."""
+    """Each store's sales that are booked on another date than the till recorded.
+
+    The daily totals go by arrival, so this explains why they differ from a store's own books.
+    """
     return receipt_reports.date_drift(read_table(spark, folder, "receipts"))
 
 
@@ -85,7 +97,10 @@ PROCESSING_DATE_DRIFT_SQL = f"""{WITH_RECEIPTS}
 
 
 def store_refund_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's daily total, split into gross sales and refunds."""
+    """Each store's daily total, split into gross sales and refunds.
+
+    A refund is a line with a negative price. The net total alone hides a day of many returns.
+    """
     return receipt_reports.refund_summary(read_table(spark, folder, "receipts"))
 
 
@@ -102,7 +117,10 @@ STORE_REFUND_SUMMARY_SQL = f"""{WITH_RECEIPTS}
 
 
 def top_items_per_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The five items that bring each store the most sales."""
+    """The five items that bring each store the most sales.
+
+    Sales are net of refunds and compared in whole cents; ties go to the smaller id.
+    """
     return receipt_reports.top_items(read_table(spark, folder, "receipts"))
 
 
@@ -119,7 +137,10 @@ TOP_ITEMS_PER_STORE_SQL = f"""{WITH_RECEIPTS}
 
 
 def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines priced far from the item's median, such as slips of the decimal point."""
+    """Lines priced far from the item's median, such as slips of the decimal point.
+
+    Far means over three times the median or under a third of it, for items with five lines or more.
+    """
     return receipt_reports.price_outliers(read_table(spark, folder, "receipts"))
 
 
@@ -138,5 +159,8 @@ UNIT_PRICE_OUTLIERS_SQL = f"""{WITH_RECEIPTS},
 
 
 def approx_receipt_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's estimated median, 90th and 99th percentile of receipt value."""
+    """Each store's estimated median, 90th and 99th percentile of receipt value.
+
+    They tell a usual receipt from a large one without sorting any store's receipts.
+    """
     return sketches.receipt_quantiles(read_table(spark, folder, "receipts"))

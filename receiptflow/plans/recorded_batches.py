@@ -16,7 +16,10 @@ def _log_and_ranges(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
 
 def offset_range_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages that each recorded batch read."""
+    """The messages that each recorded batch read.
+
+    Use this to trace a batch back to its input. A replayed message appears once for each batch.
+    """
     return ranges.messages_read(*_log_and_ranges(spark, folder))
 
 
@@ -27,7 +30,11 @@ OFFSET_RANGE_SLICE_SQL = f"""
 
 
 def daily_totals_by_batch_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily store totals with each sale dated by the batch that first read it."""
+    """Daily store totals with each sale dated by the batch that first read it.
+
+    This is what a consumer that dates sales by its own clock should have stored. Replays add
+    nothing, and messages that no batch read are left out.
+    """
     return ranges.totals_by_first_read(*_log_and_ranges(spark, folder))
 
 
@@ -55,7 +62,10 @@ ORDERED_PARTITION_UPSERTS_SQL = f"""{WITH_MESSAGES}
 
 
 def batch_upsert_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many totals rows and offset rows each recorded batch writes to its target."""
+    """How many totals rows and offset rows each recorded batch writes to its target.
+
+    This is the write load that a database behind such a consumer has to take.
+    """
     return ranges.upsert_counts(*_log_and_ranges(spark, folder))
 
 
@@ -68,7 +78,11 @@ BATCH_UPSERT_COUNTS_SQL = f"""{WITH_MESSAGES}
 
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per store, the sales that the recorded batches skipped or counted more than once."""
+    """Per store, the sales that the recorded batches skipped or counted more than once.
+
+    This puts a price on a consumer's delivery faults. Messages beyond its furthest range are not
+    yet due.
+    """
     return ranges.delivery_faults(*_log_and_ranges(spark, folder))
 
 
@@ -88,7 +102,10 @@ DELIVERY_AUDIT_SQL = f"""{WITH_MESSAGES}
 
 
 def range_continuity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The batches that did not start where the one before ended."""
+    """The batches that did not start where the one before ended.
+
+    A jump forward skipped offsets and a jump back replayed them. The log itself is not needed.
+    """
     return ranges.discontinuities(read_table(spark, folder, "batch_ranges"))
 
 

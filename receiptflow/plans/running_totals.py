@@ -27,7 +27,10 @@ from receiptflow.workspace import new_folder
 
 
 def running_store_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the running-totals job over the sales topic; return the handler's last snapshot."""
+    """Run the running-totals job over the sales topic; return the handler's last snapshot.
+
+    The totals live in Spark's state store, and invalid messages go to a quarantine table.
+    """
     job, recorder = RunningTotals(spark, new_folder(spark, "running-totals")), SnapshotRecorder()
     job.start(receipt_topics(folder), handler=recorder, drain=True).await_termination()
     return recorder.totals or job.totals()
@@ -41,7 +44,10 @@ RUNNING_STORE_TOTALS_SQL = f"""{WITH_MESSAGES}
 def multi_topic_totals_stream(
     spark: SparkSession, folder: str, topics: Topics = (SALES_TOPIC, WEB_TOPIC)
 ) -> DataFrame:
-    """Running totals per topic and store, from one subscription to several topics."""
+    """Running totals per topic and store, from one subscription to several topics.
+
+    By default it sets sales at the tills beside those on the web.
+    """
     job = RunningTotals(spark, new_folder(spark, "running-totals"), by_topic=True)
     job.start(receipt_topics(folder), topics, handler=None, drain=True).await_termination()
     return job.totals()
@@ -114,7 +120,10 @@ RUNNING_TOTALS_FROM_STORED_STATE_SQL = f"""{WITH_MESSAGES},
 
 
 def running_totals_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every snapshot that the job would emit with one batch a day, idle stores included."""
+    """Every snapshot that the job would emit with one batch a day, idle stores included.
+
+    This answers what a store's all-time total was on any date, without replaying the job.
+    """
     log = receipt_topics(folder).read(spark, [SALES_TOPIC])
     return totals.daily_snapshots(decode_messages(log), arrivals=log)
 
@@ -130,7 +139,10 @@ RUNNING_TOTALS_HISTORY_SQL = f"""{WITH_MESSAGES},
 
 
 def running_totals_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """A change feed of the running totals: per 30-second batch, only the stores that sold."""
+    """A change feed of the running totals: per 30-second batch, only the stores that sold.
+
+    Each row has the total before and after, for receivers to whom a full snapshot is too much.
+    """
     log = receipt_topics(folder).read(spark, [SALES_TOPIC])
     return totals.running_updates(decode_messages(log))
 
@@ -151,7 +163,10 @@ RUNNING_TOTALS_UPDATES_SQL = f"""{WITH_MESSAGES},
 
 
 def batch_sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's items and sales within every 30-second batch of the receipt archive."""
+    """Each store's items and sales within every 30-second batch of the receipt archive.
+
+    These are the amounts by which the running totals move. Nothing carries over between batches.
+    """
     return totals.batch_totals(countable_receipts(read_table(spark, folder, "receipts")))
 
 
@@ -162,6 +177,9 @@ BATCH_SALES_BY_STORE_SQL = f"""{WITH_RECEIPTS}
 
 
 def store_totals_snapshot_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive's store totals as one indented JSON document; no row if there is no store."""
+    """The archive's store totals as one indented JSON document; no row if there is no store.
+
+    It has the form in which the jobs' handlers get their snapshots.
+    """
     receipts = countable_receipts(read_table(spark, folder, "receipts"))
     return totals.snapshot_document(totals.store_totals(receipts))

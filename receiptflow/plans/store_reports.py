@@ -27,12 +27,18 @@ SALES_FOR_DATE_SQL = """
 
 
 def daily_sales_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Each date's totals as one lookup from store to total."""
+    """Each date's totals as one lookup from store to total.
+
+    A reader can then fetch a whole date as a single value, for example into a cache.
+    """
     return totals.sales_maps(_stored(spark, folder))
 
 
 def store_totals_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily totals rolled up to months, stores and the whole chain."""
+    """The daily totals rolled up to months, stores and the whole chain.
+
+    ``grain`` tells the four levels apart, and each level adds up to the same grand total.
+    """
     return store_reports.rollup(_stored(spark, folder))
 
 
@@ -47,7 +53,10 @@ STORE_TOTALS_ROLLUP_SQL = """
 
 
 def top_stores_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best stores of each date, with their share of that date's sales."""
+    """The ten best stores of each date, with their share of that date's sales.
+
+    Only positive totals are ranked and counted; ties go to the smaller id.
+    """
     return store_reports.top_stores(_stored(spark, folder))
 
 
@@ -61,7 +70,10 @@ TOP_STORES_DAILY_SQL = """
 
 
 def store_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each total beside the store's last seven days, month to date and the day a week before."""
+    """Each total beside the store's last seven days, month to date and the day a week before.
+
+    The periods go by the calendar, so a day without a row counts as 0 and shifts nothing.
+    """
     return store_reports.trend(_stored(spark, folder))
 
 
@@ -79,7 +91,10 @@ STORE_SALES_TREND_SQL = """
 
 
 def store_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals far from the store's weekday level, as left by double counts or lost batches."""
+    """Totals far from the store's weekday level, as left by double counts or lost batches.
+
+    Level and spread are medians, so the faulty days themselves hardly move them.
+    """
     return store_reports.anomalies(_stored(spark, folder))
 
 
@@ -104,6 +119,9 @@ STORE_DAY_ANOMALIES_SQL = """
 
 
 def store_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's coming week, from its trend and weekday pattern on all finished dates."""
+    """Each store's coming week, from its trend and weekday pattern on all finished dates.
+
+    The table's latest date is taken to be unfinished. A store needs two totals for each weekday.
+    """
     stored = _stored(spark, folder)
     return store_reports.forecast(stored, today=totals.latest_date(stored))

@@ -96,6 +96,7 @@ class SlidingSales(IncrementalJob):
         """The totals of all windows of ``length`` that hold a receipt, unfinished ones included."""
         if length % self.slide:
             raise ValueError("a window's length must be a multiple of the slide")
-        starts = [shifted("pane_start", -back * self.slide) for back in range(length // self.slide)]
-        panes = self.read("panes").withColumn("window_start", F.explode(F.array(*starts)))
+        durations = [f"{span.total_seconds():.0f} seconds" for span in (length, self.slide)]
+        window = F.window("pane_start", *durations)
+        panes = self.read("panes").withColumn("window_start", window["start"])
         return add_up(panes.drop("pane_start"), ["store_id", "window_start"])

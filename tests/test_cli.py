@@ -81,5 +81,6 @@ def test_a_target_is_created_and_dropped(spark, command, tmp_path):
 
 def test_plans_are_listed_and_run_by_name(spark, command, awkward_tables, tmp_path):
     assert "\noffset_gaps: The runs of offsets that are missing" in command("plans")
+    assert "lost records" in command("plans", "offset_gaps")
     command("run", "offset_gaps", awkward_tables, "--output", tmp_path / "gaps")
     assert spark.read.parquet(f"{tmp_path}/gaps").count() == 3

@@ -44,6 +44,7 @@ REASONS = [
     (with_price(-4), None),
     (with_price("1e2"), None),
     (with_price(10**40), None),
+    (with_price(f"0.{10**1200}"), None),
     (with_field('"customer_id": "C9"'), None),
     (with_field('"customer_id": {"a": 1, "a": 2}'), None),
     (with_field('"receipt_id": 1.5, "note": "NaN \\"NaN\'"'), None),
@@ -68,6 +69,7 @@ REASONS = [
     (with_price("+Infinity"), "malformed_json"),
     (with_price("-NaN"), "malformed_json"),
     (with_field('"note": NaN'), "malformed_json"),
+    (with_field('"till": {"total_price_paid": NaN}'), "malformed_json"),
     (with_field("NaN: 1"), "malformed_json"),
     (with_field('"note": "a\tb"'), "malformed_json"),
     (with_field('"note": [1,]'), "malformed_json"),
@@ -199,6 +201,19 @@ def test_decoder_for_another_wire_format(spark):
     ]
 
 
+def test_decoder_written_in_python(spark):
+    @F.udf(RECEIPT, useArrow=True)
+    def from_csv_line(value):
+        store_id, *prices = bytes(value).split(b",")
+        return int(store_id), None, None, [(None, None, float(price)) for price in prices]
+
+    rows = decode(spark, ["4,1.5,2", "5,nan"], column_decoder(from_csv_line))
+    assert [(row.store_id, row.reason, row.amount) for row in rows] == [
+        (4, None, 3.5),
+        (5, "bad_price", None),
+    ]
+
+
 def python_sale(value):
     """Store and amount of a usable message according to Python's parser, otherwise None."""
 

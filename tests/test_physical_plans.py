@@ -16,8 +16,9 @@ def plan_of(spark, sample_tables):
 def test_totals_check_each_message_once_and_skip_the_full_parse(spark, sample_tables):
     updates = running_totals.running_totals_updates(spark, sample_tables)
     plan = executed_plan(updates)
-    assert plan.count("parseJson") == 1
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("RLIKE(cast(msg_value") == 1
+    assert sum("parseJson" in operator for operator in plan.splitlines()) == 1
+    assert plan.count("regexp_extract_all(cast(msg_value") == 1
     assert "StructField(customer_id" not in plan
     assert "EqualTo(topic,sales_receipts)" in physical_plan(updates)
     assert "partial_sum" in plan
