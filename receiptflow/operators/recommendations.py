@@ -6,12 +6,12 @@ them pulls towards the items that share baskets with it clearly more often than
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptflow.operators.baskets import Baskets, baskets_of, frequent_pairs
 from receiptflow.operators.receipts import item_lines
-from receiptflow.operators.skew import join_lookup
+from receiptflow.operators.skew import balanced_slices, join_lookup, with_preceding
 from receiptflow.workspace import materialize, run_together
 
 # What makes a pair of items an association rather than noise.
@@ -22,6 +22,8 @@ MIN_PULL = 0.02
 # Added to an item's basket count, so that a rarely sold item pulls with caution.
 SHRINKAGE = 10
 
+_OFFERS = "array<struct<candidate: bigint, popularity: double, pull: double>>"
+
 
 def associations(baskets: Baskets) -> DataFrame:
     """The ``pull`` from an item to a candidate: the share of its baskets they share beyond chance.
@@ -71,76 +73,78 @@ def recommend(receipts: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("customer_id", "item_id")
         .agg(F.count("*").alias("times"))
     )
-    bought, pulls = run_together(
+
+    def purchases_and_charts() -> tuple[DataFrame, DataFrame]:
+        bought = materialize(purchases, "purchases")
+        return bought, materialize(_charts(bought), "charts")
+
+    (bought, charts), pulls = run_together(
         receipts.sparkSession,
-        lambda: materialize(purchases, "purchases"),
+        purchases_and_charts,
         lambda: materialize(associations(baskets_of(receipts)), "associations"),
     )
-    shares = bought.groupBy(F.col("item_id").alias("candidate")).agg(
-        (F.count("*") / max(bought.count(), 1)).alias("popularity")
-    )
-    popularity = materialize(shares, "popularity")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "candidate")
     return (
-        _contenders(bought, pulls, popularity, count)
+        _contenders(bought, pulls, charts, count)
         .withColumn("rec_rank", F.row_number().over(best_first))
         .where(F.col("rec_rank") <= count)
         .select("customer_id", "rec_rank", F.col("candidate").alias("item_id"))
     )
 
 
-def _contenders(
-    bought: DataFrame, pulls: DataFrame, popularity: DataFrame, count: int
-) -> DataFrame:
+def _charts(bought: DataFrame) -> DataFrame:
+    """Each item's ``popularity``, its share of all buyers, and its ``place`` by that, from 1."""
+    order = ["negated", "candidate"]
+    shares = (
+        bought.groupBy(F.col("item_id").alias("candidate"))
+        .agg((F.count("*") / max(bought.count(), 1)).alias("popularity"))
+        .withColumn("negated", -F.col("popularity"))
+    )
+    sliced = balanced_slices(shares, order)
+    ranked = with_preceding(sliced, "ahead", F.sum, F.lit(1), keys=[], order=order)
+    place = F.coalesce("ahead", F.lit(0)) + 1
+    return ranked.select("candidate", "popularity", place.alias("place"))
+
+
+def _contenders(bought: DataFrame, pulls: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     """The ``score`` of each new item that could be among a customer's best ``count``.
 
     A customer has one row per item bought, so even the busiest account is a small group, and all
     steps here share one shuffle by customer.
     """
-    most_bought = bought.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    charts = _charts(popularity, most_bought + count)
-    customer, nth = Window.partitionBy("customer_id"), F.col("nth")
-    weighted = bought.select(
+    customer = Window.partitionBy("customer_id")
+    # Rows multiply after this shuffle, so Spark must not merge its partitions for being small.
+    tasks = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = bought.repartition(tasks, "customer_id").select(
         "customer_id",
         "item_id",
         (F.col("times") / F.sum("times").over(customer)).alias("weight"),
-        F.count("*").over(customer).cast("int").alias("owned"),
+        F.count("*").over(customer).alias("owned"),
         F.row_number().over(customer.orderBy("item_id")).alias("nth"),
     )
+    catalogue_size, beyond_top = charts.count(), F.col("place") - count
     pulled = (
-        join_lookup(pulls, popularity, ["candidate"])
+        join_lookup(pulls, charts, ["candidate"], lookup_size=catalogue_size)
         .groupBy("item_id")
-        .agg(F.collect_list(F.struct("popularity", "candidate", "pull")).alias("pulled"))
+        .agg(F.collect_list(F.struct("candidate", "popularity", "pull")).alias("pulled"))
     )
     # The charts are spread over a customer's rows: the top ``count``, and one more per item owned.
     # That leaves ``count`` new items, so nothing that scores below the last of them can make it.
-    charted = F.when(nth == 1, F.slice(charts, 1, count + 1)).otherwise(
-        F.slice(charts, nth + count, 1)
+    charted = (
+        charts.withColumn("pull", F.lit(0.0))
+        .groupBy(F.greatest(beyond_top, F.lit(1)).alias("nth"))
+        .agg(F.collect_list(F.struct("candidate", "popularity", "pull")).alias("charted"))
     )
-    to_beat = F.coalesce(F.try_element_at(charts, F.col("owned") + count)["popularity"], F.lit(0))
-    ruled_out = F.array(_offer(F.lit(0.0), F.col("item_id"), pull=-math.inf))
-    offers = F.concat(F.coalesce("pulled", F.array()), charted, ruled_out)
+    to_beat = charts.select(beyond_top.alias("owned"), F.col("popularity").alias("to_beat"))
+    rows = join_lookup(rows, pulled, ["item_id"], "left", pulls.count())
+    rows = join_lookup(rows, charted, ["nth"], "left", catalogue_size)
+    rows = join_lookup(rows, to_beat, ["owned"], "left", catalogue_size).fillna({"to_beat": 0})
+    ruled_out = F.array(F.struct("item_id", F.lit(0.0), F.lit(-math.inf))).cast(_OFFERS)
+    offers = F.concat(F.coalesce("pulled", F.array()), F.coalesce("charted", F.array()), ruled_out)
+    score = F.max("popularity") + F.sum(F.col("pull") * F.col("weight"))
     return (
-        join_lookup(weighted, pulled, ["item_id"], "left", lookup_size=pulls.count())
-        .select("customer_id", "owned", "weight", F.inline(offers))
+        rows.select("customer_id", "weight", "to_beat", F.inline(offers))
         .groupBy("customer_id", "candidate")
-        .agg(
-            (F.max("popularity") + F.sum(F.col("pull") * F.col("weight"))).alias("score"),
-            F.max("owned").alias("owned"),
-        )
-        .where(F.col("score") >= to_beat)
-    )
-
-
-def _charts(popularity: DataFrame, length: int) -> Column:
-    """The most popular items as one array of offers without pull; ties go to the smaller id."""
-    offer = _offer(F.col("popularity"), F.col("candidate"), pull=0.0).alias("offer")
-    ranked = F.struct(-F.col("popularity"), offer)
-    best = popularity.orderBy(ranked).limit(length)
-    return best.agg(F.sort_array(F.collect_list(ranked))["offer"]).scalar()
-
-
-def _offer(popularity: Column, item_id: Column, pull: float) -> Column:
-    return F.struct(
-        popularity.alias("popularity"), item_id.alias("candidate"), F.lit(pull).alias("pull")
+        .agg(score.alias("score"), F.max("to_beat").alias("to_beat"))
+        .where(F.col("score") >= F.col("to_beat"))
     )
