@@ -11,7 +11,7 @@ from receiptflow.functions.binding import evaluated_once
 from receiptflow.functions.decoders import Decoder, strict_json
 from receiptflow.functions.json_values import allow_repeated_names
 from receiptflow.functions.receipts import sum_of_prices
-from receiptflow.schemas import POSITION, RECEIPT
+from receiptflow.schemas import POSITION, QUARANTINE_COLUMNS, RECEIPT
 
 
 def subscribe(log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -70,7 +70,7 @@ def distinct_sales(decoded: DataFrame, *columns: Column | str) -> DataFrame:
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """The invalid messages as quarantine rows, with their reasons and original bytes."""
-    return decoded.where(~is_valid()).select(*POSITION, "received_at", "reason", "msg_value")
+    return decoded.where(~is_valid()).select(QUARANTINE_COLUMNS)
 
 
 @lru_cache(maxsize=16)

@@ -23,9 +23,9 @@ def total() -> Column:
     return F.sum("amount").alias("total_sales_price")
 
 
-def store_totals(sales: DataFrame, *group_by: str) -> DataFrame:
-    """Each store's total, optionally within further groups. On a stream this is running state."""
-    return sales.where("has_items").groupBy(*group_by, "store_id").agg(total())
+def store_totals(sales: DataFrame) -> DataFrame:
+    """The total of each store that has sold an item."""
+    return sales.where("has_items").groupBy("store_id").agg(total())
 
 
 def counted_totals(sales: DataFrame, *group_by: Column | str) -> DataFrame:

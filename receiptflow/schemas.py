@@ -33,6 +33,7 @@ TABLES = {
 
 PARTITION = ["topic", "partition_id"]
 POSITION = [*PARTITION, "msg_offset"]
+QUARANTINE_COLUMNS = [*POSITION, "received_at", "reason", "msg_value"]
 STORE_DAY = ["store_id", "sale_date"]
 
 SALES_TOPIC = "sales_receipts"

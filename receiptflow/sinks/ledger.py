@@ -44,6 +44,16 @@ def additive(schema: str, keys: Sequence[str]) -> Table:
     return Table(schema, partial(add_up, keys=keys))
 
 
+def replacing(schema: str, keys: Sequence[str], newest_by: str) -> Table:
+    """A table on which appending is a replacing upsert: the highest ``newest_by`` wins."""
+
+    def keep_newest(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*(F.max_by(name, newest_by).alias(name) for name in values))
+
+    return Table(schema, keep_newest)
+
+
 @dataclass(frozen=True)
 class Changes:
     """One commit, by table name. ``delete`` holds SQL conditions and spares the appended rows."""

@@ -19,7 +19,7 @@ from receiptflow.operators.messages import decode_messages, is_valid
 from receiptflow.schemas import POSITION, SALES_TOPIC
 from receiptflow.sinks.consumer_target import ConsumerTarget
 from receiptflow.sources.topics import Topics, TopicSource
-from receiptflow.streaming.job import RunningJob, writer
+from receiptflow.streaming.job import RunningJob, start_batches
 from receiptflow.workspace import new_folder
 
 
@@ -135,5 +135,4 @@ def _start(
     drain: bool,
 ) -> RunningJob:
     checkpoint = checkpoint or new_folder(stream.sparkSession, "progress")
-    batches = writer(stream, checkpoint, interval_seconds, drain)
-    return RunningJob(batches.foreachBatch(lambda batch, _: process(batch)).start())
+    return start_batches(stream, lambda rows, _: process(rows), checkpoint, interval_seconds, drain)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from receiptflow.sinks.ledger import Changes, Ledger
-from receiptflow.streaming.job import RunningJob, writer
+from receiptflow.streaming.job import RunningJob, start_batches
 from receiptflow.workspace import cached
 
 
@@ -19,6 +19,15 @@ class LostCheckpointError(RuntimeError):
     """The tables were filled from another checkpoint, so continuing would count rows twice."""
 
 
+def unapplied_batch(tables: Ledger, batch_id: int) -> tuple[str, int] | None:
+    """Inside a batch: its identity to commit with, or ``None`` if ``tables`` already hold it."""
+    query_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    last_query_id, last_batch_id = tables.manifest().batch or (query_id, -1)
+    if last_query_id != query_id:
+        raise LostCheckpointError(f"restore the checkpoint in {tables.path}, or truncate it")
+    return (query_id, batch_id) if batch_id > last_batch_id else None
+
+
 class IncrementalJob(Ledger, ABC):
     """A job whose tables and checkpoint lie under one path. Each batch is applied once."""
 
@@ -44,20 +53,16 @@ class IncrementalJob(Ledger, ABC):
     ) -> RunningJob:
         """Start the job, or continue it. With ``drain`` it ends once it has caught up."""
         self.create()
-        batches = writer(self.prepare(stream), f"{self.path}/_progress", interval_seconds, drain)
-        return RunningJob(batches.foreachBatch(self._apply_once).start())
+        prepared, checkpoint = self.prepare(stream), f"{self.path}/_progress"
+        return start_batches(prepared, self._apply_once, checkpoint, interval_seconds, drain)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Apply everything that has arrived, then stop."""
         self.start(stream, drain=True).await_termination()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        last_query_id, last_batch_id = self.manifest().batch or (query_id, -1)
-        if last_query_id != query_id:
-            raise LostCheckpointError(f"restore the checkpoint in {self.path}, or truncate it")
-        if batch_id > last_batch_id:
-            self._apply(batch, (query_id, batch_id))
+        if identity := unapplied_batch(self, batch_id):
+            self._apply(batch, identity)
 
     def _apply(self, batch: DataFrame, identity: Sequence | None) -> None:
         base = self.manifest()

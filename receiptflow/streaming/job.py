@@ -1,4 +1,4 @@
-"""Starting, awaiting and stopping the streaming queries of one job."""
+"""Starting, awaiting and stopping a streaming query."""
 
 import math
 import signal
@@ -10,49 +10,19 @@ from typing import Self
 
 from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+
+BatchFunction = Callable[[DataFrame, int], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MIN_STATE_PARTITIONS = 8
 
 
-def writer(
-    stream: DataFrame, checkpoint: str, interval_seconds: float, drain: bool
-) -> DataStreamWriter:
-    """A writer that runs a batch every interval or, with ``drain``, until it has caught up."""
-    out = stream.writeStream.option("checkpointLocation", checkpoint)
-    if drain:
-        return out.trigger(availableNow=True)
-    return out.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, in one partition per core.
-
-    Spark fixes both at a query's first start. Whatever the session sets itself takes precedence.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(max(cores, _MIN_STATE_PARTITIONS)),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class RunningJob:
-    """Queries that run and fail together. As a context manager it stops them on leaving."""
+    """A query and its periodic report. As a context manager it stops both on leaving."""
 
-    def __init__(self, *queries: StreamingQuery):
-        self.queries = queries
+    def __init__(self, query: StreamingQuery):
+        self.query = query
         self._reporter: InheritableThread | None = None
         self._report_failure: Exception | None = None
 
@@ -68,31 +38,29 @@ class RunningJob:
         Spark runs no batch while nothing arrives, so this cannot hang off the batches. A report
         that fails stops the job.
         """
-        lead = self.queries[0]
 
         def keep_reporting() -> None:
             try:
-                while not lead.awaitTermination(seconds):
+                while not self.query.awaitTermination(seconds):
                     report()
                 report()
             except Exception as failure:
-                if lead.exception() is None:
+                if self.query.exception() is None:
                     self._report_failure = failure
-                self._stop_queries()
+                self.query.stop()
 
         self._reporter = InheritableThread(keep_reporting, session=spark, daemon=True)
         self._reporter.start()
 
     def catch_up(self) -> None:
         """Block until everything that has arrived so far is processed."""
-        for query in self.queries:
-            query.processAllAvailable()
+        self.query.processAllAvailable()
 
     def await_termination(self, timeout_seconds: float = math.inf) -> bool:
         """Wait for the end of the job, raising its failure if any. False if it is still running."""
         deadline = time.monotonic() + timeout_seconds
         try:
-            while not all([query.awaitTermination(0.5) for query in self.queries]):
+            while not self.query.awaitTermination(0.5):
                 if time.monotonic() >= deadline:
                     return False
         except BaseException:
@@ -120,14 +88,53 @@ class RunningJob:
                 signal.signal(number, handler)
 
     def stop(self) -> None:
-        """Stop the queries. No handler is called after this returns."""
-        self._stop_queries()
+        """Stop the query and wait for its last report. A restart repeats an unfinished batch."""
+        self.query.stop()
         if self._reporter:
             self._reporter.join()
         failure, self._report_failure = self._report_failure, None
         if failure:
             raise failure
 
-    def _stop_queries(self) -> None:
-        for query in self.queries:
-            query.stop()
+
+def start_batches(
+    stream: DataFrame, process: BatchFunction, checkpoint: str, interval_seconds: float, drain: bool
+) -> RunningJob:
+    """Hand new and changed rows to ``process`` every interval or, with ``drain``, until done."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    if drain:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
+    return RunningJob(writer.foreachBatch(process).start())
+
+
+def start_updates(
+    stream: DataFrame, process: BatchFunction, checkpoint: str, interval_seconds: float, drain: bool
+) -> RunningJob:
+    """``start_batches`` for an aggregation, with its state in RocksDB and a partition per core.
+
+    Spark fixes both at a query's first start. Whatever the session sets itself takes precedence.
+    """
+    cores = stream.sparkSession.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(cores, _MIN_STATE_PARTITIONS)),
+        # Old state can wait for the next batch that has data.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with _settings_unless_set(stream.sparkSession, defaults):
+        return start_batches(stream, process, checkpoint, interval_seconds, drain)
+
+
+@contextmanager
+def _settings_unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

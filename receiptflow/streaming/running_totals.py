@@ -1,16 +1,18 @@
 """The running-totals job: each store's all-time sales, kept in Spark's state store."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from receiptflow.functions.decoders import Decoder, strict_json
-from receiptflow.operators.messages import decode_messages, fail_on_invalid, rejected_messages
-from receiptflow.operators.totals import store_totals
-from receiptflow.schemas import QUARANTINE, SALES_TOPIC
-from receiptflow.sinks.ledger import Changes, Ledger, Table
+from receiptflow.operators.messages import decode_messages, fail_on_invalid, is_valid
+from receiptflow.operators.totals import total
+from receiptflow.schemas import QUARANTINE, QUARANTINE_COLUMNS, SALES_TOPIC
+from receiptflow.sinks.ledger import Changes, Ledger, Table, replacing
 from receiptflow.sinks.snapshots import Handler, Snapshot, print_snapshot
 from receiptflow.sources.topics import Topics, TopicSource
-from receiptflow.streaming.job import RunningJob, state_on_disk, writer
+from receiptflow.streaming.incremental import unapplied_batch
+from receiptflow.streaming.job import RunningJob, start_updates
+from receiptflow.workspace import cached
 
 
 class RunningTotals(Ledger):
@@ -20,11 +22,18 @@ class RunningTotals(Ledger):
     on. With ``by_topic`` each topic has totals of its own.
     """
 
+    # How long a rejected record stays in the state. The job's clock must not jump back further.
+    reject_lifetime = "10 minutes"
+
     def __init__(self, spark: SparkSession, checkpoint: str, *, by_topic: bool = False):
         super().__init__(spark, checkpoint)
-        self._group_by = ["topic"] if by_topic else []
-        columns = "store_id bigint, total_sales_price double"
-        self.tables = {"totals": Table(f"topic string, {columns}" if by_topic else columns)}
+        self._keys = ["topic", "store_id"] if by_topic else ["store_id"]
+        key_columns = "topic string, store_id bigint" if by_topic else "store_id bigint"
+        totals = f"{key_columns}, total_sales_price double, batch_id bigint"
+        self.tables = {
+            "totals": replacing(totals, self._keys, newest_by="batch_id"),
+            "quarantine": Table(QUARANTINE),
+        }
 
     def start(
         self,
@@ -62,36 +71,57 @@ class RunningTotals(Ledger):
         quarantined; with ``strict`` they fail the job instead. With ``drain`` the job ends once it
         has caught up.
         """
-        self.create()
-        messages = decode_messages(log, decoder)
-        sums = store_totals(fail_on_invalid(messages) if strict else messages, *self._group_by)
 
         def emit() -> None:
             if handler:
                 handler(Snapshot(self.totals()))
 
-        def save(all_stores: DataFrame, _: int) -> None:
-            self.commit(Changes(replace={"totals": all_stores}))
+        def finish_batch(updates: DataFrame, batch_id: int) -> None:
+            self._save(updates, batch_id)
             if not emit_when_idle:
                 emit()
 
-        def batches_of(stream: DataFrame, name: str) -> DataStreamWriter:
-            return writer(stream, f"{self.path}/_progress/{name}", interval_seconds, drain)
-
-        with state_on_disk(self.spark):
-            queries = [batches_of(sums, "totals").outputMode("complete").foreachBatch(save).start()]
-        if not strict:
-            rejects = batches_of(rejected_messages(messages), "rejects")
-            queries.append(rejects.start(f"{self.path}/quarantine", format="parquet"))
-        job = RunningJob(*queries)
+        self.create()
+        messages = decode_messages(log, decoder)
+        sums = self._totals_and_rejects(fail_on_invalid(messages) if strict else messages)
+        job = start_updates(sums, finish_batch, f"{self.path}/_progress", interval_seconds, drain)
         if emit_when_idle:
             job.report_every(self.spark, interval_seconds, emit)
         return job
 
     def totals(self) -> DataFrame:
         """All known stores as of the last batch."""
-        return self.read("totals")
+        return self.read("totals").drop("batch_id")
 
     def quarantine(self) -> DataFrame:
-        """Every invalid record that was delivered, with its reason."""
-        return self.spark.read.schema(QUARANTINE).parquet(f"{self.path}/quarantine")
+        """The invalid records with their reasons, once for each batch that delivered them."""
+        return self.read("quarantine")
+
+    def _totals_and_rejects(self, messages: DataFrame) -> DataFrame:
+        """The running sum of each store, and a group of its own for each invalid record.
+
+        A second query for the quarantine would read and decode the topic again. This way the
+        rejects come out with the totals, and a watermark that only they carry evicts them.
+        """
+        marks = {
+            "rejected": F.when(~is_valid(), F.struct(*QUARANTINE_COLUMNS)),
+            "rejected_at": F.when(~is_valid(), F.current_timestamp()),
+        }
+        return (
+            messages.where(~is_valid() | F.col("has_items"))
+            .select(*self._keys, "amount", *(mark.alias(name) for name, mark in marks.items()))
+            .withWatermark("rejected_at", self.reject_lifetime)
+            .groupBy(*self._keys, *marks)
+            .agg(total())
+        )
+
+    def _save(self, updates: DataFrame, batch_id: int) -> None:
+        is_total = F.isnull("rejected")
+        with cached(updates):
+            # This also makes Spark save its state, so even a replayed batch must get this far.
+            rejects = updates.where(~is_total).count()
+            rows = {"totals": updates.where(is_total).withColumn("batch_id", F.lit(batch_id))}
+            if rejects:
+                rows["quarantine"] = updates.where(~is_total).select("rejected.*")
+            if batch := unapplied_batch(self, batch_id):
+                self.commit(Changes(append=rows), batch=batch)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from receiptflow.operators.messages import decode_messages, is_valid
 from receiptflow.operators.totals import total
-from receiptflow.sinks.ledger import Changes, Ledger, Table
-from receiptflow.streaming.job import RunningJob, state_on_disk, writer
+from receiptflow.sinks.ledger import Changes, Ledger, replacing
+from receiptflow.streaming.job import RunningJob, start_updates
 
 
 def activity_by_store(sales: DataFrame) -> DataFrame:
@@ -21,11 +21,6 @@ def activity_by_store(sales: DataFrame) -> DataFrame:
     )
 
 
-def _newest_profiles(profiles: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*profiles.columns), "receipt_count").alias("newest")
-    return profiles.groupBy("store_id").agg(newest).select("newest.*")
-
-
 class StoreActivity(Ledger):
     """The job whose state and profiles lie under one path. Every delivered record counts.
 
@@ -34,11 +29,12 @@ class StoreActivity(Ledger):
     """
 
     tables = {
-        "profiles": Table(
+        "profiles": replacing(
             """store_id bigint, receipt_count bigint, total_sales_price double,
             largest_receipt double, first_seen timestamp, last_seen timestamp,
             last_receipt double""",
-            _newest_profiles,
+            ["store_id"],
+            newest_by="receipt_count",
         )
     }
 
@@ -50,9 +46,7 @@ class StoreActivity(Ledger):
 
         self.create()
         profiles = activity_by_store(decode_messages(log).where(is_valid()))
-        with state_on_disk(self.spark):
-            batches = writer(profiles, f"{self.path}/_progress", interval_seconds, drain)
-            return RunningJob(batches.outputMode("update").foreachBatch(upsert).start())
+        return start_updates(profiles, upsert, f"{self.path}/_progress", interval_seconds, drain)
 
     def profiles(self) -> DataFrame:
         return self.read("profiles")

@@ -48,11 +48,28 @@ def test_restarts_and_replays_neither_lose_nor_recount(job, arrivals):
     arrivals.send(record(2, THREE_SALES[2]), record(3, None))
     assert drain(job, arrivals) == [{1: 1100.0, 2: 600.0}]
 
-    forget_last_commit(f"{job.path}/_progress/totals")
-    forget_last_commit(f"{job.path}/_progress/rejects")
+    forget_last_commit(f"{job.path}/_progress")
     assert drain(job, arrivals) == [{1: 1100.0, 2: 600.0}]
     assert job.quarantine().count() == 1
 
+    arrivals.send(record(4, message(1, -0.5)))
+    assert drain(job, arrivals, strict=True) == [{1: 1099.5, 2: 600.0}]
+
+
+def test_rejects_leave_the_state_but_stores_never_do(job, arrivals):
+    arrivals.send(record(0, message(1, 1.0)))
+    for offset in range(1, 5):
+        arrivals.send(record(offset, None))
+    arrivals.send(record(5, message(1, 2.0)))
+
+    job.reject_lifetime = "0 seconds"
+    running = job.start(arrivals.topics, handler=None, drain=True)
+    running.await_termination()
+
+    assert running.query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_same_rows(job.totals(), [(1, 3.0)])
+    assert_same_rows(job.quarantine().select("msg_offset"), [(1,), (2,), (3,), (4,)])
+
 
 def test_default_handler_prints_indented_json_and_is_silent_without_stores(job, arrivals, capsys):
     arrivals.send(record(0, message(3)))
