@@ -1,6 +1,8 @@
 """A Spark session tuned for these jobs. The library works with any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,3 +37,20 @@ def build_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for one block. A stream or a cache that begins in it keeps them."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -3,8 +3,7 @@
 import math
 import signal
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Event
 from typing import Self
 
@@ -12,10 +11,20 @@ from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from receiptflow.session import temporary_settings
+
 BatchFunction = Callable[[DataFrame, int], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_MIN_STATE_PARTITIONS = 8
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Evicting old state can wait for the next batch that has data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# A cluster that is still starting reports too few cores.
+_FEWEST_CORES = 8
 
 
 class RunningJob:
@@ -112,29 +121,14 @@ def start_batches(
 def start_updates(
     stream: DataFrame, process: BatchFunction, checkpoint: str, interval_seconds: float, drain: bool
 ) -> RunningJob:
-    """``start_batches`` for an aggregation, with its state in RocksDB and a partition per core.
+    """``start_batches`` for an aggregation. Its state is in RocksDB unless the session says where.
 
-    Spark fixes both at a query's first start. Whatever the session sets itself takes precedence.
+    Every state partition costs a task and a file per batch, so there is at most one per core.
+    Spark fixes their number at a query's first start.
     """
-    cores = stream.sparkSession.sparkContext.defaultParallelism
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(max(cores, _MIN_STATE_PARTITIONS)),
-        # Old state can wait for the next batch that has data.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    with _settings_unless_set(stream.sparkSession, defaults):
+    spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+    settings[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
+    with temporary_settings(spark, settings):
         return start_batches(stream, process, checkpoint, interval_seconds, drain)
-
-
-@contextmanager
-def _settings_unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -9,6 +9,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from receiptflow.session import temporary_settings
+
+# Otherwise even a tiny batch is cached in all shuffle partitions, at a task each for every use.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``.
@@ -36,7 +41,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
+    with temporary_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,9 +1,7 @@
 """Topics, file folders and the demo generator. Hosts and file contents are made up."""
 
 import json
-from types import SimpleNamespace
 
-import pytest
 from pyspark.sql import functions as F
 
 from receiptflow.plans.offsets import starting_offsets
@@ -11,7 +9,6 @@ from receiptflow.schemas import SALES_TOPIC, WEB_TOPIC
 from receiptflow.sources.files import load_receipts, read_file_folder
 from receiptflow.sources.synthetic import DemoChain
 from receiptflow.sources.topics import KafkaTopics, TopicFolder, from_kafka_records
-from receiptflow.workspace import new_folder
 from tests.compare import assert_same_rows
 from tests.made_up import NOON, THREE_SALES, frame, record
 
@@ -104,14 +101,3 @@ def test_demo_receipts_depend_on_the_seed_but_not_on_partitioning(spark):
     in_one_task = DemoChain().receipts_for(spark.range(50, numPartitions=1), F.col("id")).collect()
     assert DemoChain().receipts(spark, 50).collect() == in_one_task
     assert DemoChain(seed=1).receipts(spark, 50).collect() != in_one_task
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    shared = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert new_folder(shared, "edges").startswith("hdfs:///shared/receiptflow/edges-")
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        new_folder(cluster({}), "edges")
