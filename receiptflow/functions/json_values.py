@@ -8,8 +8,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from receiptflow.functions.binding import bind
+from receiptflow.session import set_unless_set
 
-_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 # By default Spark refuses numbers of over a thousand digits, though they are standard JSON.
 _ANY_NUMBER = {"maxNumLen": str(2**31 - 1)}
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
@@ -18,8 +18,7 @@ _ENDLESS_NUMBER = rf"(?<=[\s:,\[])(?=[-+.\deE]{{1000}}){_NUMBER}(?=[\s,\]}}])"
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of an object's repeated field names count, unless the session forbids them."""
-    if spark.conf.get(_REPEATED_NAMES, None) is None:
-        spark.conf.set(_REPEATED_NAMES, "true")
+    set_unless_set(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 def utf8(value: Column) -> Column:

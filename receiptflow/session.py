@@ -6,19 +6,21 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to whatever spark-submit or the cluster sets.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default encoding of timestamps has no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the following aggregation one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are aggregated for thousands of stores per task; by default Spark sorts beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Recording a Python call site for every expression triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _CHANGING_SETTINGS = RLock()
@@ -31,14 +33,21 @@ def build_session(
     if running := SparkSession.getActiveSession():
         return running
     builder = SparkSession.builder.appName("receiptflow")
-    builder = builder.config(map={**SETTINGS, **(settings or {})})
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
+    set_unless_set(spark, _SQL_DEFAULTS)
     return spark
 
 
+def set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for one block. A stream or a cache that begins in it keeps them."""

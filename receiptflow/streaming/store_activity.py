@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from receiptflow.operators.messages import decode_messages, is_valid
 from receiptflow.operators.totals import total
 from receiptflow.sinks.ledger import Changes, Ledger, replacing
+from receiptflow.streaming.incremental import unapplied_batch
 from receiptflow.streaming.job import RunningJob, start_updates
 
 
@@ -41,8 +42,9 @@ class StoreActivity(Ledger):
     def start(
         self, log: DataFrame, *, interval_seconds: float = 30, drain: bool = False
     ) -> RunningJob:
-        def upsert(changed: DataFrame, _: int) -> None:
-            self.commit(Changes(append={"profiles": changed}))
+        def upsert(changed: DataFrame, batch_id: int) -> None:
+            batch = unapplied_batch(self, batch_id)
+            self.commit(Changes(append={"profiles": changed}), batch=batch)
 
         self.create()
         profiles = activity_by_store(decode_messages(log).where(is_valid()))
