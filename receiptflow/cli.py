@@ -40,6 +40,7 @@ UPKEEP = {
     "truncate": DailyTarget.truncate,
     "drop": DailyTarget.drop,
     "recover": lambda daily: daily.recover(lenient_json),
+    "leftovers": lambda daily: print(*daily.leftovers(), sep="\n"),
 }
 
 
@@ -97,7 +98,7 @@ def report(options: Namespace) -> None:
 
 
 def upkeep(options: Namespace) -> None:
-    """Create, empty or drop the daily job's tables, or recover sales from their quarantine."""
+    """Create, empty or drop the daily tables, recover quarantined sales, or list unused folders."""
     UPKEEP[options.action](DailyTarget(build_session(), options.target, zone=options.zone))
 
 

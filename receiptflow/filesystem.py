@@ -21,6 +21,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def last_match(self, pattern: str) -> str | None:
         """The alphabetically last path that matches a glob pattern, if any does."""
         matches = self._files.globStatus(self._path(pattern))

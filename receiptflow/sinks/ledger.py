@@ -130,12 +130,22 @@ class Ledger:
     def drop(self) -> None:
         """Drop the tables and remove the data that this object wrote.
 
-        Data from earlier runs is unlisted but left in place, for the owner of ``path`` to remove.
+        Data from earlier runs is left in place, among the ``leftovers``.
         """
         dropped = Manifest(self.manifest().version + 1)
         self._publish(dropped)
         self._remove_own_paths(unused_since=dropped.version)
 
+    def leftovers(self) -> list[str]:
+        """The folders that no table uses. They can be deleted once no job or reader is running."""
+        parts = self.manifest().parts or {}
+        return [
+            f"{self.path}/{name}/{folder}"
+            for name in self.tables
+            for folder in self._files.names_in(f"{self.path}/{name}")
+            if all(folder != part.folder for part in parts.get(name, ()))
+        ]
+
     def read(self, name: str) -> DataFrame:
         """A table as committed now. Later commits do not change the returned DataFrame."""
         return self._read_parts(name, self._existing().parts[name])

@@ -31,4 +31,6 @@ def stream_parquet(
         # The file source takes folders and patterns only, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**(options or DEFAULT_BATCH_LIMIT)).parquet(path)
+    options = options or {}
+    limit = {} if "maxFilesPerTrigger" in options else DEFAULT_BATCH_LIMIT
+    return spark.readStream.schema(schema).options(**{**limit, **options}).parquet(path)

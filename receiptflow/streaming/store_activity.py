@@ -43,6 +43,7 @@ class StoreActivity(Ledger):
         self, log: DataFrame, *, interval_seconds: float = 30, drain: bool = False
     ) -> RunningJob:
         def upsert(changed: DataFrame, batch_id: int) -> None:
+            # Even a replayed batch is written, as Spark saves state only when a batch is read.
             batch = unapplied_batch(self, batch_id)
             self.commit(Changes(append={"profiles": changed}), batch=batch)
 

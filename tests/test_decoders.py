@@ -11,8 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from receiptflow.functions.decoders import column_decoder, lenient_json, strict_json
+from receiptflow.operators.audits import field_profile
 from receiptflow.operators.messages import decode_messages, fail_on_invalid
 from receiptflow.schemas import RECEIPT
+from receiptflow.sources.files import split_files
+from tests.compare import assert_same_rows
+from tests.made_up import frame, record
 
 ITEM = '{"item_id": 1, "quantity": 2, "total_price_paid": 3.5}'
 
@@ -214,6 +218,30 @@ def test_decoder_written_in_python(spark):
     ]
 
 
+def test_field_profile_counts_the_last_of_a_repeated_name_and_only_standard_json(spark):
+    values = ['{"a": 1, "a": "x", "items": [{"é": [], "é": null}, {"é": null}, 3]}']
+    values += [with_price("NaN"), STANDARD + "}", f"[{STANDARD}]"]
+    log = frame(spark, "receipt_log", [record(*numbered) for numbered in enumerate(values)])
+    assert_same_rows(
+        field_profile(log).drop("topic"),
+        [
+            ("receipt", "a", "string", 1, 1),
+            ("receipt", "items", "array", 1, 1),
+            ("item", "é", "null", 2, 1),
+        ],
+    )
+
+
+def test_an_element_of_a_file_is_judged_like_the_same_message_on_a_topic(spark):
+    cases = [(value, reason) for value, reason in REASONS if reason in (None, "bad_store_id")]
+    files = frame(spark, "receipt_files", [(1, f"[{', '.join(value for value, _ in cases)}]")])
+    elements = split_files(files).orderBy("element_no").collect()
+    rows = decode(spark, [element.message for element in elements])
+    as_sent = decode(spark, [value for value, _ in cases])
+    assert [row.reason for row in rows] == [reason for _, reason in cases]
+    assert [row.amount for row in rows] == [row.amount for row in as_sent]
+
+
 def python_sale(value):
     """Store and amount of a usable message according to Python's parser, otherwise None."""
 
