@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from receiptflow.functions.dates import interval_number, utc_date
 from receiptflow.functions.numbers import sum_or_zero
 from receiptflow.functions.offset_bits import BLOCK_SIZE, block_of, block_start
-from receiptflow.operators.messages import decode_messages, distinct_messages, distinct_sales
+from receiptflow.operators.messages import (
+    decode_messages,
+    distinct_messages,
+    distinct_sales,
+    is_valid,
+)
 from receiptflow.operators.offsets import below
 from receiptflow.operators.skew import SLICE, with_preceding
 from receiptflow.operators.totals import daily_totals
@@ -58,8 +63,11 @@ def ordered_upserts(log: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def upsert_counts(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """How many offset rows and totals rows each batch writes, and for how many stores."""
+    valid = decode_messages(log, store_id_type="int").where(is_valid())
     totals_rows = (
-        transactions(log, ranges)
+        _in_ranges(distinct_messages(valid, "store_id"), _pieces(ranges, log))
+        .select(*TRANSACTION, "store_id")
+        .distinct()
         .groupBy("batch_time")
         .agg(F.count("*").alias("total_upserts"), F.count_distinct("store_id").alias("store_count"))
     )

@@ -10,30 +10,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptflow.functions.dates import interval_number, shifted
-from receiptflow.operators.totals import total
 
-COLUMNS = "first_at timestamp, last_at timestamp, receipt_count bigint, total_sales_price double"
 
-
-def short_spells(sales: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+def short_spells(sales: DataFrame, keys: Sequence[str], gap: timedelta, *sums: Column) -> DataFrame:
     """Condense receipts within fixed intervals as long as the gap, which no spell can end in.
 
     This aggregates before the shuffle and leaves even the busiest key one row per interval.
     """
     return (
         sales.groupBy(*keys, interval_number("received_at", gap).alias("interval"))
-        .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("receipt_count"),
-            total(),
-        )
+        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), *sums)
         .drop("interval")
     )
 
 
 def merge_spells(spells: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Join the spells of a key that overlap or lie at most ``gap`` apart."""
+    """Join the spells of a key that overlap or lie at most ``gap`` apart, adding their sums."""
+    sums = [name for name in spells.columns if name not in (*keys, "first_at", "last_at")]
     in_order = Window.partitionBy(*keys).orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_at") <= shifted("reached", gap)
@@ -42,11 +35,7 @@ def merge_spells(spells: DataFrame, keys: Sequence[str], gap: timedelta) -> Data
         spells.withColumn("reached", reached)
         .withColumn("first_at", start)
         .groupBy(*keys, "first_at")
-        .agg(
-            F.max("last_at").alias("last_at"),
-            F.sum("receipt_count").alias("receipt_count"),
-            F.sum("total_sales_price").alias("total_sales_price"),
-        )
+        .agg(F.max("last_at").alias("last_at"), *(F.sum(name).alias(name) for name in sums))
     )
 
 

@@ -24,7 +24,7 @@ class StoreSilences(IncrementalJob):
     """
 
     tables = {
-        "spells": Table(f"store_id bigint, {spells.COLUMNS}"),
+        "spells": Table("store_id bigint, first_at timestamp, last_at timestamp"),
         "alerts": Table("store_id bigint, last_seen timestamp, resumed_at timestamp"),
     }
 
@@ -34,7 +34,7 @@ class StoreSilences(IncrementalJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         store_id = F.when(is_valid(), F.col("store_id")).alias("store_id")
-        return decode_messages(rows).select(store_id, "received_at", "amount")
+        return decode_messages(rows).select(store_id, "received_at")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         new = spells.short_spells(batch, _STORE, self.max_pause)

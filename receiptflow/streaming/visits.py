@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from receiptflow.operators import spells
 from receiptflow.operators.calendar import time_span
 from receiptflow.operators.receipts import countable_receipts
+from receiptflow.operators.totals import total
 from receiptflow.sinks.ledger import Changes, Table, add_up
 from receiptflow.streaming.incremental import IncrementalJob
 
@@ -27,7 +28,9 @@ class CustomerVisits(IncrementalJob):
 
     tables = {
         "visits": Table(
-            f"store_id bigint, customer_id bigint, {spells.COLUMNS}", _net_of_withdrawals
+            """store_id bigint, customer_id bigint, first_at timestamp, last_at timestamp,
+            receipt_count bigint, total_sales_price double""",
+            _net_of_withdrawals,
         )
     }
 
@@ -40,7 +43,8 @@ class CustomerVisits(IncrementalJob):
         return known.select(*_VISITOR, "received_at", "amount")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return spells.short_spells(batch, _VISITOR, self.gap)
+        receipt_count = F.count("*").alias("receipt_count")
+        return spells.short_spells(batch, _VISITOR, self.gap, receipt_count, total())
 
     def changes(self, batch: DataFrame) -> Changes:
         reach = time_span(batch, "first_at", "last_at").widened(self.gap, self.gap)
