@@ -8,6 +8,7 @@ gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from receiptflow.operators.skew import join_hot_keys_apart
 from receiptflow.workspace import materialize
 
 
@@ -17,32 +18,36 @@ def smallest_reachable(links: DataFrame, one_end: str, other_end: str) -> DataFr
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
     edges = materialize(ends.where(F.col("high") != F.col("low")), "edges")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+    while count := _unsettled_edges(edges):
+        edges = materialize(_small_star(_large_star(edges, count), count), "edges")
     return edges.toDF("node", "root")
 
 
-def _lowest_neighbours(edges: DataFrame, node_as: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node_as)).agg(F.min("low").alias("lowest"))
+def _with_lowest(edges: DataFrame, end: str, neighbours: DataFrame, count: int) -> DataFrame:
+    """Add the ``lowest`` of the ``neighbours`` of each edge's ``end``, which may be a hub."""
+    lowest = neighbours.groupBy(F.col("node").alias(end)).agg(
+        F.min("neighbour").alias("lowest"), F.count("*").alias("facts")
+    )
+    return join_hot_keys_apart(edges, lowest, end, 2 * count)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand every node's higher neighbours on to its lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
+    """Hand every node's higher neighbours on to the lowest of itself and its neighbours."""
+    neighbours = edges.select(F.explode(F.array("high", "low")), "low").toDF("node", "neighbour")
+    return _with_lowest(edges, "low", neighbours, count).select("high", "lowest").toDF("high", "low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = _with_lowest(edges, "high", edges.toDF("node", "neighbour"), count)
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a lower one has no other edge."""
+def _unsettled_edges(edges: DataFrame) -> int:
+    """The number of edges, or 0 once every node that points to a lower one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(
-        F.count("*").alias("edges"), F.max("points_down").alias("leaf")
-    )
-    return nodes.where((F.col("leaf") == 1) & (F.col("edges") > 1)).isEmpty()
+    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.sum("points_down").alias("down"))
+    off_star = (F.col("down") > 0) & (F.col("edges") > 1)
+    count, unsettled = nodes.agg(F.sum("down"), F.bool_or(off_star)).first()
+    return count if unsettled else 0

@@ -9,6 +9,7 @@ from receiptflow.functions.offset_bits import BLOCK_SIZE, bit_of, block_of, hold
 from receiptflow.workspace import materialize
 
 BROADCAST_ROWS = 500_000
+HOT_KEYS = 10_000
 SALTS = 32
 SLICE = "slice"
 
@@ -35,6 +36,22 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_hot_keys_apart(facts: DataFrame, lookup: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """Inner join to a lookup that has one row per key and is too large to copy for salting.
+
+    The lookup's column ``facts`` says how many facts have the key, and ``most_rows`` bounds its
+    size. Beyond ``BROADCAST_ROWS`` only the ``HOT_KEYS`` busiest keys are broadcast. Any other key
+    then holds less than one in that many facts, and only those facts are shuffled.
+    """
+    if most_rows <= BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup.drop("facts")), key)
+    lookup = materialize(lookup, "lookup")
+    busiest = lookup.orderBy(F.desc("facts"), key).limit(HOT_KEYS).drop("facts")
+    hot = F.broadcast(materialize(busiest, "hot-keys"))
+    others = facts.join(hot, key, "left_anti").join(lookup.drop("facts"), key)
+    return facts.join(hot, key).unionByName(others)
+
+
 def narrow_to(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shed most facts whose keys do not occur in ``wanted``, before an exact step shuffles them.
 
