@@ -17,11 +17,11 @@ from receiptflow.llm.chunks import Batches
 from receiptflow.llm.documents import document_key, join_findings, whole_text
 from receiptflow.llm.pivots import CELL_SIZE, link_fingerprints
 from receiptflow.operators.components import smallest_reachable
+from receiptflow.operators.skew import join_hot_keys_apart
 from receiptflow.workspace import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-LARGEST_GROUPS = 10_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -53,17 +53,18 @@ def near_duplicate_groups(
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
     schema = texts.select("key", F.lit(0).cast("bigint").alias("fingerprint")).schema
     rows = materialize(texts.mapInArrow(partial(_fingerprints, shingle_words), schema), "simhash")
-    classes = materialize(
-        rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("size")),
-        "simhash-classes",
-    )
+    size = F.count("*").alias("facts")
+    classes = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("key"), size), "classes")
+    count = classes.count()
+
     links = link_fingerprints(classes.select("fingerprint"), max_distance, cell_size)
     roots = smallest_reachable(links, "one", "other").toDF("fingerprint", "root")
     rooted = classes.join(roots, "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
-    groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("size"))
-    leaders = materialize(_with_leader(rooted, groups, "root"), "simhash-leaders")
-    return _with_leader(rows, leaders, "fingerprint").select("key", "fingerprint", "leader")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = rooted.groupBy("root").agg(F.min("key").alias("leader"), size)
+    leaders = join_hot_keys_apart(rooted.drop("key"), groups, "root", count).drop("root")
+    led = join_hot_keys_apart(rows, leaders, "fingerprint", count)
+    return led.select("key", "fingerprint", "leader")
 
 
 def drop_near_duplicates(docs: DataFrame, **grouping) -> DataFrame:
@@ -88,16 +89,3 @@ def _fingerprints(shingle_words: int, batches: Batches) -> Batches:
     for batch in batches:
         values = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
         yield pa.record_batch({"key": batch["key"], "fingerprint": pa.array(values, pa.int64())})
-
-
-def _with_leader(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Give each member its group's ``leader`` without sending a large group to one task.
-
-    The ``LARGEST_GROUPS`` by ``size`` are broadcast. Any other group then holds less than one in
-    that many members, and only those members are shuffled.
-    """
-    largest = groups.orderBy(F.desc("size"), key).limit(LARGEST_GROUPS).select(key, "leader")
-    others = members.join(F.broadcast(largest), key, "left_anti")
-    return members.join(F.broadcast(largest), key).unionByName(
-        others.join(groups.select(key, "leader"), key)
-    )
