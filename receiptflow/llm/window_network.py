@@ -1,8 +1,8 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
-The neighbours' embeddings pass through one tanh layer. The softmax has two levels, first over
-classes of tokens and then within the class, so a prediction costs the square root of the vocabulary
-and is still exactly normalised.
+The neighbours' embeddings pass through one softsign layer. The softmax has two levels, first over
+classes of tokens and then within the class, so a prediction costs about the square root of the
+vocabulary and is still exactly normalised. Frequent tokens have low ids and small classes.
 """
 
 import math
@@ -12,32 +12,37 @@ from itertools import pairwise
 
 import numpy as np
 
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class Shape:
-    """``reach`` tokens are seen on each side; there are ``classes`` classes of as many tokens."""
+    """``reach`` tokens are seen on each side. Class ``c`` begins at the id ``growth * c**2``."""
 
     reach: int = 2
     embedding: int = 16
     hidden: int = 32
-    classes: int = 128
+    classes: int = 64
+    growth: int = 2
 
     @property
     def vocabulary(self) -> int:
         """The number of token ids. It is itself the id of what lies beyond a text's ends."""
-        return self.classes**2
+        return self.growth * self.classes**2
+
+    @property
+    def class_starts(self) -> np.ndarray:
+        return self.growth * np.arange(self.classes + 1) ** 2
 
     @property
     def layers(self) -> dict[str, tuple[int, ...]]:
-        """Output table ``classes``, the last, chooses the class; the others choose within one."""
+        """There is an output for each token id, and after those one for each class."""
         return {
             "embeddings": (self.vocabulary + 1, self.embedding),
             "mix": (2 * self.reach * self.embedding, self.hidden),
             "mix_bias": (self.hidden,),
-            "outputs": (self.classes + 1, self.classes, self.hidden),
-            "output_bias": (self.classes + 1, self.classes, 1),
+            "outputs": (self.vocabulary + self.classes, self.hidden),
+            "output_bias": (self.vocabulary + self.classes, 1),
         }
 
     @property
@@ -62,8 +67,9 @@ class WindowNetwork:
         network, random = cls(shape), np.random.default_rng(seed)
         network.embeddings[:] = random.normal(0, 0.1, network.embeddings.shape)
         network.mix[:] = random.normal(0, len(network.mix) ** -0.5, network.mix.shape)
-        by_class = counts.reshape(shape.classes, shape.classes) + 1 / shape.vocabulary
-        network.output_bias[..., 0] = np.log(np.vstack([by_class, by_class.sum(axis=1)]))
+        by_token = counts + 1 / shape.vocabulary
+        by_class = np.add.reduceat(by_token, shape.class_starts[:-1])
+        network.output_bias[:, 0] = np.log(np.concatenate([by_token, by_class]))
         return network
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -87,7 +93,7 @@ class WindowNetwork:
             slope.outputs[table] += errors @ hidden[rows]
             slope.output_bias[table] += errors.sum(axis=1, keepdims=True)
             hidden_slope[rows] += errors.T @ self.outputs[table]
-        hidden_slope *= 1 - hidden**2
+        hidden_slope *= (1 - np.abs(hidden)) ** 2
         slope.mix[:] = inputs.T @ hidden_slope
         slope.mix_bias[:] = hidden_slope.sum(axis=0)
         cells = contexts.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
@@ -96,22 +102,24 @@ class WindowNetwork:
 
     def _encode(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), len(self.mix))
-        return inputs, np.tanh(inputs @ self.mix + self.mix_bias)
+        mixed = inputs @ self.mix + self.mix_bias
+        return inputs, mixed / (1 + np.abs(mixed))
 
-    def _logits(self, table: int, hidden: np.ndarray) -> np.ndarray:
+    def _logits(self, table: slice, hidden: np.ndarray) -> np.ndarray:
         """One column for each row of ``hidden``, shifted so that its largest value is 0."""
         logits = self.outputs[table] @ hidden.T
         logits += self.output_bias[table]
         logits -= logits.max(axis=0)
         return logits
 
-    def _decisions(self, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Both choices of every target, as an output table, some rows and what they choose."""
-        classes, members = np.divmod(targets, self.shape.classes)
-        by_class = np.argsort(classes.astype(np.uint16), kind="stable")
-        bounds = classes[by_class].searchsorted(np.arange(self.shape.classes + 1))
-        for table, (start, end) in enumerate([*pairwise(bounds), (0, len(targets))]):
-            choices = members if table < self.shape.classes else classes
-            for first in range(start, end, _ROWS_AT_ONCE):
-                rows = by_class[first : min(first + _ROWS_AT_ONCE, end)]
-                yield table, rows, choices[rows]
+    def _decisions(self, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Both choices of every target, as a table of outputs, some rows and what they choose."""
+        starts = self.shape.class_starts
+        classes = np.sqrt(targets // self.shape.growth).astype(np.uint16)
+        members, by_class = targets - starts[classes], np.argsort(classes, kind="stable")
+        groups = np.split(by_class, np.bincount(classes, minlength=self.shape.classes).cumsum())
+        within = [(slice(*ids), rows, members) for ids, rows in zip(pairwise(starts), groups)]
+        for table, rows, choices in [(slice(starts[-1], None), by_class, classes), *within]:
+            for first in range(0, len(rows), _ROWS_AT_ONCE):
+                some = rows[first : first + _ROWS_AT_ONCE]
+                yield table, some, choices[some]
