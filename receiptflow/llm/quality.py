@@ -1,6 +1,7 @@
 """Judge documents by simple rules and by a hashed n-gram likelihood ratio, in column expressions.
 
-Words and word pairs are hashed into buckets. One multinomial over the buckets is counted on trusted
+Words, word pairs and the last two characters of words are hashed into buckets; the endings tell
+something even about words never seen. One multinomial over the buckets is counted on trusted
 documents and one on the whole raw corpus; a document's score is the mean log-ratio of its n-grams.
 See Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Instead of
 resampling, one threshold decides for every document. No text is ever shuffled.
@@ -25,7 +26,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 # The trusted multinomial is smoothed with this many n-grams per bucket, drawn like the raw corpus.
-SMOOTHING = 2
+SMOOTHING = 0.5
 # Weights are whole millionths, so that a sum does not depend on the order of its terms.
 _UNIT = 1_000_000
 _BLANKS = r"\x20\x09-\x0D"
@@ -60,10 +61,11 @@ def fit_quality_model(
         .withColumn("target", F.col("trusted") & (F.pmod(F.hash("doc_id"), 4) > 0))
     )
     sample, texts = materialize(sample, "labels"), ids_and_texts(docs)
-    ngrams = bind(_hashed(_words(F.col("text"))), lambda words: F.concat(words, _pairs(words)))
     counts = (
-        texts.join(F.broadcast(sample), "doc_id", "left")
-        .select("target", F.explode(ngrams).alias("ngram"))
+        _with_ngrams(texts.join(F.broadcast(sample), "doc_id", "left"))
+        # An inner explode would have Spark work out all n-grams once more, to filter on them.
+        .select("target", F.explode_outer("ngrams").alias("ngram"))
+        .dropna(subset="ngram")
         .groupBy(F.pmod("ngram", buckets))
         .agg(F.count_if("target"), F.count("*"))
     )
@@ -127,36 +129,32 @@ def _measured(texts: DataFrame, weights: Sequence[int], carried: str) -> DataFra
         "n_dup_lines": bind(lines, _surplus),
         "n_repeat_words": bind(F.col("pairs"), _repeated_words),
     }
-    measured = (
-        texts.withColumn("words", _words(text))
-        .withColumn("hashes", _hashed(words))
-        .withColumn("pairs", _pairs(F.col("hashes")))
-        .select(
-            carried,
-            *(measure.cast("bigint").alias(name) for name, measure in measures.items()),
-            _mean_weight(F.concat("hashes", "pairs"), weights).alias("score"),
-        )
+    measured = _with_ngrams(texts).select(
+        carried,
+        *(measure.cast("bigint").alias(name) for name, measure in measures.items()),
+        _mean_weight(F.col("ngrams"), weights).alias("score"),
     )
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_BLANKS}]"), "")
-
-
-def _hashed(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _with_ngrams(texts: DataFrame) -> DataFrame:
+    """Add the ``words``, the hashes of their ``pairs``, and those of all ``ngrams``."""
+    hashes = F.col("hashes")
+    pairs = F.transform(_all_but_last(hashes, 1), lambda word, at: F.xxhash64(word, hashes[at + 1]))
+    endings = F.transform("words", lambda word: F.hash(F.substring(word, -2, 2)).cast("bigint"))
+    return (
+        texts.withColumn("words", F.array_remove(F.split("text", f"[{_BLANKS}]"), ""))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("pairs", pairs)
+        .withColumn("ngrams", F.concat(hashes, "pairs", endings))
+    )
 
 
 def _all_but_last(values: Column, count: int) -> Column:
     return F.slice(values, 1, F.greatest(F.size(values) - count, F.lit(0)))
 
 
-def _pairs(hashes: Column) -> Column:
-    return F.transform(_all_but_last(hashes, 1), lambda word, at: F.xxhash64(word, hashes[at + 1]))
-
-
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
