@@ -38,6 +38,8 @@ TAG_COST = 10.0
 # What is assumed about a feature weighs as much as this many labelled tokens.
 PRIOR_TOKENS = 20
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+AMONG_LINKS, AT_BREAK, IN_PROSE = "among links", "at a break", "in prose"
+_FLOWING = PROSE | INLINE
 
 
 class Feature(NamedTuple):
@@ -46,7 +48,7 @@ class Feature(NamedTuple):
     is_word: bool
     element: str
     place: str
-    among_links: bool
+    setting: str
 
 
 Weights = Mapping[tuple, float]
@@ -54,7 +56,7 @@ Weights = Mapping[tuple, float]
 
 def learn_weights(pages: DataFrame) -> Weights:
     """The weight of every feature seen in the labelled ones among all ``pages``."""
-    fields = "is_word boolean, element string, place string, among_links boolean"
+    fields = "is_word boolean, element string, place string, setting string"
     counts = (
         pages.select(whole_text("html").alias("html"))
         .mapInArrow(_count_features, f"{fields}, content bigint, total bigint")
@@ -117,28 +119,33 @@ def _marked_zone(tokens: Sequence[Token]) -> str | None:
 
 
 def _features(tokens: Sequence[Token], marked: str | None) -> list[tuple]:
-    """The fields of each token's ``Feature``. A block is among links if most of its words are."""
+    """The fields of each token's ``Feature``.
+
+    A block is among links if most of its words are. The tags between two words are at a break if
+    any of them is more than a paragraph, a list or formatting.
+    """
     linked = Counter()
     for token in tokens:
         if token.words:
             linked[token.block] += token.words if token.in_link else -token.words
     places = {marked: INSIDE, FORM: FURNITURE, FURNITURE: FURNITURE}
-    elsewhere = OUTSIDE if marked else UNMARKED
-    return [
-        (text is not None, element, places.get(zone, elsewhere), linked.get(block, 0) > 0)
-        for element, zone, block, text, _, _ in tokens
-    ]
+    elsewhere, features = OUTSIDE if marked else UNMARKED, []
+    for _, run in groupby(tokens, lambda token: token.words > 0):
+        run = list(run)
+        flows = all(token.text or token.element in _FLOWING for token in run)
+        for element, zone, block, text, _, _ in run:
+            setting = AMONG_LINKS if linked.get(block, 0) > 0 else IN_PROSE if flows else AT_BREAK
+            features.append((text is not None, element, places.get(zone, elsewhere), setting))
+    return features
 
 
 def _assumed_share(feature: Feature) -> float:
     """How likely a token is content before any page was seen."""
     if feature.place != UNMARKED:
         return 0.999 if feature.place == INSIDE else 0.001
-    if feature.among_links:
-        return 0.1
-    if feature.is_word or feature.element in PROSE | INLINE:
-        return 0.98
-    return 0.8 if feature.element in TABLE else 0.2
+    if feature.setting != AT_BREAK:
+        return 0.98 if feature.setting == IN_PROSE else 0.1
+    return 0.8 if feature.element in _FLOWING or feature.element in TABLE else 0.2
 
 
 def _weight(feature: Feature, content: int = 0, total: int = 0) -> float:
