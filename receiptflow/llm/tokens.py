@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from receiptflow.llm.chunks import Batches, chunks
 from receiptflow.llm.documents import ids_and_texts
@@ -18,6 +18,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 REMEMBERED_WORDS = 2_000_000
 _IDS = pa.list_(pa.uint32())
+_WORDS_PER_CALL = 500
 _PROBE = "Two  words,\n\tand 42 more: it's naïve ! "
 
 
@@ -53,21 +54,32 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        probe = pa.array([_PROBE])
         marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self.by_word = bool(marks_ends) and self._word_by_word(probe) == self._whole(probe)
+        in_words = [token for word in _PROBE.split() for token in self._ids_of(word)]
+        self.by_word = bool(marks_ends) and in_words == self._ids_of(_PROBE)
+        if self.by_word:
+            # No word holds a line end, so as a token of its own it can part many in one call.
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        # The library's own cache outlives its tokenizer, and so would grow with every task.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return self._word_by_word(texts) if self.by_word else self._whole(texts)
+        if self.by_word:
+            return self._word_by_word(texts)
+        return pa.array([np.uint32(self._ids_of(text.as_py())) for text in texts], _IDS)
 
-    def _whole(self, texts: pa.Array) -> pa.ListArray:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        parts = [
-            pa.array([encoding.ids for encoding in encode(chunk["text"].to_pylist())], _IDS)
-            for chunk in chunks([pa.record_batch({"text": texts})], size=2**14)
-        ]
-        return pa.chunked_array(parts, _IDS).combine_chunks()
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _ids_of_each(self, words: pa.Array) -> pa.ListArray:
+        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        parts = (np.uint32(self._ids_of("\n".join(group.to_pylist()) + "\n")) for group in groups)
+        ids = np.concatenate([np.uint32([]), *parts])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -80,7 +92,7 @@ class Encoder:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._whole(words.take(new))])
+        ids = pa.concat_arrays([self._ids, self._ids_of_each(words.take(new))])
         self._words = pa.concat_arrays([self._words, words.take(new)])[:REMEMBERED_WORDS]
         self._ids = ids[:REMEMBERED_WORDS]
         return ids.take(places)
