@@ -20,7 +20,8 @@ UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 1000
 TEXT_PROFILE_SIZE = 300
 MAX_LANGUAGES = 1000
-MIN_SCORE = 0.3
+# Random letters, and an unknown language in a known script, score about 0.3.
+MIN_SCORE = 0.4
 # An n-gram is its code points packed into one number, 21 bits each; a blank marks a word's edge.
 _BITS = 21
 _EDGE = ord(" ")
@@ -75,8 +76,8 @@ def predicted_language(profiles: Profiles) -> Column:
 def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, unchanged, whose text scores above ``min_score`` in some language.
 
-    Texts without a letter go, and so do those in a script or language that no profile knows. With
-    no profiles there is nothing to hold a text against, and all that have a letter stay.
+    Texts without a letter go, and so do those far from every profile, such as in another script.
+    With no profiles there is nothing to hold a text against, and all that have a letter stay.
     """
     if not profiles:
         return docs.where(whole_text().rlike(r"\p{L}"))

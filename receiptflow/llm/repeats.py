@@ -26,7 +26,8 @@ UNIT_ENDS = {
     # Lines, cut again after each sentence: a passage pasted into the middle of a line is found too.
     "sentence": r"[\n.?!。？！](?:(?<=[\n。？！])|[^\w\s]{0,3}+\s)\s*+",
 }
-MIN_WORDS = 20
+# Half of a 50-word passage, whose first and last unit are often run together with other text.
+MIN_WORDS = 25
 _UNIT_SCHEMA = pa.schema(
     [
         *((name, pa.int64()) for name in ("doc_id", "text_hash", "digest")),
@@ -70,7 +71,8 @@ def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = MIN_WOR
         .distinct()
         .withColumn("kept_before", kept_before)
         .groupBy(*document, "kept_before")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+        .agg(F.min("start"), F.max("end"), F.sum("words"))
+        .toDF(*document, "kept_before", "start", "end", "words")
     )
     key = key_from(F.col("doc_id"), F.col("text_hash")).alias("key")
     return stretches.where(F.col("words") >= min_words).select(key, "start", "end", "words")
