@@ -119,7 +119,8 @@ def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[Items]:
     block, size = [], 0
-    for item_id, text in items.select(F.col("item_id").cast("bigint"), whole_text()).toLocalIterator():
+    texts = items.select(F.col("item_id").cast("bigint"), whole_text())
+    for item_id, text in texts.toLocalIterator():
         block.append((item_id, text))
         size += len(text) + 1
         if size >= block_chars:

@@ -60,7 +60,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> Iterator[Slots]:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with a ``sequence_id`` from 0 and an ``offset`` there that leaves no gaps.
 
-    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, as ``token_pieces``
+    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``, as ``token_pieces``
     gives them. It is computed once. Its other columns are carried through one shuffle, so drop the
     ids first if only the layout is wanted; columns named like the two new ones are replaced.
     Repeated rows and null ids get slots of their own. Pieces of equal length are ranked by a hash
@@ -78,9 +78,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rank = F.col("number")
     takes = (F.col("group") == plan.length) & (rank >= plan.first_rank) & (rank < plan.end_rank)
     place = rank - plan.first_rank
+    sequences_before = F.call_function("div", place, plan.per_sequence)
     return ranked.join(F.broadcast(plan), takes).select(
         "row.*",
-        (plan.first_sequence + F.call_function("div", place, plan.per_sequence)).alias("sequence_id"),
+        (plan.first_sequence + sequences_before).alias("sequence_id"),
         (plan.first_offset + place % plan.per_sequence * plan.length).alias("offset"),
     )
 

@@ -59,7 +59,7 @@ def passes_mod_97(account: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return bind(_digits(value), lambda digits: F.length(digits).between(13, 19) & passes_luhn(digits))
+    return F.length(_digits(value)).between(13, 19) & passes_luhn(_digits(value))
 
 
 def _is_iban(value: Column) -> Column:

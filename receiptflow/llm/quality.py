@@ -177,7 +177,7 @@ def _repeated_words(pairs: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
+            return window["hash"].isin(*(F.get(ordered, at + step)["hash"] for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -188,7 +188,7 @@ def _repeated_words(pairs: Column) -> Column:
         return F.aggregate(F.transform(starts, until_next), F.lit(0), lambda total, n: total + n)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
+        placed = F.transform(windows, lambda h, at: F.struct(h.alias("hash"), at.alias("start")))
         starts = bind(F.sort_array(placed), repeated_starts)
         return F.when(_surplus(windows) > 0, bind(starts, covered)).otherwise(0)
 

@@ -54,7 +54,8 @@ def near_duplicate_groups(
     schema = texts.select("key", F.lit(0).cast("bigint").alias("fingerprint")).schema
     rows = materialize(texts.mapInArrow(partial(_fingerprints, shingle_words), schema), "simhash")
     size = F.count("*").alias("facts")
-    classes = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("key"), size), "classes")
+    classes = rows.groupBy("fingerprint").agg(F.min("key").alias("key"), size)
+    classes = materialize(classes, "simhash-classes")
     count = classes.count()
 
     links = link_fingerprints(classes.select("fingerprint"), max_distance, cell_size)

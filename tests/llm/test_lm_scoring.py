@@ -60,7 +60,7 @@ def test_the_gradient_equals_finite_differences(network):
         return -WindowNetwork(SHAPE, weights).log_probabilities(contexts, targets).mean()
 
     steps = np.eye(SHAPE.parameters) * 1e-6
-    slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-6 for step in steps]
+    slopes = [(loss(network.weights + by) - loss(network.weights - by)) / 2e-6 for by in steps]
     assert network.gradient(contexts, targets) == pytest.approx(slopes, abs=1e-5)
 
 
@@ -73,7 +73,8 @@ def test_held_out_words_are_predicted_from_either_side(model):
 def test_shuffled_and_unknown_words_score_worse(spark, model):
     text = pairs("held out")
     shuffled = " ".join(random.Random(1).sample(text.split(), 80))
-    rows = sorted(score_documents(numbered_documents(spark, [text, shuffled, "zz"]), model).collect())
+    docs = numbered_documents(spark, [text, shuffled, "zz"])
+    rows = sorted(score_documents(docs, model).collect())
     assert rows[0].pseudo_perplexity < 1.2
     assert min(row.pseudo_perplexity for row in rows[1:]) > 16
 

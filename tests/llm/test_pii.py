@@ -49,7 +49,8 @@ def found_in(spark, texts, **options):
 
 def test_random_texts_give_the_spans_of_the_plain_patterns(spark, tmp_path):
     chance = random.Random(1)
-    scraps = [*"019.-+@ ()\né😀a", "a@b.c", "10.0.255.1", "0000255", "256", "+1 (555) 010-0000", CARD]
+    scraps = [*"019.-+@ ()\né😀a", "a@b.c", "10.0.255.1", "0000255", "256"]
+    scraps += ["+1 (555) 010-0000", CARD]
     texts = ["".join(chance.choices(scraps, k=chance.randint(0, 14))) for _ in range(4000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", f"7 {CARD}"]
     folder = write_corpus(tmp_path, documents=[document(*pair) for pair in enumerate(texts)])
@@ -93,7 +94,8 @@ def test_a_recognizer_of_your_own_needs_no_digit(spark):
 
 def test_long_runs_and_many_spans_are_searched_to_the_end(spark):
     tail = " a@b.example"
-    texts = ["7" * 300_000 + tail, "x" * 300_000 + tail, "c@d" + ".e" * 100_000, "é" + tail * 30_000]
+    texts = ["7" * 300_000 + tail, "x" * 300_000 + tail, "c@d" + ".e" * 100_000]
+    texts += ["é" + tail * 30_000]
     assert [len(spans) for spans in found_in(spark, texts)] == [1, 1, 1, 30_000]
     redacted = redact(numbered_documents(spark, texts[3:]), CERTAIN).first().text
     assert redacted == "é" + " [EMAIL]" * 30_000
@@ -101,7 +103,7 @@ def test_long_runs_and_many_spans_are_searched_to_the_end(spark):
 
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     cases = {
-        "﻿😀 a@b.example﻿, 10.0.0.1": "﻿😀 [EMAIL]﻿, [IP]",
+        "\ufeff😀 a@b.example\ufeff, 10.0.0.1": "\ufeff😀 [EMAIL]\ufeff, [IP]",
         "me@10.0.0.1.example and on": "[EMAIL] and on",
         f"{CARD}+1 555 010 0000!": "[CARD][PHONE]!",
         "nothing in 2024": "nothing in 2024",

@@ -60,7 +60,8 @@ def test_documents_with_hidden_labels_are_judged_right(spark, sample_tables, max
     model = fit_quality_model(docs, labels.where(~hidden), max_labels=max_labels)
     rows = judge_quality(docs, model).join(labels.where(hidden), "doc_id").collect()
     for quality in (0, 1):
-        right = [row.kept == quality for row in rows if row.quality == quality and not row.base_failed]
+        judged = [row for row in rows if row.quality == quality and not row.base_failed]
+        right = [row.kept == quality for row in judged]
         assert sum(right) >= 0.9 * len(right) > 0
 
 

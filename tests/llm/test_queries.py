@@ -9,8 +9,11 @@ from receiptflow.llm import queries
 from tests.compare import physical_plan
 from tests.llm.made_up import write_corpus
 
-QUERIES = [query for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")]
+QUERIES = [
+    query
+    for name, query in inspect.getmembers(queries, inspect.isfunction)
+    if query.__module__ == queries.__name__ and not name.startswith("_")
+]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

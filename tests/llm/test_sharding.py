@@ -31,7 +31,8 @@ def assert_gapless(rows):
 
 
 def test_shares_follow_the_weights_in_an_uneven_tree(spark):
-    layout = [Shard(0, "a", "x", 3), Shard(1, "a", "x"), Shard(2, "a", "y", 2), Shard(7, "b", "x", 6)]
+    layout = [Shard(0, "a", "x", 3), Shard(1, "a", "x"), Shard(2, "a", "y", 2)]
+    layout += [Shard(7, "b", "x", 6)]
     counts = Counter(shard for (shard,) in placements(spark, [*layout, Shard(3, "c", "z", 0)]))
     assert counts == {one.number: pytest.approx(2000 * one.weight, rel=0.06) for one in layout}
 
@@ -52,7 +53,8 @@ def test_copies_spread_and_a_ninth_shard_takes_its_share(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[document(*pair) for pair in enumerate(texts)])
     rows = sorted(queries.document_shards(spark, folder).collect())
 
-    assert [row[:4] for row in rows[:3]] == [(0, 1, 0, "key"), (1, 1, 0, "key"), (2, 3, 235179326, "key")]
+    assert [row[:3] for row in rows[:3]] == [(0, 1, 0), (1, 1, 0), (2, 3, 235179326)]
+    assert {row.law for row in rows} == {"key"}
     assert Counter(row.shard for row in rows) == dict.fromkeys(range(8), pytest.approx(375, abs=60))
     moved = [row.grown_shard for row in rows if row.grown_shard != row.shard]
     assert Counter(moved) == {8: pytest.approx(334, abs=60)}
