@@ -34,9 +34,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence, and a checksum of its token ids."""
+    """Cut every row into pieces of token ``ids``, each with its place in a training sequence."""
     pieces = tokens.token_pieces(docs, packing.CAPACITY)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
