@@ -6,6 +6,8 @@ or mistyped, and is then null.
 
 from collections.abc import Callable
 from functools import partial
+from math import inf
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,23 +19,28 @@ from receiptflow.functions.receipts import is_fully_priced
 from receiptflow.schemas import RECEIPT
 
 # The receipt schema with the type of each value left open.
-_OPEN_RECEIPT = "struct<store_id variant, customer_id variant, receipt_id variant, items variant>"
+_OPEN_HEADER = "store_id variant, customer_id variant, receipt_id variant"
 _OPEN_ITEMS = "array<struct<item_id variant, quantity variant, total_price_paid variant>>"
+_OPEN_PRICES = "array<struct<total_price_paid variant>>"
 
+# A bare NaN or Infinity as a price would stop the parser and hide the more telling fault, so it
+# is respelled as a string that no sender writes.
 _BARE_PRICE = r'"total_price_paid"[ \t\r\n]*:[ \t\r\n]*(?:NaN|-?Infinity)\b'
-_INFINITE_PRICE = '"total_price_paid": 1e999'
+_NOT_FINITE = "\ufdd0not finite"
 _QUOTED_STORE_ID = r"\A[0-9]+\z"
 _QUOTED_PRICE = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 class Decoder(NamedTuple):
-    """``judge`` maps bytes to a struct of ``reason``, ``repaired`` and ``receipt``.
+    """``judge`` maps bytes to a struct of ``reason``, ``repaired``, ``store_id``, ``prices`` and
+    whatever it has ``parsed``, from which ``complete`` makes the typed receipt.
 
-    ``reason`` is null for a usable message. A decoder that ``reads_json`` is spared the messages
-    in the standard layout, which are valid as they stand.
+    Totals need only the first step. ``reason`` is null for a usable message. A decoder that
+    ``reads_json`` is spared the messages in the standard layout, which are valid as they stand.
     """
 
     judge: Callable[[Column], Column]
+    complete: Callable[[Column], Column] = itemgetter("parsed")
     reads_json: bool = False
 
 
@@ -52,7 +59,7 @@ def column_decoder(parse: Callable[[Column], Column]) -> Decoder:
             .when(receipt["items"].isNull(), "missing_items")
             .when(~is_fully_priced(receipt["items"]), "bad_price")
         )
-        return _verdict(reason, F.lit(False), receipt)
+        return _verdict(reason, F.lit(False), receipt, receipt)
 
     return Decoder(lambda value: bind(parse(value).cast(RECEIPT), partial(check, value)))
 
@@ -60,42 +67,73 @@ def column_decoder(parse: Callable[[Column], Column]) -> Decoder:
 def _judge_json(value: Column, repair: bool) -> Column:
     as_utf8 = json.utf8(value)
     sent = F.coalesce(as_utf8, F.decode(value, "ISO-8859-1")) if repair else as_utf8
-    # A bare NaN or Infinity as a price would stop the parser and hide the more telling fault.
-    respelled = F.regexp_replace(sent, _BARE_PRICE, _INFINITE_PRICE)
+    respelled = F.regexp_replace(sent, _BARE_PRICE, f'"total_price_paid": "{_NOT_FINITE}"')
+    may_be_bare = value.cast("string").contains("NaN") | value.cast("string").contains("Infinity")
 
-    def verdict(text: Column, fields: Column, receipt: Column) -> Column:
-        items = receipt["items"]
+    def verdict(text: Column, fields: Column, sale: Column) -> Column:
+        in_items = F.array_size(F.filter(_prices_in(fields["items"]), _was_bare))
+        bare_elsewhere = F.regexp_count(sent, F.lit(_BARE_PRICE)) > F.coalesce(in_items, F.lit(0))
         reason = F.coalesce(
-            F.when(value.isNull(), "null_value").when(fields.isNull(), "malformed_json"),
-            F.when(receipt["store_id"].isNull(), _store_fault(fields["store_id"], text)),
-            F.when(~is_fully_priced(items), _item_fault(fields["items"], items)),
-            # Respelled and yet faultless: the bare word stood somewhere else than in an item.
-            F.when(text != sent, "malformed_json"),
+            F.when(value.isNull(), "null_value"),
+            F.when(fields.isNull() | (may_be_bare & bare_elsewhere), "malformed_json"),
+            F.when(sale["store_id"].isNull(), _store_fault(fields["store_id"], text)),
+            F.when(~is_fully_priced(sale["items"]), _item_fault(fields["items"], sale["items"])),
         )
         repaired = as_utf8.isNull() | _has_quoted_numbers(fields) if repair else F.lit(False)
-        return _verdict(reason, repaired, receipt)
+        return _verdict(reason, repaired, sale, fields)
 
     def read(text: Column) -> Column:
         return bind(
-            json.parse(text).try_cast(_OPEN_RECEIPT),
-            lambda fields: bind(_typed_receipt(fields, repair), partial(verdict, text, fields)),
+            _open_fields(text),
+            lambda fields: bind(_typed_sale(fields, repair), partial(verdict, text, fields)),
         )
 
-    return bind(respelled, read)
+    return bind(F.when(may_be_bare, respelled).otherwise(sent), read)
+
+
+def _complete_json(verdict: Column) -> Column:
+    """The receipt with each field that has its declared type, and null for any other."""
+
+    def typed_item(item: Column, price: Column) -> Column:
+        counts = json.as_integer(item["item_id"]), json.as_integer(item["quantity"], "int")
+        return F.when(item.isNotNull(), F.struct(*counts, price))
+
+    fields = verdict["parsed"]
+    return F.struct(
+        verdict["store_id"],
+        json.as_integer(fields["customer_id"]),
+        json.as_integer(fields["receipt_id"]),
+        F.zip_with(fields["items"].try_cast(_OPEN_ITEMS), verdict["prices"], typed_item),
+    ).cast(RECEIPT)
 
 
 # Standard JSON in UTF-8, with nothing coerced. The default of every job.
-strict_json = Decoder(partial(_judge_json, repair=False), reads_json=True)
+strict_json = Decoder(partial(_judge_json, repair=False), _complete_json, reads_json=True)
 # Also recovers Latin-1 bytes, and store ids or prices that were sent as text.
-lenient_json = Decoder(partial(_judge_json, repair=True), reads_json=True)
+lenient_json = Decoder(partial(_judge_json, repair=True), _complete_json, reads_json=True)
+
+
+def _verdict(reason: Column, repaired: Column, sale: Column, parsed: Column) -> Column:
+    return F.struct(
+        reason.alias("reason"),
+        repaired.alias("repaired"),
+        sale["store_id"].alias("store_id"),
+        sale["items"]["total_price_paid"].alias("prices"),
+        parsed.alias("parsed"),
+    )
 
 
-def _verdict(reason: Column, repaired: Column, receipt: Column) -> Column:
-    return F.struct(reason.alias("reason"), repaired.alias("repaired"), receipt.alias("receipt"))
+def _open_fields(text: Column) -> Column:
+    """The receipt's four fields as variants, or null if the text is not a standard object."""
+    deep = bind(
+        json.parse_deep_object(text, f"{_OPEN_HEADER}, items {_OPEN_ITEMS}"),
+        lambda fields: fields.withField("items", F.to_variant_object(fields["items"])),
+    )
+    return F.coalesce(json.parse(text).try_cast(f"struct<{_OPEN_HEADER}, items variant>"), deep)
 
 
-def _typed_receipt(fields: Column, repair: bool) -> Column:
-    """The receipt with each field that has its declared type, and null for any other."""
+def _typed_sale(fields: Column, repair: bool) -> Column:
+    """Only what decides whether a message is usable: its store and its items' prices."""
 
     def or_quoted(number: Column, value: Column, spelling: str, number_type: str) -> Column:
         if not repair:
@@ -103,22 +141,21 @@ def _typed_receipt(fields: Column, repair: bool) -> Column:
         quoted = F.regexp_extract(json.as_string(value), spelling, 0)
         return F.coalesce(number, quoted.try_cast(number_type))
 
-    def typed_item(item: Column) -> Column:
-        price = item["total_price_paid"]
-        typed = F.struct(
-            json.as_integer(item["item_id"]),
-            json.as_integer(item["quantity"], "int"),
-            or_quoted(json.as_number(price), price, _QUOTED_PRICE, "double"),
-        )
-        return F.when(item.isNotNull(), typed)
+    def priced(item: Column) -> Column:
+        sent = item["total_price_paid"]
+        number = F.coalesce(json.as_number(sent), F.when(_was_bare(sent), inf))
+        price = or_quoted(number, sent, _QUOTED_PRICE, "double")
+        return F.when(item.isNotNull(), F.struct(price.alias("total_price_paid")))
 
-    store_id = fields["store_id"]
+    sent = fields["store_id"]
     return F.struct(
-        or_quoted(json.as_integer(store_id), store_id, _QUOTED_STORE_ID, "bigint"),
-        json.as_integer(fields["customer_id"]),
-        json.as_integer(fields["receipt_id"]),
-        F.transform(fields["items"].try_cast(_OPEN_ITEMS), typed_item),
-    ).cast(RECEIPT)
+        or_quoted(json.as_integer(sent), sent, _QUOTED_STORE_ID, "bigint").alias("store_id"),
+        F.transform(fields["items"].try_cast(_OPEN_PRICES), priced).alias("items"),
+    )
+
+
+def _was_bare(price: Column) -> Column:
+    return json.as_string(price) == _NOT_FINITE
 
 
 def _store_fault(sent: Column, text: Column) -> Column:
@@ -148,4 +185,4 @@ def _has_quoted_numbers(fields: Column) -> Column:
 
 
 def _prices_in(items: Column) -> Column:
-    return items.try_cast(_OPEN_ITEMS)["total_price_paid"]
+    return items.try_cast(_OPEN_PRICES)["total_price_paid"]

@@ -15,6 +15,16 @@ _ANY_NUMBER = {"maxNumLen": str(2**31 - 1)}
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _ENDLESS_NUMBER = rf"(?<=[\s:,\[])(?=[-+.\deE]{{1000}}){_NUMBER}(?=[\s,\]}}])"
 
+# It also refuses very long field names, and nesting over a thousand deep.
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
+_STRING_AND_EXCESS = rf'("{_CHARACTER}{{0,20000}}+){_CHARACTER}*+"'
+_ANY_DEPTH = {
+    "maxNestingDepth": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of an object's repeated field names count, unless the session forbids them."""
@@ -37,10 +47,27 @@ def parse(text: Column) -> Column:
         return F.when(is_sealed, F.try_variant_get(values, "$[0]", "variant"))
 
     enclosed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    second_try = F.try_parse_json(bind(enclosed, _with_endless_numbers_as_doubles))
+    second_try = F.try_parse_json(_within_limits(enclosed))
     return bind(F.coalesce(F.try_parse_json(enclosed), second_try), first_if_sealed)
 
 
+def parse_deep_object(text: Column, fields: str) -> Column:
+    """Some ``fields`` of a standard object whose others are nested too deep for ``parse``.
+
+    Null for any other text, and where one of ``fields`` does not have its declared shape.
+    """
+    seal = F.xxhash64(text)
+    enclosed = F.format_string('{"values": [%s, {"seal": %d}]}', _within_limits(text), seal)
+    schema = f"values array<struct<{fields}, seal bigint>>, fault string"
+
+    def first_if_sealed(read: Column) -> Column:
+        is_sealed = F.get(read["values"], 1)["seal"] == seal
+        return F.when(is_sealed & read["fault"].isNull(), read["values"][0].dropFields("seal"))
+
+    could_be_deep = F.octet_length(text) > 2000
+    return F.when(could_be_deep, bind(F.from_json(enclosed, schema, _ANY_DEPTH), first_if_sealed))
+
+
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object. An absent value counts as null."""
     kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
@@ -91,6 +118,12 @@ def split_array(text: Column) -> Column:
     )
 
 
+def _within_limits(text: Column) -> Column:
+    """For a second try: strings end after 20,000 characters, and no number is endless."""
+    shortened = F.regexp_replace(text, _STRING_AND_EXCESS, '$1"')
+    return bind(shortened, _with_endless_numbers_as_doubles)
+
+
 def _with_endless_numbers_as_doubles(text: Column) -> Column:
     def respell(so_far: Column, number: Column) -> Column:
         nearest = F.replace(number.cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))

@@ -8,10 +8,11 @@ valid, and what the totals need can then be cut out of it in half the time of a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Numbers short enough to fit their columns: 18 digits for a bigint and 9 for an int.
+# Numbers short enough to fit their columns, 18 digits for a bigint and 9 for an int, and for
+# any parser to accept.
 _ID = r"[1-9]\d{0,17}+"
 _QUANTITY = r"-?+[1-9]\d{0,8}+"
-_PRICE = rf"-?+(?:{_ID}|0)\.\d++"
+_PRICE = rf"-?+(?:{_ID}|0)\.\d{{1,30}}+"
 _ITEM = rf'\{{"item_id": {_ID}, "quantity": {_QUANTITY}, "total_price_paid": {_PRICE}\}}'
 _SPACED = (
     rf'\{{"store_id": {_ID}, "customer_id": (?:{_ID}|null), "receipt_id": {_ID}, '

@@ -77,23 +77,24 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 def _decoding_steps(decoder: Decoder, store_id_type: str) -> tuple[dict[str, Column], ...]:
     """The columns to add, in order. They are built once, as a stream needs them every batch."""
     value, verdict, receipt = map(F.col, ("msg_value", "_verdict", "_receipt"))
-    text, judged = value.cast("string"), verdict["receipt"]
+    text = value.cast("string")
     spared = standard_layout.matches(text) if decoder.reads_json else F.lit(False)
 
     def either(if_spared: Column, if_judged: Column) -> Column:
         return F.when(verdict.isNull(), if_spared).otherwise(if_judged)
 
-    store_id = either(standard_layout.store_id(text), judged["store_id"])
-    has_items = either(standard_layout.has_items(text), F.array_size(judged["items"]) > 0)
-    item_count = either(standard_layout.item_count(text), F.array_size(judged["items"]))
-    prices = either(standard_layout.prices(text), judged["items"]["total_price_paid"])
+    store_id = either(standard_layout.store_id(text), verdict["store_id"])
+    has_items = either(standard_layout.has_items(text), F.array_size(verdict["prices"]) > 0)
+    item_count = either(standard_layout.item_count(text), F.array_size(verdict["prices"]))
+    prices = either(standard_layout.prices(text), verdict["prices"])
     reason = verdict["reason"]
     if store_id_type != "bigint":
         too_wide = store_id.try_cast(store_id_type).isNull() & store_id.isNotNull()
         reason = F.when(too_wide, "store_id_out_of_range").otherwise(reason)
     return (
         {"_verdict": evaluated_once(F.when(~spared, decoder.judge(value)))},
-        {"_receipt": either(F.from_json(text, RECEIPT), judged), "reason": reason},
+        {"_receipt": either(F.from_json(text, RECEIPT), decoder.complete(verdict))},
+        {"reason": reason},
         {
             "repaired": either(F.lit(False), verdict["repaired"]),
             "store_id": store_id,

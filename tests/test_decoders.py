@@ -35,6 +35,8 @@ def with_field(field):
 
 STANDARD = f'{{"store_id": 7, "customer_id": 12, "receipt_id": 9, "items": [{ITEM}, {ITEM}]}}'
 
+DEEP = "[" * 1100 + "]" * 1100
+
 REASONS = [
     (STANDARD, None),
     (STANDARD.replace(" ", ""), None),
@@ -55,6 +57,14 @@ REASONS = [
     (with_field('"receipt_id": "", "weight": 1e999'), None),
     (with_field('"_fault": "x", "_enclosed": 3'), None),
     (None, "null_value"),
+    ('{"total_price_paid": NaN, "items": []}', "malformed_json"),
+    (with_price('NaN, "old": {"total_price_paid": NaN}'), "malformed_json"),
+    ('{"items": [{"total_price_paid": NaN}]}', "missing_store_id"),
+    (with_field(f'"note": {DEEP}') + "}", "malformed_json"),
+    (with_field(f'"note": {DEEP}') + ", {}", "malformed_json"),
+    (with_field(f'"note": {DEEP[:-1]}'), "malformed_json"),
+    (with_field(f'"note": {DEEP.replace("[]", "[NaN]")}'), "malformed_json"),
+    (with_field(f'"{"n" * 60_000}\t": 1'), "malformed_json"),
     ("", "malformed_json"),
     ("null", "malformed_json"),
     ("7", "malformed_json"),
@@ -151,6 +161,26 @@ def test_a_very_long_receipt_is_decoded_whole_in_any_layout(spark):
     assert rows[0]["items"] == rows[1]["items"]
 
 
+def test_no_size_of_a_number_a_name_or_an_unknown_field_spoils_a_sale(spark):
+    values = [
+        STANDARD.replace("3.5", "3.5" + "0" * 1200),
+        STANDARD.replace('"items"', f'"note": {DEEP}, "items"'),
+        STANDARD.replace('"quantity"', f'"note": {DEEP}, "quantity"'),
+        STANDARD.replace('"items"', f'"{"n" * 60_000}": 1, "items"'),
+        STANDARD.replace('"items"', f'"{"n" * 60_000}": {DEEP}, "items"'),
+    ]
+    plain, *rows = (row.asDict() for row in decode(spark, [STANDARD, *values]))
+    for row in rows:
+        assert {**row, "msg_offset": 0, "msg_value": plain["msg_value"]} == plain
+
+
+def test_a_deep_message_is_still_typed_but_a_deep_file_is_set_aside_whole(spark):
+    deep = with_store(f'7.0, "note": {DEEP}')
+    assert decode(spark, [deep])[0].reason == "bad_store_id"
+    (file,) = split_files(frame(spark, "receipt_files", [(1, f"[{deep}]")])).collect()
+    assert (file.message, file.file_text) == (None, f"[{deep}]")
+
+
 def test_narrow_store_ids_are_checked_before_items(spark):
     values = [
         with_store(2**31 - 1),
