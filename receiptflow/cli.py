@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -15,11 +16,12 @@ from receiptflow.schemas import SALES_TOPIC
 from receiptflow.session import build_session
 from receiptflow.sinks.archive import ReceiptArchive
 from receiptflow.sinks.daily_target import DailyTarget
+from receiptflow.sinks.export import export_totals
 from receiptflow.sinks.snapshots import Snapshot, print_snapshot
 from receiptflow.sources.files import read_file_folder, unpack_messages
 from receiptflow.sources.synthetic import DemoChain
 from receiptflow.sources.topics import KafkaTopics, TopicFolder, TopicSource
-from receiptflow.streaming.daily_totals import start_daily_totals
+from receiptflow.streaming.daily_totals import reprocess_daily_totals, start_daily_totals
 from receiptflow.streaming.delivery import start_consumer, start_publisher
 from receiptflow.streaming.feed_health import FeedHealth
 from receiptflow.streaming.running_totals import RunningTotals
@@ -40,7 +42,7 @@ UPKEEP = {
     "truncate": DailyTarget.truncate,
     "drop": DailyTarget.drop,
     "recover": lambda daily: daily.recover(lenient_json),
-    "leftovers": lambda daily: print(*daily.leftovers(), sep="\n"),
+    "leftovers": lambda daily: None,
 }
 
 
@@ -72,6 +74,19 @@ def daily_totals(options: Namespace) -> None:
     ).run_until_signalled()
 
 
+def reprocess(options: Namespace) -> None:
+    """Discard the stopped daily job's totals from a date on, and run it to recount them."""
+    reprocess_daily_totals(
+        _topics(options),
+        DailyTarget(build_session(), options.target, zone=options.zone),
+        options.from_date,
+        options.topics,
+        checkpoint=options.checkpoint,
+        **_pace(options),
+        **_decoding(options),
+    ).run_until_signalled()
+
+
 def archive(options: Namespace) -> None:
     """Copy the topics into a typed receipt table laid out by date, each message exactly once."""
     start_consumer(
@@ -99,7 +114,20 @@ def report(options: Namespace) -> None:
 
 def upkeep(options: Namespace) -> None:
     """Create, empty or drop the daily tables, recover quarantined sales, or list unused folders."""
-    UPKEEP[options.action](DailyTarget(build_session(), options.target, zone=options.zone))
+    target = DailyTarget(build_session(), options.target, zone=options.zone)
+    UPKEEP[options.action](target)
+    if options.action in ("drop", "leftovers"):
+        print(*target.leftovers(), sep="\n")
+
+
+def export(options: Namespace) -> None:
+    """Write the daily totals as plain Parquet by date, once or again and again."""
+    target = DailyTarget(build_session(), options.target)
+    while True:
+        print(f"exported {len(export_totals(target, options.to))} dates", flush=True)
+        if options.every is None:
+            return
+        time.sleep(options.every)
 
 
 def publish_drafts(options: Namespace) -> None:
@@ -153,8 +181,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _topics(options: Namespace) -> TopicSource:
     if options.topic_folder:
         return TopicFolder(options.topic_folder, dict(options.option))
-    partition_counts = {topic: int(count) for topic, count in options.partitions}
-    return KafkaTopics(options.bootstrap_servers, partition_counts, dict(options.option))
+    return KafkaTopics(options.bootstrap_servers, dict(options.option))
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -188,6 +215,8 @@ def _parser() -> ArgumentParser:
 
     job = _with_zone(_with_exactly_once(add(daily_totals)))
     job.add_argument("--by-batch-time", action="store_true", help="date sales by the job's clock")
+    job = _with_zone(_with_exactly_once(add(reprocess)))
+    job.add_argument("--from-date", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
     _with_exactly_once(add(archive))
     _with_target(_with_subscription(add(watch), interval=30)).add_argument("view", choices=VIEWS)
 
@@ -195,6 +224,10 @@ def _parser() -> ArgumentParser:
     job.add_argument("--date", type=date.fromisoformat, help="default: the newest message's date")
     _with_zone(_with_target(add(upkeep))).add_argument("action", choices=UPKEEP)
 
+    job = _with_target(add(export))
+    job.add_argument("--to", required=True, help="folder of the export")
+    job.add_argument("--every", type=float, help="keep it current, at this interval in seconds")
+
     job = _with_destination(add(publish_drafts))
     job.add_argument("tables", help="folder with receipt_drafts.parquet and item_orders.parquet")
     job.add_argument("--quarantine", required=True, help="folder for rejected drafts and lines")
@@ -225,7 +258,6 @@ def _with_location(parser: ArgumentParser) -> ArgumentParser:
     )
     add_pairs = partial(parser.add_argument, type=_assignment, action="append", default=[])
     add_pairs("--option", metavar="KEY=VALUE", help="passed on to Spark's connector; repeatable")
-    add_pairs("--partitions", metavar="TOPIC=COUNT", help="lets Kafka seek to the stored offsets")
     return parser
 
 

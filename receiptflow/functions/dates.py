@@ -1,6 +1,7 @@
 """Dates and intervals of instants, independent of the session's time zone."""
 
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def local_date(instant: Column | str, zone: str) -> Column:
     return utc_date(F.from_utc_timestamp(instant, zone))
 
 
+def midnight(day: date, zone: str = "UTC") -> datetime:
+    """The instant at which ``day`` begins in a named time zone."""
+    return datetime.combine(day, time(), ZoneInfo(zone))
+
+
 def shifted(instant: Column | str, by: timedelta) -> Column:
     """``instant`` moved by elapsed time; adding a Spark interval would follow clock changes."""
     return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))

@@ -1,6 +1,6 @@
 """The dates and the span of time that a table covers."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,3 +32,8 @@ def dates_of(rows: DataFrame, day: Column) -> Column:
     """The distinct dates of ``rows`` as one sorted array, whose size the calendar bounds."""
     days = rows.select(day.alias("day")).distinct()
     return days.agg(F.sort_array(F.collect_list("day"))).scalar()
+
+
+def dates_in(rows: DataFrame, day: Column | str) -> set[date]:
+    """The same dates at once, so that they can choose which files are read."""
+    return set(rows.agg(F.collect_set(day)).first()[0])

@@ -19,6 +19,8 @@ from receiptflow.operators.skew import balanced_slices, join_lookup, with_preced
 from receiptflow.schemas import PARTITION, POSITION
 from receiptflow.workspace import materialize
 
+# So many partitions' offsets become a filter that file scans can use; any more are joined.
+FILTERED_PARTITIONS = 256
 _BLOCK = [*PARTITION, "block"]
 
 
@@ -31,14 +33,36 @@ def flag_pending(log: DataFrame, offsets: DataFrame) -> DataFrame:
 
 def at_or_above(log: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records still to be consumed. Works on streams."""
+    if (consumed := _consumed(offsets)) is not None:
+        return log.where(~consumed)
     return flag_pending(log, offsets).where("pending").drop("pending")
 
 
 def below(log: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records already consumed. Works on streams."""
+    if (consumed := _consumed(offsets)) is not None:
+        return log.where(consumed)
     return flag_pending(log, offsets).where("NOT pending").drop("pending")
 
 
+def _consumed(offsets: DataFrame) -> Column | None:
+    """Whether a record lies below its partition's offset, in constants; None if too many."""
+
+    def any_of(conditions: Sequence[Column]) -> Column:
+        half = len(conditions) // 2
+        return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
+
+    known = offsets.select(*PARTITION, "next_offset").dropna()
+    stored = known.orderBy(PARTITION).take(FILTERED_PARTITIONS + 1)
+    if len(stored) > FILTERED_PARTITIONS:
+        return None
+    each = [
+        (F.col("topic") == topic) & F.expr(f"partition_id = {partition} AND msg_offset < {offset}")
+        for topic, partition, offset in stored
+    ]
+    return any_of(each or [F.lit(False)])
+
+
 def end_offsets(log: DataFrame) -> DataFrame:
     """The offsets of a consumer that has read all of ``log``."""
     return log.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))

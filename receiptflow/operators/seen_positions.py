@@ -4,15 +4,19 @@ A redelivered record has the time of its original, so a batch is checked only ag
 bitmaps of its own dates, however long the consumer has been running.
 """
 
+from collections.abc import Callable, Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptflow.functions.dates import utc_date
 from receiptflow.functions.offset_bits import bit_of, block_of, holds
-from receiptflow.operators.skew import narrow_to
+from receiptflow.operators import skew
+from receiptflow.operators.calendar import dates_in
 from receiptflow.schemas import PARTITION
 
-SCHEMA = "topic string, partition_id bigint, seen_date date, block bigint, bits bigint"
+SCHEMA = "block bigint, topic string, partition_id bigint, seen_date date, bits bigint"
 _KEYS = [*PARTITION, "seen_date", "block"]
 
 
@@ -25,16 +29,27 @@ def merge(seen: DataFrame) -> DataFrame:
     return seen.groupBy(*_KEYS).agg(F.bit_or("bits").alias("bits"))
 
 
-def flag_new(log: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add ``is_new``: whether a record's position is absent from ``seen``.
+def compare(log: DataFrame, seen_on: Callable[[Collection[date]], DataFrame]) -> DataFrame:
+    """The bitmaps of ``log``, each with those of its ``bits`` that were ``seen_before``.
+
+    Only the dates of ``log`` are scanned and only its blocks shuffled.
+    """
+    blocks = record(log)
+    seen = skew.narrow_to(seen_on(dates_in(log, utc_date("received_at"))), blocks, _KEYS)
+    both = blocks.join(seen.withColumnRenamed("bits", "seen_before"), _KEYS, "left")
+    return both.withColumn("seen_before", F.expr("bits & coalesce(seen_before, 0)"))
+
+
+def flag_new(log: DataFrame, compared: DataFrame, repeated_blocks: int | None = None) -> DataFrame:
+    """Add ``is_new``: whether a record's position was not seen before.
 
-    Only the dates of ``log`` are scanned and only its blocks shuffled. It is read several times.
+    If the blocks with such repeats are known to be few, ``log`` is not shuffled.
     """
-    keyed = _keyed(log)
-    first, last = keyed.agg(F.min("seen_date"), F.max("seen_date")).first()
-    on_its_dates = seen.where(F.col("seen_date").between(F.lit(first), F.lit(last)))
-    joined = keyed.join(narrow_to(on_its_dates, keyed, _KEYS), _KEYS, "left")
-    return joined.select(*log.columns, (~holds(F.col("bits"), F.col("msg_offset"))).alias("is_new"))
+    repeats = compared.where("seen_before <> 0").drop("bits")
+    if repeated_blocks is not None and repeated_blocks <= skew.BROADCAST_ROWS:
+        repeats = F.broadcast(repeats)
+    is_new = ~holds(F.col("seen_before"), F.col("msg_offset"))
+    return _keyed(log).join(repeats, _KEYS, "left").select(*log.columns, is_new.alias("is_new"))
 
 
 def _keyed(log: DataFrame) -> DataFrame:

@@ -95,13 +95,6 @@ def finite_amounts(deltas: DataFrame) -> DataFrame:
     return deltas.where(is_finite(F.col("amount")))
 
 
-def add_amounts(stored: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Daily totals after an additive upsert. A null total counts as 0 once it is added to."""
-    opening = stored.select(*STORE_DAY, F.col("total_sales_price").alias("amount"))
-    added = finite_amounts(deltas).select(*STORE_DAY, "amount")
-    return opening.unionByName(added).groupBy(*STORE_DAY).agg(total())
-
-
 def sales_on(stored: DataFrame, day: date | None) -> DataFrame:
     """The stored totals of one date."""
     return stored.where(F.col("sale_date") == F.lit(day)).select("store_id", "total_sales_price")
@@ -168,3 +161,14 @@ def snapshot_document(totals: DataFrame) -> DataFrame:
         )
         .where(F.col("store_count") > 0)
     )
+
+
+def snapshot_lines(totals: DataFrame) -> DataFrame:
+    """The same array as a ``line`` of text for each store, in order, spread over many tasks."""
+    keys = [name for name in ("store_id", "topic") if name in totals.columns]
+    key, bounds = F.struct(*keys), F.col("bounds")
+    ends = totals.agg(F.struct(F.min(key).alias("first"), F.max(key).alias("last"))).scalar()
+    opening = F.when(key == bounds["first"], "[\n").otherwise("")
+    closing = F.when(key == bounds["last"], "\n]").otherwise(",")
+    entries = snapshot_entries(totals).withColumn("bounds", ends).orderBy(*keys)
+    return entries.select(F.concat(opening, "entry", closing).alias("line"))

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receiptflow.functions.dates import DAY, utc_date
 from receiptflow.functions.decoders import lenient_json
 from receiptflow.operators import totals
 from receiptflow.operators.messages import decode_messages, distinct_sales
 from receiptflow.operators.offsets import below
 from receiptflow.operators.ranges import last_written_offsets
-from receiptflow.operators.receipts import is_countable, with_verdict
 from receiptflow.plans.common_sql import WITH_MESSAGES, WITH_RECEIPTS, WITH_REPAIRS
 from receiptflow.plans.inputs import copied_target, empty_target, receipt_topics
-from receiptflow.schemas import PARTITION, SALES_TOPIC
+from receiptflow.schemas import PARTITION, SALES_TOPIC, STORE_DAY, STORE_DAY_TOTALS
+from receiptflow.sinks.export import export_totals
 from receiptflow.sinks.snapshots import SnapshotRecorder
 from receiptflow.sources.tables import read_table, stream_table
-from receiptflow.streaming.daily_totals import start_daily_totals
+from receiptflow.streaming.daily_totals import reprocess_daily_totals, start_daily_totals
 from receiptflow.streaming.upserts import OnceOnlyUpserts
-from receiptflow.workspace import materialize, new_folder, run_together
+from receiptflow.workspace import materialize, new_folder
 
 
 def daily_store_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,16 +197,10 @@ CLEAN_REBUILD_TARGET_SQL = f"""{WITH_MESSAGES}
 def backfill_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored dates that the receipt archive covers by a recount from the archive.
 
-    Receipts that cannot be totalled go to a quarantine table beside the target's own.
+    Receipts that cannot be totalled go to a quarantine table in the same commit.
     """
-    receipts = read_table(spark, folder, "receipts")
     target = copied_target(spark, folder, offsets=False)
-    rejected = with_verdict(receipts.where(~is_countable())).drop("accepted")
-    run_together(
-        spark,
-        lambda: rejected.write.parquet(f"{target.path}/backfill_quarantine"),
-        lambda: target.backfill(receipts),
-    )
+    target.backfill(read_table(spark, folder, "receipts"))
     return target.totals()
 
 
@@ -243,3 +238,50 @@ RECONCILE_STORED_TOTALS_SQL = f"""{WITH_MESSAGES},
     END AS status
     FROM stored FULL JOIN recount USING (store_id, sale_date)
     WHERE (abs(total_sales_price - recounted_total) <= 0.005) IS NOT TRUE"""
+
+
+def export_daily_totals(spark: SparkSession, folder: str, export: str | None = None) -> DataFrame:
+    """Export the stored totals as plain Parquet, add the pending amounts, and export again.
+
+    The result is read from the export alone. ``refreshed`` marks the dates that the second export
+    wrote, which are those that took an amount, be it 0.
+    """
+    target = copied_target(spark, folder, offsets=False)
+    export = export or new_folder(spark, "export")
+    export_totals(target, export)
+    target.add_amounts(read_table(spark, folder, "total_deltas"))
+    refreshed = F.col("sale_date").isin(export_totals(target, export))
+    exported = spark.read.schema(STORE_DAY_TOTALS).parquet(export)
+    return exported.select(*STORE_DAY, "total_sales_price", refreshed.alias("refreshed"))
+
+
+EXPORT_DAILY_TOTALS_SQL = f"""
+    SELECT *, sale_date IN (SELECT sale_date FROM total_deltas WHERE isfinite(amount)) AS refreshed
+    FROM ({UPSERT_ADD_TOTALS_SQL})"""
+
+
+def reprocess_from_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Let the daily job catch up on all topics, then have it recount all but the log's first date.
+
+    That date may have lost messages to retention. The later ones come out as the log has them,
+    whatever the stored totals said.
+    """
+    source, target = receipt_topics(folder), copied_target(spark, folder)
+    checkpoint = new_folder(spark, "progress")
+    options = {"topics": None, "checkpoint": checkpoint, "handler": None, "drain": True}
+    start_daily_totals(source, target, **options).await_termination()
+    if first_date := source.read(spark).agg(utc_date(F.min("received_at"))).first()[0]:
+        reprocess_daily_totals(source, target, first_date + DAY, **options).await_termination()
+    return target.totals()
+
+
+REPROCESS_FROM_DATE_SQL = f"""{WITH_MESSAGES},
+    first_date AS (SELECT min(sale_date) FROM messages)
+    SELECT store_id, sale_date, sum(total_sales_price) AS total_sales_price
+    FROM (
+        FROM store_day_totals WHERE (sale_date > (FROM first_date)) IS NOT TRUE
+        UNION ALL
+        SELECT store_id, sale_date, amount
+        FROM daily LEFT JOIN stored_offsets USING (topic, partition_id)
+        WHERE (msg_offset < next_offset) IS NOT TRUE OR sale_date > (FROM first_date)
+    ) GROUP BY ALL"""

@@ -19,6 +19,10 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs the following aggregation one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small result that has many dates is written by all cores, not file after file by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A year of date folders is listed sooner than a job that lists them is scheduled.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Sketches are aggregated for thousands of stores per task; by default Spark sorts beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

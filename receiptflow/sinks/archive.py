@@ -19,7 +19,7 @@ class ReceiptArchive(ConsumerTarget):
     tables = {
         "receipts": Table(
             f"topic string, partition_id bigint, msg_offset bigint, {RECEIPTS}, sale_date date",
-            partition_by=["sale_date"],
+            by_date="sale_date",
         ),
         **ConsumerTarget.tables,
     }

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ class ConsumerTarget(Ledger):
             latest_received_at timestamp, valid_count bigint, total_sales_price double""",
             _merge_progress,
         ),
-        "seen": Table(seen_positions.SCHEMA, seen_positions.merge),
+        "seen": Table(seen_positions.SCHEMA, seen_positions.merge, by_date="seen_date"),
         "quarantine": Table(QUARANTINE),
     }
     store_id_type = "bigint"
@@ -93,11 +94,15 @@ class ConsumerTarget(Ledger):
 
         ``in_order`` promises what a broker does: no position comes twice in one call, and no later
         call brings a new record with a lower offset. Then only sums are shuffled, not messages.
-        ``after_commit`` is given the new, valid messages once they are committed.
+        ``after_commit`` is given the new, valid messages once they are committed. Positions are
+        checked first, so no message that was consumed before is decoded again.
         """
         self.create()
         base = self.manifest()
-        with self._new_messages(log, decoder, in_order) as messages:
+        with ExitStack() as held:
+            if (unread := held.enter_context(self._unread(log))) is None:
+                return
+            messages = held.enter_context(cached(self._decoded(unread, decoder, in_order)))
             checked = fail_on_invalid(messages) if strict else messages
             count, rejected = checked.agg(F.count("*"), F.count("reason")).first()
             if not count:
@@ -114,23 +119,26 @@ class ConsumerTarget(Ledger):
                 after_commit(valid)
 
     @contextmanager
-    def _new_messages(
-        self, log: DataFrame, decoder: Decoder, in_order: bool
-    ) -> Iterator[DataFrame]:
+    def _unread(self, log: DataFrame) -> Iterator[DataFrame | None]:
+        """The records not consumed yet, or ``None`` if their positions show that there are none."""
         due = at_or_above(log, self.resume_offsets()) if self.has_data("offsets") else log
-        records = decode_messages(due, decoder, store_id_type=self.store_id_type).select(
+        if not self.has_data("seen"):
+            yield due
+            return
+        with cached(seen_positions.compare(due, partial(self.read, "seen"))) as blocks:
+            counts = "count_if(seen_before <> bits)", "count_if(seen_before <> 0)"
+            fresh, repeated = blocks.selectExpr(*counts).first()
+            if repeated:
+                due = seen_positions.flag_new(due, blocks, repeated).where("is_new").drop("is_new")
+            yield due if fresh else None
+
+    def _decoded(self, log: DataFrame, decoder: Decoder, in_order: bool) -> DataFrame:
+        records = decode_messages(log, decoder, store_id_type=self.store_id_type).select(
             *POSITION,
             *("received_at", "reason", "store_id", "amount", *self.needed_columns),
             F.when(~is_valid(), F.col("msg_value")).alias("msg_value"),
         )
-        messages = records if in_order else records.distinct()
-        with cached(messages):
-            if not self.has_data("seen"):
-                yield messages
-                return
-            flagged = seen_positions.flag_new(messages, self.read("seen"))
-            with cached(flagged.where("is_new").drop("is_new")) as new:
-                yield new
+        return records if in_order else records.distinct()
 
     @staticmethod
     def _progress(messages: DataFrame, in_order: bool) -> DataFrame:

@@ -1,20 +1,32 @@
 """The daily job's target: totals per store and date, and the offsets they cover."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Collection, Mapping
+from datetime import UTC, date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptflow.functions.dates import local_date
+from receiptflow.functions.dates import local_date, midnight, utc_date
 from receiptflow.functions.decoders import Decoder
-from receiptflow.operators import totals
+from receiptflow.operators import seen_positions, totals
+from receiptflow.operators.calendar import dates_in
 from receiptflow.operators.messages import decode_messages, is_valid, rejected_messages
-from receiptflow.operators.receipts import countable_receipts
-from receiptflow.schemas import PARTITION, STORE_DAY, STORE_DAY_TOTALS
+from receiptflow.operators.offsets import at_or_above, below
+from receiptflow.operators.receipts import countable_receipts, is_countable, with_verdict
+from receiptflow.schemas import PARTITION, RECEIPTS, STORE_DAY, STORE_DAY_TOTALS
 from receiptflow.sinks.consumer_target import ConsumerTarget, imported_offsets
-from receiptflow.sinks.ledger import Changes, additive
-from receiptflow.workspace import cached
+from receiptflow.sinks.ledger import Changes, Table
+from receiptflow.workspace import cached, materialize
+
+
+def _merge_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*STORE_DAY).agg(
+        F.sum("total_sales_price").alias("total_sales_price"), F.max("version").alias("version")
+    )
+
+
+def _on_dates(days: Collection[date]) -> str:
+    return "sale_date IN ({})".format(", ".join(f"DATE '{day}'" for day in sorted(days)))
 
 
 class DailyTarget(ConsumerTarget):
@@ -24,7 +36,11 @@ class DailyTarget(ConsumerTarget):
     the same date. With ``by_batch_time`` it is dated by the clock when it is consumed instead.
     """
 
-    tables = {"totals": additive(STORE_DAY_TOTALS, STORE_DAY), **ConsumerTarget.tables}
+    tables = {
+        "totals": Table(f"{STORE_DAY_TOTALS}, version bigint", _merge_totals, by_date="sale_date"),
+        "backfill_quarantine": Table(f"{RECEIPTS}, reasons array<string>, sale_date date"),
+        **ConsumerTarget.tables,
+    }
     store_id_type = "int"
 
     def __init__(
@@ -35,10 +51,16 @@ class DailyTarget(ConsumerTarget):
         self.by_batch_time = by_batch_time
 
     def results(self, receipts: DataFrame) -> Mapping[str, DataFrame]:
-        return {"totals": totals.daily_totals(receipts, self._date_of(F.col("received_at")))}
+        sums = totals.daily_totals(receipts, self._date_of(F.col("received_at")))
+        return {"totals": self._versioned(sums)}
 
-    def totals(self) -> DataFrame:
-        return self.read("totals")
+    def totals(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The committed totals, of all dates or of the given ones."""
+        return self.read("totals", dates).drop("version")
+
+    def backfill_quarantine(self) -> DataFrame:
+        """The archived receipts that backfills could not total, with their ``reasons``."""
+        return self.read("backfill_quarantine")
 
     def today(self) -> date | None:
         """The date to which the newest message was booked; ``None`` before the first one."""
@@ -47,7 +69,7 @@ class DailyTarget(ConsumerTarget):
     def report(self, day: date | None = None) -> DataFrame:
         """Each store's committed total of one date, by default of today."""
         day = day or self.today()
-        sales = totals.sales_on(self.totals(), day)
+        sales = totals.sales_on(self.totals([day] if day else []), day)
         return sales.select(F.lit(day).cast("date").alias("report_date"), "*")
 
     def seed(
@@ -59,16 +81,19 @@ class DailyTarget(ConsumerTarget):
             raise ValueError(f"{self.path} already holds data; truncate it first")
         rows = {}
         if stored_totals is not None:
-            rows["totals"] = stored_totals
+            rows["totals"] = self._versioned(stored_totals)
         if stored_offsets is not None:
             rows["offsets"] = imported_offsets(stored_offsets)
         self.commit(Changes(append=rows))
 
     def add_amounts(self, deltas: DataFrame) -> None:
-        """Additive upsert of ``(store_id, sale_date, amount)``; non-finite amounts are ignored."""
+        """Additive upsert of ``(store_id, sale_date, amount)``; non-finite amounts are ignored.
+
+        Only the sums of ``deltas`` are written. A null total counts as 0 once it is added to.
+        """
         base = self.manifest()
-        merged = totals.add_amounts(self.totals(), deltas)
-        self.commit(Changes(replace={"totals": merged}), based_on=base)
+        added = totals.finite_amounts(deltas).groupBy(*STORE_DAY).agg(totals.total())
+        self.commit(Changes(append={"totals": self._versioned(added)}), based_on=base)
 
     def replace_offsets(self, new_offsets: DataFrame) -> None:
         """Set the next offset of some partitions, even backwards, and start their counts anew.
@@ -82,16 +107,56 @@ class DailyTarget(ConsumerTarget):
             if name == "offsets" or self.has_data(name)
         }
         offsets = others["offsets"].unionByName(imported_offsets(new_offsets))
-        self.commit(Changes(replace={**others, "offsets": offsets}), based_on=base)
+        self.commit(Changes(replace={**others, "offsets": offsets}, rewinds=True), based_on=base)
+
+    def rewind_to(self, from_date: date, log: DataFrame) -> None:
+        """Discard the totals from ``from_date`` on, and have the next start recount those dates.
+
+        ``log`` is the retained log of all topics that the target is fed from; only positions and
+        times are read. One commit removes totals and rejects and sets the offsets back. Messages
+        of earlier dates that lie above the new offsets stay marked as consumed.
+        """
+        if self.by_batch_time:
+            raise ValueError("sales dated by the clock cannot be recounted for their dates")
+        base, cutoff = self.manifest(), midnight(from_date, self.zone)
+        since = f"received_at >= timestamp_seconds({cutoff.timestamp():.0f})"
+        if log.where(f"NOT {since}").isEmpty():
+            raise ValueError(f"the log does not reach back before {from_date}; rebuild instead")
+        starts = log.where(since).groupBy(PARTITION).agg(F.min("msg_offset").alias("next_offset"))
+        starts = materialize(starts, "rewind")
+
+        # The bitmaps go by UTC date, so in another zone the cutoff falls within one of them.
+        split_date, earlier = cutoff.astimezone(UTC).date(), log.where(f"NOT {since}")
+        on_split_date = earlier.where(utc_date("received_at") == split_date)
+        kept = seen_positions.compare(on_split_date, lambda dates: self.read("seen", dates))
+        kept = kept.withColumn("bits", F.col("seen_before")).drop("seen_before")
+        uncovered = below(at_or_above(earlier, starts), self.resume_offsets())
+        marked = seen_positions.record(uncovered).unionByName(kept)
+        changes = Changes(
+            append={"seen": seen_positions.merge(marked)},
+            replace={"offsets": self._set_back(starts)},
+            delete={
+                "totals": f"sale_date >= DATE '{from_date}'",
+                "seen": f"seen_date >= DATE '{split_date}'",
+                "quarantine": since,
+            },
+            rewinds=True,
+        )
+        self.commit(changes, based_on=base)
 
     def backfill(self, receipts: DataFrame) -> None:
-        """Replace each date that has a countable receipt by its recount, rewriting no other."""
-        sale_date = local_date("received_at", self.zone)
+        """Replace each date that has a countable receipt by its recount, rewriting no other.
+
+        The same commit replaces the ``backfill_quarantine`` of all dates of ``receipts``, so a
+        backfill can be repeated.
+        """
+        base, sale_date = self.manifest(), local_date("received_at", self.zone)
+        rejected = with_verdict(receipts.where(~is_countable())).withColumn("sale_date", sale_date)
         with cached(totals.daily_totals(countable_receipts(receipts), sale_date)) as recount:
-            days = recount.agg(F.collect_set(F.unix_date("sale_date"))).first()[0]
-            if days:
-                on_those_days = f"unix_date(sale_date) IN ({', '.join(map(str, sorted(days)))})"
-                self.commit(Changes(append={"totals": recount}, delete={"totals": on_those_days}))
+            rows = {"totals": self._versioned(recount), "backfill_quarantine": rejected}
+            days = dates_in(recount, "sale_date"), dates_in(receipts, sale_date)
+            replaced = {name: _on_dates(own) for name, own in zip(rows, days) if own}
+            self.commit(Changes(append=rows, delete=replaced), based_on=base)
 
     def recover(self, decoder: Decoder) -> None:
         """Give the quarantined messages a second chance with a more forgiving ``decoder``.
@@ -111,5 +176,20 @@ class DailyTarget(ConsumerTarget):
         self.truncate()
         self.consume(log)
 
+    def _set_back(self, starts: DataFrame) -> DataFrame:
+        """The offsets table with no partition beyond its start; such partitions count anew."""
+        stored, start = self.read("offsets"), F.col("start")
+        lowered = stored.join(starts.withColumnRenamed("next_offset", "start"), PARTITION).select(
+            *PARTITION,
+            F.when(F.isnotnull("next_offset"), F.least("next_offset", start)).alias("next_offset"),
+            F.when(F.isnotnull("resume_offset"), F.least("resume_offset", start)).alias("resume"),
+        )
+        anew = imported_offsets(lowered).withColumn("resume_offset", F.col("resume")).drop("resume")
+        return stored.join(starts, PARTITION, "left_anti").unionByName(anew)
+
+    def _versioned(self, sums: DataFrame) -> DataFrame:
+        """Note the coming commit's version, by which an export tells that a date was touched."""
+        return sums.withColumn("version", F.lit(self.manifest().version + 1))
+
     def _date_of(self, received_at: Column) -> Column:
         return local_date(F.current_timestamp() if self.by_batch_time else received_at, self.zone)

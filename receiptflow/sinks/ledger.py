@@ -8,8 +8,9 @@ leaves the tables as they were, and a writer that built on an outdated version i
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -26,12 +27,13 @@ from receiptflow.workspace import run_together
 class Table:
     """A table's schema, and how rows appended by different commits combine.
 
-    ``merge`` must be associative, and the rows of a single commit must already be merged.
+    ``merge`` must be associative, and the rows of a single commit must already be merged. With
+    ``by_date`` the table is partitioned by that column, and rows of different dates never merge.
     """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    partition_by: Sequence[str] = ()
+    by_date: str | None = None
 
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,9 +41,9 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
 
-def additive(schema: str, keys: Sequence[str]) -> Table:
+def additive(schema: str, keys: Sequence[str], by_date: str | None = None) -> Table:
     """A table on which appending is an additive upsert."""
-    return Table(schema, partial(add_up, keys=keys))
+    return Table(schema, partial(add_up, keys=keys), by_date)
 
 
 def replacing(schema: str, keys: Sequence[str], newest_by: str) -> Table:
@@ -56,11 +58,15 @@ def replacing(schema: str, keys: Sequence[str], newest_by: str) -> Table:
 
 @dataclass(frozen=True)
 class Changes:
-    """One commit, by table name. ``delete`` holds SQL conditions and spares the appended rows."""
+    """One commit, by table name. ``delete`` holds SQL conditions and spares the appended rows.
+
+    A commit that ``rewinds`` wants input to be read again, and so retires the job's checkpoint.
+    """
 
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     delete: Mapping[str, str] = field(default_factory=dict)
+    rewinds: bool = False
 
 
 class Part(NamedTuple):
@@ -72,11 +78,15 @@ class Part(NamedTuple):
 
 
 class Manifest(NamedTuple):
-    """One version of the tables, and the streaming batch that was last applied to them."""
+    """One version of the tables, and the streaming batch that was last applied to them.
+
+    The ``generation`` changes whenever the tables are emptied or set back.
+    """
 
     version: int = 0
     parts: Mapping[str, list[Part]] | None = None
     batch: Sequence | None = None
+    generation: str = ""
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -113,7 +123,7 @@ class Ledger:
         parts = stored["parts"] and {
             name: [Part(*part) for part in listed] for name, listed in stored["parts"].items()
         }
-        return Manifest(stored["version"], parts, stored["batch"])
+        return Manifest(stored["version"], parts, stored["batch"], stored.get("generation", ""))
 
     def exists(self) -> bool:
         return self.manifest().parts is not None
@@ -124,8 +134,17 @@ class Ledger:
             self.truncate()
 
     def truncate(self) -> None:
-        """Empty all tables at once."""
-        self._publish(Manifest(self.manifest().version + 1, {name: [] for name in self.tables}))
+        """Empty all tables at once. The job's next start is a first start."""
+        empty = {name: [] for name in self.tables}
+        self._publish(Manifest(self.manifest().version + 1, empty, None, uuid.uuid4().hex))
+
+    def checkpoint(self, root: str | None = None) -> str:
+        """Where Spark keeps the progress and state that go with the tables as they are now.
+
+        Each generation has its own folder, so no older checkpoint can overrule the tables.
+        """
+        root = str(root or f"{self.path}/_progress").rstrip("/")
+        return f"{root}/{self._existing().generation}"
 
     def drop(self) -> None:
         """Drop the tables and remove the data that this object wrote.
@@ -146,9 +165,13 @@ class Ledger:
             if all(folder != part.folder for part in parts.get(name, ()))
         ]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as committed now. Later commits do not change the returned DataFrame."""
-        return self._read_parts(name, self._existing().parts[name])
+    def read(self, name: str, dates: Collection[date] | None = None) -> DataFrame:
+        """A table as committed now. Later commits do not change the returned DataFrame.
+
+        Of a table by date, only the files of ``dates`` are listed and read if those are given.
+        """
+        rows = self._read_parts(name, self._existing().parts[name], dates)
+        return rows if dates is None else rows.where(F.col(self.tables[name].by_date).isin(*dates))
 
     def has_data(self, name: str) -> bool:
         """Whether anything was written to a table. This needs no Spark job."""
@@ -164,10 +187,15 @@ class Ledger:
             parts[name] = [old._replace(deleted=[*old.deleted, condition]) for old in parts[name]]
         for name, folder in self._write({**changes.append, **changes.replace}, base).items():
             parts[name] = [*parts[name], Part(folder)]
-        self._publish(Manifest(base.version + 1, self._compact(parts, base), batch or base.batch))
+        parts = self._compact(parts, base)
+        generation = uuid.uuid4().hex if changes.rewinds else base.generation
+        self._publish(Manifest(base.version + 1, parts, batch or base.batch, generation))
 
     def _schemas(self) -> dict[str, str]:
-        return {name: " ".join(table.schema.split()) for name, table in self.tables.items()}
+        return {
+            name: " ".join(table.schema.split()) + (f" by {table.by_date}" if table.by_date else "")
+            for name, table in self.tables.items()
+        }
 
     def _existing(self) -> Manifest:
         manifest = self.manifest()
@@ -175,19 +203,24 @@ class Ledger:
             raise FileNotFoundError(f"no tables at {self.path}")
         return manifest
 
-    def _read_parts(self, name: str, parts: Sequence[Part]) -> DataFrame:
+    def _read_parts(
+        self, name: str, parts: Sequence[Part], dates: Collection[date] | None = None
+    ) -> DataFrame:
         table, root = self.tables[name], f"{self.path}/{name}"
-        if not parts:
-            no_rows = F.lit(None).cast(f"array<struct<{table.schema}>>")
-            return self.spark.range(0).select(F.inline(no_rows)).limit(0)
         schema = StructType.fromDDL(table.schema)
         reader = self.spark.read.schema(schema).option("basePath", root)
         pieces = []
         for deleted, alike in groupby(parts, lambda part: tuple(part.deleted)):
-            rows = reader.parquet(*(f"{root}/{part.folder}" for part in alike)).select(schema.names)
-            for condition in deleted:
-                rows = rows.where(f"({condition}) IS NOT TRUE")
-            pieces.append(rows)
+            paths = [f"{root}/{part.folder}" for part in alike]
+            if dates is not None:
+                days = (f"{path}/{table.by_date}={day}" for path in paths for day in dates)
+                paths = list(filter(self._files.exists, days))
+            if paths:
+                kept = " AND ".join(f"({condition}) IS NOT TRUE" for condition in deleted)
+                pieces.append(reader.parquet(*paths).where(kept or "true").select(schema.names))
+        if not pieces:
+            no_rows = F.lit(None).cast(f"array<struct<{table.schema}>>")
+            return self.spark.range(0).select(F.inline(no_rows)).limit(0)
         rows = reduce(DataFrame.unionByName, pieces)
         return table.merge(rows).select(schema.names) if table.merge and len(parts) > 1 else rows
 
@@ -198,9 +231,10 @@ class Ledger:
             table, path = self.tables[name], f"{self.path}/{name}/{folder}"
             schema = StructType.fromDDL(table.schema)
             rows = frames[name].select(schema.names).to(schema)
-            if table.partition_by:
-                rows = rows.hint("rebalance", *table.partition_by)
-            rows.write.partitionBy(*table.partition_by).parquet(path)
+            if day := table.by_date:
+                # In order of the first column, so that a filter on it skips most of a large date.
+                rows = rows.hint("rebalance", day).sortWithinPartitions(day, schema.names[0])
+            rows.write.parquet(path, partitionBy=day)
             self._own_paths[path] = base.version
 
         run_together(self.spark, *(partial(write, name) for name in frames))

@@ -6,11 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from receiptflow.operators.totals import snapshot_document, snapshot_entries
-from receiptflow.workspace import materialize, new_folder
-
-# About 80 bytes a store: the largest document that is put together in one piece by default.
-DOCUMENT_STORES = 1_000_000
+from receiptflow.operators.totals import snapshot_entries, snapshot_lines
+from receiptflow.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -35,6 +32,13 @@ class Snapshot:
         if count:
             yield "\n]"
 
+    def write_json(self, path: str) -> None:
+        """Write the array to a new folder, from all executors at once and whatever its size.
+
+        The text files there, joined in the order of their names, are the array.
+        """
+        snapshot_lines(self.totals).write.text(path)
+
 
 Handler = Callable[[Snapshot], None]
 
@@ -49,20 +53,16 @@ def print_snapshot(snapshot: Snapshot) -> None:
 
 
 class SnapshotRecorder:
-    """A handler that saves every snapshot in the shared folder and remembers the last one.
+    """A handler that writes every snapshot's JSON array to the shared folder.
 
-    The totals are always saved as a table. The JSON array is saved too, as a single text file,
-    unless there are more than ``document_stores`` stores.
+    It remembers the last snapshot's ``totals`` and the folder of its array, ``document_path``.
     """
 
-    def __init__(self, document_stores: int = DOCUMENT_STORES):
-        self.document_stores = document_stores
+    def __init__(self):
         self.totals: DataFrame | None = None
         self.document_path: str | None = None
 
     def __call__(self, snapshot: Snapshot) -> None:
-        totals, document_path = materialize(snapshot.totals, "snapshot"), None
-        if 0 < totals.count() <= self.document_stores:
-            document_path = new_folder(totals.sparkSession, "snapshot-json")
-            snapshot_document(totals).select("snapshot").write.text(document_path)
-        self.totals, self.document_path = totals, document_path
+        path = new_folder(snapshot.totals.sparkSession, "snapshot-json")
+        snapshot.write_json(path)
+        self.totals, self.document_path = snapshot.totals, path

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
@@ -22,6 +23,9 @@ class TopicSource(Protocol):
 
     in_order: ClassVar[bool]
 
+    def read(self, spark: SparkSession, topics: Topics) -> DataFrame:
+        """All retained records, as a table."""
+
     def stream(self, spark: SparkSession, topics: Topics) -> DataFrame:
         """All retained records, then those that arrive."""
 
@@ -50,7 +54,7 @@ class TopicFolder:
         return subscribe(stream_parquet(spark, self.path, RECEIPT_LOG, self.options), topics)
 
     def resume(self, spark: SparkSession, topics: Topics, offsets: DataFrame) -> DataFrame:
-        return self.stream(spark, topics)
+        return at_or_above(self.stream(spark, topics), offsets)
 
     def stream_from_latest(self, spark: SparkSession, topics: Topics, checkpoint: str) -> DataFrame:
         saved = f"{checkpoint}/attached_at"
@@ -89,19 +93,21 @@ class TopicFolder:
 class KafkaTopics:
     """Topics on a Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    Spark accepts explicit start offsets only if they name every partition, so resuming needs each
-    topic's number of partitions in ``partition_counts``. Without it a job that has no checkpoint
-    rereads the retained log, which is slower but counts nothing twice. ``options`` go to the
-    connector. A record's one timestamp serves as both ``created_at`` and ``received_at``.
+    Spark accepts explicit start offsets only if they name every partition, so resuming first asks
+    the brokers how many there are by now. ``options`` go to the connector. A record's one timestamp
+    serves as both ``created_at`` and ``received_at``.
     """
 
     bootstrap_servers: str = "localhost:9092"
-    partition_counts: Mapping[str, int] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
     in_order: ClassVar[bool] = True
     _EARLIEST: ClassVar[int] = -2
     _BATCH_RECORDS_PER_CORE: ClassVar[int] = 1_000_000
 
+    def read(self, spark: SparkSession, topics: Topics) -> DataFrame:
+        options = self.reader_options(topics, "earliest", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+
     def stream(self, spark: SparkSession, topics: Topics) -> DataFrame:
         return self._load(spark, topics, "earliest")
 
@@ -118,17 +124,29 @@ class KafkaTopics:
 
     def starting_offsets(self, topics: Topics, offsets: DataFrame) -> str:
         """The ``startingOffsets`` option; partitions without an offset start at their beginning."""
-        if topics is None or not all(topic in self.partition_counts for topic in topics):
-            return "earliest"
         starts = {
-            topic: dict.fromkeys(range(self.partition_counts[topic]), self._EARLIEST)
-            for topic in topics
+            topic: dict.fromkeys(range(count), self._EARLIEST)
+            for topic, count in self.partition_counts(offsets.sparkSession, topics).items()
         }
-        for stored in subscribe(offsets, topics).dropna().toLocalIterator():
+        for stored in subscribe(offsets, list(starts)).dropna().toLocalIterator():
             if stored.partition_id in starts[stored.topic]:
                 starts[stored.topic][stored.partition_id] = stored.next_offset
         return json.dumps(starts)
 
+    def partition_counts(self, spark: SparkSession, topics: Topics) -> dict[str, int]:
+        """Ask the brokers, through the client that the connector brings, about existing topics."""
+        settings = spark._jvm.java.util.Properties()
+        options = {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
+        for key, value in options.items():
+            if key.startswith("kafka."):
+                settings.put(key.removeprefix("kafka."), value)
+        client = spark._jvm.org.apache.kafka.clients.admin.AdminClient
+        with closing(client.create(settings)) as admin:
+            existing = admin.listTopics().names().get().toArray()
+            names = [name for name in existing if topics is None or name in topics]
+            described = admin.describeTopics(names).allTopicNames().get()
+            return {name: described[name].partitions().size() for name in names}
+
     def reader_options(self, topics: Topics, starting_offsets: str, cores: int) -> dict[str, str]:
         """By default a busy partition is read by many tasks, and a backlog in bounded batches."""
         subscription = (

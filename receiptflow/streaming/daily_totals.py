@@ -1,5 +1,7 @@
 """The daily job: exactly-once totals per store and date, with a periodic report of today."""
 
+from datetime import date
+
 from receiptflow.functions.decoders import Decoder, strict_json
 from receiptflow.schemas import SALES_TOPIC
 from receiptflow.sinks.daily_target import DailyTarget
@@ -47,3 +49,19 @@ def start_daily_totals(
     if handler:
         job.report_every(target.spark, interval_seconds, report)
     return job
+
+
+def reprocess_daily_totals(
+    source: TopicSource,
+    target: DailyTarget,
+    from_date: date,
+    topics: Topics = (SALES_TOPIC,),
+    **options,
+) -> RunningJob:
+    """Discard the stopped job's totals from ``from_date`` on, and start it to recount them.
+
+    ``topics`` must name all that the target is fed from. ``options`` are those of
+    ``start_daily_totals``; the job's usual checkpoint may be among them.
+    """
+    target.rewind_to(from_date, source.read(target.spark, topics))
+    return start_daily_totals(source, target, topics, **options)

@@ -73,7 +73,7 @@ def start_at_most_once(
     def claim_then_deliver(batch: DataFrame) -> None:
         progress.consume(batch, in_order=in_order, after_commit=deliver)
 
-    return _start(log, claim_then_deliver, checkpoint, interval_seconds, drain)
+    return _start(log, claim_then_deliver, _beside(progress, checkpoint), interval_seconds, drain)
 
 
 def start_exactly_once(
@@ -90,7 +90,8 @@ def start_exactly_once(
 ) -> RunningJob:
     """Add each message to ``target`` once, through replays, restarts and lost checkpoints.
 
-    The target alone decides what is new. A checkpoint only saves reading old records again.
+    The target alone decides what is new. A checkpoint only saves reading old records again, and is
+    begun afresh once the target has been emptied or its offsets replaced.
     """
 
     def consume(batch: DataFrame) -> None:
@@ -98,8 +99,7 @@ def start_exactly_once(
             batch, in_order=in_order, decoder=decoder, strict=strict, after_commit=after_commit
         )
 
-    target.create()
-    return _start(log, consume, checkpoint, interval_seconds, drain)
+    return _start(log, consume, _beside(target, checkpoint), interval_seconds, drain)
 
 
 def start_consumer(
@@ -127,6 +127,12 @@ def start_publisher(
     return _start(messages, send, checkpoint, interval_seconds, drain=False)
 
 
+def _beside(target: ConsumerTarget, checkpoint: str | None) -> str | None:
+    """The folder under ``checkpoint`` that goes with the target as it is now."""
+    target.create()
+    return checkpoint and target.checkpoint(checkpoint)
+
+
 def _start(
     stream: DataFrame,
     process: Callable[[DataFrame], None],

@@ -1,5 +1,7 @@
 """Load, redeliveries and unusable messages, per partition and day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ class FeedHealth(IncrementalJob):
             message_count bigint, invalid_count bigint, empty_count bigint, value_bytes bigint""",
             [*PARTITION, "received_date"],
         ),
-        "seen": Table(seen_positions.SCHEMA, seen_positions.merge),
+        "seen": Table(seen_positions.SCHEMA, seen_positions.merge, by_date="seen_date"),
     }
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -33,8 +35,9 @@ class FeedHealth(IncrementalJob):
 
     def changes(self, batch: DataFrame) -> Changes:
         new, has_items = F.col("is_new"), F.col("has_items")
+        compared = seen_positions.compare(batch, partial(self.read, "seen"))
         health = (
-            seen_positions.flag_new(batch, self.read("seen"))
+            seen_positions.flag_new(batch, compared)
             .groupBy(*PARTITION, utc_date("received_at").alias("received_date"))
             .agg(
                 F.sum("deliveries").alias("row_count"),

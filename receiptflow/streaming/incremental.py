@@ -1,12 +1,13 @@
 """Streaming results that are kept in tables and brought up to date by every batch.
 
 These jobs may not drop a row for arriving out of order. That rules out watermarks, and without
-them Spark's state store would grow forever. Tables can grow: a batch adds its own rows and reads
-back only those in its own span of time.
+them Spark's state store would grow forever. Tables can grow: a batch appends only what it changes,
+and reads back only the dates that its own rows bear on, however far apart those are.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -43,6 +44,10 @@ class IncrementalJob(Ledger, ABC):
     def changes(self, batch: DataFrame) -> Changes:
         """What a condensed batch changes in the tables."""
 
+    def once(self, rows: DataFrame) -> DataFrame:
+        """Within ``changes``: cache rows that are used more than once until the batch is over."""
+        return self._held.enter_context(cached(rows))
+
     def add(self, rows: DataFrame) -> None:
         """Apply rows that do not come from the stream, such as a backfill."""
         self.create()
@@ -53,7 +58,7 @@ class IncrementalJob(Ledger, ABC):
     ) -> RunningJob:
         """Start the job, or continue it. With ``drain`` it ends once it has caught up."""
         self.create()
-        prepared, checkpoint = self.prepare(stream), f"{self.path}/_progress"
+        prepared, checkpoint = self.prepare(stream), self.checkpoint()
         return start_batches(prepared, self._apply_once, checkpoint, interval_seconds, drain)
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -66,5 +71,6 @@ class IncrementalJob(Ledger, ABC):
 
     def _apply(self, batch: DataFrame, identity: Sequence | None) -> None:
         base = self.manifest()
-        with cached(self.condense(batch)) as condensed:
-            self.commit(self.changes(condensed), based_on=base, batch=identity)
+        with ExitStack() as self._held:
+            changes = self.changes(self.once(self.condense(batch)))
+            self.commit(changes, based_on=base, batch=identity)

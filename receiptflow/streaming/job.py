@@ -28,10 +28,14 @@ _FEWEST_CORES = 8
 
 
 class RunningJob:
-    """A query and its periodic report. As a context manager it stops both on leaving."""
+    """A query, the ``side_queries`` that live and fail with it, and its periodic report.
+
+    As a context manager it stops them all on leaving.
+    """
 
     def __init__(self, query: StreamingQuery):
         self.query = query
+        self.side_queries: list[StreamingQuery] = []
         self._reporter: InheritableThread | None = None
         self._report_failure: Exception | None = None
 
@@ -56,20 +60,21 @@ class RunningJob:
             except Exception as failure:
                 if self.query.exception() is None:
                     self._report_failure = failure
-                self.query.stop()
+                self._stop_queries()
 
         self._reporter = InheritableThread(keep_reporting, session=spark, daemon=True)
         self._reporter.start()
 
     def catch_up(self) -> None:
         """Block until everything that has arrived so far is processed."""
-        self.query.processAllAvailable()
+        for query in self._queries():
+            query.processAllAvailable()
 
     def await_termination(self, timeout_seconds: float = math.inf) -> bool:
         """Wait for the end of the job, raising its failure if any. False if it is still running."""
         deadline = time.monotonic() + timeout_seconds
         try:
-            while not self.query.awaitTermination(0.5):
+            while not min(query.awaitTermination(0.5) for query in self._queries()):
                 if time.monotonic() >= deadline:
                     return False
         except BaseException:
@@ -98,13 +103,20 @@ class RunningJob:
 
     def stop(self) -> None:
         """Stop the query and wait for its last report. A restart repeats an unfinished batch."""
-        self.query.stop()
+        self._stop_queries()
         if self._reporter:
             self._reporter.join()
         failure, self._report_failure = self._report_failure, None
         if failure:
             raise failure
 
+    def _queries(self) -> list[StreamingQuery]:
+        return [self.query, *self.side_queries]
+
+    def _stop_queries(self) -> None:
+        for query in self._queries():
+            query.stop()
+
 
 def start_batches(
     stream: DataFrame, process: BatchFunction, checkpoint: str, interval_seconds: float, drain: bool
@@ -123,12 +135,12 @@ def start_updates(
 ) -> RunningJob:
     """``start_batches`` for an aggregation. Its state is in RocksDB unless the session says where.
 
-    Every state partition costs a task and a file per batch, so there is at most one per core.
-    Spark fixes their number at a query's first start.
+    Spark fixes the number of state partitions at a query's first start. Each costs a task and a
+    file per batch, so there is one per core unless ``spark.sql.shuffle.partitions`` is set.
     """
     spark = stream.sparkSession
     settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
     cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
-    settings[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
+    settings[_PARTITIONS] = spark.conf.get(_PARTITIONS, None) or str(cores)
     with temporary_settings(spark, settings):
         return start_batches(stream, process, checkpoint, interval_seconds, drain)

@@ -4,15 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptflow.functions.decoders import Decoder, strict_json
-from receiptflow.operators.messages import decode_messages, fail_on_invalid, is_valid
+from receiptflow.operators.messages import decode_messages, fail_on_invalid, rejected_messages
 from receiptflow.operators.totals import total
-from receiptflow.schemas import QUARANTINE, QUARANTINE_COLUMNS, SALES_TOPIC
+from receiptflow.schemas import QUARANTINE, SALES_TOPIC
 from receiptflow.sinks.ledger import Changes, Ledger, Table, replacing
 from receiptflow.sinks.snapshots import Handler, Snapshot, print_snapshot
 from receiptflow.sources.topics import Topics, TopicSource
-from receiptflow.streaming.incremental import unapplied_batch
+from receiptflow.streaming.incremental import IncrementalJob, unapplied_batch
 from receiptflow.streaming.job import RunningJob, start_updates
-from receiptflow.workspace import cached
+
+
+class _Rejects(IncrementalJob):
+    """The quarantine as a query without state, so a broken sender cannot fill the state store."""
+
+    tables = {"quarantine": Table(QUARANTINE)}
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.distinct()
+
+    def changes(self, batch: DataFrame) -> Changes:
+        return Changes(append={"quarantine": batch} if batch.count() else {})
 
 
 class RunningTotals(Ledger):
@@ -22,18 +33,12 @@ class RunningTotals(Ledger):
     on. With ``by_topic`` each topic has totals of its own.
     """
 
-    # How long a rejected record stays in the state. The job's clock must not jump back further.
-    reject_lifetime = "10 minutes"
-
     def __init__(self, spark: SparkSession, checkpoint: str, *, by_topic: bool = False):
         super().__init__(spark, checkpoint)
         self._keys = ["topic", "store_id"] if by_topic else ["store_id"]
         key_columns = "topic string, store_id bigint" if by_topic else "store_id bigint"
         totals = f"{key_columns}, total_sales_price double, batch_id bigint"
-        self.tables = {
-            "totals": replacing(totals, self._keys, newest_by="batch_id"),
-            "quarantine": Table(QUARANTINE),
-        }
+        self.tables = {"totals": replacing(totals, self._keys, newest_by="batch_id")}
 
     def start(
         self,
@@ -48,7 +53,8 @@ class RunningTotals(Ledger):
         ``from_latest`` makes a first start skip the backlog. ``options`` are those of ``start_on``.
         """
         if from_latest:
-            log = source.stream_from_latest(self.spark, topics, self.path)
+            self.create()
+            log = source.stream_from_latest(self.spark, topics, self.checkpoint())
         else:
             log = source.stream(self.spark, topics)
         return self.start_on(log, **options)
@@ -77,14 +83,24 @@ class RunningTotals(Ledger):
                 handler(Snapshot(self.totals()))
 
         def finish_batch(updates: DataFrame, batch_id: int) -> None:
-            self._save(updates, batch_id)
+            # Even a replayed batch is written, as Spark saves state only when a batch is read.
+            changed = updates.withColumn("batch_id", F.lit(batch_id))
+            self.commit(Changes(append={"totals": changed}), batch=unapplied_batch(self, batch_id))
             if not emit_when_idle:
                 emit()
 
         self.create()
         messages = decode_messages(log, decoder)
-        sums = self._totals_and_rejects(fail_on_invalid(messages) if strict else messages)
-        job = start_updates(sums, finish_batch, f"{self.path}/_progress", interval_seconds, drain)
+        sales = (fail_on_invalid(messages) if strict else messages).where("has_items")
+        sums = sales.groupBy(*self._keys).agg(total())
+        job = start_updates(sums, finish_batch, self.checkpoint(), interval_seconds, drain)
+        try:
+            pace = {"interval_seconds": interval_seconds, "drain": drain}
+            rejects = self._rejects().start(rejected_messages(messages), **pace)
+            job.side_queries.append(rejects.query)
+        except BaseException:
+            job.stop()
+            raise
         if emit_when_idle:
             job.report_every(self.spark, interval_seconds, emit)
         return job
@@ -95,33 +111,9 @@ class RunningTotals(Ledger):
 
     def quarantine(self) -> DataFrame:
         """The invalid records with their reasons, once for each batch that delivered them."""
-        return self.read("quarantine")
+        return self._rejects().read("quarantine")
 
-    def _totals_and_rejects(self, messages: DataFrame) -> DataFrame:
-        """The running sum of each store, and a group of its own for each invalid record.
-
-        A second query for the quarantine would read and decode the topic again. This way the
-        rejects come out with the totals, and a watermark that only they carry evicts them.
-        """
-        marks = {
-            "rejected": F.when(~is_valid(), F.struct(*QUARANTINE_COLUMNS)),
-            "rejected_at": F.when(~is_valid(), F.current_timestamp()),
-        }
-        return (
-            messages.where(~is_valid() | F.col("has_items"))
-            .select(*self._keys, "amount", *(mark.alias(name) for name, mark in marks.items()))
-            .withWatermark("rejected_at", self.reject_lifetime)
-            .groupBy(*self._keys, *marks)
-            .agg(total())
-        )
-
-    def _save(self, updates: DataFrame, batch_id: int) -> None:
-        is_total = F.isnull("rejected")
-        with cached(updates):
-            # This also makes Spark save its state, so even a replayed batch must get this far.
-            rejects = updates.where(~is_total).count()
-            rows = {"totals": updates.where(is_total).withColumn("batch_id", F.lit(batch_id))}
-            if rejects:
-                rows["quarantine"] = updates.where(~is_total).select("rejected.*")
-            if batch := unapplied_batch(self, batch_id):
-                self.commit(Changes(append=rows), batch=batch)
+    def _rejects(self) -> _Rejects:
+        rejects = _Rejects(self.spark, self.checkpoint(f"{self.path}/rejects"))
+        rejects.create()
+        return rejects

@@ -49,7 +49,7 @@ class StoreActivity(Ledger):
 
         self.create()
         profiles = activity_by_store(decode_messages(log).where(is_valid()))
-        return start_updates(profiles, upsert, f"{self.path}/_progress", interval_seconds, drain)
+        return start_updates(profiles, upsert, self.checkpoint(), interval_seconds, drain)
 
     def profiles(self) -> DataFrame:
         return self.read("profiles")

@@ -2,10 +2,12 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from receiptflow.schemas import TABLES
 from receiptflow.sources.tables import table_path
@@ -60,3 +62,26 @@ def _close(found, expected):
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-10, abs_tol=1e-7)
     return found == expected
+
+
+def last_commit_rows(tables):
+    """How many rows the newest commit wrote to each table."""
+    pattern = f"commit={tables.manifest().version}_*/**/*.parquet"
+    return {
+        name: sum(pq.read_metadata(file).num_rows for file in Path(tables.path, name).glob(pattern))
+        for name in tables.tables
+    }
+
+
+@contextmanager
+def unreadable_except(folder, dates):
+    """Corrupt the files of all other dates on purpose for one block, so that reading them fails."""
+    files = Path(folder).rglob("*.parquet")
+    names = tuple(f"={day}" for day in dates)
+    others = {file: file.read_bytes() for file in files if not file.parent.name.endswith(names)}
+    assert others
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    yield
+    for file, content in others.items():
+        file.write_bytes(content)

@@ -77,8 +77,10 @@ class Arrivals:
 
 
 def forget_last_commit(checkpoint):
-    """Leave a checkpoint as a crash does that comes right after a batch was written."""
-    commits = Path(checkpoint, "commits")
-    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+    """Leave each checkpoint in a folder as a crash does right after a batch was written."""
+    folders = list(Path(checkpoint).rglob("commits"))
+    assert folders
+    for commits in folders:
+        last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)

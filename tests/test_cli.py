@@ -13,7 +13,7 @@ from receiptflow.sinks.archive import ReceiptArchive
 from receiptflow.sinks.daily_target import DailyTarget
 from receiptflow.sources.topics import TopicFolder
 from receiptflow.streaming.feed_health import FeedHealth
-from tests.made_up import THREE_SALES
+from tests.made_up import DAY, NOON, THREE_SALES, frame, message, record
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +43,21 @@ def test_files_reach_both_totals_jobs_through_a_topic(command, tmp_path):
     assert command("report", *target) == ""
 
 
+def test_a_target_is_mended_exported_and_dropped(spark, command, arrivals, tmp_path):
+    topic, target = ("--topic-folder", arrivals.folder), ("--target", tmp_path / "daily")
+    arrivals.send(record(0, message(1, 1.0), NOON - DAY), record(1, message(1, 2.0)))
+    command("upkeep", "create", *target)
+    wrong = frame(spark, "total_deltas", [(1, 1, NOON.date(), 9.0)])
+    DailyTarget(spark, target[1]).add_amounts(wrong)
+
+    command("reprocess", *topic, *target, "--from-date", NOON.date(), "--drain")
+    assert command("export", *target, "--to", tmp_path / "export") == "exported 2 dates\n"
+
+    exported = spark.read.parquet(f"{tmp_path}/export").collect()
+    assert sorted(row.total_sales_price for row in exported) == [1.0, 2.0]
+    assert f"{target[1]}/totals/commit=" in command("upkeep", "drop", *target)
+
+
 def test_demo_receipts_and_drafts_are_all_usable(spark, command, awkward_tables, tmp_path):
     topic = ("--topic-folder", tmp_path / "topic")
     command("publish-demo", "--count", 30, *topic)

@@ -1,16 +1,24 @@
 """The daily job and the upkeep of its target. Invalid messages are corrupted on purpose."""
 
+import re
 from datetime import UTC, datetime
 from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from receiptflow.functions.decoders import lenient_json
-from receiptflow.schemas import SALES_TOPIC
+from receiptflow.functions.decoders import column_decoder, lenient_json
+from receiptflow.schemas import RECEIPT, SALES_TOPIC
 from receiptflow.sinks.daily_target import DailyTarget
-from receiptflow.streaming.daily_totals import start_daily_totals
-from tests.compare import assert_same_rows, rows_of
+from receiptflow.streaming.daily_totals import reprocess_daily_totals, start_daily_totals
+from tests.compare import (
+    assert_same_rows,
+    last_commit_rows,
+    physical_plan,
+    rows_of,
+    unreadable_except,
+)
 from tests.made_up import DAY, HOUR, NOON, THREE_SALES, TICK, frame, message, receipt, record
 
 TODAY = NOON.date()
@@ -30,6 +38,16 @@ def consume(target, *records, **options):
     target.consume(frame(target.spark, "receipt_log", records), **options)
 
 
+def decoding_only(*values):
+    """A decoder that fails the job on any other message."""
+
+    def parse(value):
+        text = value.cast("string")
+        return F.from_json(F.when(text.isin(*values), text).otherwise(F.raise_error(text)), RECEIPT)
+
+    return column_decoder(parse)
+
+
 def next_offsets(target):
     return {row.partition_id: row.next_offset for row in target.offsets().collect()}
 
@@ -161,11 +179,84 @@ def test_backfill_replaces_whole_dates_and_can_be_repeated(spark, target):
     for _ in range(2):
         target.backfill(frame(spark, "receipts", archive))
         assert_same_rows(target.totals(), [(1, TODAY, 2.0), (2, TODAY + DAY, None)])
+        rejected = target.backfill_quarantine().select("store_id", "reasons")
+        assert_same_rows(rejected, [(2, ["missing_items"])])
 
 
-def test_a_lowered_offset_is_consumed_again(spark, target):
-    records = [record(0, message(1, 1.0)), record(1, message(1, 10.0))]
-    consume(target, *records)
+def test_a_lowered_offset_overrules_the_checkpoint(spark, arrivals, target, tmp_path):
+    arrivals.send(record(0, message(1, 1.0)), record(1, message(1, 10.0)))
+    drain(arrivals, target, handler=None, checkpoint=tmp_path / "checkpoint")
     target.replace_offsets(frame(spark, "stored_offsets", [(SALES_TOPIC, 0, 1)]))
-    consume(target, *records)
+    drain(arrivals, target, handler=None, checkpoint=tmp_path / "checkpoint")
     assert_same_rows(target.totals(), [(1, TODAY, 21.0)])
+
+
+def test_an_emptied_target_overrules_the_checkpoint(arrivals, target, tmp_path):
+    arrivals.send(record(0, message(1, 1.0)), record(1, message(1, 10.0)))
+    drain(arrivals, target, handler=None, checkpoint=tmp_path / "checkpoint")
+    target.truncate()
+    arrivals.send(record(2, message(1, 100.0)))
+    drain(arrivals, target, handler=None, checkpoint=tmp_path / "checkpoint")
+    assert_same_rows(target.totals(), [(1, TODAY, 111.0)])
+
+
+def test_a_restart_decodes_nothing_that_was_consumed(arrivals, target):
+    consumed, late = record(7, message(1, 1.0)), message(1, 10.0)
+    arrivals.send(consumed, record(8, "{cut off"))
+    drain(arrivals, target, handler=None)
+    committed = target.manifest()
+
+    drain(arrivals, target, handler=None, decoder=decoding_only(late))
+    assert target.manifest() == committed
+    arrivals.send(consumed, record(6, late))
+    drain(arrivals, target, handler=None, decoder=decoding_only(late))
+    assert_same_rows(target.totals(), [(1, TODAY, 11.0)])
+
+
+def test_a_batch_and_a_report_read_only_their_own_dates(target):
+    consume(target, *(record(n, message(1, 1.0), NOON - n * DAY) for n in range(20)))
+    batch = record(50, message(1, 2.0)), record(19, message(1, 1.0), NOON - 19 * DAY)
+    with (
+        unreadable_except(f"{target.path}/seen", [TODAY, TODAY - 19 * DAY]),
+        unreadable_except(f"{target.path}/totals", [TODAY]),
+    ):
+        consume(target, *batch)
+        assert_same_rows(target.report(), [(TODAY, 1, 3.0)])
+    assert re.search(r"PartitionFilters: .*sale_date#\d+ = 2024", physical_plan(target.report()))
+    assert target.totals().groupBy().sum("total_sales_price").first()[0] == 22
+
+
+def test_one_amount_writes_one_row_and_a_failed_merge_none(spark, target):
+    stored = [(store_id, TODAY, None) for store_id in range(3)]
+    target.seed(frame(spark, "store_day_totals", stored))
+    deltas = frame(spark, "total_deltas", [(1, 2, TODAY, 1.5)])
+
+    with pytest.raises(Exception, match="disk full"):
+        target.add_amounts(deltas.withColumn("amount", F.raise_error("disk full").cast("double")))
+    assert_same_rows(target.totals(), stored)
+    target.add_amounts(deltas)
+    assert sum(last_commit_rows(target).values()) == 1
+    assert_same_rows(target.totals(), [*stored[:2], (2, TODAY, 1.5)])
+
+
+@pytest.mark.parametrize(("zone", "cutoff"), [("UTC", MIDNIGHT), ("Asia/Tokyo", NOON + 3 * HOUR)])
+def test_reprocessing_recounts_only_the_later_dates(spark, arrivals, tmp_path, zone, cutoff):
+    target = DailyTarget(spark, tmp_path / "target", zone=zone)
+    stored = [(1, TODAY, 3.0), (1, TODAY + DAY, 999.0), (2, TODAY + 5 * DAY, 999.0)]
+    offsets = frame(spark, "stored_offsets", [(SALES_TOPIC, 0, 3)])
+    target.seed(frame(spark, "store_day_totals", stored), offsets)
+    times = [NOON, cutoff, cutoff - TICK, cutoff + HOUR, NOON]
+    sales = [record(n, message(1, paid), times[n]) for n, paid in enumerate([1, 10, 2, 20, 4])]
+    arrivals.send(*sales, record(5, None), record(6, None, cutoff))
+    options = {"handler": None, "checkpoint": tmp_path / "checkpoint"}
+    drain(arrivals, target, **options)
+    arrivals.send(record(0, message(1, 40.0), cutoff, partition=1))
+
+    for _ in range(2):
+        job = reprocess_daily_totals(arrivals.topics, target, TODAY + DAY, drain=True, **options)
+        job.await_termination()
+        assert_same_rows(target.totals(), [(1, TODAY, 7.0), (1, TODAY + DAY, 70.0)])
+        assert_same_rows(target.quarantine().select("msg_offset"), [(5,), (6,)])
+        assert next_offsets(target) == {0: 7, 1: 1}
+    with pytest.raises(ValueError, match="does not reach back"):
+        reprocess_daily_totals(arrivals.topics, target, TODAY)

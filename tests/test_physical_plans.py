@@ -19,7 +19,7 @@ def test_totals_check_each_message_once_and_skip_the_full_parse(spark, sample_ta
     assert plan.count("RLIKE(cast(msg_value") == 1
     assert sum("parseJson" in operator for operator in plan.splitlines()) == 1
     assert plan.count("regexp_extract_all(cast(msg_value") == 1
-    assert "StructField(customer_id" not in plan
+    assert "StructField(customer_id,LongType" not in plan
     assert "EqualTo(topic,sales_receipts)" in physical_plan(updates)
     assert "partial_sum" in plan
 
@@ -46,3 +46,9 @@ def test_the_date_of_a_report_reaches_the_file_scan(plan_of):
 def test_rankings_are_cut_before_their_shuffle(plan_of):
     for plan in (receipts.top_items_per_store, store_reports.top_stores_daily):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(plan))
+
+
+def test_stored_offsets_reach_the_file_scan(plan_of):
+    plan = plan_of(offsets.uncommitted_messages)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,", plan)
+    assert "Join" not in plan

@@ -1,12 +1,16 @@
 """The running-totals job, batch by batch. Invalid messages are corrupted on purpose."""
 
 import json
+from pathlib import Path
 from queue import Queue
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from receiptflow.schemas import SALES_TOPIC, WEB_TOPIC
+from receiptflow.session import temporary_settings
+from receiptflow.sinks.snapshots import Snapshot, SnapshotRecorder
 from receiptflow.streaming.running_totals import RunningTotals
 from tests.compare import assert_same_rows
 from tests.made_up import THREE_SALES, forget_last_commit, message, record
@@ -48,7 +52,7 @@ def test_restarts_and_replays_neither_lose_nor_recount(job, arrivals):
     arrivals.send(record(2, THREE_SALES[2]), record(3, None))
     assert drain(job, arrivals) == [{1: 1100.0, 2: 600.0}]
 
-    forget_last_commit(f"{job.path}/_progress")
+    forget_last_commit(job.path)
     assert drain(job, arrivals) == [{1: 1100.0, 2: 600.0}]
     assert job.quarantine().count() == 1
 
@@ -56,19 +60,42 @@ def test_restarts_and_replays_neither_lose_nor_recount(job, arrivals):
     assert drain(job, arrivals, strict=True) == [{1: 1099.5, 2: 600.0}]
 
 
-def test_rejects_leave_the_state_but_stores_never_do(job, arrivals):
-    arrivals.send(record(0, message(1, 1.0)))
-    for offset in range(1, 5):
-        arrivals.send(record(offset, None))
-    arrivals.send(record(5, message(1, 2.0)))
+def test_the_state_holds_the_stores_and_no_rejects(job, arrivals):
+    bad = [record(offset, f"corrupted {offset}") for offset in range(2, 50)]
+    arrivals.send(record(0, message(1, 1.0)), record(1, message(2, 2.0)), *bad, bad[0])
 
-    job.reject_lifetime = "0 seconds"
-    running = job.start(arrivals.topics, handler=None, drain=True)
+    with temporary_settings(job.spark, {"spark.sql.shuffle.partitions": "11"}):
+        running = job.start(arrivals.topics, handler=None, drain=True)
     running.await_termination()
 
-    assert running.query.lastProgress.stateOperators[0].numRowsTotal == 1
-    assert_same_rows(job.totals(), [(1, 3.0)])
-    assert_same_rows(job.quarantine().select("msg_offset"), [(1,), (2,), (3,), (4,)])
+    state = running.query.lastProgress.stateOperators[0]
+    assert (state.numRowsTotal, state.numShufflePartitions) == (2, 11)
+    assert_same_rows(job.quarantine().select("msg_offset"), [(n,) for n in range(2, 50)])
+
+
+def test_truncated_totals_start_clean(job, arrivals):
+    arrivals.send(record(0, message(1, 1.0)), record(1, message(2, 10.0)), record(2, None))
+    drain(job, arrivals)
+    job.truncate()
+    assert job.totals().isEmpty() and job.quarantine().isEmpty()
+
+    arrivals.send(record(3, message(1, 100.0)))
+    assert drain(job, arrivals) == [{1: 1.0, 2: 10.0}, {1: 101.0, 2: 10.0}]
+    assert job.quarantine().count() == 1
+
+
+@pytest.mark.parametrize("stores", [0, 1, 5000])
+def test_the_recorded_array_is_whole_however_many_tasks_write_it(spark, stores):
+    totals = spark.range(stores).selectExpr("-id AS store_id", "id / 4 AS total_sales_price")
+    recorder = SnapshotRecorder()
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        recorder(Snapshot(totals))
+
+    parts = sorted(Path(urlparse(recorder.document_path).path).glob("*.txt"))
+    expected = [{"store_id": -n, "total_sales_price": n / 4} for n in reversed(range(stores))]
+    text = "".join(part.read_text() for part in parts)
+    assert text == (json.dumps(expected, indent=2) + "\n" if stores else "")
+    assert stores < 2 or len(parts) > 2
 
 
 def test_default_handler_prints_indented_json_and_is_silent_without_stores(job, arrivals, capsys):

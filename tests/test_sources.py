@@ -13,8 +13,9 @@ from tests.compare import assert_same_rows
 from tests.made_up import NOON, THREE_SALES, frame, record
 
 
-def test_kafka_resumes_subscribed_partitions_and_reads_new_ones_from_their_start(spark):
-    kafka = KafkaTopics("broker.invalid:9092", {"a": 3, "b": 1}, {"maxOffsetsPerTrigger": "9"})
+def test_kafka_resumes_known_partitions_and_reads_new_ones_from_their_start(spark, monkeypatch):
+    monkeypatch.setattr(KafkaTopics, "partition_counts", lambda *_: {"a": 3, "b": 1})
+    kafka = KafkaTopics("broker.invalid:9092", {"maxOffsetsPerTrigger": "9"})
     stored = frame(spark, "stored_offsets", [("a", 0, 2**40), ("a", 1, None), ("c", 0, 4)])
 
     options = kafka.reader_options(["a", "b"], kafka.starting_offsets(["a", "b"], stored), cores=64)
@@ -25,7 +26,7 @@ def test_kafka_resumes_subscribed_partitions_and_reads_new_ones_from_their_start
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
     assert options["maxOffsetsPerTrigger"] == "9"
     assert options["minPartitions"] == "64"
-    assert kafka.starting_offsets(["a", "c"], stored) == "earliest"
+    assert json.loads(kafka.starting_offsets(None, stored)) == starts
 
 
 def test_kafka_records_become_log_rows(spark):

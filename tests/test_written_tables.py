@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 from receiptflow.plans import daily_totals, receipts, recorded_batches
+from receiptflow.sinks.daily_target import DailyTarget
 from receiptflow.sources.tables import read_table
 from tests.compare import rows_of
 
@@ -43,8 +44,7 @@ def test_every_checked_receipt_lands_in_exactly_one_table(spark, awkward_tables,
 
 def test_a_backfill_quarantines_what_it_cannot_total(spark, awkward_tables):
     totals = daily_totals.backfill_daily_totals(spark, awkward_tables)
-    target = files_of(totals)[0].parents[2]
-    rejected = spark.read.parquet(f"{target}/backfill_quarantine").collect()
+    rejected = DailyTarget(spark, files_of(totals)[0].parents[3]).backfill_quarantine().collect()
     assert sorted(row.reasons[-1] for row in rejected) == [
         "bad_items",
         "missing_items",
