@@ -39,9 +39,20 @@ def merge_spells(spells: DataFrame, keys: Sequence[str], gap: timedelta) -> Data
     )
 
 
-def pauses(spells: DataFrame, keys: Sequence[str], gap: timedelta, now: Column) -> DataFrame:
-    """The pauses between merged spells, and those that by ``now`` have outlasted the gap."""
+def pauses(spells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pauses between a key's merged spells, from ``last_seen`` to ``resumed_at``."""
     resumed_at = F.lead("first_at").over(Window.partitionBy(*keys).orderBy("first_at"))
-    return spells.select(
-        *keys, F.col("last_at").alias("last_seen"), resumed_at.alias("resumed_at")
-    ).where(F.coalesce("resumed_at", now) > shifted("last_seen", gap))
+    ends = F.col("last_at").alias("last_seen"), resumed_at.alias("resumed_at")
+    between = spells.select(*keys, *ends)
+    return between.dropna(subset="resumed_at")
+
+
+def cut_by_pauses(extents: DataFrame, pauses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The spells left of each key's one stretch of time once ``pauses`` within it are taken out."""
+    opening = extents.select(*keys, F.col("first_at").alias("resumed_at"))
+    closing = extents.select(*keys, F.col("last_at").alias("last_seen"))
+    edges = pauses.unionByName(opening, allowMissingColumns=True)
+    edges = edges.unionByName(closing, allowMissingColumns=True)
+    last_at = F.lead("last_seen").over(Window.partitionBy(*keys).orderBy("last_seen"))
+    spells = edges.select(*keys, F.col("resumed_at").alias("first_at"), last_at.alias("last_at"))
+    return spells.dropna(subset="first_at")

@@ -1,13 +1,15 @@
 """Refund lines with the purchase each one goes back to, or with none."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptflow.operators.calendar import time_span
+from receiptflow.functions.dates import DAY, utc_date
 from receiptflow.operators.receipts import item_lines
 from receiptflow.operators.refunds import PURCHASE_KEY, match_refunds
+from receiptflow.operators.skew import narrow_to
 from receiptflow.sinks.ledger import Changes, Table
 from receiptflow.streaming.incremental import IncrementalJob
 
@@ -24,12 +26,15 @@ class RefundMatches(IncrementalJob):
 
     A batch matches its own refunds, and again the stored ones that its purchases could precede,
     so a purchase that arrives after its refund is still found. A stream-stream join would need a
-    watermark, and would pair every refund of a busy account with every purchase.
+    watermark, and would pair every refund of a busy account with every purchase. Stored purchases
+    are read only for the dates that the batch's refunds reach back to, so not at all without any.
     """
 
     tables = {
-        "purchases": Table(f"{_KEY_COLUMNS}, purchased_at timestamp"),
-        "refunds": Table(f"{_KEY_COLUMNS}, refunded_at timestamp, refund_amount double"),
+        "purchases": Table(f"{_KEY_COLUMNS}, purchased_at timestamp, day date", by_date="day"),
+        "refunds": Table(
+            f"{_KEY_COLUMNS}, refunded_at timestamp, refund_amount double, day date", by_date="day"
+        ),
         "matches": Table(
             f"{_KEY_COLUMNS}, refunded_at timestamp, purchased_at timestamp", _latest_matches
         ),
@@ -40,20 +45,23 @@ class RefundMatches(IncrementalJob):
         self.max_age = max_age
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return item_lines(rows).select(*PURCHASE_KEY, "received_at", "total_price_paid")
+        day = utc_date("received_at").alias("day")
+        return item_lines(rows).select(*PURCHASE_KEY, "received_at", "total_price_paid", day)
 
     def changes(self, batch: DataFrame) -> Changes:
-        paid, at = F.col("total_price_paid"), F.col("received_at")
-        purchases = batch.where(paid > 0).select(*PURCHASE_KEY, at.alias("purchased_at")).dropna()
-        refunds = batch.where(paid < 0).select(
-            *PURCHASE_KEY, at.alias("refunded_at"), (-paid).alias("refund_amount")
-        )
-        span, none = time_span(batch), timedelta(0)
-        earlier = F.col("purchased_at").between(*span.widened(self.max_age, none))
-        later = F.col("refunded_at").between(*span.widened(none, self.max_age))
+        paid = F.col("total_price_paid")
+        purchases = batch.where(paid > 0).withColumnRenamed("received_at", "purchased_at").dropna()
+        refunds = batch.where(paid < 0).withColumnRenamed("received_at", "refunded_at")
+        refunds = refunds.withColumn("refund_amount", -paid)
+        bought_on, refunded_on = batch.agg(
+            *(F.collect_set(F.when(side, F.col("day"))) for side in (paid > 0, paid < 0))
+        ).first()
+        later = self.read("refunds", self._within_age(bought_on, DAY))
+        reopened = narrow_to(later, purchases, PURCHASE_KEY)
+        earlier = self.read("purchases", self._within_age(refunded_on, -DAY))
         matches = match_refunds(
-            refunds.unionByName(self.read("refunds").where(later)),
-            purchases.unionByName(self.read("purchases").where(earlier)),
+            refunds.unionByName(reopened, allowMissingColumns=True),
+            purchases.unionByName(earlier, allowMissingColumns=True),
             self.max_age,
         )
         return Changes(append={"purchases": purchases, "refunds": refunds, "matches": matches})
@@ -62,3 +70,7 @@ class RefundMatches(IncrementalJob):
         """Every refund line; ``purchased_at`` is null where no purchase is known."""
         matched = self.read("refunds").join(self.read("matches"), _REFUND_KEY, "left")
         return matched.select(*_REFUND_KEY, "refund_amount", "purchased_at")
+
+    def _within_age(self, days: Iterable[date], direction: timedelta) -> set[date]:
+        reach = -(-self.max_age // DAY)
+        return {day + steps * direction for day in days for steps in range(reach + 1)}

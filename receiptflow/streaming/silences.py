@@ -5,27 +5,46 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptflow.functions.dates import DAY
+from receiptflow.functions.dates import DAY, shifted, utc_date
 from receiptflow.operators import spells
-from receiptflow.operators.calendar import time_span
+from receiptflow.operators.calendar import dates_in
 from receiptflow.operators.messages import decode_messages, is_valid
-from receiptflow.sinks.ledger import Changes, Table
+from receiptflow.sinks.ledger import Changes, Table, add_up
 from receiptflow.streaming.incremental import IncrementalJob
 
 _STORE = ["store_id"]
+_ALERT = "store_id bigint, last_seen timestamp, resumed_at timestamp, standing bigint"
+
+
+def _widest(spans: DataFrame) -> DataFrame:
+    ends = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    return spans.groupBy(_STORE).agg(*ends)
+
+
+def _net(rows: DataFrame) -> DataFrame:
+    return add_up(rows, rows.drop("standing").columns).where("standing <> 0")
+
+
+def _difference(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Rows that came with a ``standing`` of 1, and those that went with -1."""
+    went = before.withColumn("standing", F.lit(-1))
+    return _net(after.withColumn("standing", F.lit(1)).unionByName(went))
 
 
 class StoreSilences(IncrementalJob):
     """One alert for each pause of more than ``max_pause`` in a store's valid messages.
 
-    The state is each store's spells of activity: a single row for a store that never pauses.
-    Invalid messages are kept under a null store, as they still move the feed's clock. A message
-    that turns up late withdraws or shortens the alert that its absence raised.
+    The state is each store's first and last message, and its finished pauses, listed under every
+    date that they cover. So a batch reads one row per store and the pauses of its own dates, and
+    writes only what it changes. Invalid messages are kept under a null store, as they still move
+    the feed's clock. A message that turns up late withdraws or shortens the alert that its absence
+    raised.
     """
 
     tables = {
-        "spells": Table("store_id bigint, first_at timestamp, last_at timestamp"),
-        "alerts": Table("store_id bigint, last_seen timestamp, resumed_at timestamp"),
+        "extents": Table("store_id bigint, first_at timestamp, last_at timestamp", _widest),
+        "pauses": Table(f"{_ALERT}, day date", _net, by_date="day"),
+        "alerts": Table(_ALERT, _net),
     }
 
     def __init__(self, spark: SparkSession, path: str, max_pause: timedelta = DAY):
@@ -37,13 +56,29 @@ class StoreSilences(IncrementalJob):
         return decode_messages(rows).select(store_id, "received_at")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        new = spells.short_spells(batch, _STORE, self.max_pause)
-        return spells.merge_spells(new.unionByName(self.read("spells")), _STORE, self.max_pause)
+        dated = batch.withColumn("day", utc_date("received_at"))
+        return spells.short_spells(dated, [*_STORE, "day"], self.max_pause)
 
     def changes(self, batch: DataFrame) -> Changes:
-        now = time_span(batch, "last_at").last
-        alerts = spells.pauses(batch.dropna(subset=_STORE), _STORE, self.max_pause, now)
-        return Changes(replace={"spells": batch, "alerts": alerts})
+        extents, new = self.once(self.read("extents")), batch.drop("day")
+        on_its_dates = self.read("pauses", dates_in(batch, "day")).drop("day", "standing")
+        touched = self.once(on_its_dates.join(new, _STORE, "left_semi").distinct())
+        # No new message falls into any other pause, so those can pass for activity here.
+        known = spells.cut_by_pauses(extents.join(new, _STORE, "left_semi"), touched, _STORE)
+        merged = spells.merge_spells(known.unionByName(new.dropna()), _STORE, self.max_pause)
+        finished = self.once(_difference(spells.pauses(merged, _STORE), touched))
+        extended = _widest(extents.unionByName(new))
+        lasting = _difference(self._overdue(extended), self._overdue(extents))
+        days = F.sequence(*(F.unix_date(utc_date(end)) for end in ("last_seen", "resumed_at")))
+        by_day = finished.withColumn("day", F.explode(F.transform(days, F.date_from_unix_date)))
+        alerts = finished.unionByName(lasting, allowMissingColumns=True)
+        return Changes(append={"extents": _widest(new), "pauses": by_day, "alerts": alerts})
 
     def alerts(self) -> DataFrame:
-        return self.read("alerts")
+        """Every pause so far; ``resumed_at`` is null while the store is still silent."""
+        return self.read("alerts").drop("standing")
+
+    def _overdue(self, extents: DataFrame) -> DataFrame:
+        now = extents.agg(F.max("last_at")).scalar()
+        silent = extents.dropna().where(now > shifted("last_at", self.max_pause))
+        return silent.select(*_STORE, F.col("last_at").alias("last_seen"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from receiptflow.operators.calendar import dates_in
 from receiptflow.operators.skew import narrow_to
 from receiptflow.operators.totals import finite_amounts, total
 from receiptflow.schemas import STORE_DAY, STORE_DAY_TOTALS, TOTAL_DELTAS
@@ -19,7 +20,10 @@ class OnceOnlyUpserts(IncrementalJob):
     is checked only against the applied deltas of its own dates.
     """
 
-    tables = {"totals": additive(STORE_DAY_TOTALS, STORE_DAY), "applied": Table(TOTAL_DELTAS)}
+    tables = {
+        "totals": additive(STORE_DAY_TOTALS, STORE_DAY),
+        "applied": Table(TOTAL_DELTAS, by_date="sale_date"),
+    }
 
     def open_with(self, stored_totals: DataFrame) -> None:
         """Begin with existing totals. On a restart this does nothing."""
@@ -34,9 +38,8 @@ class OnceOnlyUpserts(IncrementalJob):
         return batch.distinct()
 
     def changes(self, batch: DataFrame) -> Changes:
-        first, last = batch.agg(F.min("sale_date"), F.max("sale_date")).first()
-        applied = self.read("applied").where(F.col("sale_date").between(F.lit(first), F.lit(last)))
-        new = batch.join(narrow_to(applied, batch, _DELTA_KEY), _DELTA_KEY, "left_anti")
+        applied = narrow_to(self.read("applied", dates_in(batch, "sale_date")), batch, _DELTA_KEY)
+        new = self.once(batch.join(applied, _DELTA_KEY, "left_anti"))
         return Changes(append={"totals": new.groupBy(*STORE_DAY).agg(total()), "applied": new})
 
     def totals(self) -> DataFrame:

@@ -5,32 +5,37 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receiptflow.functions.dates import utc_date
 from receiptflow.operators import spells
-from receiptflow.operators.calendar import time_span
+from receiptflow.operators.calendar import dates_in
 from receiptflow.operators.receipts import countable_receipts
+from receiptflow.operators.skew import narrow_to
 from receiptflow.operators.totals import total
 from receiptflow.sinks.ledger import Changes, Table, add_up
 from receiptflow.streaming.incremental import IncrementalJob
 
 _VISITOR = ["store_id", "customer_id"]
+_VISITOR_DAY = [*_VISITOR, "visit_date"]
 
 
 def _net_of_withdrawals(visits: DataFrame) -> DataFrame:
-    return add_up(visits, [*_VISITOR, "first_at", "last_at"]).where(F.col("receipt_count") != 0)
+    return add_up(visits, [*_VISITOR_DAY, "first_at", "last_at"]).where("receipt_count <> 0")
 
 
 class CustomerVisits(IncrementalJob):
     """Visits from a stream of typed receipts in any order.
 
     A new receipt can extend a stored visit or join two. Those are then withdrawn, by appending
-    them with negated figures, and the merged visit is appended in their place.
+    them with negated figures, and the merged visit is appended in their place. Visits are stored
+    cut at midnight, so a batch reads only its own dates; the parts are joined when they are read.
     """
 
     tables = {
         "visits": Table(
             """store_id bigint, customer_id bigint, first_at timestamp, last_at timestamp,
-            receipt_count bigint, total_sales_price double""",
+            receipt_count bigint, total_sales_price double, visit_date date""",
             _net_of_withdrawals,
+            by_date="visit_date",
         )
     }
 
@@ -40,20 +45,17 @@ class CustomerVisits(IncrementalJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         known = countable_receipts(rows).where(F.isnotnull("customer_id"))
-        return known.select(*_VISITOR, "received_at", "amount")
+        dated = known.withColumn("visit_date", utc_date("received_at"))
+        return dated.select(*_VISITOR_DAY, "received_at", "amount")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         receipt_count = F.count("*").alias("receipt_count")
-        return spells.short_spells(batch, _VISITOR, self.gap, receipt_count, total())
+        return spells.short_spells(batch, _VISITOR_DAY, self.gap, receipt_count, total())
 
     def changes(self, batch: DataFrame) -> Changes:
-        reach = time_span(batch, "first_at", "last_at").widened(self.gap, self.gap)
-        nearby = (
-            self.read("visits")
-            .where((F.col("last_at") >= reach.first) & (F.col("first_at") <= reach.last))
-            .join(batch, _VISITOR, "left_semi")
-        )
-        merged = spells.merge_spells(batch.unionByName(nearby), _VISITOR, self.gap)
+        stored = narrow_to(self.read("visits", dates_in(batch, "visit_date")), batch, _VISITOR_DAY)
+        nearby = self.once(stored.join(batch, _VISITOR_DAY, "left_semi"))
+        merged = spells.merge_spells(batch.unionByName(nearby), _VISITOR_DAY, self.gap)
         withdrawn = nearby.withColumns(
             {name: -F.col(name) for name in ("receipt_count", "total_sales_price")}
         )
@@ -61,6 +63,7 @@ class CustomerVisits(IncrementalJob):
 
     def visits(self) -> DataFrame:
         """All visits so far, those still open included."""
-        return self.read("visits").withColumnsRenamed(
+        parts = self.read("visits").drop("visit_date")
+        return spells.merge_spells(parts, _VISITOR, self.gap).withColumnsRenamed(
             {"first_at": "visit_start", "last_at": "visit_end"}
         )
