@@ -99,3 +99,30 @@ def price_outliers(receipts: DataFrame, factor: float = 3, min_lines: int = 5) -
         .where((price > usual * factor) | (price < usual / factor))
         .select(*lines.columns, usual)
     )
+
+
+def retention_cohorts(receipts: DataFrame) -> DataFrame:
+    """For the customers who first came in one week, how many came and what they spent in each.
+
+    Weeks begin on Monday, in UTC. Receipts are summed by customer and week before the shuffle, so
+    the calendar bounds even a house account's rows.
+    """
+    week, sales = F.trunc(utc_date("received_at"), "week").alias("week"), "total_sales_price"
+    known = countable_receipts(receipts).dropna(subset="customer_id")
+    active = (
+        known.groupBy("customer_id", week)
+        .agg(total())
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_week", "week")
+        .agg(F.count("*").alias("active_customers"), F.sum(sales).alias(sales))
+    )
+    # All of a cohort are active in its first week, so no week has more.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_week"))
+    return active.select(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"),
+        size.alias("cohort_size"),
+        "active_customers",
+        (F.col("active_customers") / size).alias("retention"),
+        sales,
+    )

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from receiptflow.functions.numbers import sum_or_zero
 from receiptflow.operators.skew import join_lookup
 from receiptflow.schemas import STORE_DAY
 
@@ -118,3 +119,31 @@ def forecast(stored: DataFrame, today: date | None, days: int = _WEEK) -> DataFr
         .withColumn("forecast_sales", F.col("mean_total") + F.col("slope") * from_mean_day)
         .select("store_id", "forecast_date", "forecast_sales", "training_days")
     )
+
+
+def same_store_growth(stored: DataFrame, days_back: int = 4 * _WEEK) -> DataFrame:
+    """Set each date beside the one ``days_back`` earlier: stores with totals on both, and the rest.
+
+    Every total is listed under its own date and, as a base, under the later one, so the table is
+    read once and not joined to itself. Null totals and the unfinished latest date are left out.
+    """
+    day, now, then = F.col("sale_date"), F.col("now"), F.col("then")
+    finished = stored.dropna(subset=_TOTAL).where(day < stored.agg(F.max(day)).scalar())
+    twice = finished.withColumn("shift", F.explode(F.lit([0, days_back])))
+    paired = twice.groupBy("store_id", F.date_add(day, "shift").alias("sale_date")).agg(
+        F.max(F.when(F.col("shift") == 0, F.col(_TOTAL))).alias("now"),
+        F.max(F.when(F.col("shift") > 0, F.col(_TOTAL))).alias("then"),
+    )
+    both, base = now.isNotNull() & then.isNotNull(), F.col("base_sales")
+    dates = paired.groupBy("sale_date").agg(
+        F.least(F.count(now), F.count(then)).alias("fewest_stores"),
+        F.count_if(both).alias("comparable_count"),
+        sum_or_zero(F.when(both, now)).alias("comparable_sales"),
+        sum_or_zero(F.when(both, then)).alias("base_sales"),
+        sum_or_zero(F.when(~both, now)).alias("gained_sales"),
+        sum_or_zero(F.when(~both, then)).alias("lost_sales"),
+    )
+    ratio = F.when(base > 0.005, F.col("comparable_sales") / base).alias("sales_ratio")
+    return dates.where("fewest_stores > 0").select(
+        day, "comparable_count", "comparable_sales", base, ratio, "gained_sales", "lost_sales"
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from receiptflow.operators import sketches
 from receiptflow.operators.calendar import time_span
-from receiptflow.operators.receipt_reports import customer_spend
+from receiptflow.operators.receipt_reports import customer_spend, retention_cohorts
 from receiptflow.operators.recommendations import recommend
 from receiptflow.operators.segments import buying_habits, segment_customers
 from receiptflow.plans.common_sql import WITH_RECEIPTS
@@ -57,3 +57,25 @@ def item_recommendations(
     receipts = read_table(spark, folder, "receipts")
     cut = time_span(receipts).before_end(held_out)
     return recommend(receipts.where(F.col("received_at") < cut))
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group customers by the week of their first receipt, and follow each group week by week.
+
+    Any receipt at any store counts as coming back, also an empty one or a refund.
+    """
+    return retention_cohorts(read_table(spark, folder, "receipts"))
+
+
+CUSTOMER_RETENTION_SQL = f"""{WITH_RECEIPTS},
+    weeks AS (
+        SELECT customer_id, amount, CAST(date_trunc('week', sale_date) AS DATE) AS week
+        FROM countable WHERE customer_id IS NOT NULL
+    ),
+    members AS (SELECT customer_id, min(week) AS cohort_week FROM weeks GROUP BY ALL),
+    cohorts AS (SELECT cohort_week, count(*) AS cohort_size FROM members GROUP BY ALL)
+    SELECT cohort_week, CAST((week - cohort_week) // 7 AS INT) AS weeks_since, cohort_size,
+        count(DISTINCT customer_id) AS active_customers,
+        count(DISTINCT customer_id) / cohort_size AS retention, sum(amount) AS total_sales_price
+    FROM weeks JOIN members USING (customer_id) JOIN cohorts USING (cohort_week)
+    GROUP BY cohort_week, week, cohort_size"""

@@ -1,12 +1,8 @@
 """All-time store totals. Every delivered record counts; a store is known from its first item."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from receiptflow.operators import totals
-from receiptflow.operators.calendar import time_span
 from receiptflow.operators.messages import decode_messages
 from receiptflow.operators.receipts import countable_receipts
 from receiptflow.plans.common_sql import (
@@ -20,7 +16,7 @@ from receiptflow.schemas import SALES_TOPIC, WEB_TOPIC
 from receiptflow.sinks.all_time_target import AllTimeTarget
 from receiptflow.sinks.snapshots import SnapshotRecorder
 from receiptflow.sources.tables import read_table
-from receiptflow.sources.topics import TopicFolder, Topics
+from receiptflow.sources.topics import Topics
 from receiptflow.streaming.delivery import start_consumer
 from receiptflow.streaming.running_totals import RunningTotals
 from receiptflow.workspace import new_folder
@@ -59,39 +55,6 @@ MULTI_TOPIC_TOTALS_SQL = f"""{WITH_MESSAGES}
     GROUP BY ALL"""
 
 
-def running_totals_restart(
-    spark: SparkSession, folder: str, downtime: timedelta = timedelta(hours=168)
-) -> DataFrame:
-    """Rehearse a restart: each store's total when the job stopped, and after it caught up.
-
-    The log's last ``downtime`` is held back until the job has stopped. A further restart with
-    nothing new must leave the totals alone.
-    """
-    source, checkpoint = receipt_topics(folder), new_folder(spark, "running-totals")
-    stopped_at = time_span(source.read(spark, [SALES_TOPIC])).before_end(downtime)
-    in_time = F.col("received_at") < stopped_at
-
-    def run(rest: TopicFolder) -> DataFrame:
-        early, late = (part.stream(spark, [SALES_TOPIC]) for part in (source, rest))
-        job = RunningTotals(spark, checkpoint)
-        log = early.where(in_time).union(late.where(~in_time))
-        job.start_on(log, handler=None, drain=True).await_termination()
-        return job.totals()
-
-    held_back = TopicFolder(source.path, {"pathGlobFilter": "no file has this name"})
-    at_stop = run(held_back).withColumnRenamed("total_sales_price", "total_at_stop")
-    run(source)
-    return at_stop.join(run(source), "store_id", "right")
-
-
-RUNNING_TOTALS_RESTART_SQL = f"""{WITH_MESSAGES},
-    sales AS (FROM decoded WHERE topic = 'sales_receipts'),
-    stop AS (SELECT max(received_at) - INTERVAL 168 HOUR FROM sales)
-    SELECT store_id, sum(amount) FILTER (received_at < (FROM stop)) AS total_at_stop,
-        sum(amount) AS total_sales_price
-    FROM sales WHERE item_count > 0 GROUP BY store_id"""
-
-
 def running_totals_from_stored_state(spark: SparkSession, folder: str) -> DataFrame:
     """All-time totals that open with the stored daily totals and go on from the stored offsets.
 

@@ -125,3 +125,32 @@ def store_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """
     stored = _stored(spark, folder)
     return store_reports.forecast(stored, today=totals.latest_date(stored))
+
+
+def same_store_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the chain's change against four weeks earlier into same stores, new and closed ones.
+
+    The whole change is ``comparable_sales - base_sales + gained_sales - lost_sales``.
+    """
+    return store_reports.same_store_growth(_stored(spark, folder))
+
+
+SAME_STORE_GROWTH_SQL = """
+    WITH used AS (
+        FROM store_day_totals WHERE total_sales_price IS NOT NULL
+            AND sale_date < (SELECT max(sale_date) FROM store_day_totals)
+    ),
+    paired AS (
+        FROM (SELECT store_id, sale_date, total_sales_price AS sales FROM used)
+        FULL JOIN (
+            SELECT store_id, sale_date + 28 AS sale_date, total_sales_price AS base FROM used
+        )
+        USING (store_id, sale_date)
+    )
+    SELECT sale_date, count(sales + base) AS comparable_count,
+        coalesce(sum(sales) FILTER (base IS NOT NULL), 0) AS comparable_sales,
+        coalesce(sum(base) FILTER (sales IS NOT NULL), 0) AS base_sales,
+        CASE WHEN base_sales > 0.005 THEN comparable_sales / base_sales END AS sales_ratio,
+        coalesce(sum(sales) FILTER (base IS NULL), 0) AS gained_sales,
+        coalesce(sum(base) FILTER (sales IS NULL), 0) AS lost_sales
+    FROM paired GROUP BY sale_date HAVING count(sales) > 0 AND count(base) > 0"""

@@ -24,7 +24,6 @@ from tests.compare import assert_same_rows, physical_plan, run_sql
 STATED_IN_SQL = {
     running_totals.running_store_totals_stream: running_totals.RUNNING_STORE_TOTALS_SQL,
     running_totals.multi_topic_totals_stream: running_totals.MULTI_TOPIC_TOTALS_SQL,
-    running_totals.running_totals_restart: running_totals.RUNNING_TOTALS_RESTART_SQL,
     running_totals.running_totals_from_stored_state: (
         running_totals.RUNNING_TOTALS_FROM_STORED_STATE_SQL
     ),
@@ -86,6 +85,10 @@ STATED_IN_SQL = {
     store_reports.top_stores_daily: store_reports.TOP_STORES_DAILY_SQL,
     store_reports.store_sales_trend: store_reports.STORE_SALES_TREND_SQL,
     store_reports.store_day_anomalies: store_reports.STORE_DAY_ANOMALIES_SQL,
+    store_reports.same_store_growth: store_reports.SAME_STORE_GROWTH_SQL,
+    daily_totals.export_daily_totals: daily_totals.EXPORT_DAILY_TOTALS_SQL,
+    daily_totals.reprocess_from_date: daily_totals.REPROCESS_FROM_DATE_SQL,
+    customers.customer_retention_cohorts: customers.CUSTOMER_RETENTION_SQL,
     customers.customer_spend_summary: customers.CUSTOMER_SPEND_SUMMARY_SQL,
     baskets.item_pair_affinity: baskets.ITEM_PAIR_AFFINITY_SQL,
     baskets.frequent_item_sets: baskets.FREQUENT_ITEM_SETS_SQL,
