@@ -4,13 +4,13 @@ See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subs
 Segmentation" (2009). A word scores its probability of being content, and a tag costs in proportion
 to its probability of not being content. One linear scan finds the stretch with the highest sum.
 
-The probabilities are learned from labelled pages: those that mark their content with an article or
-main element. Each is counted as it is and once more as if the mark were missing, which teaches the
-weights for pages that have none.
+The probabilities are learned from labelled pages: those that come with their true text, and those
+that mark their content with an article or main element. A marked page is counted as it is and once
+more as if the mark were missing, which teaches the weights for pages that have none.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -23,10 +23,10 @@ from receiptflow.llm.chunks import Batches, chunks
 from receiptflow.llm.documents import whole_text
 from receiptflow.llm.html_tokens import (
     ARTICLE,
-    FORM,
     FURNITURE,
     INLINE,
     MAIN,
+    NEVER_CONTENT,
     PROSE,
     TABLE,
     Token,
@@ -37,8 +37,19 @@ from receiptflow.llm.html_tokens import (
 TAG_COST = 10.0
 # What is assumed about a feature weighs as much as this many labelled tokens.
 PRIOR_TOKENS = 20
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# A token's place: inside or outside the marked content or, without a mark, the bulk of the prose.
+INSIDE, OUTSIDE, CORE, MARGIN = "inside", "outside", "core", "margin"
 AMONG_LINKS, AT_BREAK, IN_PROSE = "among links", "at a break", "in prose"
+# How likely a token is content before any page was seen, by its place: for a word, for a tag
+# within prose, and at a break for a tag of prose or a table and for any other.
+_ASSUMED_SHARES = {
+    INSIDE: (0.999, 0.999, 0.999, 0.999),
+    CORE: (0.98, 0.98, 0.97, 0.96),
+    MARGIN: (0.3, 0.9, 0.5, 0.1),
+    OUTSIDE: (0.001, 0.001, 0.001, 0.001),
+    FURNITURE: (0.001, 0.001, 0.001, 0.001),
+}
+_ASSUMED_AMONG_LINKS = 0.1
 _FLOWING = PROSE | INLINE
 
 
@@ -54,11 +65,16 @@ class Feature(NamedTuple):
 Weights = Mapping[tuple, float]
 
 
-def learn_weights(pages: DataFrame) -> Weights:
-    """The weight of every feature seen in the labelled ones among all ``pages``."""
+def learn_weights(pages: DataFrame, true_text: str | None = None) -> Weights:
+    """The weight of every feature seen in the labelled ones among all ``pages``.
+
+    ``true_text`` names a column with the wanted result, null where it is not known. It overrules
+    the page's own mark. Repeated pages count each time, and no labelled page gives no weights.
+    """
+    known = F.col(true_text) if true_text else F.lit(None)
     fields = "is_word boolean, element string, place string, setting string"
     counts = (
-        pages.select(whole_text("html").alias("html"))
+        pages.select(whole_text("html").alias("html"), known.cast("string").alias("known"))
         .mapInArrow(_count_features, f"{fields}, content bigint, total bigint")
         .groupBy(*Feature._fields)
         .agg(F.sum("content"), F.sum("total"))
@@ -90,10 +106,7 @@ def main_text(html: str, weights: Weights) -> str:
         (weights.get(feature) or _weight(Feature(*feature))) * _size(token)
         for token, feature in zip(tokens, _features(tokens, _marked_zone(tokens)))
     )
-    texts = (one for one in tokens[start:end] if one.text and one.zone not in (FORM, FURNITURE))
-    blocks = groupby(texts, lambda token: token.block)
-    lines = (" ".join("".join(token.text for token in block).split()) for _, block in blocks)
-    return "\n\n".join(filter(None, lines))
+    return "\n\n".join(text for _, text in _blocks(tokens[start:end]))
 
 
 def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
@@ -109,6 +122,13 @@ def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
     return bounds
 
 
+def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[int, str]]:
+    texts = (token for token in tokens if token.text and token.zone not in NEVER_CONTENT)
+    for number, block in groupby(texts, lambda token: token.block):
+        if text := " ".join("".join(token.text for token in block).split()):
+            yield number, text
+
+
 def _size(token: Token) -> int:
     return 1 if token.text is None else token.words
 
@@ -118,6 +138,29 @@ def _marked_zone(tokens: Sequence[Token]) -> str | None:
     return ARTICLE if ARTICLE in zones else MAIN if MAIN in zones else None
 
 
+def _core(tokens: Sequence[Token]) -> range:
+    """The tokens from the headline to the end of the first container after it with much prose.
+
+    Without a headline, they are those of the container with the most prose.
+    """
+    words, first, last, headlines = Counter(), {}, {}, []
+    for at, token in enumerate(tokens):
+        if token.words and not token.in_link and token.zone not in NEVER_CONTENT:
+            words[token.container] += token.words
+            first.setdefault(token.container, at)
+            last[token.container] = at
+            if token.element == "h1":
+                headlines.append(at)
+    if not words:
+        return range(0)
+    ((chosen, most),) = words.most_common(1)
+    start = first[chosen]
+    if earlier := [at for at in headlines if at <= start]:
+        start = earlier[-1]
+        chosen = next(one for one in words if last[one] >= start and 4 * words[one] >= most)
+    return range(start, last[chosen] + 1)
+
+
 def _features(tokens: Sequence[Token], marked: str | None) -> list[tuple]:
     """The fields of each token's ``Feature``.
 
@@ -128,24 +171,25 @@ def _features(tokens: Sequence[Token], marked: str | None) -> list[tuple]:
     for token in tokens:
         if token.words:
             linked[token.block] += token.words if token.in_link else -token.words
-    places = {marked: INSIDE, FORM: FURNITURE, FURNITURE: FURNITURE}
-    elsewhere, features = OUTSIDE if marked else UNMARKED, []
+    places = {marked: INSIDE, **dict.fromkeys(NEVER_CONTENT, FURNITURE)}
+    core, features = range(0) if marked else _core(tokens), []
     for _, run in groupby(tokens, lambda token: token.words > 0):
         run = list(run)
         flows = all(token.text or token.element in _FLOWING for token in run)
-        for element, zone, block, text, _, _ in run:
+        for element, zone, block, text, _, _, _ in run:
+            elsewhere = OUTSIDE if marked else CORE if len(features) in core else MARGIN
             setting = AMONG_LINKS if linked.get(block, 0) > 0 else IN_PROSE if flows else AT_BREAK
             features.append((text is not None, element, places.get(zone, elsewhere), setting))
     return features
 
 
 def _assumed_share(feature: Feature) -> float:
-    """How likely a token is content before any page was seen."""
-    if feature.place != UNMARKED:
-        return 0.999 if feature.place == INSIDE else 0.001
+    word, in_prose, at_break, other = _ASSUMED_SHARES[feature.place]
+    if feature.setting == AMONG_LINKS and feature.place in (CORE, MARGIN):
+        return _ASSUMED_AMONG_LINKS
     if feature.setting != AT_BREAK:
-        return 0.98 if feature.setting == IN_PROSE else 0.1
-    return 0.8 if feature.element in _FLOWING or feature.element in TABLE else 0.2
+        return word if feature.is_word else in_prose
+    return at_break if feature.element in _FLOWING or feature.element in TABLE else other
 
 
 def _weight(feature: Feature, content: int = 0, total: int = 0) -> float:
@@ -153,18 +197,27 @@ def _weight(feature: Feature, content: int = 0, total: int = 0) -> float:
     return share if feature.is_word else -TAG_COST * (1 - share)
 
 
+def _labels(tokens: Sequence[Token], marked: str | None, true_text: str | None) -> list[bool]:
+    """Whether each token lies between the first and last true block, or else in the marked zone."""
+    if true_text is None:
+        return [token.zone == marked for token in tokens]
+    wanted = set(true_text.split("\n\n"))
+    found = [number for number, text in _blocks(tokens) if text in wanted]
+    return [bool(found) and found[0] <= token.block <= found[-1] for token in tokens]
+
+
 def _count_features(batches: Batches) -> Batches:
     content, total = Counter(), Counter()
-    for batch in batches:
-        for html in batch["html"]:
-            tokens = list(page_tokens(html.as_py()))
-            if not (marked := _marked_zone(tokens)):
+    for chunk in chunks(batches, "html"):
+        for html, true_text in zip(*chunk.to_pydict().values()):
+            tokens = list(page_tokens(html))
+            if not (marked := _marked_zone(tokens)) and true_text is None:
                 continue
-            views = _features(tokens, marked) + _features(tokens, None)
-            for token, feature in zip(tokens * 2, views):
-                total[feature] += (size := _size(token))
-                if token.zone == marked:
-                    content[feature] += size
+            labels = _labels(tokens, marked, true_text)
+            for view in {marked, None}:
+                for token, feature, is_content in zip(tokens, _features(tokens, view), labels):
+                    total[feature] += (size := _size(token))
+                    content[feature] += size * is_content
     if total:
         rows = [(*feature, content[feature], count) for feature, count in total.items()]
         yield pa.record_batch(list(map(list, zip(*rows))), [*Feature._fields, "content", "total"])

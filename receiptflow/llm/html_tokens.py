@@ -9,6 +9,7 @@ from typing import NamedTuple
 # Where a token stands: in an article, in the main element, in a form, in page furniture such as
 # menus and adverts, or anywhere else.
 ARTICLE, MAIN, FORM, FURNITURE, BODY = "article", "main", "form", "furniture", "body"
+NEVER_CONTENT = (FORM, FURNITURE)
 
 # Elements of HTML by the part they play.
 RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
@@ -47,7 +48,7 @@ class Token(NamedTuple):
     """A tag, whose ``text`` is None, or the decoded text between two tags.
 
     ``element`` is the tag's name or that of the block element around the text. Tokens with the same
-    ``block`` number are shown as one paragraph.
+    ``block`` number are shown as one paragraph, and ``container`` numbers the element around that.
     """
 
     element: str
@@ -56,15 +57,16 @@ class Token(NamedTuple):
     text: str | None = None
     words: int = 0
     in_link: bool = False
+    container: int = 0
 
 
 def page_tokens(html: str) -> Iterator[Token]:
     """The tokens of a page. A piece of furniture counts as one tag, however many it holds."""
     open_elements, block, in_link = _OpenElements(), 0, False
     for text, closes, name, attributes in _markup(html):
-        element, zone = open_elements.innermost()
+        _, element, zone, _, container = open_elements.innermost
         if text := unescape(text) + " " * (name == "br"):
-            yield Token(element, zone, block, text, len(text.split()), in_link)
+            yield Token(element, zone, block, text, len(text.split()), in_link, container)
         if not name:
             continue
         if name == "a":
@@ -75,9 +77,9 @@ def page_tokens(html: str) -> Iterator[Token]:
         if closes:
             open_elements.close(name)
         else:
-            open_elements.open(name, attributes)
-        if zone not in (FORM, FURNITURE):
-            if open_elements.innermost()[1] in (FORM, FURNITURE):
+            open_elements.open(name, attributes, block)
+        if zone not in NEVER_CONTENT:
+            if open_elements.innermost.zone in NEVER_CONTENT:
                 name = FURNITURE
             elif name not in _KNOWN:
                 name = "div"
@@ -99,34 +101,44 @@ def _markup(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
+class _Open(NamedTuple):
+    """An open element. An inline one shares ``element`` and both numbers with its block."""
+
+    name: str
+    element: str
+    zone: str
+    number: int
+    container: int
+
+
 class _OpenElements:
     """The elements around the current position. End tags may be missing or stray."""
 
     def __init__(self):
-        self._stack = [("", "body", BODY)]
+        self.innermost = _Open("", "body", BODY, 0, -1)
+        self._outer = []
         self._counts = Counter()
 
-    def innermost(self) -> tuple[str, str]:
-        """The nearest block element and the zone."""
-        return self._stack[-1][1:]
-
-    def open(self, name: str, attributes: str) -> None:
-        element = self._stack[-1][1]
+    def open(self, name: str, attributes: str, block: int) -> None:
+        element = self.innermost.element
         ends_paragraph = element == "p" and name not in INLINE
         if ends_paragraph or (name == element and name in CLOSED_BY_SIBLING):
             self.close(element)
-        if name in VOID or attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
+        if name in VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
-        element, zone = self.innermost()
+        _, element, zone, number, container = self.innermost
         if name not in INLINE:
-            element = name if name in _KNOWN else "div"
-        self._stack.append((name, element, _zone_within(zone, name, attributes)))
+            element, number, container = name if name in _KNOWN else "div", block, number
+        self._outer.append(self.innermost)
+        zone = _zone_within(zone, name, attributes)
+        self.innermost = _Open(name, element, zone, number, container)
         self._counts[name] += 1
 
     def close(self, name: str) -> None:
         remaining = self._counts[name] - 1
         while self._counts[name] > remaining >= 0:
-            self._counts[self._stack.pop()[0]] -= 1
+            self._counts[self.innermost.name] -= 1
+            self.innermost = self._outer.pop()
 
 
 def _zone_within(outer: str, name: str, attribute_text: str) -> str:

@@ -24,6 +24,8 @@ LAYOUTS = {
         <div id="comments"><article><p>NOISE NOISE NOISE</article></div><form>NOISE</form>""",
     "bare": f"""<div><div>{LINKS}</div><div>Sign in</div></div><div><div>BODY</div></div>
         <div><div>{LINKS}</div></div><div><span>All rights reserved</span></div><!-- <p>NOISE""",
+    "nameless": f"""<div><p>NOISE</p></div><div><div>BODY</div><div><h3>Responses</h3>
+        {"<div><b>A reader</b><p>NOISE</p></div>" * 9}</div></div><div><p>NOISE NOISE</p></div>""",
     "table": f"<table><tr><td>{LINKS}<td>BODY<td>{LINKS}</table><div hidden><p>NOISE</div>",
     "wrapped in a form": "<form><div>NOISE</div><div role='main'>BODY</div><p>NOISE</form>",
 }
@@ -72,6 +74,20 @@ def test_labelled_pages_change_what_is_taken_from_unlabelled_ones(spark):
     assert main_text(verse + plug, learned) == "\n\n".join(["two words"] * 9)
 
 
+def test_a_true_text_overrules_the_pages_own_mark(spark):
+    html = "<main><h2>Filed under news</h2><div><p>The real text.</p></div></main>"
+    pages = table(spark, "pages", [(n, "The real text.", html) for n in range(60)])
+    assert main_text(html, learn_weights(pages)) == "Filed under news\n\nThe real text."
+    labelled = pages.withColumnRenamed("url", "wanted")
+    assert main_text(html, learn_weights(labelled, "wanted")) == "The real text."
+
+
+def test_a_headline_apart_and_paragraphs_made_of_divs_belong_to_the_article(weights):
+    body, expected = article("divs")
+    body = body.replace("p>", "div>").replace("</h1>", "</h1><div>") + "</div>"
+    assert main_text(page(LAYOUTS["nameless"], body), weights) == expected
+
+
 def test_blocks_are_decoded_and_what_interrupts_them_is_left_out(weights):
     html = f"""<ARTICLE><header><h1> A &amp;amp; B&#x21; </h1></header><p><b>bo</b>ld<br>next
         line&nbsp;<a href=x>link</a><p>1 < 2 &lt;p&gt;<style>p{{}}</style><div class="ad">Buy</div>
