@@ -32,7 +32,7 @@ _UNIT_SCHEMA = pa.schema(
     [
         *((name, pa.int64()) for name in ("doc_id", "text_hash", "digest")),
         *((name, pa.int32()) for name in ("start", "end", "words")),
-        ("seen_in_task", pa.bool_()),
+        ("seen_in_chunk", pa.bool_()),
     ]
 )
 
@@ -51,12 +51,12 @@ def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = MIN_WOR
         .mapInArrow(
             partial(_hash_units, UNIT_ENDS[unit]),
             "doc_id bigint, text_hash bigint, digest bigint, start int, end int, words int,"
-            " seen_in_task boolean",
+            " seen_in_chunk boolean",
         )
     )
     # Only the first of a digest in each chunk can be the first of all. The others are known
     # repeats and are spread by document, so a line on every third page is no hot key.
-    known = F.col("seen_in_task")
+    known = F.col("seen_in_chunk")
     rivals = Window.partitionBy("digest", F.when(known, F.hash("doc_id", "text_hash"))).orderBy(
         F.asc_nulls_last("doc_id"), "text_hash", "start"
     )
