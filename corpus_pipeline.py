@@ -5,11 +5,15 @@ works on all that the one before it kept. All but the last return the columns th
 whatever their names, and an empty table passes through all of them.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptflow.llm import decontamination, language, packing, pii, simhash, tokens
 from receiptflow.llm.tables import read_corpus_table
+from receiptflow.session import build_session
 from receiptflow.workspace import materialize
 
 
@@ -54,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    packing.assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
