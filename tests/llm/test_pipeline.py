@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from receiptflow.workspace import materialize
 from tests.compare import assert_same_rows
 from tests.llm.made_up import (
@@ -45,5 +45,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert_same_rows(run(spark, corpus), docs)
 
 
+def test_the_command_writes_whole_sequences(spark, tmp_path):
+    tables = write_corpus(tmp_path, documents=PLANTED[3:], benchmark=[(1, ITEM)])
+    main([tables, f"{tmp_path}/sequences"])
+    (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert (sequence.doc_ids, sequence.offsets, sequence.ids[-4:]) == ([14], [0], b"\1\0\0\0")
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path)).isEmpty()
