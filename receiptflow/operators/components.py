@@ -34,7 +34,8 @@ def _with_lowest(edges: DataFrame, end: str, neighbours: DataFrame, count: int)
 def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Hand every node's higher neighbours on to the lowest of itself and its neighbours."""
     neighbours = edges.select(F.explode(F.array("high", "low")), "low").toDF("node", "neighbour")
-    return _with_lowest(edges, "low", neighbours, count).select("high", "lowest").toDF("high", "low")
+    joined = _with_lowest(edges, "low", neighbours, count)
+    return joined.select("high", F.col("lowest").alias("low"))
 
 
 def _small_star(edges: DataFrame, count: int) -> DataFrame:
@@ -47,7 +48,7 @@ def _small_star(edges: DataFrame, count: int) -> DataFrame:
 def _unsettled_edges(edges: DataFrame) -> int:
     """The number of edges, or 0 once every node that points to a lower one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.sum("points_down").alias("down"))
+    nodes = ends.groupBy("node").agg(F.count("*"), F.sum("points_down")).toDF("id", "edges", "down")
     off_star = (F.col("down") > 0) & (F.col("edges") > 1)
     count, unsettled = nodes.agg(F.sum("down"), F.bool_or(off_star)).first()
     return count if unsettled else 0
