@@ -10,7 +10,6 @@ resampling, one threshold decides for every document. No text is ever shuffled.
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +20,7 @@ from receiptflow.llm.documents import ids_and_texts
 from receiptflow.workspace import materialize
 
 BUCKETS = 2**15
-MAX_LABELS = 200_000
+MAX_TRUSTED = 100_000
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -29,70 +28,88 @@ REPEAT_WINDOW = 8
 SMOOTHING = 0.5
 # Weights are whole millionths, so that a sum does not depend on the order of its terms.
 _UNIT = 1_000_000
+_THRESHOLD_STEP = 1e-4
 _BLANKS = r"\x20\x09-\x0D"
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """Each bucket's log-ratio in millionths, and the score from which a document is kept."""
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED
+) -> DataFrame:
+    """The rows of ``measure_quality`` with ``kept``: no rule failed and the score is high enough.
 
-    weights: Sequence[int]
-    threshold: float
+    ``labels`` has ``doc_id`` and ``quality``, 1 for trusted and 0 for poor. Three quarters of the
+    trusted documents are the target. The others, which the weights have not seen, set the threshold
+    together with all poor ones. Null labels are ignored, and an id with both labels is poor.
+    Without trusted or without poor documents only the rules reject.
+    """
+    weights = fit_weights(docs, labels, buckets, max_trusted)
+    measured = materialize(measure_quality(docs, weights), "quality")
+    high_enough = F.col("score") >= fit_threshold(measured, labels)
+    return measured.withColumn("kept", ~F.col("base_failed") & high_enough)
 
 
-def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, max_labels: int = MAX_LABELS
-) -> QualityModel:
-    """Count the raw multinomial over all ``docs``, and fit the rest on labelled ones.
+def fit_weights(
+    docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED
+) -> list[int]:
+    """Each bucket's log-ratio, in millionths, of its share in the target to that in all ``docs``.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for trusted and 0 for poor. Of more than
-    ``max_labels`` those with the lowest hash of the id are used, which bounds what is broadcast.
-    Three quarters of the trusted documents are the target. The others, which the weights have not
-    seen, set the threshold together with the poor ones. Null labels are ignored, and an id with
-    both labels is poor. Without trusted documents all scores are 0 and only the rules reject.
+    Of more than ``max_trusted`` target documents those with the lowest hash of the id are used,
+    which bounds what is broadcast.
     """
-    sample = (
-        labels.select("doc_id", "quality")
-        .dropna()
-        .groupBy("doc_id")
-        .agg((F.min("quality") == 1).alias("trusted"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labels)
-        .withColumn("target", F.col("trusted") & (F.pmod(F.hash("doc_id"), 4) > 0))
-    )
-    sample, texts = materialize(sample, "labels"), ids_and_texts(docs)
+    target = _roles(labels).where("target").orderBy(F.xxhash64("doc_id")).limit(max_trusted)
     counts = (
-        _with_ngrams(texts.join(F.broadcast(sample), "doc_id", "left"))
+        _with_ngrams(ids_and_texts(docs).join(F.broadcast(target), "doc_id", "left"))
         # An inner explode would have Spark work out all n-grams once more, to filter on them.
         .select("target", F.explode_outer("ngrams").alias("ngram"))
         .dropna(subset="ngram")
         .groupBy(F.pmod("ngram", buckets))
         .agg(F.count_if("target"), F.count("*"))
     )
-    weights = _log_ratios(counts.collect(), buckets)
-    unseen = texts.join(F.broadcast(sample.where("NOT target")), "doc_id")
-    scores = (
-        _measured(unseen, weights, "trusted")
-        .groupBy("base_failed", "score")
-        .agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
-    )
-    passing = sorted(row[1:] for row in scores.collect() if not row.base_failed)
-    return QualityModel(weights, best_threshold(passing))
+    return _log_ratios(counts.collect(), buckets)
 
 
-def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """For every row its ``doc_id``, its measures, its ``score`` and whether it is ``kept``.
+def measure_quality(docs: DataFrame, weights: Sequence[int]) -> DataFrame:
+    """For every row its ``doc_id``, its measures, its ``score`` and ``base_failed``.
 
     The measures are ``n_words``, their code points ``word_chars``, ``n_symbols`` of ``#*$%&|<>``,
     ``n_dup_lines`` that have a word and equal an earlier line, and ``n_repeat_words`` in windows of
     ``REPEAT_WINDOW`` words that occur more than once. ``base_failed`` marks too few words or too
-    many repeated ones. Any other text is kept if its score is at least the threshold.
+    many repeated ones.
 
     A null or empty text has no words, scores 0 and fails. Texts of any length count whole. Repeated
     rows and null ids are judged like any other, other columns are ignored, and no rows give none.
     """
-    kept = ~F.col("base_failed") & (F.col("score") >= model.threshold)
-    return _measured(ids_and_texts(docs), model.weights, "doc_id").withColumn("kept", kept)
+    text, words = F.col("text"), F.col("words")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANKS}]"))
+    without_symbols = F.regexp_replace(text, "[#*$%&|<>]", "")
+    measures = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
+        "n_dup_lines": bind(lines, _surplus),
+        "n_repeat_words": bind(F.col("pairs"), _repeated_words),
+    }
+    measured = _with_ngrams(ids_and_texts(docs)).select(
+        "doc_id",
+        *(measure.cast("bigint").alias(name) for name, measure in measures.items()),
+        _mean_weight(F.col("ngrams"), weights).alias("score"),
+    )
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+
+
+def fit_threshold(measured: DataFrame, labels: DataFrame) -> float:
+    """The best cut among all labelled documents outside the target that pass the rules.
+
+    Their scores are counted on a fine grid, whose size the range of the weights bounds.
+    """
+    histogram = (
+        measured.where("NOT base_failed")
+        .join(_roles(labels).where("NOT target"), "doc_id")
+        .groupBy(F.round(F.col("score") / _THRESHOLD_STEP) * _THRESHOLD_STEP)
+        .agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
+    )
+    return best_threshold(sorted(histogram.collect()))
 
 
 def best_threshold(scores: Sequence[tuple[float, int, int]]) -> float:
@@ -118,24 +135,10 @@ def _log_ratios(counts: Sequence[tuple[int, int, int]], buckets: int) -> list[in
     return weights
 
 
-def _measured(texts: DataFrame, weights: Sequence[int], carried: str) -> DataFrame:
-    text, words = F.col("text"), F.col("words")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANKS}]"))
-    without_symbols = F.regexp_replace(text, "[#*$%&|<>]", "")
-    measures = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
-        "n_dup_lines": bind(lines, _surplus),
-        "n_repeat_words": bind(F.col("pairs"), _repeated_words),
-    }
-    measured = _with_ngrams(texts).select(
-        carried,
-        *(measure.cast("bigint").alias(name) for name, measure in measures.items()),
-        _mean_weight(F.col("ngrams"), weights).alias("score"),
-    )
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+def _roles(labels: DataFrame) -> DataFrame:
+    trusted = (F.min("quality") == 1).alias("trusted")
+    known = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(trusted)
+    return known.withColumn("target", F.col("trusted") & (F.pmod(F.hash("doc_id"), 4) > 0))
 
 
 def _with_ngrams(texts: DataFrame) -> DataFrame:

@@ -117,9 +117,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and decide whether it reads enough like the trusted ones to keep."""
-    docs = _documents(spark, folder)
-    model = quality.fit_quality_model(docs, read_corpus_table(spark, folder, "labels"))
-    judged = quality.judge_quality(docs, model)
+    labels = read_corpus_table(spark, folder, "labels")
+    judged = quality.judge_quality(_documents(spark, folder), labels)
     return judged.select(*(name for name in judged.columns if name != "score"), "score")
 
 

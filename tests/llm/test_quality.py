@@ -8,13 +8,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from receiptflow.llm.quality import QualityModel, best_threshold, fit_quality_model, judge_quality
+from receiptflow.llm.quality import best_threshold, fit_weights, judge_quality
 from receiptflow.llm.tables import read_corpus_table
 from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_DOCUMENTS, numbered_documents, table, with_clashing_columns
 
-RULES_ONLY = QualityModel([0], -math.inf)
-
 
 def plain_measures(text):
     words = re.findall(r"[^ \t-\r]+", text)
@@ -40,25 +38,25 @@ def test_measures_are_those_of_a_plain_implementation(spark):
 
     expected = [(doc_id, *plain_measures(text)) for doc_id, text in enumerate(texts)]
     assert [row[-1] for row in expected[-4:]] == [True, False, False, True]
-    found = judge_quality(numbered_documents(spark, texts), RULES_ONLY)
+    found = judge_quality(numbered_documents(spark, texts), table(spark, "labels", []))
     assert_same_rows(found.drop("score"), expected)
 
 
 def test_scores_are_mean_log_ratios_against_the_whole_corpus(spark, monkeypatch):
     monkeypatch.setattr("receiptflow.llm.quality.SMOOTHING", 1e-12)
     docs = numbered_documents(spark, ["a b"] * 20 + ["c d"] * 60)
-    model = fit_quality_model(docs, table(spark, "labels", [(n, 1, 0) for n in range(20)]))
-    scores = dict(judge_quality(docs, model).select("doc_id", "score").collect())
+    labels = table(spark, "labels", [(n, 1, 0) for n in range(20)])
+    scores = dict(judge_quality(docs, labels).select("doc_id", "score").collect())
     assert scores[0] == pytest.approx(math.log(4), abs=1e-5)
     assert scores[20] < -10
 
 
-@pytest.mark.parametrize("max_labels", [150, 10_000])
-def test_documents_with_hidden_labels_are_judged_right(spark, sample_tables, max_labels):
+@pytest.mark.parametrize("max_trusted", [90, 10_000])
+def test_documents_with_hidden_labels_are_judged_right(spark, sample_tables, max_trusted):
     docs, labels = (read_corpus_table(spark, sample_tables, n) for n in ("documents", "labels"))
     hidden = F.col("doc_id") % 3 == 0
-    model = fit_quality_model(docs, labels.where(~hidden), max_labels=max_labels)
-    rows = judge_quality(docs, model).join(labels.where(hidden), "doc_id").collect()
+    verdicts = judge_quality(docs, labels.where(~hidden), max_trusted=max_trusted)
+    rows = verdicts.join(labels.where(hidden), "doc_id").collect()
     for quality in (0, 1):
         judged = [row for row in rows if row.quality == quality and not row.base_failed]
         right = [row.kept == quality for row in judged]
@@ -73,7 +71,7 @@ def test_the_threshold_misjudges_the_fewest_and_keeps_in_doubt():
 
 @pytest.mark.parametrize("labels", [[], [(None, 1, 0), (4, None, 1), (5, 1, 0), (5, 0, 0)]])
 def test_without_trusted_documents_only_the_rules_reject_odd_rows(spark, odd_docs, labels):
-    model = fit_quality_model(odd_docs, with_clashing_columns(table(spark, "labels", labels)))
-    assert not any(model.weights)
+    labels = with_clashing_columns(table(spark, "labels", labels))
+    assert not any(fit_weights(odd_docs, labels))
     expected = [(doc_id, *plain_measures(text or "")) for doc_id, text, *_ in ODD_DOCUMENTS]
-    assert_same_rows(judge_quality(odd_docs, model).drop("score"), expected)
+    assert_same_rows(judge_quality(odd_docs, labels).drop("score"), expected)
