@@ -1,6 +1,7 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
 import os
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
@@ -19,7 +20,8 @@ END_OF_DOCUMENT = 1
 REMEMBERED_WORDS = 2_000_000
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 500
-_PROBE = "Two  words,\n\tand 42 more: it's naïve ! "
+_CLOSING_MARKS = r"([A-Za-z])([.,;:!?]+)$"
+_PROBE = "Two  words,\n\tand 42 more: it's naïve; so? Yes! No. "
 
 
 def token_pieces(
@@ -46,20 +48,24 @@ def token_pieces(
 class Encoder:
     """Gives the tokenizer's own ids, but asks it only once for each distinct word if it can.
 
-    That holds for a tokenizer that marks the ends of words and drops the white space between them,
-    and is several times faster. Any other tokenizer is given whole texts.
+    That holds for a tokenizer that marks the ends of words, parts them from punctuation and drops
+    white space, and is several times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        in_words = [token for word in _PROBE.split() for token in self._ids_of(word)]
-        self.by_word = bool(marks_ends) and in_words == self._ids_of(_PROBE)
+        end_mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        parted = " ".join(_parted(pa.array(_PROBE.split())).to_pylist()).split()
+        in_words = [token for word in parted for token in self._ids_of(word)]
+        self.by_word = bool(end_mark) and in_words == list(self._ids_of(_PROBE))
         if self.by_word:
             # No word holds a line end, so as a token of its own it can part many in one call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(end_mark)]] = 1
             self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
         # The library's own cache outlives its tokenizer, and so would grow with every task.
         if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
@@ -67,37 +73,48 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self.by_word:
-            return self._word_by_word(texts)
-        return pa.array([np.uint32(self._ids_of(text.as_py())) for text in texts], _IDS)
-
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _ids_of_each(self, words: pa.Array) -> pa.ListArray:
-        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        parts = (np.uint32(self._ids_of("\n".join(group.to_pylist()) + "\n")) for group in groups)
-        ids = np.concatenate([np.uint32([]), *parts])
+            return _by_word(texts, lambda words: _by_word(_parted(words), self._recalled))
+        return pa.array([self._ids_of(text.as_py()) for text in texts], _IDS)
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+    def _ids_of_each(self, words: list[str]) -> pa.ListArray:
+        """One call for many words. If they are mere letters, their end marks tell them apart."""
+        if all(map(str.isalpha, words)):
+            ids = self._ids_of(" ".join(words))
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends + 1), ids)
+        ids = self._ids_of("\n".join(words) + "\n")
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        offsets = np.append(0, ends - np.arange(len(ends)))
         return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
 
-    def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        distinct = words.flatten().dictionary_encode()
-        per_word = self._recalled(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
-
     def _recalled(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The first ``REMEMBERED_WORDS`` of a task are kept."""
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._ids_of_each(words.take(new))])
-        self._words = pa.concat_arrays([self._words, words.take(new)])[:REMEMBERED_WORDS]
+        missing = np.flatnonzero(places < 0)
+        missing = missing[pc.sort_indices(pc.utf8_is_alpha(words.take(missing)))]
+        places[missing], new = len(self._words) + np.arange(len(missing)), words.take(missing)
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *(self._ids_of_each(one.to_pylist()) for one in calls)])
+        self._words = pa.concat_arrays([self._words, new])[:REMEMBERED_WORDS]
         self._ids = ids[:REMEMBERED_WORDS]
         return ids.take(places)
 
 
+def _parted(words: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(words, _CLOSING_MARKS, r"\1 \2")
+
+
+def _by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+    words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    distinct = words.flatten().dictionary_encode()
+    per_word = encode_distinct(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+
+
 def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Batches) -> Batches:
     encode = Encoder(definition.value)
     for chunk in chunks(batches, size=2**23):

@@ -70,8 +70,9 @@ def test_the_plan_for_trillions_of_pieces_is_small():
 @pytest.mark.parametrize("name", [tokens.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokens, "_WORDS_PER_CALL", 20)
     chance, encode = random.Random(3), tokens.Encoder(definition(name))
-    scraps = [*" \t\n\x0b\x1c\x85\u00a0\u0301\0'sSeΣİß7.日😀", "'ll", "<|endoftext|>", "word"]
+    scraps = [*" \t\n\x0b\x1c\x85\u00a0\u0301\0'sSeΣİß7.,!日😀", "'ll", "<|endoftext|>", "word"]
     for _ in range(3):
         texts = ["".join(chance.choices(scraps, k=chance.randint(0, 12))) for _ in range(700)]
         assert encode(pa.array(["skipped", *texts])[1:]).to_pylist() == plain_ids(texts, name)
