@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from receiptflow.operators.skew import SLICE, with_preceding
 
-SLICES = 4096
-
 
 def numbered(rows: DataFrame, group: Column, order: Column) -> DataFrame:
     """Each ``row`` as a struct, with its ``group`` and its ``number`` there, gapless from 0.
 
-    A group is cut into ``SLICES`` slices by a hash of ``order``. Each slice is sorted on its own
-    and starts at the count of those before it, so numbers do not depend on the partitioning.
+    Rows are numbered along a hash of ``order``. Its range is cut into two slices for every shuffle
+    partition, so even one group keeps all tasks busy. Each slice is sorted on its own and starts at
+    the count of those before it, and the numbers do not depend on how many there are.
     """
+    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draw = F.shiftrightunsigned(F.xxhash64(order), 32)
     sliced = rows.select(
         F.struct("*").alias("row"),
         group.alias("group"),
-        order.alias("order"),
-        F.pmod(F.xxhash64(order), SLICES).alias(SLICE),
+        F.struct(draw, order).alias("order"),
+        F.shiftright(draw * slices, 32).alias(SLICE),
     )
     counted = with_preceding(sliced, "number", F.sum, F.lit(1), keys=["group"], order=["order"])
     return counted.select("row", "group", F.coalesce("number", F.lit(0)).alias("number"))
