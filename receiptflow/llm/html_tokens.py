@@ -67,6 +67,8 @@ def page_tokens(html: str) -> Iterator[Token]:
         _, element, zone, _, container = open_elements.innermost
         if text := unescape(text) + " " * (name == "br"):
             yield Token(element, zone, block, text, len(text.split()), in_link, container)
+            if element == "h1" and zone == ARTICLE and not in_link and text.strip():
+                open_elements.story_has_begun = True
         if not name:
             continue
         if name == "a":
@@ -112,9 +114,13 @@ class _Open(NamedTuple):
 
 
 class _OpenElements:
-    """The elements around the current position. End tags may be missing or stray."""
+    """The elements around the current position. End tags may be missing or stray.
+
+    Once an article has shown its headline, any further one is a comment or a teaser.
+    """
 
     def __init__(self):
+        self.story_has_begun = False
         self.innermost = _Open("", "body", BODY, 0, -1)
         self._outer = []
         self._counts = Counter()
@@ -130,7 +136,8 @@ class _OpenElements:
         if name not in INLINE:
             element, number, container = name if name in _KNOWN else "div", block, number
         self._outer.append(self.innermost)
-        zone = _zone_within(zone, name, attributes)
+        is_further = name == ARTICLE and self.story_has_begun
+        zone = FURNITURE if is_further else _zone_within(zone, name, attributes)
         self.innermost = _Open(name, element, zone, number, container)
         self._counts[name] += 1
 

@@ -26,6 +26,7 @@ LAYOUTS = {
         <div><div>{LINKS}</div></div><div><span>All rights reserved</span></div><!-- <p>NOISE""",
     "nameless": f"""<div><p>NOISE</p></div><div><div>BODY</div><div><h3>Responses</h3>
         {"<div><b>A reader</b><p>NOISE</p></div>" * 9}</div></div><div><p>NOISE NOISE</p></div>""",
+    "many articles": "<article>BODY<article>NOISE</article></article><article><p>NOISE</article>",
     "table": f"<table><tr><td>{LINKS}<td>BODY<td>{LINKS}</table><div hidden><p>NOISE</div>",
     "wrapped in a form": "<form><div>NOISE</div><div role='main'>BODY</div><p>NOISE</form>",
 }
