@@ -29,13 +29,14 @@ def test_a_small_batch_is_cached_in_few_partitions(spark):
             assert batch.rdd.getNumPartitions() == 1
 
 
-def test_state_has_at_most_a_partition_per_core_and_leaves_settings_alone(
+def test_state_has_a_partition_per_core_by_default_and_leaves_settings_alone(
     spark, arrivals, tmp_path
 ):
     arrivals.send(record(0, message(1, 1.0)))
     with temporary_settings(spark, MANY_PARTITIONS):
+        spark.conf.unset("spark.sql.shuffle.partitions")
         job = StoreActivity(spark, tmp_path / "view").start(arrivals.stream(spark), drain=True)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+        assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
     job.await_termination()
 
     state = job.query.lastProgress.stateOperators[0]
