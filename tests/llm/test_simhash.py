@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from receiptflow.llm import queries
@@ -63,11 +64,13 @@ def test_dealing_out_crowded_cells_loses_no_link(spark, limit, cell_size):
     values = np.unique(np.array(near, np.uint64)).view(np.int64).tolist()
     fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
 
-    links = link_fingerprints(fingerprints, limit, cell_size).collect()
+    linked = link_fingerprints(fingerprints, limit, cell_size)
+    rows = linked.withColumn("task", F.spark_partition_id()).collect()
 
     pairs = [(a, b) for a in values for b in values if a < b and distance(a, b) <= limit]
+    links = [(row.one, row.other) for row in rows]
     assert smallest_connected(values, links) == smallest_connected(values, pairs)
-    assert len(links) < 2 * len(values)
+    assert len({(row.task, row.one) for row in rows}) == len(rows)
 
 
 def test_pivots_never_overstate_a_distance_and_discard_unrelated_pairs():
