@@ -117,7 +117,7 @@ def _by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Array]) -
 
 def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Batches) -> Batches:
     encode = Encoder(definition.value)
-    for chunk in chunks(batches, size=2**23):
+    for chunk in chunks(batches, size=2**22):
         owners, starts, pieces = [], [], []
         for owner, encoded in enumerate(encode(chunk["text"])):
             ids = np.append(encoded.values.to_numpy(), end_id).astype("<u4")
@@ -134,3 +134,5 @@ def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Batches) ->
                 "ids": [piece.tobytes() for piece in pieces],
             }
         )
+        # Arrow would otherwise hold on to its peak, which the executor's JVM may need.
+        pa.default_memory_pool().release_unused()
