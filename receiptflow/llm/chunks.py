@@ -1,5 +1,6 @@
 """Bound a task's memory by the size of its values, where Arrow batches bound only their rows."""
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -8,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Batches = Iterable[pa.RecordBatch]
+# Working on a text takes up to a hundred times its size, so a longer one is taken in stretches.
+STRETCH = 2**20
+_BLANK = {str: re.compile(r"[ \t-\r]"), bytes: re.compile(rb"[ \t-\r]")}
 
 
 def chunks(batches: Batches, column: str = "text", size: int = 2**20) -> Iterator[pa.RecordBatch]:
@@ -19,3 +23,12 @@ def chunks(batches: Batches, column: str = "text", size: int = 2**20) -> Iterato
         cuts = np.flatnonzero(np.diff(filled // size, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+
+
+def stretches[Text: (str, bytes)](text: Text) -> Iterator[Text]:
+    """All of ``text`` in parts of about ``STRETCH`` characters, cut only before white space."""
+    start = 0
+    while blank := _BLANK[type(text)].search(text, start + STRETCH):
+        yield text[start : blank.start()]
+        start = blank.start()
+    yield text[start:]

@@ -6,13 +6,14 @@ whose profile its own most frequent n-grams are least out of place.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from receiptflow.llm.chunks import Batches, chunks
+from receiptflow.llm.chunks import Batches, chunks, stretches
 from receiptflow.llm.documents import whole_text
 from receiptflow.llm.words import code_points, every_character
 
@@ -27,6 +28,7 @@ _BITS = 21
 _EDGE = ord(" ")
 
 Profiles = Mapping[str, Sequence[int]]
+_Counts = tuple[np.ndarray, np.ndarray]
 
 
 def learn_profiles(docs: DataFrame) -> Profiles:
@@ -89,8 +91,11 @@ class _NgramCounter:
         characters = every_character()
         self._letter_or_edge = np.where(np.char.isalpha(characters), characters.view("u4"), _EDGE)
 
-    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, text: str) -> _Counts:
         """The distinct n-grams within the lower-cased words of ``text``, sorted, and counts."""
+        return reduce(_added, map(self._count, stretches(text)))
+
+    def _count(self, text: str) -> _Counts:
         codes = self._letter_or_edge.take(code_points(f" {text.lower()} ")).astype(np.int64)
         is_letter = codes != _EDGE
         pairs = codes[:-1] << _BITS | codes[1:]
@@ -99,6 +104,14 @@ class _NgramCounter:
         return np.unique(np.concatenate(ngrams), return_counts=True)
 
 
+def _added(one: _Counts, other: _Counts) -> _Counts:
+    ngrams = np.union1d(one[0], other[0])
+    counts = np.zeros(len(ngrams), np.int64)
+    for own_ngrams, own_counts in (one, other):
+        counts[ngrams.searchsorted(own_ngrams)] += own_counts
+    return ngrams, counts
+
+
 def _count_ngrams(batches: Batches) -> Batches:
     count = _NgramCounter()
     for chunk in chunks(batches):

@@ -4,6 +4,7 @@ Texts are read once to be fingerprinted. Equal fingerprints are merged before an
 a million copies cost one comparison, and only ids and fingerprints are shuffled.
 """
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from receiptflow.llm.chunks import Batches
+from receiptflow.llm.chunks import Batches, stretches
 from receiptflow.llm.documents import document_key, join_findings, whole_text
 from receiptflow.llm.pivots import CELL_SIZE, link_fingerprints
 from receiptflow.operators.components import smallest_reachable
@@ -30,11 +31,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are split at ASCII white space and A to Z are lower-cased. A text with too few words is
     one shingle, and one without words has the fingerprint zero.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(42)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+    words, votes, count = [], 0, 0
+    for stretch in stretches(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch.lower().split()
+        votes += _bit_counts(zip(*(words[at:] for at in range(shingle_words))))
+        count += max(len(words) - shingle_words + 1, 0)
+    if words and not count:
+        votes = _bit_counts([words])
+    return int(np.packbits(votes > count // 2).view(np.int64)[0])
 
 
 def near_duplicate_groups(
@@ -86,6 +90,11 @@ def drop_near_duplicates(docs: DataFrame, **grouping) -> DataFrame:
     return kept.union(keyed.dropDuplicates(["key"]).select("row.*"))
 
 
+def _bit_counts(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(42)), np.uint64)
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+
+
 def _fingerprints(shingle_words: int, batches: Batches) -> Batches:
     for batch in batches:
         values = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]

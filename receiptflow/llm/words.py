@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from receiptflow.llm.chunks import stretches
+
 SPACE, WORD, IDEOGRAPH, SYMBOL = range(4)
 # Kana and the CJK ideographs, which are written without spaces: each counts as a word.
 UNSPACED_RANGES = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x323AF))
@@ -45,7 +47,18 @@ class WordSplitter:
 
     def __call__(self, texts: Sequence[str]) -> Words:
         texts = [folded(text) for text in texts]
-        codes = code_points(" ".join(["", *texts, ""]))
+        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        hashes, bounds = [], 0
+        for stretch in stretches(" ".join(texts)):
+            own_hashes, word_starts = self._split(stretch)
+            hashes.append(own_hashes)
+            bounds += np.searchsorted(word_starts, text_starts)
+            text_starts -= len(stretch)
+        return Words(np.concatenate(hashes), bounds)
+
+    def _split(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the start of each word."""
+        codes = code_points(f" {text} ")
         kinds = self._kinds.take(codes)
         run_ends = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == IDEOGRAPH))
         words = np.flatnonzero(kinds.take(run_ends) != SPACE)
@@ -53,9 +66,7 @@ class WordSplitter:
         # A polynomial hash: the difference of two prefix sums, shifted back to position zero.
         sums = np.cumsum(codes * _powers(_BASE, len(codes)))
         shift_back = _powers(pow(_BASE, -1, 2**64), len(codes)).take(before)
-        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        hashes = (sums.take(last) - sums.take(before)) * shift_back
-        return Words(hashes, np.searchsorted(before, text_starts))
+        return (sums.take(last) - sums.take(before)) * shift_back, before
 
 
 def _powers(base: int, count: int) -> np.ndarray:
