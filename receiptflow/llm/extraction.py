@@ -22,16 +22,15 @@ from pyspark.sql import functions as F
 from receiptflow.llm.chunks import Batches, chunks
 from receiptflow.llm.documents import whole_text
 from receiptflow.llm.html_tokens import (
-    ARTICLE,
     FURNITURE,
     INLINE,
-    MAIN,
     NEVER_CONTENT,
     PROSE,
     TABLE,
     Token,
     page_tokens,
 )
+from receiptflow.llm.page_regions import Mark, core_blocks, marked_content
 
 # A tag that is never part of the content outweighs this many words that always are.
 TAG_COST = 10.0
@@ -45,7 +44,7 @@ AMONG_LINKS, AT_BREAK, IN_PROSE = "among links", "at a break", "in prose"
 _ASSUMED_SHARES = {
     INSIDE: (0.999, 0.999, 0.999, 0.999),
     CORE: (0.98, 0.98, 0.97, 0.96),
-    MARGIN: (0.3, 0.9, 0.5, 0.1),
+    MARGIN: (0.1, 0.9, 0.5, 0.1),
     OUTSIDE: (0.001, 0.001, 0.001, 0.001),
     FURNITURE: (0.001, 0.001, 0.001, 0.001),
 }
@@ -101,10 +100,10 @@ def main_text(html: str, weights: Weights) -> str:
     Furniture that interrupts the stretch, such as an advert between two paragraphs, is left out.
     Features that ``weights`` lacks get the weight that is assumed before learning.
     """
-    tokens = list(page_tokens(html))
+    tokens = page_tokens(html)
     start, end = best_subsequence(
         (weights.get(feature) or _weight(Feature(*feature))) * _size(token)
-        for token, feature in zip(tokens, _features(tokens, _marked_zone(tokens)))
+        for token, feature in zip(tokens, _features(tokens, marked_content(tokens)))
     )
     return "\n\n".join(text for _, text in _blocks(tokens[start:end]))
 
@@ -133,35 +132,7 @@ def _size(token: Token) -> int:
     return 1 if token.text is None else token.words
 
 
-def _marked_zone(tokens: Sequence[Token]) -> str | None:
-    zones = {token.zone for token in tokens if token.words}
-    return ARTICLE if ARTICLE in zones else MAIN if MAIN in zones else None
-
-
-def _core(tokens: Sequence[Token]) -> range:
-    """The tokens from the headline to the end of the first container after it with much prose.
-
-    Without a headline, they are those of the container with the most prose.
-    """
-    words, first, last, headlines = Counter(), {}, {}, []
-    for at, token in enumerate(tokens):
-        if token.words and not token.in_link and token.zone not in NEVER_CONTENT:
-            words[token.container] += token.words
-            first.setdefault(token.container, at)
-            last[token.container] = at
-            if token.element == "h1":
-                headlines.append(at)
-    if not words:
-        return range(0)
-    ((chosen, most),) = words.most_common(1)
-    start = first[chosen]
-    if earlier := [at for at in headlines if at <= start]:
-        start = earlier[-1]
-        chosen = next(one for one in words if last[one] >= start and 4 * words[one] >= most)
-    return range(start, last[chosen] + 1)
-
-
-def _features(tokens: Sequence[Token], marked: str | None) -> list[tuple]:
+def _features(tokens: Sequence[Token], marked: Mark | None) -> list[tuple]:
     """The fields of each token's ``Feature``.
 
     A block is among links if most of its words are. The tags between two words are at a break if
@@ -171,15 +142,22 @@ def _features(tokens: Sequence[Token], marked: str | None) -> list[tuple]:
     for token in tokens:
         if token.words:
             linked[token.block] += token.words if token.in_link else -token.words
-    places = {marked: INSIDE, **dict.fromkeys(NEVER_CONTENT, FURNITURE)}
-    core, features = range(0) if marked else _core(tokens), []
+    core, features = range(0) if marked else core_blocks(tokens), []
+
+    def place(token: Token) -> str:
+        if token.zone in NEVER_CONTENT:
+            return FURNITURE
+        if marked:
+            return INSIDE if marked.holds(token) else OUTSIDE
+        return CORE if token.block in core else MARGIN
+
     for _, run in groupby(tokens, lambda token: token.words > 0):
         run = list(run)
         flows = all(token.text or token.element in _FLOWING for token in run)
-        for element, zone, block, text, _, _, _ in run:
-            elsewhere = OUTSIDE if marked else CORE if len(features) in core else MARGIN
-            setting = AMONG_LINKS if linked.get(block, 0) > 0 else IN_PROSE if flows else AT_BREAK
-            features.append((text is not None, element, places.get(zone, elsewhere), setting))
+        usual = IN_PROSE if flows else AT_BREAK
+        for token in run:
+            setting = AMONG_LINKS if linked.get(token.block, 0) > 0 else usual
+            features.append((token.text is not None, token.element, place(token), setting))
     return features
 
 
@@ -197,10 +175,10 @@ def _weight(feature: Feature, content: int = 0, total: int = 0) -> float:
     return share if feature.is_word else -TAG_COST * (1 - share)
 
 
-def _labels(tokens: Sequence[Token], marked: str | None, true_text: str | None) -> list[bool]:
+def _labels(tokens: Sequence[Token], marked: Mark | None, true_text: str | None) -> list[bool]:
     """Whether each token lies between the first and last true block, or else in the marked zone."""
     if true_text is None:
-        return [token.zone == marked for token in tokens]
+        return [marked.holds(token) for token in tokens]
     wanted = set(true_text.split("\n\n"))
     found = [number for number, text in _blocks(tokens) if text in wanted]
     return [bool(found) and found[0] <= token.block <= found[-1] for token in tokens]
@@ -210,8 +188,8 @@ def _count_features(batches: Batches) -> Batches:
     content, total = Counter(), Counter()
     for chunk in chunks(batches, "html"):
         for html, true_text in zip(*chunk.to_pydict().values()):
-            tokens = list(page_tokens(html))
-            if not (marked := _marked_zone(tokens)) and true_text is None:
+            tokens = page_tokens(html)
+            if not (marked := marked_content(tokens)) and true_text is None:
                 continue
             labels = _labels(tokens, marked, true_text)
             for view in {marked, None}:

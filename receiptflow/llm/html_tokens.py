@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # Where a token stands: in an article, in the main element, in a form, in page furniture such as
@@ -18,12 +19,15 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small"
     " span strike strong sub sup time tt u var wbr".split()
 )
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p blockquote pre ul ol li dl dt dd figure figcaption".split())
 TABLE = frozenset("table caption thead tbody tfoot tr th td".split())
 LAYOUT = frozenset("html head body main article section header div center hr".split())
 CLOSED_BY_SIBLING = frozenset("li dt dd tr th td option".split())
 FURNITURE_ELEMENTS = frozenset("nav aside footer menu dialog button select svg template".split())
 _KNOWN = INLINE | PROSE | TABLE | LAYOUT
+# Lists, quotations and tables belong to the text around them, but a cell may hold a whole story.
+_WITHIN_CONTAINER = (PROSE | TABLE) - {"td"}
 
 # Words in a class, id or role that mark page furniture, and those that do so outside an article.
 FURNITURE_WORDS = frozenset(
@@ -44,11 +48,25 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)-\S*|(?:post|entry|article)[-_]+header")
 
 
+class Container(NamedTuple):
+    """An element of the layout, such as a div. ``parent`` is the number of the one around it."""
+
+    number: int = 0
+    parent: int = -1
+    name: str = BODY
+    attributes: str = ""
+
+    def is_like(self, other: "Container") -> bool:
+        """Whether the two are siblings whose tags differ at most in digits."""
+        own, others = (re.sub("[0-9]", "", one.attributes) for one in (self, other))
+        return (self.parent, self.name, own) == (other.parent, other.name, others)
+
+
 class Token(NamedTuple):
     """A tag, whose ``text`` is None, or the decoded text between two tags.
 
     ``element`` is the tag's name or that of the block element around the text. Tokens with the same
-    ``block`` number are shown as one paragraph, and ``container`` numbers the element around that.
+    ``block`` number are shown as one paragraph, which stands in ``container``.
     """
 
     element: str
@@ -57,18 +75,41 @@ class Token(NamedTuple):
     text: str | None = None
     words: int = 0
     in_link: bool = False
-    container: int = 0
+    container: Container = Container()
+
+    @property
+    def is_headline(self) -> bool:
+        return self.element == "h1" and self.words > 0 and not self.in_link
+
 
+def page_tokens(html: str) -> list[Token]:
+    """The tokens of a page. A piece of furniture counts as one tag, however many it holds.
 
-def page_tokens(html: str) -> Iterator[Token]:
-    """The tokens of a page. A piece of furniture counts as one tag, however many it holds."""
-    open_elements, block, in_link = _OpenElements(), 0, False
+    Wrappers are often named after the sidebar that they make room for. So if most words lie in
+    furniture, and the only headlines too, a sidebar around the first is read as a plain element.
+    """
+    elements = _OpenElements()
+    tokens = list(_tokens(html, elements))
+    if wrapper := elements.sidebar_with_headline:
+        others = [token for token in tokens if token.zone != FURNITURE]
+        has_little = 2 * sum(one.words for one in others) < sum(one.words for one in tokens)
+        if has_little and not any(token.is_headline for token in others):
+            tokens = list(_tokens(html, elements := _OpenElements(wrapper)))
+    for at, token in enumerate(takewhile(lambda token: token.block < elements.story, tokens)):
+        if token.zone == ARTICLE:
+            tokens[at] = token._replace(zone=FURNITURE)
+    return tokens
+
+
+def _tokens(html: str, open_elements: "_OpenElements") -> Iterator[Token]:
+    block, in_link = 0, False
     for text, closes, name, attributes in _markup(html):
-        _, element, zone, _, container = open_elements.innermost
+        _, element, zone, container, _, _ = open_elements.innermost
         if text := unescape(text) + " " * (name == "br"):
-            yield Token(element, zone, block, text, len(text.split()), in_link, container)
-            if element == "h1" and zone == ARTICLE and not in_link and text.strip():
-                open_elements.story_has_begun = True
+            token = Token(element, zone, block, text, len(text.split()), in_link, container)
+            if token.is_headline:
+                open_elements.note_headline()
+            yield token
         if not name:
             continue
         if name == "a":
@@ -104,27 +145,40 @@ def _markup(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 class _Open(NamedTuple):
-    """An open element. An inline one shares ``element`` and both numbers with its block."""
+    """An open element, with the containers of its own text and of the blocks within it.
 
-    name: str
-    element: str
-    zone: str
-    number: int
-    container: int
+    An inline one shares both, and ``element``, with its block. ``origin`` began its zone.
+    """
+
+    name: str = ""
+    element: str = BODY
+    zone: str = BODY
+    container: Container = Container()
+    within: Container = Container()
+    origin: Container = Container()
 
 
 class _OpenElements:
     """The elements around the current position. End tags may be missing or stray.
 
-    Once an article has shown its headline, any further one is a comment or a teaser.
+    ``story`` is the number of the first article with a headline; any other is a comment or a
+    teaser. The attributes of the element numbered ``wrapper`` are ignored.
     """
 
-    def __init__(self):
-        self.story_has_begun = False
-        self.innermost = _Open("", "body", BODY, 0, -1)
+    def __init__(self, wrapper: int | None = None):
+        self.story = self.sidebar_with_headline = 0
+        self.innermost = _Open()
+        self._wrapper = wrapper
         self._outer = []
         self._counts = Counter()
 
+    def note_headline(self) -> None:
+        zone, origin = self.innermost.zone, self.innermost.origin
+        if zone == ARTICLE:
+            self.story = self.story or origin.number
+        elif zone == FURNITURE and "sidebar" in origin.attributes.lower():
+            self.sidebar_with_headline = self.sidebar_with_headline or origin.number
+
     def open(self, name: str, attributes: str, block: int) -> None:
         element = self.innermost.element
         ends_paragraph = element == "p" and name not in INLINE
@@ -132,13 +186,20 @@ class _OpenElements:
             self.close(element)
         if name in VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
-        _, element, zone, number, container = self.innermost
+        _, element, outer, container, within, origin = self.innermost
+        attributes = "" if block == self._wrapper else attributes
+        is_further = name == ARTICLE and self.story
+        zone = FURNITURE if is_further else _zone_within(outer, name, attributes)
+        if zone != outer:
+            origin = Container(block, within.number, zone, attributes)
         if name not in INLINE:
-            element, number, container = name if name in _KNOWN else "div", block, number
+            element, container = name if name in _KNOWN else "div", within
+            if zone != outer:
+                within = origin
+            elif name not in _WITHIN_CONTAINER:
+                within = Container(block, within.number, name, attributes)
         self._outer.append(self.innermost)
-        is_further = name == ARTICLE and self.story_has_begun
-        zone = FURNITURE if is_further else _zone_within(zone, name, attributes)
-        self.innermost = _Open(name, element, zone, number, container)
+        self.innermost = _Open(name, element, zone, container, within, origin)
         self._counts[name] += 1
 
     def close(self, name: str) -> None:

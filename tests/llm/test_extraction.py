@@ -1,5 +1,7 @@
 """Main text of made-up pages, some of them broken on purpose."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +31,22 @@ LAYOUTS = {
     "many articles": "<article>BODY<article>NOISE</article></article><article><p>NOISE</article>",
     "table": f"<table><tr><td>{LINKS}<td>BODY<td>{LINKS}</table><div hidden><p>NOISE</div>",
     "wrapped in a form": "<form><div>NOISE</div><div role='main'>BODY</div><p>NOISE</form>",
+    "named after its sidebar": """<div class="page sidebar-right"><div>BODY</div>
+        <div class="sidebar-right"><h1>More</h1><p>NOISE</div></div>""",
+    "headline in the sidebar": "<div class=sidebar><h1>More</h1><p>NOISE</div><div>BODY</div>",
+    "teaser first": "<article><h2><a href=x>Other</a></h2><p>NOISE</article><article>BODY",
+    "only comments are articles": f"<div>BODY</div><div>{'<article><p>NOISE</article>' * 3}</div>",
+    "comments in main": f"<main><div>BODY</div><div>{'<div><p>NOISE</div>' * 3}</div></main>",
+    "menus in main": f"<main><div>{LINKS}</div>BODY<div>{LINKS}</div></main>",
+}
+# Shapes of articles. Each @ and its number stand for a block of that many words.
+SHAPES = {
+    "ends in a list": "<h1>@5</h1><p>@60</p><ul><li>@8</li><li>@6</li></ul>",
+    "ends in a quotation": "<h1>@5</h1><p>@60</p><blockquote><p>@12</p></blockquote>",
+    "ends in a table": "<h1>@5</h1><p>@60</p><table><tr><td>@3</td><td>@2</td></tr></table>",
+    "sections": "<h1>@5</h1><p>@30" + "<section><h2>@3</h2><p>@50</p></section>" * 2,
+    "wrapped paragraphs": "<h1>@5</h1><div id=p1><p>@50</div><div id=p2><p>@40</div>",
+    "lead and body": "<h1>@5</h1><p>@40</p><div><p>@50</p><p>@45</p></div>",
 }
 
 
@@ -67,6 +85,17 @@ def test_unseen_pages_give_exactly_their_article(weights, layout):
     assert main_text(page(LAYOUTS[layout], body), {}) == expected
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_articles_of_any_shape_are_taken_to_their_end(weights, shape):
+    def block(size):
+        return " ".join(prose(size, int(size)).split())
+
+    body = re.sub("@([0-9]+)", lambda found: block(found[1]), SHAPES[shape])
+    expected = "\n\n".join(map(block, re.findall("@([0-9]+)", SHAPES[shape])))
+    found = {name: main_text(page(layout, body), weights) for name, layout in LAYOUTS.items()}
+    assert found == dict.fromkeys(LAYOUTS, expected)
+
+
 def test_labelled_pages_change_what_is_taken_from_unlabelled_ones(spark):
     verse, plug = "<div>two words</div>" * 9, f"<center><pre>{prose(1, 30)}</pre></center>"
     labelled = [(n, None, f"<article>{verse}</article>{plug}") for n in range(60)]
