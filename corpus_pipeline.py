@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptflow.llm import decontamination, language, packing, pii, simhash, tokens
+from receiptflow.llm.stages import run_stages
 from receiptflow.llm.tables import read_corpus_table
 from receiptflow.session import build_session
-from receiptflow.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,18 +54,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each result written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, (_, packed) = run_stages(spark, STAGES, sf_dir)
+    return packed
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--work", help="shared folder for each stage's result; reuse it to resume")
     options = parser.parse_args(arguments)
-    packing.assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+    for name, rows in run_stages(build_session(), STAGES, options.tables, options.work):
+        print(f"{name}: {rows.count():,} rows", flush=True)
+    packing.assemble_sequences(rows).write.parquet(options.output)
 
 
 if __name__ == "__main__":

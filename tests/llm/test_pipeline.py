@@ -45,9 +45,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert_same_rows(run(spark, corpus), docs)
 
 
-def test_the_command_writes_whole_sequences(spark, tmp_path):
+def test_the_command_writes_whole_sequences(spark, tmp_path, capsys):
     tables = write_corpus(tmp_path, documents=PLANTED[3:], benchmark=[(1, ITEM)])
-    main([tables, f"{tmp_path}/sequences"])
+    main([tables, f"{tmp_path}/sequences", "--work", f"{tmp_path}/work"])
+    assert "simhash_near_dedup: 2 rows\ndecontamination: 1 rows" in capsys.readouterr().out
     (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
     assert (sequence.doc_ids, sequence.offsets, sequence.ids[-4:]) == ([14], [0], b"\1\0\0\0")
 
