@@ -5,16 +5,19 @@ occurrence of each stays; the others are cut out by their offsets in the origina
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from receiptflow.llm.chunks import Batches, chunks
 from receiptflow.llm.documents import ids_and_texts, join_findings, key_from
+from receiptflow.llm.passages import DOCUMENT, adjoining_words
 from receiptflow.llm.spans import replace_spans
 from receiptflow.llm.words import folded
 from receiptflow.workspace import materialize
@@ -26,13 +29,14 @@ UNIT_ENDS = {
     # Lines, cut again after each sentence: a passage pasted into the middle of a line is found too.
     "sentence": r"[\n.?!。？！](?:(?<=[\n。？！])|[^\w\s]{0,3}+\s)\s*+",
 }
-# Half of a 50-word passage, whose first and last unit are often run together with other text.
+# Shorter stretches are taken for the stock phrases that any text has.
 MIN_WORDS = 25
 _UNIT_SCHEMA = pa.schema(
     [
-        *((name, pa.int64()) for name in ("doc_id", "text_hash", "digest")),
+        *((name, pa.int64()) for name in ("doc_id", "text_hash", "chunk", "digest")),
         *((name, pa.int32()) for name in ("start", "end", "words")),
-        ("seen_in_chunk", pa.bool_()),
+        *((name, pa.int16()) for name in ("word_before", "word_after")),
+        *((name, pa.bool_()) for name in ("is_whole", "seen_in_chunk", "recurs_in_chunk")),
     ]
 )
 
@@ -44,15 +48,16 @@ def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = MIN_WOR
     hash where ids tie, and then by position, so also within one document. Units are equal if they
     differ only in case, spacing or Unicode form. Repeats that follow each other form one stretch,
     which counts from ``min_words`` words on; that spares the short phrases that any text has.
+
+    Lines and paragraphs go whole or not at all. A stretch of sentences first grows by the words on
+    either side that also stand beside the kept occurrence, and these count towards its length.
+    With sentences, a text that is a copy of an earlier one goes however short it is.
     """
-    units = (
-        ids_and_texts(docs)
-        .withColumn("text_hash", F.xxhash64("text"))
-        .mapInArrow(
-            partial(_hash_units, UNIT_ENDS[unit]),
-            "doc_id bigint, text_hash bigint, digest bigint, start int, end int, words int,"
-            " seen_in_chunk boolean",
-        )
+    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    by_passage = unit == "sentence"
+    units = texts.mapInArrow(
+        partial(_hash_units, UNIT_ENDS[unit], min_words if by_passage else 0),
+        from_arrow_schema(_UNIT_SCHEMA),
     )
     # Only the first of a digest in each chunk can be the first of all. The others are known
     # repeats and are spread by document, so a line on every third page is no hot key.
@@ -60,22 +65,18 @@ def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = MIN_WOR
     rivals = Window.partitionBy("digest", F.when(known, F.hash("doc_id", "text_hash"))).orderBy(
         F.asc_nulls_last("doc_id"), "text_hash", "start"
     )
-    repeats = units.withColumn("rank", F.rank().over(rivals)).where(known | (F.col("rank") > 1))
+    units = units.withColumn("is_repeat", known | (F.rank().over(rivals) > 1))
+    if not by_passage:
+        return _stretches(units.where("is_repeat")).where(F.col("words") >= min_words)
 
-    document = ["doc_id", "text_hash"]
-    in_order = Window.partitionBy(*document).orderBy("start")
-    kept_before = F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order)
-    stretches = (
-        repeats.select(*document, "start", "end", "words")
-        .repartition(*document)
-        .distinct()
-        .withColumn("kept_before", kept_before)
-        .groupBy(*document, "kept_before")
-        .agg(F.min("start"), F.max("end"), F.sum("words"))
-        .toDF(*document, "kept_before", "start", "end", "words")
-    )
-    key = key_from(F.col("doc_id"), F.col("text_hash")).alias("key")
-    return stretches.where(F.col("words") >= min_words).select(key, "start", "end", "words")
+    kept = F.first(F.struct(*DOCUMENT, "start", "end", "word_before", "word_after")).over(rivals)
+    shared = units.withColumn("kept", kept).where("is_repeat OR recurs_in_chunk")
+    units = materialize(shared, "units")
+    sentences = units.where("NOT is_whole")
+    words = adjoining_words(texts, sentences).withColumn("words", F.lit(1))
+    passages = _stretches(sentences.where("is_repeat").select(words.columns).union(words))
+    short_copies = _stretches(units.where("is_whole AND is_repeat"))
+    return passages.where(F.col("words") >= min_words).union(short_copies)
 
 
 def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = MIN_WORDS) -> DataFrame:
@@ -108,23 +109,57 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = MIN_WOR
     )
 
 
-def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int, int, int]]:
-    """The signed digest, the start, the end and the number of words of each unit with a word."""
-    start = 0
+def _stretches(repeats: DataFrame) -> DataFrame:
+    """Join the units and words that follow each other without anything between them."""
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("start")
+    kept_before = F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order)
+    key = key_from(F.col("doc_id"), F.col("text_hash")).alias("key")
+    return (
+        repeats.select(*DOCUMENT, "start", "end", "words")
+        .repartition(*DOCUMENT)
+        .distinct()
+        .withColumn("kept_before", kept_before)
+        .groupBy(*DOCUMENT, "kept_before")
+        .agg(F.min("start"), F.max("end"), F.sum("words"))
+        .toDF(*DOCUMENT, "kept_before", "start", "end", "words")
+        .select(key, "start", "end", "words")
+    )
+
+
+def _digest(words: list[str], seed: int = 0) -> int:
+    return xxh3_64_intdigest(" ".join(words).encode(), seed) - 2**63
+
+
+def _units(text: str, unit_end: re.Pattern, whole_below: int) -> Iterator[tuple]:
+    """The fields from ``digest`` to ``is_whole`` of each unit with a word.
+
+    The words before and after it are given as short hashes. A text of fewer than ``whole_below``
+    words is one more unit, which only another whole text can equal.
+    """
+    units, firsts, lasts, start, count = [], [], [None], 0, 0
     for end in [*(found.end() for found in unit_end.finditer(text)), len(text)]:
         if words := folded(text[start:end]).split():
-            yield xxh3_64_intdigest(" ".join(words).encode()) - 2**63, start, end, len(words)
-            start = end
+            units.append((_digest(words), start, end, len(words)))
+            firsts.append(xxh3_64_intdigest(words[0].encode()) >> 49)
+            lasts.append(xxh3_64_intdigest(words[-1].encode()) >> 49)
+            start, count = end, count + len(words)
+    for unit, before, after in zip(units, lasts, [*firsts[1:], None]):
+        yield *unit, before, after, False
+    if 0 < count < whole_below:
+        yield _digest(folded(text).split(), seed=1), 0, len(text), count, None, None, True
 
 
-def _hash_units(unit_end: str, batches: Batches) -> Batches:
+def _hash_units(unit_end: str, whole_below: int, batches: Batches) -> Batches:
     pattern = re.compile(unit_end)
     for chunk in chunks(batches, size=2**23):
         ranked = chunk.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")]).to_pydict()
         documents = dict(zip(zip(ranked["doc_id"], ranked["text_hash"]), ranked["text"]))
+        name = _digest([str(next(iter(documents)))])
+        units = {key: list(_units(text, pattern, whole_below)) for key, text in documents.items()}
+        counts = Counter(unit[0] for own in units.values() for unit in own)
         rows, seen = [], set()
-        for document, text in documents.items():
-            for unit in _units(text, pattern):
-                rows.append((*document, *unit, unit[0] in seen))
+        for document, own in units.items():
+            for unit in own:
+                rows.append((*document, name, *unit, unit[0] in seen, counts[unit[0]] > 1))
                 seen.add(unit[0])
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_UNIT_SCHEMA)))

@@ -70,3 +70,38 @@ def test_a_null_id_ranks_last(spark):
     docs = table(spark, "documents", [document(doc_id, "a b") for doc_id in (None, None, 9)])
     found = remove_repeats(docs, "line", 1).select("doc_id", "text", "n_removed_words")
     assert_same_rows(found, [(9, "a b", 0), (None, "", 2), (None, "", 2)])
+
+
+def numbered_words(name, count):
+    return " ".join(f"{name}{number}" for number in range(count))
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_passage_goes_whole_though_it_begins_and_ends_within_sentences(
+    spark, partitions, either_join
+):
+    head, seed, tail = (numbered_words(*part) for part in [("é", 22), ("s", 9), ("😀", 21)])
+    passage = f"{head}. {seed}. {tail}"
+    rewrapped = passage.upper().replace("É5 ", "É5\n").replace("😀7 ", "😀7\n")
+    texts = [f"First {passage} one.", f"Then {rewrapped} two.", f"Only é21. {seed}. 😀0 agree."]
+    texts += [f"a{number} {passage} z{number}" for number in range(70)]
+    expected = [(texts[0], 0), ("Then two.", 52), (texts[2], 0)]
+    expected += [(f"a{number} z{number}", 52) for number in range(70)]
+    found = remove_repeats(numbered_documents(spark, texts, partitions), "sentence")
+    assert_same_rows(found.select("text", "n_removed_words"), expected)
+
+
+def test_runs_that_grow_together_count_each_word_once(spark):
+    passage = ". ".join(numbered_words(name, 9) for name in "abc") + "."
+    rewrapped = passage.replace("b4 ", "b4\n")
+    docs = numbered_documents(spark, [f"{passage} Again! {rewrapped}"])
+    found = remove_repeats(docs, "sentence").select("text", "n_removed_spans", "n_removed_words")
+    assert_same_rows(found, [(f"{passage} Again! ", 1, 27)])
+
+
+def test_a_copied_document_goes_however_short_it_is(spark):
+    texts = ["Thank you. See you soon.", "THANK YOU.  See you soon.", "Thank you. Goodbye."]
+    found = remove_repeats(numbered_documents(spark, texts), "sentence")
+    assert_same_rows(
+        found.select("text", "n_removed_words"), [(texts[0], 0), ("", 5), (texts[2], 0)]
+    )
