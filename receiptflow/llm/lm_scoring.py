@@ -2,8 +2,11 @@
 
 Every token is predicted from its neighbours on both sides, and the conditional log-probabilities
 are summed. See Salazar et al., "Masked Language Model Scoring" (2020). Training mixes parameters:
-in each pass every task trains a copy on all its documents, and Spark averages the copies. Only the
-vocabulary and the weights, whose sizes the ``Shape`` fixes, are collected or broadcast.
+in each pass every task trains a copy on all its documents, and Spark averages the copies.
+
+Every token that is seen often enough has an id of its own, so the network grows with the corpus.
+The others are hashed to shared ids, and divide an id's probability by their own counts. Only the
+vocabulary and the weights are collected or broadcast; the counts of rare tokens are joined.
 """
 
 from collections import defaultdict
@@ -21,49 +24,66 @@ from pyspark.sql import functions as F
 from receiptflow.llm.chunks import Batches, chunks
 from receiptflow.llm.documents import ids_and_texts, whole_text
 from receiptflow.llm.window_network import Shape, WindowNetwork
-from receiptflow.llm.words import WordSplitter
+from receiptflow.llm.words import Words, WordSplitter
 from receiptflow.workspace import materialize
 
-# All tokens outside the vocabulary share this id, and its probability in equal parts.
-RARE = 0
+# The count of a token that training never saw. Each shared id sets so much aside.
+UNSEEN_COUNT = 0.5
 _WEIGHT_PARTS = 256
 _TOKENS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
 class Training:
-    """Each of the ``passes`` masks a fresh ``mask_share`` of the tokens of every document."""
+    """Each of the ``passes`` masks a fresh ``mask_share`` of the tokens of every document.
+
+    Tokens seen fewer than ``min_count`` times are hashed to ``shared_ids`` ids. As each step
+    updates all weights, batches grow beyond ``batch_size`` to an eighth of a large vocabulary.
+    """
 
     passes: int = 2
     mask_share: float = 0.075
     batch_size: int = 4096
     learning_rate: float = 0.1
     seed: int = 0
+    min_count: int = 20
+    shared_ids: int = 256
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """``tokens`` holds the hashes of ids 1 and up; ``rare_tokens`` counts the kinds left out."""
+    """``ids`` holds the id of each hash in ``tokens``, and after those the shared ids.
+
+    ``rare_counts`` has the ``count`` of every other ``token``, and ``shared_counts`` their sum for
+    each shared id, with what is set aside for unseen tokens.
+    """
 
     shape: Shape
     tokens: np.ndarray
-    rare_tokens: int
+    ids: np.ndarray
+    shared_counts: np.ndarray
     weights: np.ndarray
+    rare_counts: DataFrame | None
+
+    def for_tasks(self) -> "MaskedModel":
+        return replace(self, rare_counts=None)
 
 
 def train_masked_model(
     docs: DataFrame, shape: Shape = Shape(), training: Training = Training()
 ) -> MaskedModel:
-    """Count the tokens of all texts, keep the most frequent, and train on every document.
+    """Count the tokens of all texts, widen ``shape`` to hold them, and train on every document.
 
     Tokens are case-folded words and runs of punctuation. Repeated rows count each time; without
-    any token the model stays untrained. Equal partitions and seeds give an equal model.
+    any token the model stays untrained. Equal partitions, cores and seeds give an equal model.
     """
     texts = docs.select(whole_text().alias("text"))
-    model = _untrained_model(texts, shape, training.seed)
+    model = _untrained_model(texts, shape, training)
+    # Every copy is shuffled whole, so there is one for each core and not for each partition.
+    texts = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     schema = "part int, examples bigint, weights binary"
     for number in range(training.passes):
-        copies = texts.mapInArrow(partial(_train_copy, model, training, number), schema)
+        copies = texts.mapInArrow(partial(_train_copy, model.for_tasks(), training, number), schema)
         if parts := copies.repartition("part").mapInArrow(_average_copies, schema).collect():
             weights = b"".join(part.weights for part in sorted(parts))
             model = replace(model, weights=np.frombuffer(weights, np.float32))
@@ -77,22 +97,40 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     or empty text has no tokens, a log-likelihood of 0 and a null perplexity. Repeated rows and null
     ids are scored like any other, other columns are ignored, and no rows give no rows.
     """
-    schema = "doc_id bigint, n_tokens bigint, pseudo_log_likelihood double"
-    scored = ids_and_texts(docs).mapInArrow(partial(_score, model), schema)
+    schema = "doc_id bigint, n_tokens bigint, by_network double, rare array<bigint>"
+    predicted = ids_and_texts(docs).mapInArrow(partial(_score, model.for_tasks()), schema)
+    predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()), "scores")
+    by_counts = (
+        predicted.select("row", F.explode("rare").alias("token"))
+        .join(model.rare_counts, "token", "left")
+        .groupBy("row")
+        .agg(F.sum(F.log(F.coalesce("count", F.lit(UNSEEN_COUNT)))).alias("by_counts"))
+    )
+    likelihood = F.col("by_network") + F.coalesce("by_counts", F.lit(0.0))
+    scored = (
+        predicted.join(by_counts, "row", "left")
+        .orderBy("row")
+        .select("doc_id", "n_tokens", likelihood.alias("pseudo_log_likelihood"))
+    )
     per_token = F.try_divide("pseudo_log_likelihood", "n_tokens")
     return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
-def _untrained_model(texts: DataFrame, shape: Shape, seed: int) -> MaskedModel:
+def _untrained_model(texts: DataFrame, shape: Shape, training: Training) -> MaskedModel:
     in_tasks = texts.mapInArrow(_count_tokens, "token bigint, count bigint")
     counts = materialize(in_tasks.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
-    kinds, total = counts.agg(F.count("*"), F.sum("count")).first()
-    frequent = counts.orderBy(F.desc("count"), "token").limit(shape.vocabulary - 1).toArrow()
+    is_frequent = F.col("count") >= training.min_count
+    frequent = counts.where(is_frequent).toArrow().sort_by("token")
+    rare = counts.where(~is_frequent)
+    shared = np.full(training.shared_ids, UNSEEN_COUNT)
+    for slot, count in rare.groupBy(F.pmod("token", F.lit(len(shared)))).sum("count").collect():
+        shared[slot] += count
+    by_slot = np.concatenate([frequent["count"].to_numpy(), shared])
+    ids, shape = np.argsort(np.argsort(-by_slot, kind="stable")), shape.holding(len(by_slot))
     by_id = np.zeros(shape.vocabulary)
-    by_id[1 : len(frequent) + 1] = frequent["count"].to_numpy()
-    by_id[RARE] = (total or 0) - by_id.sum() + 1
-    weights = WindowNetwork.from_counts(shape, by_id, seed).weights
-    return MaskedModel(shape, frequent["token"].to_numpy(), kinds - len(frequent), weights)
+    by_id[ids] = by_slot
+    weights = WindowNetwork.from_counts(shape, by_id, training.seed).weights
+    return MaskedModel(shape, frequent["token"].to_numpy(), ids, shared, weights, rare)
 
 
 def _count_tokens(batches: Batches) -> Batches:
@@ -105,8 +143,14 @@ def _count_tokens(batches: Batches) -> Batches:
 class _Windows:
     """The token ids of several texts, with padding between the texts."""
 
-    def __init__(self, ids: np.ndarray, bounds: np.ndarray, shape: Shape):
-        self.ids = ids
+    def __init__(self, words: Words, vocabulary: pd.Index, model: MaskedModel):
+        bounds, shape = words.bounds, model.shape
+        self.hashes = words.hashes.view(np.int64)
+        slots = vocabulary.get_indexer(self.hashes)
+        self.rare = np.flatnonzero(slots < 0)
+        self.shared = self.hashes[self.rare] % len(model.shared_counts)
+        slots[self.rare] = len(vocabulary) + self.shared
+        self.ids = ids = model.ids[slots]
         self.lengths = np.diff(bounds)
         self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self._places = np.arange(len(ids)) + (self.owners + 1) * shape.reach
@@ -122,9 +166,7 @@ class _Windows:
 def _windows(model: MaskedModel, batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Windows]]:
     split, vocabulary = WordSplitter(symbols=True), pd.Index(model.tokens)
     for chunk in chunks(batches):
-        words = split(chunk["text"].to_pylist())
-        ids = vocabulary.get_indexer(words.hashes.view(np.int64)) + 1
-        yield chunk, _Windows(ids, words.bounds, model.shape)
+        yield chunk, _Windows(split(chunk["text"].to_pylist()), vocabulary, model)
 
 
 def _train_copy(model: MaskedModel, training: Training, number: int, batches: Batches) -> Batches:
@@ -132,9 +174,10 @@ def _train_copy(model: MaskedModel, training: Training, number: int, batches: Ba
     random = np.random.default_rng([training.seed, number, TaskContext.get().partitionId()])
     network = WindowNetwork(model.shape, model.weights.copy())
     squares, examples = np.full_like(network.weights, 1e-6), 0
+    batch_size = max(training.batch_size, len(model.tokens) // 8)
     for _, windows in _windows(model, batches):
         masked = np.flatnonzero(random.random(len(windows.ids)) < training.mask_share)
-        steps = -(-len(masked) // training.batch_size)
+        steps = -(-len(masked) // batch_size)
         for step in range(steps):
             gradient = network.gradient(*windows.around(masked[step::steps]))
             squares += gradient**2
@@ -164,11 +207,15 @@ def _weight_part(part: int, examples: int, weights: np.ndarray) -> pa.RecordBatc
 def _score(model: MaskedModel, batches: Batches) -> Batches:
     network = WindowNetwork(model.shape, model.weights)
     for chunk, windows in _windows(model, batches):
-        scores = np.where(windows.ids == RARE, -np.log(model.rare_tokens + 1), 0.0)
+        scores = np.zeros(len(windows.ids))
+        scores[windows.rare] = -np.log(model.shared_counts[windows.shared])
         for start in range(0, len(scores), _TOKENS_AT_ONCE):
             some = slice(start, start + _TOKENS_AT_ONCE)
             scores[some] += network.log_probabilities(*windows.around(some))
         sums = np.bincount(windows.owners, scores, len(chunk)).astype(np.float64)
+        bounds = np.searchsorted(windows.owners[windows.rare], np.arange(len(chunk) + 1))
+        rare = pa.ListArray.from_arrays(bounds.astype(np.int32), windows.hashes[windows.rare])
         yield pa.record_batch(
-            {"doc_id": chunk["doc_id"], "n_tokens": windows.lengths, "pseudo_log_likelihood": sums}
+            [chunk["doc_id"], windows.lengths, sums, rare],
+            ["doc_id", "n_tokens", "by_network", "rare"],
         )

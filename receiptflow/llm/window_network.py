@@ -7,7 +7,7 @@ vocabulary and is still exactly normalised. Frequent tokens have low ids and sma
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +25,10 @@ class Shape:
     classes: int = 64
     growth: int = 2
 
+    def holding(self, ids: int) -> "Shape":
+        """This shape with as many more classes as it takes to have so many token ids."""
+        return replace(self, classes=max(self.classes, math.ceil(math.sqrt(ids / self.growth))))
+
     @property
     def vocabulary(self) -> int:
         """The number of token ids. It is itself the id of what lies beyond a text's ends."""

@@ -1,6 +1,7 @@
 """The window network's mathematics, and what a model trained on a made-up grammar prefers."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -21,19 +22,26 @@ def pairs(seed, count=40):
     return " ".join(f"a{n} b{n}" for n in chance.choices(range(8), k=count))
 
 
-def token_ids(model, text):
-    known = model.tokens.tolist()
-    hashes = WordSplitter(symbols=True)([text]).hashes.view(np.int64).tolist()
-    return [known.index(token) + 1 if token in known else 0 for token in hashes]
+def hashes(texts):
+    return WordSplitter(symbols=True)(texts).hashes.view(np.int64).tolist()
 
 
-def token_scores(model, text):
-    ids, edge = token_ids(model, text), [SHAPE.vocabulary] * 2
+def token_scores(model, text, corpus=()):
+    """The counts of rare tokens are taken anew from ``corpus``."""
+    known, shared = model.tokens.tolist(), len(model.shared_counts)
+    slots = {token: slot for slot, token in enumerate(known)}
+    rare = [token for token in hashes(corpus) if token not in slots]
+    counts, sums, tokens = Counter(rare), Counter(token % shared for token in rare), hashes([text])
+    ids = [model.ids[slots.get(token, len(known) + token % shared)] for token in tokens]
+    shares = [
+        1 if token in slots else counts.get(token, 0.5) / (sums[token % shared] + 0.5)
+        for token in tokens
+    ]
+    edge = [model.shape.vocabulary] * 2
     padded = edge + ids + edge
     contexts = [padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(ids))]
-    network, ids = WindowNetwork(SHAPE, model.weights), np.array(ids, int)
-    scores = network.log_probabilities(np.array(contexts, int).reshape(-1, 4), ids)
-    return scores - (ids == 0) * np.log(model.rare_tokens + 1)
+    network, ids = WindowNetwork(model.shape, model.weights), np.array(ids, int)
+    return network.log_probabilities(np.array(contexts, int).reshape(-1, 4), ids) + np.log(shares)
 
 
 @pytest.fixture
@@ -81,10 +89,11 @@ def test_shuffled_and_unknown_words_score_worse(spark, model):
 
 def test_every_token_of_every_odd_row_is_scored_within_its_own_text(odd_docs):
     model = train_masked_model(odd_docs, SHAPE, Training(passes=1))
-    scores = [(row[0], token_scores(model, row[1] or "")) for row in ODD_DOCUMENTS]
+    corpus = [row[1] or "" for row in ODD_DOCUMENTS]
+    scores = [(row[0], token_scores(model, row[1] or "", corpus)) for row in ODD_DOCUMENTS]
     found = score_documents(odd_docs, model).collect()
 
-    assert model.rare_tokens > 0
+    assert model.rare_counts.count() > 0
     assert [row[:2] for row in found] == [(doc_id, len(each)) for doc_id, each in scores]
     sums = [row.pseudo_log_likelihood for row in found]
     assert sums == pytest.approx([each.sum() for _, each in scores], rel=1e-5)
@@ -97,3 +106,18 @@ def test_training_can_be_repeated_and_needs_no_rows(spark, model, no_docs):
     untrained = train_masked_model(no_docs, SHAPE)
     found = score_documents(numbered_documents(spark, ["a b"]), untrained)
     assert_same_rows(found.select("doc_id", "n_tokens"), [(0, 2)])
+
+
+def test_every_token_that_is_seen_often_enough_has_its_own_id(spark):
+    text = " ".join(f"w{number}" for number in range(9000))
+    model = train_masked_model(numbered_documents(spark, [text] * 20), training=Training(passes=0))
+    assert sorted(model.tokens) == sorted(hashes([text]))
+    assert len(set(model.ids)) == len(model.ids) <= model.shape.vocabulary
+
+
+def test_rare_tokens_divide_their_shared_id_by_their_counts(spark):
+    docs = numbered_documents(spark, ["often " * 30 + "seldom " * 6 + "once"])
+    model = train_masked_model(docs, SHAPE, Training(shared_ids=1))
+    rows = score_documents(numbered_documents(spark, ["seldom", "once", "never"]), model).collect()
+    chances = np.exp([row.pseudo_log_likelihood for row in rows])
+    assert chances / chances[1] == pytest.approx([6, 1, 0.5], rel=1e-4)
