@@ -31,18 +31,20 @@ from receiptflow.workspace import materialize
 UNSEEN_COUNT = 0.5
 _WEIGHT_PARTS = 256
 _TOKENS_AT_ONCE = 2**16
+# Its multiples spread evenly and have no period that a text could share.
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 
 @dataclass(frozen=True)
 class Training:
-    """Each of the ``passes`` masks a fresh ``mask_share`` of the tokens of every document.
+    """Every token is masked in one of the ``passes``, and a ``mask_share`` again in each other.
 
     Tokens seen fewer than ``min_count`` times are hashed to ``shared_ids`` ids. As each step
     updates all weights, batches grow beyond ``batch_size`` to an eighth of a large vocabulary.
     """
 
     passes: int = 2
-    mask_share: float = 0.075
+    mask_share: float = 0.0
     batch_size: int = 4096
     learning_rate: float = 0.1
     seed: int = 0
@@ -158,6 +160,11 @@ class _Windows:
         self._padded[self._places] = ids
         self._sides = np.r_[-shape.reach : 0, 1 : shape.reach + 1]
 
+    def turns(self, passes: int) -> np.ndarray:
+        """The pass in which each token is masked. It depends on nothing but the token's text."""
+        to_end = np.cumsum(self.lengths)[self.owners] - np.arange(len(self.ids))
+        return ((to_end + self.lengths[self.owners]) * _GOLDEN_RATIO % 1 * passes).astype(int)
+
     def around(self, tokens: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The neighbours of some tokens, and the tokens themselves."""
         return self._padded.take(self._places[tokens, None] + self._sides), self.ids[tokens]
@@ -176,7 +183,8 @@ def _train_copy(model: MaskedModel, training: Training, number: int, batches: Ba
     squares, examples = np.full_like(network.weights, 1e-6), 0
     batch_size = max(training.batch_size, len(model.tokens) // 8)
     for _, windows in _windows(model, batches):
-        masked = np.flatnonzero(random.random(len(windows.ids)) < training.mask_share)
+        again = random.random(len(windows.ids)) < training.mask_share
+        masked = np.flatnonzero((windows.turns(training.passes) == number) | again)
         steps = -(-len(masked) // batch_size)
         for step in range(steps):
             gradient = network.gradient(*windows.around(masked[step::steps]))

@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from receiptflow.llm import lm_scoring
 from receiptflow.llm.lm_scoring import Training, score_documents, train_masked_model
 from receiptflow.llm.window_network import Shape, WindowNetwork
 from receiptflow.llm.words import WordSplitter
@@ -121,3 +124,22 @@ def test_rare_tokens_divide_their_shared_id_by_their_counts(spark):
     rows = score_documents(numbered_documents(spark, ["seldom", "once", "never"]), model).collect()
     chances = np.exp([row.pseudo_log_likelihood for row in rows])
     assert chances / chances[1] == pytest.approx([6, 1, 0.5], rel=1e-4)
+
+
+@pytest.mark.parametrize("training", [Training(), Training(passes=1), Training(passes=3)])
+def test_every_position_is_a_target_once_in_whatever_order_texts_come(model, training):
+    texts, targets = [pairs(count, count) for count in range(30)], Counter()
+
+    def record(network, contexts, masked):
+        targets.update(masked.tolist())
+        return np.zeros_like(network.weights)
+
+    with (
+        patch.object(WindowNetwork, "gradient", record),
+        patch.object(lm_scoring, "TaskContext") as task,
+    ):
+        task.get().partitionId.return_value = 0
+        for number in range(training.passes):
+            batch = pa.record_batch({"text": random.Random(number).sample(texts, len(texts))})
+            list(lm_scoring._train_copy(model, training, number, [batch]))
+    assert sorted(targets.values()) == sorted(Counter(hashes(texts)).values())
