@@ -10,14 +10,13 @@ vocabulary and the weights are collected or broadcast; the counts of rare tokens
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,9 @@ from receiptflow.workspace import materialize
 # The count of a token that training never saw. Each shared id sets so much aside.
 UNSEEN_COUNT = 0.5
 _WEIGHT_PARTS = 256
-_TOKENS_AT_ONCE = 2**16
+_TEXT_COUNTED_AT_ONCE = 2**23
+_TOKENS_AT_ONCE = 2**18
+_WEIGHTS_AT_ONCE = 2**14
 # Its multiples spread evenly and have no period that a text could share.
 _GOLDEN_RATIO = (1 + 5**0.5) / 2
 
@@ -40,7 +41,7 @@ class Training:
     """Every token is masked in one of the ``passes``, and a ``mask_share`` again in each other.
 
     Tokens seen fewer than ``min_count`` times are hashed to ``shared_ids`` ids. As each step
-    updates all weights, batches grow beyond ``batch_size`` to an eighth of a large vocabulary.
+    seeks its rows among all ids, batches grow beyond ``batch_size`` to an eighth of their number.
     """
 
     passes: int = 2
@@ -83,12 +84,8 @@ def train_masked_model(
     model = _untrained_model(texts, shape, training)
     # Every copy is shuffled whole, so there is one for each core and not for each partition.
     texts = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
-    schema = "part int, examples bigint, weights binary"
     for number in range(training.passes):
-        copies = texts.mapInArrow(partial(_train_copy, model.for_tasks(), training, number), schema)
-        if parts := copies.repartition("part").mapInArrow(_average_copies, schema).collect():
-            weights = b"".join(part.weights for part in sorted(parts))
-            model = replace(model, weights=np.frombuffer(weights, np.float32))
+        model = replace(model, weights=_weights_after_pass(texts, model, training, number))
     return model
 
 
@@ -100,7 +97,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     ids are scored like any other, other columns are ignored, and no rows give no rows.
     """
     schema = "doc_id bigint, n_tokens bigint, by_network double, rare array<bigint>"
-    predicted = ids_and_texts(docs).mapInArrow(partial(_score, model.for_tasks()), schema)
+    sent = docs.sparkSession.sparkContext.broadcast(model.weights)
+    predicted = ids_and_texts(docs).mapInArrow(_in_tasks(_score, model, sent), schema)
     predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()), "scores")
     by_counts = (
         predicted.select("row", F.explode("rare").alias("token"))
@@ -135,9 +133,27 @@ def _untrained_model(texts: DataFrame, shape: Shape, training: Training) -> Mask
     return MaskedModel(shape, frequent["token"].to_numpy(), ids, shared, weights, rare)
 
 
+def _weights_after_pass(
+    texts: DataFrame, model: MaskedModel, training: Training, number: int
+) -> np.ndarray:
+    schema = "part int, examples bigint, weights binary"
+    sent = texts.sparkSession.sparkContext.broadcast(model.weights)
+    copies = texts.mapInArrow(_in_tasks(_train_copy, model, sent, training, number), schema)
+    parts = copies.repartition("part").mapInArrow(_average_copies, schema).collect()
+    sent.destroy()
+    weights = b"".join(part.weights for part in sorted(parts))
+    return np.frombuffer(weights, np.float32) if parts else model.weights
+
+
+def _in_tasks(work: Callable, model: MaskedModel, weights: Broadcast, *arguments) -> Callable:
+    """Only the weights are broadcast: that carries no classes, which executors may not have."""
+    rest = replace(model.for_tasks(), weights=np.empty(0))
+    return lambda batches: work(replace(rest, weights=weights.value), *arguments, batches)
+
+
 def _count_tokens(batches: Batches) -> Batches:
     split = WordSplitter(symbols=True)
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=_TEXT_COUNTED_AT_ONCE):
         tokens, counts = np.unique(split(chunk["text"].to_pylist()).hashes, return_counts=True)
         yield pa.record_batch({"token": tokens.view(np.int64), "count": counts})
 
@@ -162,12 +178,15 @@ class _Windows:
 
     def turns(self, passes: int) -> np.ndarray:
         """The pass in which each token is masked. It depends on nothing but the token's text."""
-        to_end = np.cumsum(self.lengths)[self.owners] - np.arange(len(self.ids))
-        return ((to_end + self.lengths[self.owners]) * _GOLDEN_RATIO % 1 * passes).astype(int)
+        beyond_end = np.repeat(np.cumsum(self.lengths) + self.lengths, self.lengths)
+        spread = (beyond_end - np.arange(len(self.ids))) * _GOLDEN_RATIO
+        return ((spread - np.floor(spread)) * passes).astype(int)
 
     def around(self, tokens: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The neighbours of some tokens, and the tokens themselves."""
-        return self._padded.take(self._places[tokens, None] + self._sides), self.ids[tokens]
+        places = self._places[tokens]
+        sides = [self._padded.take(places + side) for side in self._sides]
+        return np.stack(sides, axis=1), self.ids[tokens]
 
 
 def _windows(model: MaskedModel, batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Windows]]:
@@ -180,22 +199,40 @@ def _train_copy(model: MaskedModel, training: Training, number: int, batches: Ba
     """Train with AdaGrad. A task that is run again draws the same masks."""
     random = np.random.default_rng([training.seed, number, TaskContext.get().partitionId()])
     network = WindowNetwork(model.shape, model.weights.copy())
-    squares, examples = np.full_like(network.weights, 1e-6), 0
+    squares, examples = WindowNetwork(model.shape, np.full_like(network.weights, 1e-6)), 0
     batch_size = max(training.batch_size, len(model.tokens) // 8)
     for _, windows in _windows(model, batches):
         again = random.random(len(windows.ids)) < training.mask_share
         masked = np.flatnonzero((windows.turns(training.passes) == number) | again)
         steps = -(-len(masked) // batch_size)
         for step in range(steps):
-            gradient = network.gradient(*windows.around(masked[step::steps]))
-            squares += gradient**2
-            network.weights -= training.learning_rate * gradient / np.sqrt(squares)
+            _step(network, squares, training, *windows.around(masked[step::steps]))
         examples += len(masked)
     if examples:
         for part, weights in enumerate(np.array_split(network.weights, _WEIGHT_PARTS)):
             yield _weight_part(part, examples, weights)
 
 
+def _step(
+    network: WindowNetwork,
+    squares: WindowNetwork,
+    training: Training,
+    contexts: np.ndarray,
+    targets: np.ndarray,
+) -> None:
+    """AdaGrad leaves weights without a gradient alone, so only the examples' rows are worked on."""
+    rows = network.rows_for(contexts, targets)
+    part, summed = network.part(rows), squares.part(rows)
+    gradient = part.gradient(contexts, targets)
+    for start in range(0, len(gradient), _WEIGHTS_AT_ONCE):
+        some = slice(start, start + _WEIGHTS_AT_ONCE)
+        slope, sums = gradient[some], summed.weights[some]
+        sums += slope**2
+        part.weights[some] -= training.learning_rate * slope / np.sqrt(sums)
+    network.put_back(part)
+    squares.put_back(summed)
+
+
 def _average_copies(batches: Batches) -> Batches:
     """Weigh each copy by its examples. Copies stream by, so their number costs no memory."""
     sums, examples = defaultdict(float), defaultdict(int)

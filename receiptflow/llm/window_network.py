@@ -1,18 +1,45 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
-The neighbours' embeddings pass through one softsign layer. The softmax has two levels, first over
-classes of tokens and then within the class, so a prediction costs about the square root of the
-vocabulary and is still exactly normalised. Frequent tokens have low ids and small classes.
+The neighbours' embeddings pass through one softsign layer. A softmax then chooses a class of
+tokens, and another the token within it. Frequent tokens have low ids and small classes.
+
+Those two would cost the square root of the vocabulary, which grows with the corpus. So beyond
+``FLAT_CLASSES`` the choices get deeper, not wider: a group of classes is chosen before the class,
+and a token of the further classes by a path of two-way forks. See Morin and Bengio, "Hierarchical
+Probabilistic Neural Network Language Model" (2005). Probabilities are always exactly normalised.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import cached_property
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-_ROWS_AT_ONCE = 512
+# A square, so that a group of classes ends here.
+FLAT_CLASSES = 64
+_ROWS_AT_ONCE = 2048
+# Sums of exponentials between this and its inverse lose nothing in single precision.
+_SAFE_SUM = 1e25
+
+
+class Route:
+    """The softmaxes that some classes go through, stacked so that one product serves them all.
+
+    Each level has a slice of the network's ``outputs``. In all but the last, every token takes the
+    same row of the stack. In the last, its row is its id or its class plus ``offset``.
+    """
+
+    def __init__(self, first_class: int, outputs: list[slice], choices: list[int], lowest: int):
+        self.first_class, self.outputs = first_class, outputs
+        sizes = [level.stop - level.start for level in outputs]
+        self.levels = [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
+        self.taken = [level.start + choice for level, choice in zip(self.levels, choices)]
+        self.offset = self.levels[-1].start - lowest
+        self.adder = np.repeat(np.eye(len(sizes), dtype=np.float32), sizes, axis=1)
 
 
 @dataclass(frozen=True)
@@ -34,36 +61,92 @@ class Shape:
         """The number of token ids. It is itself the id of what lies beyond a text's ends."""
         return self.growth * self.classes**2
 
-    @property
+    @cached_property
     def class_starts(self) -> np.ndarray:
         return self.growth * np.arange(self.classes + 1) ** 2
 
+    @cached_property
+    def group_starts(self) -> np.ndarray:
+        """Few classes are one group. Of many, group ``g`` begins at the class ``g**2``."""
+        groups = 1 if self.classes <= FLAT_CLASSES else math.isqrt(self.classes - 1) + 1
+        return np.append(np.arange(groups) ** 2, self.classes)
+
+    @cached_property
+    def groups(self) -> int:
+        return len(self.group_starts) - 1
+
+    @cached_property
+    def output_starts(self) -> np.ndarray:
+        """Where each class's own outputs begin, after those of the groups and of the classes."""
+        return self.groups + self.classes + self.class_starts
+
+    @cached_property
+    def routes(self) -> list[Route]:
+        """One for each flat class, and one for each group of the classes that have forks."""
+        routes, outputs = [], self.output_starts.tolist()
+        for group, (first, last) in enumerate(pairwise(self.group_starts.tolist())):
+            to_class = [slice(0, self.groups), slice(self.groups + first, self.groups + last)]
+            if first >= FLAT_CLASSES:
+                routes.append(Route(first, to_class, [group], first))
+            for flat in range(first, min(last, FLAT_CLASSES)):
+                to_token = [*to_class, slice(outputs[flat], outputs[flat + 1])]
+                routes.append(Route(flat, to_token, [group, flat - first], self.growth * flat**2))
+        return routes
+
     @property
     def layers(self) -> dict[str, tuple[int, ...]]:
-        """There is an output for each token id, and after those one for each class."""
+        """The last weight of an output is its bias."""
         return {
             "embeddings": (self.vocabulary + 1, self.embedding),
             "mix": (2 * self.reach * self.embedding, self.hidden),
-            "mix_bias": (self.hidden,),
-            "outputs": (self.vocabulary + self.classes, self.hidden),
-            "output_bias": (self.vocabulary + self.classes, 1),
+            "mix_bias": (self.hidden, 1),
+            "outputs": (self.groups + self.classes + self.vocabulary, self.hidden + 1),
         }
 
     @property
     def parameters(self) -> int:
         return sum(map(math.prod, self.layers.values()))
 
+    def classes_of(self, ids: np.ndarray) -> np.ndarray:
+        return np.sqrt(ids // self.growth).astype(np.intp)
+
+    def forks(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A column for each id: the outputs on its path, and its turn at each, -1, 1 or none as 0.
+
+        A class is a binary heap from 1 whose leaves are its tokens, so its outputs suffice.
+        """
+        classes = self.classes_of(ids)
+        leaves = ids + self.class_starts[classes + 1] - 2 * self.class_starts[classes]
+        nodes = leaves >> np.arange(int(leaves.max(initial=1)).bit_length())[:, None]
+        turns = (2 * (nodes[:-1].astype(np.int8) & 1) - 1) * (nodes[1:] > 0)
+        return self.output_starts[classes] + nodes[1:], turns
+
+
+class Rows(NamedTuple):
+    """The rows of each layer that a part of a network holds, in rising order."""
+
+    embeddings: np.ndarray
+    mix: np.ndarray
+    mix_bias: np.ndarray
+    outputs: np.ndarray
+
 
 class WindowNetwork:
-    """The layers as views of one flat array of ``weights``, which is what tasks exchange."""
+    """The layers as views of one flat array of ``weights``, which is what tasks exchange.
+
+    With ``rows`` it is a part of a network, which holds only those but takes the same token ids.
+    """
 
-    def __init__(self, shape: Shape, weights: np.ndarray | None = None):
-        self.shape = shape
-        self.weights = np.zeros(shape.parameters, np.float32) if weights is None else weights
-        sizes = shape.layers.values()
-        parts = np.split(self.weights, np.cumsum([math.prod(size) for size in sizes]))
-        layers = (part.reshape(size) for part, size in zip(parts, sizes))
-        self.embeddings, self.mix, self.mix_bias, self.outputs, self.output_bias = layers
+    def __init__(self, shape: Shape, weights: np.ndarray | None = None, rows: Rows | None = None):
+        self.shape, self.rows = shape, rows
+        sizes = list(shape.layers.values())
+        if rows:
+            sizes = [(len(held), width) for held, (_, width) in zip(rows, sizes)]
+        ends = np.cumsum([math.prod(size) for size in sizes])
+        self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights
+        parts = np.split(self.weights, ends)
+        self._layers = [part.reshape(size) for part, size in zip(parts, sizes)]
+        self.embeddings, self.mix, self.mix_bias, self.outputs = self._layers
 
     @classmethod
     def from_counts(cls, shape: Shape, counts: np.ndarray, seed: int) -> "WindowNetwork":
@@ -73,57 +156,164 @@ class WindowNetwork:
         network.mix[:] = random.normal(0, len(network.mix) ** -0.5, network.mix.shape)
         by_token = counts + 1 / shape.vocabulary
         by_class = np.add.reduceat(by_token, shape.class_starts[:-1])
-        network.output_bias[:, 0] = np.log(np.concatenate([by_token, by_class]))
+        by_group = np.add.reduceat(by_class, shape.group_starts[:-1])
+        within = np.split(by_token, shape.class_starts[1:-1])
+        within[FLAT_CLASSES:] = map(_odds_at_forks, within[FLAT_CLASSES:])
+        network.outputs[:, -1] = np.log(np.concatenate([by_group, by_class, *within]))
         return network
 
+    def rows_for(self, contexts: np.ndarray, targets: np.ndarray) -> Rows:
+        """The rows that these examples need. The gradient of all others is zero."""
+        shape, flat = self.shape, min(self.shape.classes, FLAT_CLASSES)
+        used = Rows(*(np.zeros(len(layer), bool) for layer in self._layers))
+        used.embeddings[contexts] = used.mix[:] = used.mix_bias[:] = True
+        used.outputs[: shape.output_starts[flat]] = True
+        used.outputs[shape.forks(targets[targets >= shape.class_starts[flat]])[0]] = True
+        return Rows(*map(np.flatnonzero, used))
+
+    def part(self, rows: Rows) -> "WindowNetwork":
+        """A copy of some rows, so that a step of training need not touch the whole vocabulary."""
+        size = sum(len(held) * layer.shape[1] for layer, held in zip(self._layers, rows))
+        part = WindowNetwork(self.shape, np.empty(size, self.weights.dtype), rows)
+        for layer, held, copy in zip(self._layers, rows, part._layers):
+            layer.take(held, axis=0, out=copy, mode="clip")
+        return part
+
+    def put_back(self, part: "WindowNetwork") -> None:
+        for layer, held, copy in zip(self._layers, part.rows, part._layers):
+            whole_row = f"V{layer[0].nbytes}"
+            layer.view(whole_row).put(held, copy.view(whole_row))
+
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability given its row of ``contexts``."""
-        _, hidden = self._encode(contexts)
         result = np.zeros(len(targets))
-        for table, rows, choices in self._decisions(targets):
-            logits = self._logits(table, hidden[rows])
-            chosen = logits[choices, np.arange(len(rows))]
-            result[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        for examples, runs, forked in _blocks(self.shape, targets):
+            _, hidden = self._encode(self._places("embeddings", contexts.take(examples, axis=0)))
+            scores = np.empty(len(examples))
+            for route, columns, cells in runs:
+                logits, _, sums = _softmaxes(route, self._table(route), hidden[:, columns])
+                chosen = logits.take(cells) + logits[route.taken].sum(axis=0)
+                scores[columns] = chosen - np.log(sums).sum(axis=0)
+            if forked:
+                _, _, turns, margins = self._forks(targets[examples], hidden.T.copy())
+                losses = np.log(1 + np.exp(-np.abs(margins))) - np.minimum(margins, 0)
+                scores -= (losses * np.abs(turns)).sum(axis=0)
+            result[examples] = scores
         return result
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like ``weights``."""
-        inputs, hidden = self._encode(contexts)
-        slope, hidden_slope = WindowNetwork(self.shape), np.zeros_like(hidden)
-        for table, rows, choices in self._decisions(targets):
-            errors = np.exp(self._logits(table, hidden[rows]))
-            errors /= errors.sum(axis=0)
-            errors[choices, np.arange(len(rows))] -= 1
-            slope.outputs[table] += errors @ hidden[rows]
-            slope.output_bias[table] += errors.sum(axis=1, keepdims=True)
-            hidden_slope[rows] += errors.T @ self.outputs[table]
-        hidden_slope *= (1 - np.abs(hidden)) ** 2
-        slope.mix[:] = inputs.T @ hidden_slope
-        slope.mix_bias[:] = hidden_slope.sum(axis=0)
-        cells = contexts.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
-        np.add.at(slope.embeddings.reshape(-1), cells.ravel(), (hidden_slope @ self.mix.T).ravel())
-        return slope.weights / len(targets)
-
-    def _encode(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), len(self.mix))
-        mixed = inputs @ self.mix + self.mix_bias
-        return inputs, mixed / (1 + np.abs(mixed))
-
-    def _logits(self, table: slice, hidden: np.ndarray) -> np.ndarray:
-        """One column for each row of ``hidden``, shifted so that its largest value is 0."""
-        logits = self.outputs[table] @ hidden.T
-        logits += self.output_bias[table]
-        logits -= logits.max(axis=0)
-        return logits
-
-    def _decisions(self, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Both choices of every target, as a table of outputs, some rows and what they choose."""
-        starts = self.shape.class_starts
-        classes = np.sqrt(targets // self.shape.growth).astype(np.uint16)
-        members, by_class = targets - starts[classes], np.argsort(classes, kind="stable")
-        groups = np.split(by_class, np.bincount(classes, minlength=self.shape.classes).cumsum())
-        within = [(slice(*ids), rows, members) for ids, rows in zip(pairwise(starts), groups)]
-        for table, rows, choices in [(slice(starts[-1], None), by_class, classes), *within]:
-            for first in range(0, len(rows), _ROWS_AT_ONCE):
-                some = rows[first : first + _ROWS_AT_ONCE]
-                yield table, some, choices[some]
+        slope = WindowNetwork(self.shape, np.zeros_like(self.weights), self.rows)
+        embedding_sums, output_sums = _in_pairs(slope.embeddings), _in_pairs(slope.outputs)
+        for examples, runs, forked in _blocks(self.shape, targets):
+            neighbours = self._places("embeddings", contexts.take(examples, axis=0))
+            inputs, hidden = self._encode(neighbours)
+            hidden_slope = np.empty_like(hidden[:-1])
+            for route, columns, cells in runs:
+                table, units = self._table(route), hidden[:, columns]
+                _, errors, sums = _softmaxes(route, table, units)
+                for level, scale in zip(route.levels, 1 / sums):
+                    errors[level] *= scale
+                for row in route.taken:
+                    errors[row] -= 1
+                errors.ravel()[cells] -= 1
+                summed = errors @ units.T
+                for outputs, level in zip(route.outputs, route.levels):
+                    slope.outputs[outputs] += summed[level]
+                np.matmul(table[:, :-1].T, errors, out=hidden_slope[:, columns])
+            if forked:
+                units = hidden.T.copy()
+                forks, outputs, turns, margins = self._forks(targets[examples], units)
+                errors = turns * (np.tanh(margins / 2) - 1) / 2
+                hidden_slope += (errors.T.copy()[:, None] @ outputs)[:, 0, :-1].T
+                for sums, values in zip(output_sums, _in_pairs(units)):
+                    np.add.at(sums, forks.ravel(), (errors * values.copy()).ravel())
+            hidden_slope *= (1 - np.abs(hidden[:-1])) ** 2
+            slope.mix += (hidden_slope @ inputs).T
+            slope.mix_bias += hidden_slope @ hidden[-1:].T
+            input_slope = np.matmul(hidden_slope.T, self.mix.T, out=inputs)
+            by_neighbour = input_slope.reshape(-1, self.shape.embedding)
+            for sums, values in zip(embedding_sums, _in_pairs(by_neighbour)):
+                np.add.at(sums, neighbours.ravel(), values)
+        slope.weights /= len(targets)
+        return slope.weights
+
+    @cached_property
+    def _lookups(self) -> dict[str, np.ndarray]:
+        lookups = {layer: np.empty(size[0], np.intp) for layer, size in self.shape.layers.items()}
+        for places, held in zip(lookups.values(), self.rows):
+            places[held] = np.arange(len(held))
+        return lookups
+
+    def _places(self, layer: str, rows: np.ndarray) -> np.ndarray:
+        """Where some rows of the whole network lie in this one."""
+        return self._lookups[layer].take(rows) if self.rows else rows
+
+    def _encode(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs, and a column of hidden units for each example that ends in a 1 for biases."""
+        inputs = self.embeddings.take(neighbours, axis=0).reshape(-1, len(self.mix))
+        hidden = np.empty((self.shape.hidden + 1, len(inputs)), self.weights.dtype)
+        mixed = np.matmul(self.mix.T, inputs.T, out=hidden[:-1])
+        mixed += self.mix_bias
+        mixed /= 1 + np.abs(mixed)
+        hidden[-1] = 1
+        return inputs, hidden
+
+    def _table(self, route: Route) -> np.ndarray:
+        return np.concatenate([self.outputs[outputs] for outputs in route.outputs])
+
+    def _forks(self, targets: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The targets' forks, their weights, the turn taken at each and the log-odds of that."""
+        forks, turns = self.shape.forks(targets)
+        forks, turns = self._places("outputs", forks), turns.astype(units.dtype)
+        outputs = self.outputs.take(forks.T, axis=0)
+        return forks, outputs, turns, turns * (outputs @ units[:, :, None])[:, :, 0].T
+
+
+def _blocks(shape: Shape, targets: np.ndarray) -> Iterator[tuple[np.ndarray, list[tuple], bool]]:
+    """As many examples as fit the processor's cache, their runs, and whether they have forks.
+
+    A run is a route, the block's columns that take it, and the cell of each one's last choice.
+    """
+    classes = shape.classes_of(targets)
+    order = np.argsort(classes.astype(np.uint16), kind="stable")
+    classes = classes[order]
+    flat = int(np.searchsorted(classes, FLAT_CLASSES))
+    last_choices = np.concatenate([targets[order[:flat]], classes[flat:]])
+    starts = np.searchsorted(classes, [route.first_class for route in shape.routes]).tolist()
+    spans = list(zip(shape.routes, starts, [*starts[1:], len(order)]))
+    cuts = [*range(0, flat, _ROWS_AT_ONCE), *range(flat, len(order), _ROWS_AT_ONCE), len(order)]
+    for first, last in pairwise(cuts):
+        runs = []
+        for route, start, end in spans[bisect_right(starts, first) - 1 : bisect_left(starts, last)]:
+            start, end = max(start, first), min(end, last)
+            if width := end - start:
+                cells = (last_choices[start:end] + route.offset) * width + np.arange(width)
+                runs.append((route, slice(start - first, end - first), cells))
+        yield order[first:last], runs, first >= flat
+
+
+def _softmaxes(route: Route, table: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The logits, their exponentials and each level's sums of those, all shifted if need be."""
+    logits = table @ hidden
+    with np.errstate(over="ignore", invalid="ignore"):
+        sums = route.adder @ (powers := np.exp(logits))
+    if not 1 / _SAFE_SUM < sums.min() <= sums.max() < _SAFE_SUM:
+        for level in route.levels:
+            logits[level] -= logits[level].max(axis=0)
+        sums = route.adder @ (powers := np.exp(logits))
+    return logits, powers, sums
+
+
+def _in_pairs(matrix: np.ndarray) -> list[np.ndarray]:
+    """Views of the columns, two as one complex column, which halves the cost of scattering them."""
+    even = matrix.shape[1] // 2 * 2
+    return [*matrix[:, :even].view(np.result_type(matrix, np.complex64)).T, *matrix[:, even:].T]
+
+
+def _odds_at_forks(counts: np.ndarray) -> np.ndarray:
+    """For each node of the heap over ``counts``, those to its right over those to its left."""
+    sums = [1.0] * len(counts) + counts.tolist()
+    for node in range(len(counts) - 1, 1, -1):
+        sums[node] = sums[2 * node] + sums[2 * node + 1]
+    return np.divide(sums[1::2], sums[::2])

@@ -1,7 +1,9 @@
 """The window network's mathematics, and what a model trained on a made-up grammar prefers."""
 
 import random
+import tracemalloc
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -16,6 +18,7 @@ from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_DOCUMENTS, numbered_documents
 
 SHAPE = Shape(reach=2, embedding=8, hidden=16, classes=5, growth=2)
+DEEP_SHAPE = Shape(reach=2, embedding=3, hidden=4, classes=90, growth=1)
 TRAINING = Training(passes=2, mask_share=0.9, batch_size=32)
 
 
@@ -143,3 +146,76 @@ def test_every_position_is_a_target_once_in_whatever_order_texts_come(model, tra
             batch = pa.record_batch({"text": random.Random(number).sample(texts, len(texts))})
             list(lm_scoring._train_copy(model, training, number, [batch]))
     assert sorted(targets.values()) == sorted(Counter(hashes(texts)).values())
+
+
+def random_examples(shape, count):
+    ids = (np.random.default_rng(2).random((count, 5)) ** 2 * shape.vocabulary).astype(int)
+    return ids[:, :4], ids[:, 4]
+
+
+def deep_network(spread=0.5, kind=np.float64):
+    weights = np.random.default_rng(3).normal(0, spread, DEEP_SHAPE.parameters)
+    return WindowNetwork(DEEP_SHAPE, weights.astype(kind))
+
+
+@pytest.mark.parametrize("spread", [0.5, 60])
+def test_probabilities_in_a_large_vocabulary_add_up_to_one(spread):
+    contexts = np.tile([3, 0, 7000, DEEP_SHAPE.vocabulary], (DEEP_SHAPE.vocabulary, 1))
+    scores = deep_network(spread, np.float32).log_probabilities(contexts, np.arange(len(contexts)))
+    assert np.isfinite(scores).all() and np.exp(scores).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_a_large_vocabulary_starts_out_predicted_by_its_counts():
+    counts = np.random.default_rng(4).integers(1, 1000, DEEP_SHAPE.vocabulary)
+    contexts, targets = random_examples(DEEP_SHAPE, 9000)
+    scores = WindowNetwork.from_counts(DEEP_SHAPE, counts, 0).log_probabilities(contexts, targets)
+    assert scores == pytest.approx(np.log(counts[targets] / counts.sum()), abs=1e-3)
+
+
+def test_the_gradient_in_a_large_vocabulary_equals_finite_differences():
+    network, examples = deep_network(), random_examples(DEEP_SHAPE, 9000)
+    gradient = network.gradient(*examples)
+
+    def loss(weights):
+        return -WindowNetwork(DEEP_SHAPE, weights).log_probabilities(*examples).mean()
+
+    for by in np.random.default_rng(5).normal(0, 1e-7, (10, DEEP_SHAPE.parameters)):
+        change = (loss(network.weights + by) - loss(network.weights - by)) / 2
+        assert gradient @ by == pytest.approx(change, abs=1e-13)
+
+
+def test_a_step_on_the_needed_rows_equals_a_step_on_all_weights():
+    network, examples = deep_network(), random_examples(DEEP_SHAPE, 300)
+    squares = WindowNetwork(DEEP_SHAPE, network.weights**2 + 1e-6)
+    gradient = network.gradient(*examples)
+    summed = squares.weights + gradient**2
+    expected = network.weights - TRAINING.learning_rate * gradient / np.sqrt(summed)
+    lm_scoring._step(network, squares, TRAINING, *examples)
+    np.testing.assert_allclose(network.weights, expected, rtol=1e-9)
+    np.testing.assert_allclose(squares.weights, summed, rtol=1e-9)
+
+
+def test_the_work_for_a_token_hardly_grows_with_the_vocabulary():
+    def exponentials(ids):
+        shape = SHAPE.holding(ids)
+        with patch.object(np, "exp", wraps=np.exp) as exp:
+            WindowNetwork(shape).log_probabilities(*random_examples(shape, 2000))
+        return sum(call.args[0].size for call in exp.call_args_list)
+
+    assert exponentials(1_000_000) < 1.5 * exponentials(10_000)
+
+
+def test_training_holds_little_more_than_the_weights_and_their_squares(model):
+    shape = Shape().holding(500_000)
+    weights = WindowNetwork(shape).weights
+    large = replace(model.for_tasks(), shape=shape, weights=weights)
+    with patch.object(lm_scoring, "TaskContext") as task:
+        task.get().partitionId.return_value = 0
+        parts = lm_scoring._train_copy(large, TRAINING, 0, [pa.record_batch({"text": [pairs(0)]})])
+        tracemalloc.start()
+        try:
+            next(parts)
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+    assert peak < 2.5 * weights.nbytes
