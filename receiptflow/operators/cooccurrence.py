@@ -1,12 +1,14 @@
 """Count how often items occur together without shuffling a row for each pair in each basket.
 
-Every task multiplies the sparse basket-by-item matrix of its baskets with its transpose and
-emits only the non-zero cells. What is shuffled is then bounded by the catalogue, not by the
-number or size of the baskets.
+Every task multiplies the sparse basket-by-item matrix of its baskets with its transpose, one small
+block of baskets at a time, and emits only the non-zero cells. Python keeps nothing from block to
+block: Spark adds the cells up before the shuffle, in memory that it can spill. What is shuffled is
+then bounded by the catalogue, not by the number or size of the baskets.
 """
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pair_counts(baskets: DataFrame, block_size: int = 4_000_000) -> DataFrame:
+def pair_counts(baskets: DataFrame, block_size: int = 250_000) -> DataFrame:
     """The summed ``weight`` of the baskets whose sorted ``items`` hold both items of a pair.
 
-    ``block_size`` is about the length of the longest arrays that a task works on.
+    ``block_size`` is about the length of the longest arrays that a task works on. It bounds a
+    task's memory and has no effect on the result.
     """
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,14 +41,17 @@ def pair_counts(baskets: DataFrame, block_size: int = 4_000_000) -> DataFrame:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+    """Whole baskets with about ``block_size`` items in all, however large the batches are."""
     held, lines = [], 0
     for batch in batches:
-        held.append(batch)
-        lines += len(batch["items"].flatten())
-        if lines >= block_size:
-            yield pa.concat_batches(held)
-            held, lines = [], 0
-    if lines:
+        filled = lines + np.cumsum(batch["items"].value_lengths().to_numpy(), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(filled // block_size, prepend=0)) + 1)]
+        for start, end in pairwise(cuts):
+            yield pa.concat_batches([*held, batch.slice(start, end - start)])
+            held = []
+        held.append(batch.slice(cuts[-1]))
+        lines = filled.max(initial=lines) % block_size
+    if any(map(len, held)):
         yield pa.concat_batches(held)
 
 
