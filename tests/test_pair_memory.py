@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from receiptflow.operators.baskets import Baskets, pair_affinity
 from receiptflow.operators.cooccurrence import _blocks
+from receiptflow.operators.recommendations import associations
+from tests.compare import assert_same_rows
 
 AISLES, CHOICES, COUNT = 10, 5, 200_000
 MOST_BYTES = 50_000_000
@@ -62,6 +64,14 @@ def test_affinities_of_many_baskets_take_little_memory(many_baskets, task_peak):
     assert 0 < task_peak.value < MOST_BYTES
 
 
+def test_associations_of_many_baskets_take_little_memory(many_baskets, task_peak):
+    with_pair = F.concat("items", F.array(F.lit(100), F.lit(101)))
+    items = F.when(F.rand(0) < 0.01, with_pair).otherwise(F.col("items"))
+    found = associations(many_baskets._replace(rows=many_baskets.rows.withColumn("items", items)))
+    assert_same_rows(found.select("item_id", "candidate"), [(100, 101), (101, 100)])
+    assert 0 < task_peak.value < MOST_BYTES
+
+
 @pytest.mark.parametrize("cuts", [[0, 60], [0, 0, 1, 5, 5, 31, 60, 60], range(61)])
 def test_blocks_keep_every_basket_whole_and_stay_small_in_any_batches(cuts):
     sizes = [*np.random.default_rng(0).integers(2, 7, 58), 45, 2]
