@@ -25,10 +25,10 @@ def chunks(batches: Batches, column: str = "text", size: int = 2**20) -> Iterato
             yield batch.slice(start, end - start)
 
 
-def stretches[Text: (str, bytes)](text: Text) -> Iterator[Text]:
-    """All of ``text`` in parts of about ``STRETCH`` characters, cut only before white space."""
+def stretches[Text: (str, bytes)](text: Text, size: int = STRETCH) -> Iterator[Text]:
+    """All of ``text`` in parts of about ``size``, at most ``STRETCH``, cut before white space."""
     start = 0
-    while blank := _BLANK[type(text)].search(text, start + STRETCH):
+    while blank := _BLANK[type(text)].search(text, start + min(size, STRETCH)):
         yield text[start : blank.start()]
         start = blank.start()
     yield text[start:]

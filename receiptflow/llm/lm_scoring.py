@@ -31,7 +31,7 @@ UNSEEN_COUNT = 0.5
 _WEIGHT_PARTS = 256
 _TEXT_COUNTED_AT_ONCE = 2**23
 _TOKENS_AT_ONCE = 2**18
-_WEIGHTS_AT_ONCE = 2**14
+_CELL_BITS = 16
 # Its multiples spread evenly and have no period that a text could share.
 _GOLDEN_RATIO = (1 + 5**0.5) / 2
 
@@ -158,21 +158,48 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"token": tokens.view(np.int64), "count": counts})
 
 
+class _Vocabulary:
+    """Finds the id of a token's hash.
+
+    Each cell of a table holds the most frequent token that falls into it. That answers for most of
+    a text at one glance, and only the other tokens are sought in the index of all.
+    """
+
+    def __init__(self, model: MaskedModel):
+        self._index = pd.Index(model.tokens)
+        self._ids = np.append(model.ids[: len(model.tokens)], -1)
+        by_id = np.argsort(self._ids[:-1])
+        cells, first = np.unique(self._cells(model.tokens[by_id]), return_index=True)
+        self._table = np.full((2**_CELL_BITS, 2), -1)
+        self._table[cells] = np.stack([model.tokens, self._ids[:-1]], axis=1)[by_id[first]]
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        """The id of each hash, or -1 if it has none of its own."""
+        held, ids = self._table.take(self._cells(hashes), axis=0).T
+        ids = ids.astype(np.int32)
+        others = np.flatnonzero((held != hashes) | (ids < 0))
+        ids[others] = self._ids.take(self._index.get_indexer(hashes.take(others)))
+        return ids
+
+    @staticmethod
+    def _cells(hashes: np.ndarray) -> np.ndarray:
+        return (hashes.view(np.uint64) >> (64 - _CELL_BITS)).view(np.int64)
+
+
 class _Windows:
     """The token ids of several texts, with padding between the texts."""
 
-    def __init__(self, words: Words, vocabulary: pd.Index, model: MaskedModel):
+    def __init__(self, words: Words, vocabulary: _Vocabulary, model: MaskedModel):
         bounds, shape = words.bounds, model.shape
         self.hashes = words.hashes.view(np.int64)
-        slots = vocabulary.get_indexer(self.hashes)
-        self.rare = np.flatnonzero(slots < 0)
+        self.ids = ids = vocabulary.ids(self.hashes)
+        self.rare = np.flatnonzero(ids < 0)
         self.shared = self.hashes[self.rare] % len(model.shared_counts)
-        slots[self.rare] = len(vocabulary) + self.shared
-        self.ids = ids = model.ids[slots]
+        ids[self.rare] = model.ids[len(model.tokens) + self.shared]
         self.lengths = np.diff(bounds)
         self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self._places = np.arange(len(ids)) + (self.owners + 1) * shape.reach
-        self._padded = np.full(len(ids) + len(bounds) * shape.reach, shape.vocabulary)
+        self._padded = np.full(len(ids) + len(bounds) * shape.reach, shape.vocabulary, ids.dtype)
         self._padded[self._places] = ids
         self._sides = np.r_[-shape.reach : 0, 1 : shape.reach + 1]
 
@@ -190,7 +217,7 @@ class _Windows:
 
 
 def _windows(model: MaskedModel, batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Windows]]:
-    split, vocabulary = WordSplitter(symbols=True), pd.Index(model.tokens)
+    split, vocabulary = WordSplitter(symbols=True), _Vocabulary(model)
     for chunk in chunks(batches):
         yield chunk, _Windows(split(chunk["text"].to_pylist()), vocabulary, model)
 
@@ -198,12 +225,14 @@ def _windows(model: MaskedModel, batches: Batches) -> Iterator[tuple[pa.RecordBa
 def _train_copy(model: MaskedModel, training: Training, number: int, batches: Batches) -> Batches:
     """Train with AdaGrad. A task that is run again draws the same masks."""
     random = np.random.default_rng([training.seed, number, TaskContext.get().partitionId()])
-    network = WindowNetwork(model.shape, model.weights.copy())
-    squares, examples = WindowNetwork(model.shape, np.full_like(network.weights, 1e-6)), 0
+    network = WindowNetwork.filled(model.shape, model.weights)
+    squares, examples = WindowNetwork.filled(model.shape, np.float32(1e-6)), 0
     batch_size = max(training.batch_size, len(model.tokens) // 8)
     for _, windows in _windows(model, batches):
-        again = random.random(len(windows.ids)) < training.mask_share
-        masked = np.flatnonzero((windows.turns(training.passes) == number) | again)
+        due = windows.turns(training.passes) == number
+        if training.mask_share:
+            due |= random.random(len(due)) < training.mask_share
+        masked = np.flatnonzero(due)
         steps = -(-len(masked) // batch_size)
         for step in range(steps):
             _step(network, squares, training, *windows.around(masked[step::steps]))
@@ -221,16 +250,8 @@ def _step(
     targets: np.ndarray,
 ) -> None:
     """AdaGrad leaves weights without a gradient alone, so only the examples' rows are worked on."""
-    rows = network.rows_for(contexts, targets)
-    part, summed = network.part(rows), squares.part(rows)
-    gradient = part.gradient(contexts, targets)
-    for start in range(0, len(gradient), _WEIGHTS_AT_ONCE):
-        some = slice(start, start + _WEIGHTS_AT_ONCE)
-        slope, sums = gradient[some], summed.weights[some]
-        sums += slope**2
-        part.weights[some] -= training.learning_rate * slope / np.sqrt(sums)
-    network.put_back(part)
-    squares.put_back(summed)
+    part = network.part(network.rows_for(contexts, targets))
+    network.descend(part, part.gradient(contexts, targets), squares, training.learning_rate)
 
 
 def _average_copies(batches: Batches) -> Batches:
@@ -250,7 +271,7 @@ def _weight_part(part: int, examples: int, weights: np.ndarray) -> pa.RecordBatc
 
 
 def _score(model: MaskedModel, batches: Batches) -> Batches:
-    network = WindowNetwork(model.shape, model.weights)
+    network = WindowNetwork.filled(model.shape, model.weights)
     for chunk, windows in _windows(model, batches):
         scores = np.zeros(len(windows.ids))
         scores[windows.rare] = -np.log(model.shared_counts[windows.shared])

@@ -13,7 +13,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property, lru_cache
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -21,25 +21,30 @@ import numpy as np
 
 # A square, so that a group of classes ends here.
 FLAT_CLASSES = 64
-_ROWS_AT_ONCE = 2048
-# Sums of exponentials between this and its inverse lose nothing in single precision.
-_SAFE_SUM = 1e25
+_ROWS_AT_ONCE = 1440
+# OpenBLAS works out a product of so many terms without repacking its factors, which takes a narrow
+# product about as long as the arithmetic.
+_TERMS_AT_ONCE = 10**6
+_WEIGHTS_AT_ONCE = 2**15
+_CACHE_LINE = 64
 
 
 class Route:
     """The softmaxes that some classes go through, stacked so that one product serves them all.
 
     Each level has a slice of the network's ``outputs``. In all but the last, every token takes the
-    same row of the stack. In the last, its row is its id or its class plus ``offset``.
+    same row of the stack, one of ``taken``. In the last, it is its id or class plus ``offset``.
     """
 
     def __init__(self, first_class: int, outputs: list[slice], choices: list[int], lowest: int):
         self.first_class, self.outputs = first_class, outputs
         sizes = [level.stop - level.start for level in outputs]
         self.levels = [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
-        self.taken = [level.start + choice for level, choice in zip(self.levels, choices)]
+        taken = [level.start + choice for level, choice in zip(self.levels, choices)]
+        self.taken = slice(taken[0], taken[-1] + 1, max(taken[-1] - taken[0], 1))
         self.offset = self.levels[-1].start - lowest
         self.adder = np.repeat(np.eye(len(sizes), dtype=np.float32), sizes, axis=1)
+        self.size = sum(sizes)
 
 
 @dataclass(frozen=True)
@@ -162,6 +167,13 @@ class WindowNetwork:
         network.outputs[:, -1] = np.log(np.concatenate([by_group, by_class, *within]))
         return network
 
+    @classmethod
+    def filled(cls, shape: Shape, values: np.ndarray | np.floating) -> "WindowNetwork":
+        """A network with its own copy of ``values``, or with one value for every weight."""
+        network = cls(shape, _aligned(shape.parameters, values.dtype))
+        network.weights[:] = values
+        return network
+
     def rows_for(self, contexts: np.ndarray, targets: np.ndarray) -> Rows:
         """The rows that these examples need. The gradient of all others is zero."""
         shape, flat = self.shape, min(self.shape.classes, FLAT_CLASSES)
@@ -174,26 +186,39 @@ class WindowNetwork:
     def part(self, rows: Rows) -> "WindowNetwork":
         """A copy of some rows, so that a step of training need not touch the whole vocabulary."""
         size = sum(len(held) * layer.shape[1] for layer, held in zip(self._layers, rows))
-        part = WindowNetwork(self.shape, np.empty(size, self.weights.dtype), rows)
+        part = WindowNetwork(self.shape, _aligned(size, self.weights.dtype), rows)
         for layer, held, copy in zip(self._layers, rows, part._layers):
             layer.take(held, axis=0, out=copy, mode="clip")
         return part
 
-    def put_back(self, part: "WindowNetwork") -> None:
-        for layer, held, copy in zip(self._layers, part.rows, part._layers):
-            whole_row = f"V{layer[0].nbytes}"
-            layer.view(whole_row).put(held, copy.view(whole_row))
+    def descend(
+        self, part: "WindowNetwork", gradient: np.ndarray, squares: "WindowNetwork", rate: float
+    ) -> None:
+        """Move the rows of ``part`` by AdaGrad, and add to their ``squares`` of past gradients."""
+        slopes = WindowNetwork(self.shape, gradient, part.rows)
+        by_layer = zip(self._layers, squares._layers, part.rows, part._layers, slopes._layers)
+        for layer, sums, *held in by_layer:
+            for some in _pieces(len(held[0]), max(_WEIGHTS_AT_ONCE // layer.shape[1], 1)):
+                rows, weights, slope = (each[some] for each in held)
+                summed = sums.take(rows, axis=0)
+                summed += slope * slope
+                _put_rows(sums, rows, summed)
+                change = rate * slope
+                change /= np.sqrt(summed, out=summed)
+                _put_rows(layer, rows, np.subtract(weights, change, out=change))
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability given its row of ``contexts``."""
-        result = np.zeros(len(targets))
+        result, table_of = np.zeros(len(targets)), lru_cache(1)(self._table)
         for examples, runs, forked in _blocks(self.shape, targets):
-            _, hidden = self._encode(self._places("embeddings", contexts.take(examples, axis=0)))
-            scores = np.empty(len(examples))
+            neighbours = self._places("embeddings", contexts.take(examples, axis=0))
+            _, hidden, _ = self._encode(neighbours)
+            chosen, scales = np.empty((2, len(runs[0][0].levels), len(examples)), hidden.dtype)
             for route, columns, cells in runs:
-                logits, _, sums = _softmaxes(route, self._table(route), hidden[:, columns])
-                chosen = logits.take(cells) + logits[route.taken].sum(axis=0)
-                scores[columns] = chosen - np.log(sums).sum(axis=0)
+                table = table_of(route)
+                logits, _, scales[:, columns] = _softmaxes(route, table, hidden[:, columns])
+                chosen[:-1, columns], chosen[-1, columns] = logits[route.taken], logits.take(cells)
+            scores = (chosen + np.log(scales)).sum(axis=0)
             if forked:
                 _, _, turns, margins = self._forks(targets[examples], hidden.T.copy())
                 losses = np.log(1 + np.exp(-np.abs(margins))) - np.minimum(margins, 0)
@@ -203,36 +228,39 @@ class WindowNetwork:
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like ``weights``."""
-        slope = WindowNetwork(self.shape, np.zeros_like(self.weights), self.rows)
+        zeros = _aligned(len(self.weights), self.weights.dtype)
+        zeros.fill(0)
+        slope = WindowNetwork(self.shape, zeros, self.rows)
         embedding_sums, output_sums = _in_pairs(slope.embeddings), _in_pairs(slope.outputs)
+        unmix, table_of = self.mix.T.copy(), lru_cache(1)(self._table)
         for examples, runs, forked in _blocks(self.shape, targets):
             neighbours = self._places("embeddings", contexts.take(examples, axis=0))
-            inputs, hidden = self._encode(neighbours)
-            hidden_slope = np.empty_like(hidden[:-1])
+            inputs, hidden, divisors = self._encode(neighbours)
+            units, hidden_slope = hidden.T.copy(), np.empty_like(divisors)
             for route, columns, cells in runs:
-                table, units = self._table(route), hidden[:, columns]
-                _, errors, sums = _softmaxes(route, table, units)
-                for level, scale in zip(route.levels, 1 / sums):
-                    errors[level] *= scale
-                for row in route.taken:
-                    errors[row] -= 1
+                table = table_of(route)
+                logits, errors, scales = _softmaxes(route, table, hidden[:, columns])
+                errors *= route.adder.T.dot(scales, out=logits)
+                errors[route.taken] -= 1
                 errors.ravel()[cells] -= 1
-                summed = errors @ units.T
+                summed = errors.dot(units[columns])
                 for outputs, level in zip(route.outputs, route.levels):
                     slope.outputs[outputs] += summed[level]
                 np.matmul(table[:, :-1].T, errors, out=hidden_slope[:, columns])
             if forked:
-                units = hidden.T.copy()
                 forks, outputs, turns, margins = self._forks(targets[examples], units)
                 errors = turns * (np.tanh(margins / 2) - 1) / 2
                 hidden_slope += (errors.T.copy()[:, None] @ outputs)[:, 0, :-1].T
+                errors_as = cache(errors.astype)
                 for sums, values in zip(output_sums, _in_pairs(units)):
-                    np.add.at(sums, forks.ravel(), (errors * values.copy()).ravel())
-            hidden_slope *= (1 - np.abs(hidden[:-1])) ** 2
-            slope.mix += (hidden_slope @ inputs).T
-            slope.mix_bias += hidden_slope @ hidden[-1:].T
-            input_slope = np.matmul(hidden_slope.T, self.mix.T, out=inputs)
-            by_neighbour = input_slope.reshape(-1, self.shape.embedding)
+                    np.add.at(sums, forks.ravel(), (errors_as(sums.dtype) * values.copy()).ravel())
+            hidden_slope /= np.multiply(divisors, divisors, out=divisors)
+            slope.mix_bias += hidden_slope.dot(hidden[-1:].T)
+            for some in _pieces(len(inputs), _at_once(self.mix.size)):
+                slope.mix += (hidden_slope[:, some] @ inputs[some]).T
+                # These inputs are done with, so their slope takes their place.
+                np.matmul(hidden_slope[:, some].T, unmix, out=inputs[some])
+            by_neighbour = inputs.reshape(-1, self.shape.embedding)
             for sums, values in zip(embedding_sums, _in_pairs(by_neighbour)):
                 np.add.at(sums, neighbours.ravel(), values)
         slope.weights /= len(targets)
@@ -249,15 +277,22 @@ class WindowNetwork:
         """Where some rows of the whole network lie in this one."""
         return self._lookups[layer].take(rows) if self.rows else rows
 
-    def _encode(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs, and a column of hidden units for each example that ends in a 1 for biases."""
+    def _encode(self, neighbours: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The inputs, the hidden units, and what softsign divided them by.
+
+        Each example has a column of hidden units, which ends in a 1 for biases.
+        """
         inputs = self.embeddings.take(neighbours, axis=0).reshape(-1, len(self.mix))
         hidden = np.empty((self.shape.hidden + 1, len(inputs)), self.weights.dtype)
-        mixed = np.matmul(self.mix.T, inputs.T, out=hidden[:-1])
+        mixed = hidden[:-1]
+        for some in _pieces(len(inputs), _at_once(self.mix.size)):
+            np.matmul(self.mix.T, inputs[some].T, out=mixed[:, some])
         mixed += self.mix_bias
-        mixed /= 1 + np.abs(mixed)
+        divisors = np.abs(mixed)
+        divisors += 1
+        mixed /= divisors
         hidden[-1] = 1
-        return inputs, hidden
+        return inputs, hidden, divisors
 
     def _table(self, route: Route) -> np.ndarray:
         return np.concatenate([self.outputs[outputs] for outputs in route.outputs])
@@ -281,28 +316,58 @@ def _blocks(shape: Shape, targets: np.ndarray) -> Iterator[tuple[np.ndarray, lis
     flat = int(np.searchsorted(classes, FLAT_CLASSES))
     last_choices = np.concatenate([targets[order[:flat]], classes[flat:]])
     starts = np.searchsorted(classes, [route.first_class for route in shape.routes]).tolist()
-    spans = list(zip(shape.routes, starts, [*starts[1:], len(order)]))
     cuts = [*range(0, flat, _ROWS_AT_ONCE), *range(flat, len(order), _ROWS_AT_ONCE), len(order)]
+    begins, routes = [], []
+    for route, start, end in zip(shape.routes, starts, [*starts[1:], len(order)]):
+        widest = _at_once(route.size * (shape.hidden + 1))
+        while start < end:
+            begins.append(start)
+            routes.append(route)
+            start = min(start + widest, cuts[bisect_right(cuts, start)])
+    widths = np.diff([*begins, len(order)])
+    origins = (widths * [route.offset for route in routes] - begins).astype(np.intp)
+    cells = origins.repeat(widths) + last_choices * widths.repeat(widths) + np.arange(len(order))
+    spans = list(zip(routes, begins, [*begins[1:], len(order)]))
     for first, last in pairwise(cuts):
-        runs = []
-        for route, start, end in spans[bisect_right(starts, first) - 1 : bisect_left(starts, last)]:
-            start, end = max(start, first), min(end, last)
-            if width := end - start:
-                cells = (last_choices[start:end] + route.offset) * width + np.arange(width)
-                runs.append((route, slice(start - first, end - first), cells))
+        runs = [
+            (route, slice(start - first, end - first), cells[start:end])
+            for route, start, end in spans[bisect_left(begins, first) : bisect_left(begins, last)]
+        ]
         yield order[first:last], runs, first >= flat
 
 
+def _at_once(weights: int) -> int:
+    """How many examples go into one product with so many weights, in whole vectors of 16."""
+    return max(_TERMS_AT_ONCE // weights // 16, 1) * 16
+
+
+def _pieces(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
 def _softmaxes(route: Route, table: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The logits, their exponentials and each level's sums of those, all shifted if need be."""
+    """The logits, their exponentials and each level's inverse sums, all shifted if need be."""
     logits = table @ hidden
-    with np.errstate(over="ignore", invalid="ignore"):
-        sums = route.adder @ (powers := np.exp(logits))
-    if not 1 / _SAFE_SUM < sums.min() <= sums.max() < _SAFE_SUM:
+    with np.errstate(all="ignore"):
+        sums = route.adder.dot(powers := np.exp(logits))
+        # A sum that overflowed or vanished has no finite product with its inverse.
+        in_range = math.isfinite(np.vdot(sums, scales := 1 / sums))
+    if not in_range:
         for level in route.levels:
             logits[level] -= logits[level].max(axis=0)
-        sums = route.adder @ (powers := np.exp(logits))
-    return logits, powers, sums
+        scales = 1 / route.adder.dot(powers := np.exp(logits))
+    return logits, powers, scales
+
+
+def _aligned(size: int, kind: np.dtype) -> np.ndarray:
+    """An empty array that begins a cache line, so that its rows straddle as few as possible."""
+    spare = np.empty(size + _CACHE_LINE, kind)
+    return spare[-spare.ctypes.data % _CACHE_LINE // spare.itemsize :][:size]
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    whole_row = f"V{matrix[0].nbytes}"
+    matrix.view(whole_row).put(rows, values.view(whole_row))
 
 
 def _in_pairs(matrix: np.ndarray) -> list[np.ndarray]:

@@ -12,6 +12,8 @@ SPACE, WORD, IDEOGRAPH, SYMBOL = range(4)
 # Kana and the CJK ideographs, which are written without spaces: each counts as a word.
 UNSPACED_RANGES = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x323AF))
 _BASE = 0x9E3779B97F4A7C15
+# The arrays for so many characters stay in the processor's cache.
+_CHARACTERS_AT_ONCE = 2**15
 
 
 def every_character() -> np.ndarray:
@@ -44,16 +46,20 @@ class WordSplitter:
         self._kinds[np.char.isalnum(characters)] = WORD
         for first, last in UNSPACED_RANGES:
             self._kinds[first : last + 1] = IDEOGRAPH
+        self._powers = _powers(2 * _CHARACTERS_AT_ONCE)
 
     def __call__(self, texts: Sequence[str]) -> Words:
         texts = [folded(text) for text in texts]
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        hashes, bounds = [], 0
-        for stretch in stretches(" ".join(texts)):
+        hashes, bounds = [], np.empty(len(text_starts), np.intp)
+        start = found = 0
+        for stretch in stretches(" ".join(texts), _CHARACTERS_AT_ONCE):
             own_hashes, word_starts = self._split(stretch)
             hashes.append(own_hashes)
-            bounds += np.searchsorted(word_starts, text_starts)
-            text_starts -= len(stretch)
+            begun = slice(*text_starts.searchsorted([start, start + len(stretch)]))
+            bounds[begun] = found + word_starts.searchsorted(text_starts[begun] - start)
+            start, found = start + len(stretch), found + len(own_hashes)
+        bounds[text_starts >= start] = found
         return Words(np.concatenate(hashes), bounds)
 
     def _split(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -64,10 +70,12 @@ class WordSplitter:
         words = np.flatnonzero(kinds.take(run_ends) != SPACE)
         before, last = run_ends.take(words - 1), run_ends.take(words)
         # A polynomial hash: the difference of two prefix sums, shifted back to position zero.
-        sums = np.cumsum(codes * _powers(_BASE, len(codes)))
-        shift_back = _powers(pow(_BASE, -1, 2**64), len(codes)).take(before)
-        return (sums.take(last) - sums.take(before)) * shift_back, before
+        is_short = len(codes) <= len(self._powers[0])
+        rising, falling = self._powers if is_short else _powers(len(codes))
+        sums = np.cumsum(codes * rising[: len(codes)])
+        return (sums.take(last) - sums.take(before)) * falling.take(before), before
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
+def _powers(count: int) -> list[np.ndarray]:
+    """The first powers of the base, and those of its inverse."""
+    return [np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))]

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from receiptflow.llm import lm_scoring
+from receiptflow.llm import lm_scoring, window_network
 from receiptflow.llm.lm_scoring import Training, score_documents, train_masked_model
 from receiptflow.llm.window_network import Shape, WindowNetwork
 from receiptflow.llm.words import WordSplitter
@@ -219,3 +219,45 @@ def test_training_holds_little_more_than_the_weights_and_their_squares(model):
         finally:
             tracemalloc.stop()
     assert peak < 2.5 * weights.nbytes
+
+
+def test_a_step_holds_its_rows_and_their_gradient_but_no_copy_of_their_squares():
+    shape = Shape().holding(200_000)
+    network, examples = WindowNetwork(shape), random_examples(shape, 100_000)
+    squares = WindowNetwork(shape, network.weights + 1e-6)
+    needed = network.part(network.rows_for(*examples)).weights.nbytes
+    tracemalloc.start()
+    try:
+        lm_scoring._step(network, squares, TRAINING, *examples)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * needed
+
+
+@pytest.mark.parametrize("rows, terms", [(37, 10**6), (5000, 1)])
+def test_no_result_depends_on_how_examples_are_cut(monkeypatch, rows, terms):
+    network, examples = deep_network(), random_examples(DEEP_SHAPE, 4000)
+    scores, gradient = network.log_probabilities(*examples), network.gradient(*examples)
+    monkeypatch.setattr(window_network, "_ROWS_AT_ONCE", rows)
+    monkeypatch.setattr(window_network, "_TERMS_AT_ONCE", terms)
+    np.testing.assert_allclose(network.log_probabilities(*examples), scores, rtol=1e-12)
+    np.testing.assert_allclose(network.gradient(*examples), gradient, atol=1e-14)
+
+
+@pytest.mark.parametrize("shift", [-110, -100, -92, -90, -88, 80, 83, 85, 90])
+def test_logits_at_the_ends_of_single_precision_give_the_same_scores(shift):
+    network, examples = deep_network(kind=np.float32), random_examples(DEEP_SHAPE, 2000)
+    scores = network.log_probabilities(*examples)
+    network.outputs[: DEEP_SHAPE.groups, -1] += shift
+    np.testing.assert_allclose(network.log_probabilities(*examples), scores, atol=1e-4)
+
+
+def test_tokens_that_fall_into_one_cell_keep_their_own_ids(model):
+    chance = np.random.default_rng(6)
+    tokens = np.unique([0, 1, 2, -2, *chance.integers(-(2**63), 2**63, 100_000)])
+    ids = chance.permutation(len(tokens) + len(model.shared_counts))
+    vocabulary = lm_scoring._Vocabulary(replace(model, tokens=tokens, ids=ids))
+    assert vocabulary.ids(tokens).tolist() == ids[: len(tokens)].tolist()
+    unknown = np.array([-1, 3, *chance.integers(-(2**63), 2**63, 1000)])
+    assert set(vocabulary.ids(unknown)) == {-1}

@@ -3,6 +3,7 @@
 import tracemalloc
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,3 +45,14 @@ def test_memory_is_a_small_multiple_of_the_text(work, monkeypatch):
     finally:
         tracemalloc.stop()
     assert peak < 6 * len(LONG_TEXT)
+
+
+def test_the_powers_of_the_word_hash_are_not_worked_out_again_for_every_text():
+    with patch.object(np, "cumprod", wraps=np.cumprod) as cumprod:
+        words = SPLIT(["one two " * 20_000, "", "two"] * 3)
+    assert np.diff(words.bounds).tolist() == [40_000, 0, 1] * 3
+    assert len(set(words.hashes)) == 2 and not cumprod.called
+
+
+def test_words_in_a_long_text_without_blanks_hash_as_in_a_short_one():
+    assert SPLIT(["one,two," * 20_000]).hashes.tolist() == [*SPLIT(["one,two,"]).hashes] * 20_000
