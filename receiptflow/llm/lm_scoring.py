@@ -21,15 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptflow.llm.chunks import Batches, chunks
-from receiptflow.llm.documents import ids_and_texts, whole_text
+from receiptflow.llm.token_blocks import Block, Tokenized, blocks, numbered_texts, tokenized
 from receiptflow.llm.window_network import Shape, WindowNetwork
-from receiptflow.llm.words import Words, WordSplitter
 from receiptflow.workspace import materialize
 
 # The count of a token that training never saw. Each shared id sets so much aside.
 UNSEEN_COUNT = 0.5
 _WEIGHT_PARTS = 256
-_TEXT_COUNTED_AT_ONCE = 2**23
+_COUNTS_ADDED_AT_ONCE = 2**21
 _TOKENS_AT_ONCE = 2**18
 _CELL_BITS = 16
 # Its multiples spread evenly and have no period that a text could share.
@@ -73,33 +72,34 @@ class MaskedModel:
 
 
 def train_masked_model(
-    docs: DataFrame, shape: Shape = Shape(), training: Training = Training()
+    docs: DataFrame | Tokenized, shape: Shape = Shape(), training: Training = Training()
 ) -> MaskedModel:
     """Count the tokens of all texts, widen ``shape`` to hold them, and train on every document.
 
     Tokens are case-folded words and runs of punctuation. Repeated rows count each time; without
     any token the model stays untrained. Equal partitions, cores and seeds give an equal model.
+    To score the same documents afterwards, pass both functions one ``tokenized(docs)``.
     """
-    texts = docs.select(whole_text().alias("text"))
-    model = _untrained_model(texts, shape, training)
-    # Every copy is shuffled whole, so there is one for each core and not for each partition.
-    texts = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    if not isinstance(docs, Tokenized):
+        with tokenized(docs.select(F.lit(None).alias("doc_id"), "text")) as corpus:
+            return train_masked_model(corpus, shape, training)
+    model = _untrained_model(docs.rows, shape, training)
     for number in range(training.passes):
-        model = replace(model, weights=_weights_after_pass(texts, model, training, number))
+        model = replace(model, weights=_weights_after_pass(docs.rows, model, training, number))
     return model
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def score_documents(docs: DataFrame | Tokenized, model: MaskedModel) -> DataFrame:
     """For every row ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
     Every token of a text of any length is scored, and no window reaches into another text. A null
     or empty text has no tokens, a log-likelihood of 0 and a null perplexity. Repeated rows and null
     ids are scored like any other, other columns are ignored, and no rows give no rows.
     """
-    schema = "doc_id bigint, n_tokens bigint, by_network double, rare array<bigint>"
-    sent = docs.sparkSession.sparkContext.broadcast(model.weights)
-    predicted = ids_and_texts(docs).mapInArrow(_in_tasks(_score, model, sent), schema)
-    predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()), "scores")
+    schema = "doc_id bigint, row bigint, n_tokens bigint, by_network double, rare array<bigint>"
+    rows = docs.rows if isinstance(docs, Tokenized) else numbered_texts(docs)
+    sent = rows.sparkSession.sparkContext.broadcast(model.weights)
+    predicted = materialize(rows.mapInArrow(_in_tasks(_score, model, sent), schema), "scores")
     by_counts = (
         predicted.select("row", F.explode("rare").alias("token"))
         .join(model.rare_counts, "token", "left")
@@ -116,8 +116,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
-def _untrained_model(texts: DataFrame, shape: Shape, training: Training) -> MaskedModel:
-    in_tasks = texts.mapInArrow(_count_tokens, "token bigint, count bigint")
+def _untrained_model(rows: DataFrame, shape: Shape, training: Training) -> MaskedModel:
+    in_tasks = rows.mapInArrow(_count_tokens, "token bigint, count bigint")
     counts = materialize(in_tasks.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
     is_frequent = F.col("count") >= training.min_count
     frequent = counts.where(is_frequent).toArrow().sort_by("token")
@@ -134,11 +134,12 @@ def _untrained_model(texts: DataFrame, shape: Shape, training: Training) -> Mask
 
 
 def _weights_after_pass(
-    texts: DataFrame, model: MaskedModel, training: Training, number: int
+    rows: DataFrame, model: MaskedModel, training: Training, number: int
 ) -> np.ndarray:
+    """Every copy is shuffled whole, so ``rows`` should have no more partitions than cores."""
     schema = "part int, examples bigint, weights binary"
-    sent = texts.sparkSession.sparkContext.broadcast(model.weights)
-    copies = texts.mapInArrow(_in_tasks(_train_copy, model, sent, training, number), schema)
+    sent = rows.sparkSession.sparkContext.broadcast(model.weights)
+    copies = rows.mapInArrow(_in_tasks(_train_copy, model, sent, training, number), schema)
     parts = copies.repartition("part").mapInArrow(_average_copies, schema).collect()
     sent.destroy()
     weights = b"".join(part.weights for part in sorted(parts))
@@ -152,10 +153,21 @@ def _in_tasks(work: Callable, model: MaskedModel, weights: Broadcast, *arguments
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    split = WordSplitter(symbols=True)
-    for chunk in chunks(batches, size=_TEXT_COUNTED_AT_ONCE):
-        tokens, counts = np.unique(split(chunk["text"].to_pylist()).hashes, return_counts=True)
-        yield pa.record_batch({"token": tokens.view(np.int64), "count": counts})
+    counted, held = [], 0
+    for block in blocks(batches):
+        counted.append((block.hashes, np.bincount(block.codes)))
+        if (held := held + len(block.hashes)) >= _COUNTS_ADDED_AT_ONCE:
+            yield _added_counts(counted)
+            counted, held = [], 0
+    if held:
+        yield _added_counts(counted)
+
+
+def _added_counts(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    hashes, counts = zip(*counted)
+    codes, tokens = pd.factorize(np.concatenate(hashes), size_hint=len(hashes[0]))
+    sums = np.bincount(codes, np.concatenate(counts, dtype=np.float64))
+    return pa.record_batch({"token": tokens, "count": sums.astype(np.int64)})
 
 
 class _Vocabulary:
@@ -189,20 +201,25 @@ class _Vocabulary:
 class _Windows:
     """The token ids of several texts, with padding between the texts."""
 
-    def __init__(self, words: Words, vocabulary: _Vocabulary, model: MaskedModel):
-        bounds, shape = words.bounds, model.shape
-        self.hashes = words.hashes.view(np.int64)
-        self.ids = ids = vocabulary.ids(self.hashes)
-        self.rare = np.flatnonzero(ids < 0)
-        self.shared = self.hashes[self.rare] % len(model.shared_counts)
-        ids[self.rare] = model.ids[len(model.tokens) + self.shared]
-        self.lengths = np.diff(bounds)
-        self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        self._places = np.arange(len(ids)) + (self.owners + 1) * shape.reach
-        self._padded = np.full(len(ids) + len(bounds) * shape.reach, shape.vocabulary, ids.dtype)
+    def __init__(self, block: Block, vocabulary: _Vocabulary, model: MaskedModel):
+        shape, by_code = model.shape, vocabulary.ids(block.hashes)
+        self._block, self._is_rare = block, by_code < 0
+        shared = block.hashes[self._is_rare] % len(model.shared_counts)
+        by_code[self._is_rare] = model.ids[len(model.tokens) + shared]
+        self.ids = ids = by_code.take(block.codes)
+        self.lengths = block.lengths
+        padding = (len(self.lengths) + 1) * shape.reach
+        self._places = np.arange(shape.reach, padding, shape.reach).repeat(self.lengths)
+        self._places += np.arange(len(ids))
+        self._padded = np.full(len(ids) + padding, shape.vocabulary, ids.dtype)
         self._padded[self._places] = ids
         self._sides = np.r_[-shape.reach : 0, 1 : shape.reach + 1]
 
+    def rare(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which tokens have no id of their own, and their hashes."""
+        tokens = np.flatnonzero(self._is_rare.take(self._block.codes))
+        return tokens, self._block.hashes.take(self._block.codes.take(tokens))
+
     def turns(self, passes: int) -> np.ndarray:
         """The pass in which each token is masked. It depends on nothing but the token's text."""
         beyond_end = np.repeat(np.cumsum(self.lengths) + self.lengths, self.lengths)
@@ -217,9 +234,9 @@ class _Windows:
 
 
 def _windows(model: MaskedModel, batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Windows]]:
-    split, vocabulary = WordSplitter(symbols=True), _Vocabulary(model)
-    for chunk in chunks(batches):
-        yield chunk, _Windows(split(chunk["text"].to_pylist()), vocabulary, model)
+    vocabulary = _Vocabulary(model)
+    for block in blocks(batches):
+        yield block.docs, _Windows(block, vocabulary, model)
 
 
 def _train_copy(model: MaskedModel, training: Training, number: int, batches: Batches) -> Batches:
@@ -273,15 +290,16 @@ def _weight_part(part: int, examples: int, weights: np.ndarray) -> pa.RecordBatc
 def _score(model: MaskedModel, batches: Batches) -> Batches:
     network = WindowNetwork.filled(model.shape, model.weights)
     for chunk, windows in _windows(model, batches):
-        scores = np.zeros(len(windows.ids))
-        scores[windows.rare] = -np.log(model.shared_counts[windows.shared])
+        scores, (rare, hashes) = np.zeros(len(windows.ids)), windows.rare()
+        scores[rare] = -np.log(model.shared_counts[hashes % len(model.shared_counts)])
         for start in range(0, len(scores), _TOKENS_AT_ONCE):
             some = slice(start, start + _TOKENS_AT_ONCE)
             scores[some] += network.log_probabilities(*windows.around(some))
-        sums = np.bincount(windows.owners, scores, len(chunk)).astype(np.float64)
-        bounds = np.searchsorted(windows.owners[windows.rare], np.arange(len(chunk) + 1))
-        rare = pa.ListArray.from_arrays(bounds.astype(np.int32), windows.hashes[windows.rare])
+        owners = np.arange(len(chunk)).repeat(windows.lengths)
+        sums = np.bincount(owners, scores, len(chunk)).astype(np.float64)
+        bounds = np.searchsorted(owners[rare], np.arange(len(chunk) + 1))
+        listed = pa.ListArray.from_arrays(bounds.astype(np.int32), hashes)
         yield pa.record_batch(
-            [chunk["doc_id"], windows.lengths, sums, rare],
-            ["doc_id", "n_tokens", "by_network", "rare"],
+            [chunk["doc_id"], chunk["row"], windows.lengths, sums, listed],
+            ["doc_id", "row", "n_tokens", "by_network", "rare"],
         )

@@ -17,6 +17,7 @@ from receiptflow.llm import (
     tokens,
 )
 from receiptflow.llm.tables import read_corpus_table
+from receiptflow.llm.token_blocks import tokenized
 
 SHARDS = 8
 
@@ -80,8 +81,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Train a masked language model on all documents and score each of them with it."""
-    docs = _documents(spark, folder)
-    return lm_scoring.score_documents(docs, lm_scoring.train_masked_model(docs))
+    with tokenized(_documents(spark, folder)) as docs:
+        return lm_scoring.score_documents(docs, lm_scoring.train_masked_model(docs))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

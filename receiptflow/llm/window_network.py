@@ -232,9 +232,10 @@ class WindowNetwork:
         zeros.fill(0)
         slope = WindowNetwork(self.shape, zeros, self.rows)
         embedding_sums, output_sums = _in_pairs(slope.embeddings), _in_pairs(slope.outputs)
+        places = self._places("embeddings", contexts)
         unmix, table_of = self.mix.T.copy(), lru_cache(1)(self._table)
         for examples, runs, forked in _blocks(self.shape, targets):
-            neighbours = self._places("embeddings", contexts.take(examples, axis=0))
+            neighbours = places.take(examples, axis=0)
             inputs, hidden, divisors = self._encode(neighbours)
             units, hidden_slope = hidden.T.copy(), np.empty_like(divisors)
             for route, columns, cells in runs:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptflow.session import temporary_settings
@@ -39,10 +39,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel | None = None) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
     with temporary_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
-        rows.persist()
+        if level is None:
+            rows.persist()
+        else:
+            rows.persist(level)
     try:
         yield rows
     finally:
