reprocess_from_date: build position bitmaps once

Symptom: Reprocessing read 5,126,738 rows for a log of 604,222 records.
Evidence: The restarted job scanned its batch three times to check positions, then built the same bitmaps again to store them. A rewind to UTC midnight also searched the log for a split date that cannot exist.
Fix: Cache a batch's bitmaps and take its dates, the comparison and the newly seen positions from them; feed health shares the comparison and does the same. A rewind checks the split date only if the cutoff falls inside a UTC date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 847 -> 883 s, shuffle 0.70 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.22 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2497 -> 2021 s, shuffle 4.35 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 29.60 -> 19.79 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 853 -> 770 s, shuffle 0.70 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.22 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -29,17 +29,22 @@ def merge(seen: DataFrame) -> DataFrame:
     return seen.groupBy(*_KEYS).agg(F.bit_or("bits").alias("bits"))
 
 
-def compare(log: DataFrame, seen_on: Callable[[Collection[date]], DataFrame]) -> DataFrame:
-    """The bitmaps of ``log``, each with those of its ``bits`` that were ``seen_before``.
+def compare(blocks: DataFrame, seen_on: Callable[[Collection[date]], DataFrame]) -> DataFrame:
+    """Add to each bitmap from ``record`` those of its ``bits`` that were ``seen_before``.
 
-    Only the dates of ``log`` are scanned and only its blocks shuffled.
+    Only the dates of ``blocks`` are scanned and only their keys shuffled. That takes three uses of
+    ``blocks``, so cache them: the log behind them is then read once.
     """
-    blocks = record(log)
-    seen = skew.narrow_to(seen_on(dates_in(log, utc_date("received_at"))), blocks, _KEYS)
+    seen = skew.narrow_to(seen_on(dates_in(blocks, "seen_date")), blocks, _KEYS)
     both = blocks.join(seen.withColumnRenamed("bits", "seen_before"), _KEYS, "left")
     return both.withColumn("seen_before", F.expr("bits & coalesce(seen_before, 0)"))
 
 
+def unseen(compared: DataFrame) -> DataFrame:
+    """The bitmaps of the compared positions that were not seen before."""
+    return compared.selectExpr(*_KEYS, "bits & ~seen_before AS bits").where("bits <> 0")
+
+
 def flag_new(log: DataFrame, compared: DataFrame, repeated_blocks: int | None = None) -> DataFrame:
     """Add ``is_new``: whether a record's position was not seen before.
 

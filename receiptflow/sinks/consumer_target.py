@@ -100,7 +100,8 @@ class ConsumerTarget(Ledger):
         self.create()
         base = self.manifest()
         with ExitStack() as held:
-            if (unread := held.enter_context(self._unread(log))) is None:
+            unread, new_blocks = held.enter_context(self._unread(log))
+            if unread is None:
                 return
             messages = held.enter_context(cached(self._decoded(unread, decoder, in_order)))
             checked = fail_on_invalid(messages) if strict else messages
@@ -112,25 +113,31 @@ class ConsumerTarget(Ledger):
             if rejected:
                 rows["quarantine"] = rejected_messages(messages).hint("rebalance")
             if not in_order:
-                rows["seen"] = seen_positions.record(messages)
+                rows["seen"] = seen_positions.record(messages) if new_blocks is None else new_blocks
             self.commit(Changes(append=rows), based_on=base)
             logger.info("%s: committed %d messages, %d rejected", self.path, count, rejected)
             if after_commit:
                 after_commit(valid)
 
     @contextmanager
-    def _unread(self, log: DataFrame) -> Iterator[DataFrame | None]:
-        """The records not consumed yet, or ``None`` if their positions show that there are none."""
+    def _unread(self, log: DataFrame) -> Iterator[tuple[DataFrame | None, DataFrame | None]]:
+        """The records not consumed yet, or ``None`` if their positions show that there are none.
+
+        Their bitmaps come along if it took those to find them.
+        """
         due = at_or_above(log, self.resume_offsets()) if self.has_data("offsets") else log
         if not self.has_data("seen"):
-            yield due
+            yield due, None
             return
-        with cached(seen_positions.compare(due, partial(self.read, "seen"))) as blocks:
+        with (
+            cached(seen_positions.record(due)) as arrived,
+            cached(seen_positions.compare(arrived, partial(self.read, "seen"))) as blocks,
+        ):
             counts = "count_if(seen_before <> bits)", "count_if(seen_before <> 0)"
             fresh, repeated = blocks.selectExpr(*counts).first()
             if repeated:
                 due = seen_positions.flag_new(due, blocks, repeated).where("is_new").drop("is_new")
-            yield due if fresh else None
+            yield (due if fresh else None), seen_positions.unseen(blocks)
 
     def _decoded(self, log: DataFrame, decoder: Decoder, in_order: bool) -> DataFrame:
         records = decode_messages(log, decoder, store_id_type=self.store_id_type).select(

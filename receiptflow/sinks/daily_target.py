@@ -1,6 +1,7 @@
 """The daily job's target: totals per store and date, and the offsets they cover."""
 
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 from datetime import UTC, date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,24 +126,28 @@ class DailyTarget(ConsumerTarget):
         starts = log.where(since).groupBy(PARTITION).agg(F.min("msg_offset").alias("next_offset"))
         starts = materialize(starts, "rewind")
 
-        # The bitmaps go by UTC date, so in another zone the cutoff falls within one of them.
         split_date, earlier = cutoff.astimezone(UTC).date(), log.where(f"NOT {since}")
-        on_split_date = earlier.where(utc_date("received_at") == split_date)
-        kept = seen_positions.compare(on_split_date, lambda dates: self.read("seen", dates))
-        kept = kept.withColumn("bits", F.col("seen_before")).drop("seen_before")
         uncovered = below(at_or_above(earlier, starts), self.resume_offsets())
-        marked = seen_positions.record(uncovered).unionByName(kept)
-        changes = Changes(
-            append={"seen": seen_positions.merge(marked)},
-            replace={"offsets": self._set_back(starts)},
-            delete={
-                "totals": f"sale_date >= DATE '{from_date}'",
-                "seen": f"seen_date >= DATE '{split_date}'",
-                "quarantine": since,
-            },
-            rewinds=True,
-        )
-        self.commit(changes, based_on=base)
+        marked = seen_positions.record(uncovered)
+        with ExitStack() as held:
+            # The bitmaps go by UTC date, so in another zone the cutoff falls within one of them.
+            if cutoff > midnight(split_date):
+                on_split_date = earlier.where(utc_date("received_at") == split_date)
+                blocks = held.enter_context(cached(seen_positions.record(on_split_date)))
+                kept = seen_positions.compare(blocks, lambda dates: self.read("seen", dates))
+                kept = kept.withColumn("bits", F.col("seen_before")).drop("seen_before")
+                marked = seen_positions.merge(marked.unionByName(kept))
+            changes = Changes(
+                append={"seen": marked},
+                replace={"offsets": self._set_back(starts)},
+                delete={
+                    "totals": f"sale_date >= DATE '{from_date}'",
+                    "seen": f"seen_date >= DATE '{split_date}'",
+                    "quarantine": since,
+                },
+                rewinds=True,
+            )
+            self.commit(changes, based_on=base)
 
     def backfill(self, receipts: DataFrame) -> None:
         """Replace each date that has a countable receipt by its recount, rewriting no other.

@@ -35,7 +35,8 @@ class FeedHealth(IncrementalJob):
 
     def changes(self, batch: DataFrame) -> Changes:
         new, has_items = F.col("is_new"), F.col("has_items")
-        compared = seen_positions.compare(batch, partial(self.read, "seen"))
+        blocks = self.once(seen_positions.record(batch))
+        compared = seen_positions.compare(blocks, partial(self.read, "seen"))
         health = (
             seen_positions.flag_new(batch, compared)
             .groupBy(*PARTITION, utc_date("received_at").alias("received_date"))
@@ -47,7 +48,7 @@ class FeedHealth(IncrementalJob):
                 sum_or_zero(F.when(new, F.col("size"))).alias("value_bytes"),
             )
         )
-        return Changes(append={"health": health, "seen": seen_positions.record(batch)})
+        return Changes(append={"health": health, "seen": blocks})
 
     def health(self) -> DataFrame:
         return self.read("health")

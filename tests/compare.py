@@ -33,6 +33,18 @@ def executed_plan(rows):
     return physical_plan(rows, "simple").partition("== Initial Plan ==")[0]
 
 
+def counted(rows):
+    """The same rows, and a counter that rises by one whenever Spark reads one of them."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def rows_of(table):
     """A DataFrame's or Arrow table's rows as tuples, with instants in UTC."""
     table = table if isinstance(table, pa.Table) else table.toArrow()

@@ -14,6 +14,7 @@ from receiptflow.sinks.daily_target import DailyTarget
 from receiptflow.streaming.daily_totals import reprocess_daily_totals, start_daily_totals
 from tests.compare import (
     assert_same_rows,
+    counted,
     last_commit_rows,
     physical_plan,
     rows_of,
@@ -260,3 +261,47 @@ def test_reprocessing_recounts_only_the_later_dates(spark, arrivals, tmp_path, z
         assert next_offsets(target) == {0: 7, 1: 1}
     with pytest.raises(ValueError, match="does not reach back"):
         reprocess_daily_totals(arrivals.topics, target, TODAY)
+
+
+def test_a_batch_is_read_once_for_its_positions_and_once_for_its_messages(spark, target):
+    records = [record(offset, message(1, 1.0)) for offset in (0, 64, 65, 128)]
+    consume(target, *records[:2])
+    log, rows_read = counted(frame(spark, "receipt_log", records))
+
+    target.consume(log)
+
+    assert rows_read.value == 2 * len(records)
+    assert last_commit_rows(target)["seen"] == 2
+    target.consume(log)
+    assert rows_read.value == 3 * len(records)
+    assert_same_rows(target.totals(), [(1, TODAY, 4.0)])
+
+
+@pytest.mark.parametrize(("zone", "passes"), [("UTC", 3), ("Asia/Tokyo", 4)])
+def test_a_rewind_reads_the_split_date_once_and_only_if_there_is_one(spark, tmp_path, zone, passes):
+    target = DailyTarget(spark, tmp_path, zone=zone)
+    records = [record(0, message(1, 1.0), NOON + DAY), record(1, message(1, 2.0))]
+    consume(target, *records)
+    log, rows_read = counted(frame(spark, "receipt_log", records))
+
+    target.rewind_to(TODAY + DAY, log)
+
+    assert rows_read.value <= passes * len(records)
+    assert_same_rows(target.totals(), [(1, TODAY, 2.0)])
+    consume(target, *records)
+    assert_same_rows(target.totals(), [(1, TODAY, 2.0), (1, TODAY + DAY, 1.0)])
+
+
+def test_later_batches_take_repeats_null_keys_and_no_rows(target):
+    consume(target, record(0, message(1, 1.0)))
+    committed = target.manifest()
+    consume(target)
+    assert target.manifest() == committed
+
+    # A record without a whole position cannot be recognised in a later batch.
+    unplaced = record(None, message(2, 2.0)), record(1, message(3, 4.0), partition=None)
+    for _ in range(2):
+        consume(target, *[record(1, message(1, 10.0)), record(2, None), *unplaced] * 2)
+
+    assert_same_rows(target.totals(), [(1, TODAY, 11.0), (2, TODAY, 4.0), (3, TODAY, 8.0)])
+    assert_same_rows(target.quarantine().select("msg_offset"), [(2,)])
