refund_match_stream: build the matching timeline once

Symptom: The source was read once, but its cached item lines were scanned nine times, six of them for matching.
Evidence: Carrying the last purchase forward reads the timeline twice, and each read rebuilt the filter of refunded keys and scanned the batch separately for refunds and for purchases.
Fix: Take refunds and purchases from the batch in one pass and cache the narrowed timeline, and any stored refunds reopened for it, until the batch is committed.
Effect: at 1 GB of input CPU 700 -> 700 s, shuffle 0.96 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 5.13 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2454 -> 2904 s, shuffle 9.88 -> 10.19 GB, spill 1.02 -> 0.99 GB, read 54.60 -> 35.05 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 676 -> 677 s, shuffle 0.98 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 5.10 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,5 +1,6 @@
 """Match refunds to the latest earlier purchase of the same item, customer and store."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,25 +14,18 @@ PURCHASE_KEY = ["store_id", "customer_id", "item_id"]
 _SLICE_LENGTH = timedelta(hours=1)
 
 
-def match_refunds(refunds: DataFrame, purchases: DataFrame, max_age: timedelta) -> DataFrame:
+def match_refunds(
+    lines: DataFrame, max_age: timedelta, once: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The ``purchased_at`` for each distinct key and ``refunded_at`` that has one.
 
-    This is an as-of join. Both sides are laid on one timeline per key and the last purchase time
-    is carried forward, so refunds and purchases are never paired up.
+    ``lines`` holds refunds and purchases, with their key, the time ``at`` and ``is_purchase``.
+    This is an as-of join. Both are laid on one timeline per key and the last purchase time is
+    carried forward, so they are never paired up. ``once`` caches the timeline, which is read twice.
     """
-
-    def events(rows: DataFrame, time: str, is_purchase: bool) -> DataFrame:
-        at = F.col(time).alias("at")
-        return rows.select(*PURCHASE_KEY, at, F.lit(is_purchase).alias("is_purchase"))
-
-    refunds = refunds.dropna(subset=PURCHASE_KEY)
-    refunded = narrow_to(purchases, refunds, PURCHASE_KEY)
-    timeline = (
-        events(refunds, "refunded_at", False)
-        .union(events(refunded, "purchased_at", True))
-        .distinct()
-        .withColumn(SLICE, interval_number("at", _SLICE_LENGTH))
-    )
+    lines = lines.select(*PURCHASE_KEY, "at", "is_purchase").dropna(subset=PURCHASE_KEY)
+    refunded = narrow_to(lines, lines.where("NOT is_purchase"), PURCHASE_KEY)
+    timeline = once(refunded.distinct()).withColumn(SLICE, interval_number("at", _SLICE_LENGTH))
     # At equal times the refund sorts first, and so sees strictly earlier purchases only.
     carried = with_preceding(
         timeline,

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptflow.functions.dates import DAY, utc_date
@@ -21,6 +21,10 @@ def _latest_matches(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*_REFUND_KEY).agg(F.max("purchased_at").alias("purchased_at"))
 
 
+def _lines(rows: DataFrame, time: str, is_purchase: Column) -> DataFrame:
+    return rows.select(*PURCHASE_KEY, F.col(time).alias("at"), is_purchase.alias("is_purchase"))
+
+
 class RefundMatches(IncrementalJob):
     """Matches from a stream of typed receipts in any order.
 
@@ -58,12 +62,15 @@ class RefundMatches(IncrementalJob):
         ).first()
         later = self.read("refunds", self._within_age(bought_on, DAY))
         reopened = narrow_to(later, purchases, PURCHASE_KEY)
+        if self.has_data("refunds"):
+            reopened = self.once(reopened)
         earlier = self.read("purchases", self._within_age(refunded_on, -DAY))
-        matches = match_refunds(
-            refunds.unionByName(reopened, allowMissingColumns=True),
-            purchases.unionByName(earlier, allowMissingColumns=True),
-            self.max_age,
+        lines = (
+            _lines(batch.where(paid != 0), "received_at", paid > 0)
+            .union(_lines(reopened, "refunded_at", F.lit(False)))
+            .union(_lines(earlier, "purchased_at", F.lit(True)))
         )
+        matches = match_refunds(lines, self.max_age, self.once)
         return Changes(append={"purchases": purchases, "refunds": refunds, "matches": matches})
 
     def refunds(self) -> DataFrame:

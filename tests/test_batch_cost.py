@@ -6,7 +6,7 @@ from receiptflow.streaming.refunds import RefundMatches
 from receiptflow.streaming.silences import StoreSilences
 from receiptflow.streaming.upserts import OnceOnlyUpserts
 from receiptflow.streaming.visits import CustomerVisits
-from tests.compare import assert_same_rows, last_commit_rows, unreadable_except
+from tests.compare import assert_same_rows, counted, last_commit_rows, unreadable_except
 from tests.made_up import DAY, HOUR, NOON, frame, message, receipt, record
 
 HISTORY = [NOON + number * DAY for number in range(40)]
@@ -53,6 +53,24 @@ def test_refunds(spark, tmp_path):
     assert_same_rows(job.refunds().select("refunded_at", "purchased_at"), expected)
 
 
+def test_refunds_lay_out_their_timeline_once(spark, tmp_path):
+    class CountingMatches(RefundMatches):
+        def changes(self, batch):
+            batch, self.lines_read = counted(batch)
+            return super().changes(batch)
+
+    job = CountingMatches(spark, tmp_path)
+    add_receipts(job, (1.0, FIRST), (-1.0, FIRST + 2 * HOUR))
+    # One pass each for the dates, the two tables, the refunded keys and the timeline.
+    assert job.lines_read.value <= 5 * 2
+
+    add_receipts(job, (1.0, FIRST + HOUR), (-1.0, FIRST + HOUR))
+    # Narrowing the stored refunds and purchases takes three more.
+    assert job.lines_read.value <= 8 * 2
+    expected = [(FIRST + HOUR, FIRST), (FIRST + 2 * HOUR, FIRST + HOUR)]
+    assert_same_rows(job.refunds().select("refunded_at", "purchased_at"), expected)
+
+
 def test_upserts(spark, tmp_path):
     job = OnceOnlyUpserts(spark, tmp_path)
     deltas = [(txn_id, 1, at.date(), 1.0) for txn_id, at in enumerate(HISTORY)]
