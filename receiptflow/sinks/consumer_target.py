@@ -105,11 +105,14 @@ class ConsumerTarget(Ledger):
                 return
             messages = held.enter_context(cached(self._decoded(unread, decoder, in_order)))
             checked = fail_on_invalid(messages) if strict else messages
-            count, rejected = checked.agg(F.count("*"), F.count("reason")).first()
+            # One row for each topic partition, however many messages the batch holds.
+            progress = self._progress(checked, in_order).toArrow()
+            count, rejected = (sum(progress[name].to_pylist()) for name in ("count", "rejected"))
             if not count:
                 return
             valid = messages.where(is_valid())
-            rows = {**self.results(valid), "offsets": self._progress(messages, in_order)}
+            offsets = self.spark.createDataFrame(progress).coalesce(1)
+            rows = {**self.results(valid), "offsets": offsets}
             if rejected:
                 rows["quarantine"] = rejected_messages(messages).hint("rebalance")
             if not in_order:
@@ -149,6 +152,7 @@ class ConsumerTarget(Ledger):
 
     @staticmethod
     def _progress(messages: DataFrame, in_order: bool) -> DataFrame:
+        """Each partition's row of the offsets table, with its ``count`` and number ``rejected``."""
         next_offset = F.max("msg_offset") + 1
         return messages.groupBy(*PARTITION).agg(
             next_offset.alias("next_offset"),
@@ -156,4 +160,6 @@ class ConsumerTarget(Ledger):
             F.max("received_at").alias("latest_received_at"),
             F.count("amount").alias("valid_count"),
             sum_or_zero("amount").alias("total_sales_price"),
+            F.count("*").alias("count"),
+            F.count("reason").alias("rejected"),
         )

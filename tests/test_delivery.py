@@ -1,5 +1,6 @@
 """What each delivery guarantee makes of a failure. Invalid messages are corrupted on purpose."""
 
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -17,8 +18,8 @@ from receiptflow.streaming.delivery import (
     start_at_most_once,
     start_exactly_once,
 )
-from tests.compare import assert_same_rows
-from tests.made_up import DAY, NOON, THREE_SALES, forget_last_commit, frame, record
+from tests.compare import assert_same_rows, counted
+from tests.made_up import DAY, NOON, THREE_SALES, TICK, forget_last_commit, frame, record
 
 
 @pytest.fixture
@@ -89,6 +90,46 @@ def test_archive_takes_a_batch_without_any_valid_message(spark, tmp_path):
         assert archive.receipts().count() == offset
 
 
+def test_archive_reads_its_decoded_batch_once_for_each_table(spark, tmp_path, monkeypatch):
+    counters = []
+
+    def counting(rows):
+        rows, counter = counted(rows)
+        counters.append(counter)
+        return nullcontext(rows)
+
+    monkeypatch.setattr("receiptflow.sinks.consumer_target.cached", counting)
+    archive, records = ReceiptArchive(spark, tmp_path), [record(0, THREE_SALES[0]), record(1, None)]
+    archive.consume(frame(spark, "receipt_log", records))
+
+    assert [counter.value for counter in counters] == [len(archive.tables) * len(records)]
+    assert_same_rows(archive.daily_summary(), [(NOON.date(), 1, 2, 300.0, 1)])
+
+
+def test_archive_keeps_progress_through_repeats_null_keys_and_no_rows(spark, tmp_path):
+    archive, latest = ReceiptArchive(spark, tmp_path), NOON + TICK
+    archive.consume(frame(spark, "receipt_log", []))
+    assert not archive.has_data("offsets")
+
+    records = [
+        record(0, THREE_SALES[0]),
+        record(1, THREE_SALES[0], latest),
+        record(7, None, partition=1),
+        record(None, THREE_SALES[1], None, topic=None, partition=None),
+    ]
+    archive.consume(frame(spark, "receipt_log", records * 2))
+
+    expected = [
+        (SALES_TOPIC, 0, 2, None, latest, 2, 600.0),
+        (SALES_TOPIC, 1, 8, None, NOON, 0, 0.0),
+        (None, None, None, None, None, 1, 600.0),
+    ]
+    assert_same_rows(archive.read("offsets"), expected)
+    assert len(archive.read("offsets").inputFiles()) == 1
+    summary = [(NOON.date(), 2, 4, 600.0, 1), (None, 1, 2, 600.0, 0)]
+    assert_same_rows(archive.daily_summary(), summary)
+
+
 def test_a_restart_does_not_add_opening_totals_again(spark, log, tmp_path):
     stored = frame(spark, "store_day_totals", [(1, NOON.date(), 5.0), (3, NOON.date(), None)])
     for _ in range(2):
